@@ -44,27 +44,28 @@ class Classifier:
     pipeline: PipelineModel | None
 
     @classmethod
-    def train(cls, examples: DataFrame, encoder: Transformer, **settings: float) -> Classifier:
-        """Learn the boolean ``TARGET`` from the encoder's input columns, which are all ``examples`` has.
+    def train(cls, examples: DataFrame, encoder: Transformer, workspace: Workspace, **settings: float) -> Classifier:
+        """Learn the boolean ``TARGET`` from the other columns of ``examples``, and store the model.
 
         Equal examples are folded into one with a weight. ``settings`` go to ``LogisticRegression``.
         """
         folded = examples.groupBy(*examples.columns).count().withColumn(TARGET, F.col(TARGET).cast("double"))
         folded, figures = measured(folded, checkpointed, both_outcomes=F.min(TARGET) < F.max(TARGET))
-        if not figures["both_outcomes"]:
+        stages = []
+        if figures["both_outcomes"]:
+            learner = LogisticRegression(featuresCol=FEATURES, labelCol=TARGET, weightCol="count", **settings)
+            stages = [encoder, learner.fit(encoder.transform(folded))]
+        else:
             logger.warning("The training examples lack one of the two outcomes; all scores will be %s", NEUTRAL_SCORE)
-            return cls(None)
-        learner = LogisticRegression(featuresCol=FEATURES, labelCol=TARGET, weightCol="count", **settings)
-        return cls(PipelineModel([encoder, learner.fit(encoder.transform(folded))]))
+        PipelineModel(stages).write().overwrite().save(workspace.path(_MODEL))
+        # A fresh model holds its training summary, and with it the session, which tasks cannot receive.
+        return cls.load(workspace)
 
     @classmethod
     def load(cls, workspace: Workspace) -> Classifier:
         pipeline = PipelineModel.load(workspace.path(_MODEL))
         return cls(pipeline if pipeline.stages else None)
 
-    def save(self, workspace: Workspace) -> None:
-        (self.pipeline or PipelineModel([])).write().overwrite().save(workspace.path(_MODEL))
-
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability that the target is true, as the column ``name``."""
         if self.pipeline is None:

@@ -22,7 +22,6 @@ from tieout.functions.text import folded, similarity
 from tieout.functions.values import as_text
 from tieout.models.classifier import FEATURES, TARGET, Classifier, TrainedModel
 from tieout.plans.alignment import IS_LEFT, TablePair, is_left
-from tieout.plans.concurrency import run_together
 from tieout.plans.joins import lookup
 from tieout.sources.scratch import checkpointed
 from tieout.sources.workspace import Workspace
@@ -58,7 +57,7 @@ def train_linkage_model(
     labelled = lookup(candidates, right_ids.where("on_left AND NOT held_out"), ["right_id"], "left_semi")
     examples = labelled.where(~held_out(F.col("left_id"))).selectExpr(*evidence, f"left_id = right_id AS {TARGET}")
     encoder = VectorAssembler(inputCols=list(evidence), outputCol=FEATURES)
-    classifier = Classifier.train(examples, encoder, regParam=1e-3, maxIter=15)
+    classifier = Classifier.train(examples, encoder, workspace, regParam=1e-3, maxIter=15)
 
     rank = F.struct("match_score", sum(map(F.col, evidence)), F.xxhash64("left_id"))
     best = (
@@ -67,9 +66,7 @@ def train_linkage_model(
         .groupBy("right_id")
         .agg(F.max_by("left_id", rank).alias("left_id"), F.max("match_score").alias("match_score"))
     )
-    links, _ = run_together(
-        pair.spark, [lambda: checkpointed(lookup(right_ids, best, ["right_id"])), lambda: classifier.save(workspace)]
-    )
+    links = checkpointed(lookup(right_ids, best, ["right_id"]))
     quality = _quality(links)
     logger.info("Of the held-out ids, %(found)s were found and %(mistaken)s mistaken", quality)
     return TrainedModel(links.drop("on_left"), classifier, quality)

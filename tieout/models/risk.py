@@ -18,7 +18,6 @@ from tieout.functions.changes import value_band
 from tieout.functions.names import quoted
 from tieout.models.classifier import TARGET, TRAITS, Classifier, TrainedModel, area_under_roc, trait_encoder
 from tieout.plans.alignment import AlignedColumn, TablePair, named, side_counts, slots
-from tieout.plans.concurrency import run_together
 from tieout.plans.joins import lookup
 from tieout.sources.scratch import checkpointed
 from tieout.sources.workspace import Workspace
@@ -45,15 +44,13 @@ def train_risk_model(
     )
     records = _with_traits(records, len(seen))
     examples = records.where("NOT held_out").select(TRAITS, TARGET)
-    classifier = Classifier.train(examples, trait_encoder(), regParam=2e-3, elasticNetParam=1.0, maxIter=20)
+    classifier = Classifier.train(examples, trait_encoder(), workspace, regParam=2e-3, elasticNetParam=1.0, maxIter=20)
     scores = checkpointed(
         classifier.score(records, RISK)
         .groupBy(*(quoted(key.name) for key in pair.keys), TARGET, "held_out")
         .agg(F.max(RISK).alias(RISK))
     )
-    _, quality = run_together(
-        pair.spark, [lambda: classifier.save(workspace), lambda: area_under_roc(scores.where("held_out"), RISK)]
-    )
+    quality = area_under_roc(scores.where("held_out"), RISK)
     logger.info("Area under the ROC curve on held-out keys: %s", quality)
     return TrainedModel(scores.withColumnRenamed(TARGET, f"{column.name}_differs"), classifier, {"area_under_roc": quality})
 

@@ -1,12 +1,12 @@
 """Learns a short list of readable rules that explains most differing cells.
 
-A rule reads "where the old row meets this condition, that column was transformed in this way".
+A rule reads "where the old row meets this condition, that column was transformed in this way". As
+in associative classification (Liu, Hsu and Ma, 1998), all rules with enough support are counted and
+ranked, every differing cell is credited to the best rule that explains it, and rules that are left
+with too few cells are dropped.
 
-1. Every differing cell votes for the transformations that could have produced it.
-2. Each column's most popular transformations are tried on all pairs. One *explains* a differing
-   cell if it predicts the new value, and is *contradicted* by an unchanged cell that it would alter.
-3. Conditions on one or two old values are scored by both counts, and rules are chosen greedily,
-   each for the cells that no earlier rule explains.
+Support is a share of a column's differing cells, and a cell has only a handful of explanations, so
+the lists of frequent explanations and of rules are short whatever the size of the tables.
 """
 
 from __future__ import annotations
@@ -15,194 +15,174 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import accumulate, combinations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tieout.functions.values import any_of, as_text, total
-from tieout.models.transformations import KINDS, line_through
+from tieout.functions.values import any_of, total
+from tieout.models.transformations import Line, explanations, line_through, shown
 from tieout.plans.alignment import AlignedColumn, TablePair
 from tieout.plans.joins import lookup
 from tieout.plans.pairing import PAIRS, weighted_pairs
-from tieout.plans.reshaping import cell, melt, top_per_group
+from tieout.plans.reshaping import cell, melt
 from tieout.sources.scratch import checkpointed, literal_rows, measured
 
 ALWAYS = "always"
 
+_RULE = ("COL_NM", "condition", "transformation")
 _RESULT_SCHEMA = (
     "rule_no int, COL_NM string, condition string, transformation string, "
-    "explained_cells bigint, precision double, cumulative_share double"
+    "explained_cells bigint, hit_rate double, cumulative_share double"
 )
-_RULE = ("COL_NM", "condition", "contender")
-_OLD_VALUE = "old value"
-_CONTENDERS_PER_COLUMN = 24
-_LINES_PER_SEGMENT = 16
-_RELIABLE_PRECISION = 0.8
-# Roughly the bits needed to spell out an unexplained cell. A rule that holds for a share p of its
-# cells gives back -log2(p) of them, since it must also be said which cells those are.
+_HEAPS_PER_SEGMENT = 16
+_RELIABLE_HIT_RATE = 0.8
+# Roughly the bits needed to spell out an unexplained cell. A rule that hits a share p of the pairs
+# that meet its condition gives back -log2(p) of them, since it does not say which pairs those are.
 _BITS_PER_CELL = 16
 
 
 def discover_conversion_rules(
-    pair: TablePair, attributes: Sequence[str], *, rules_per_column: int = 8, min_share: float = 0.02, min_cells: int = 5
+    pair: TablePair, attributes: Sequence[str], *, min_share: float = 0.02, min_cells: int = 5
 ) -> DataFrame:
     """The rules that turn right (old) values into left (new) ones, the most telling first.
 
-    Conditions test the ``attributes`` of the right row and the column's own old value. A rule must
-    explain at least ``min_cells`` further cells and ``min_share`` of its column's differing cells.
-    Rules that nearly always hold are chosen before those that describe a sporadic fault;
-    ``precision`` tells them apart. ``cumulative_share`` is the share of all differing cells
-    explained up to that rule.
+    A condition tests one or two old values: those of the ``attributes`` and the column's own. A rule
+    must explain at least ``min_cells`` cells and ``min_share`` of its column's differing cells.
+    ``hit_rate`` is the share of the pairs meeting the condition that show the transformation: near 1
+    for a conversion, small for a sporadic fault. ``cumulative_share`` is the share of all differing
+    cells that the rules up to this one explain.
     """
     segmenting = [pair.column(name) for name in attributes]
-    types = {field.name: field.dataType for field in pair.common_schema(pair.columns)}
+    facts = F.array(*map(_fact, segmenting)).cast("array<string>")
     pairs, differing = measured(
-        _old_and_new(pair, segmenting, types),
+        weighted_pairs(pair, segmenting).withColumn("facts", facts),
         checkpointed,
         **{column.label: total(PAIRS, column.differs) for column in pair.columns},
     )
-    contenders, common_olds = _elect(pairs, pair.columns, types, min_cells)
-    tried = [
-        _try_on_cell(column, types[column.slot], contenders[column.label], common_olds[column.label])
-        for column in pair.columns
-        if contenders[column.label]
-    ]
-    needed = {label: float(max(min_cells, min_share * cells)) for label, cells in differing.items()}
-    chosen = _choose(_evidence(pairs, tried, len(segmenting)), needed, rules_per_column) if tried else []
-    chosen.sort(key=lambda rule: (-rule.cells, rule.COL_NM, rule.condition, rule.contender))
-    rules = []
-    for number, (rule, so_far) in enumerate(zip(chosen, accumulate(rule.cells for rule in chosen), strict=True), 1):
-        kind, parameter = contenders[rule.COL_NM][rule.contender]
-        figures = rule.cells, rule.precision, so_far / sum(differing.values())
-        rules.append((number, rule.COL_NM, rule.condition, KINDS[kind].describe(parameter), *figures))
+    supported = any_of(
+        (F.col("COL_NM") == label) & (F.col("cells") >= max(min_cells, min_share * cells))
+        for label, cells in differing.items()
+    )
+    changes = checkpointed(_changes(pairs, pair, supported))
+    frequent = _frequent_texts(changes, supported)
+    evidence = checkpointed(_evidence(changes, frequent, len(segmenting)))
+    matching = _pairs_per_condition(pairs, pair.columns, frequent, len(segmenting))
+    found = _credit_best_rules(evidence, matching, supported).collect()
+
+    found.sort(key=lambda rule: (-rule.cells, *rule[: len(_RULE)]))
+    explained = accumulate(rule.cells / sum(differing.values()) for rule in found)
+    rules = [(number, *rule, min(share, 1.0)) for number, (rule, share) in enumerate(zip(found, explained, strict=True), 1)]
     return literal_rows(pair.spark, rules, _RESULT_SCHEMA)
 
 
-def _old_and_new(pair: TablePair, segmenting: Sequence[AlignedColumn], types: Mapping[str, T.DataType]) -> DataFrame:
-    """Weighted pairs with trimmed values in their common types, and ``facts`` about the old row."""
-    values = []
-    for column in pair.columns:
-        values.append(column.left_trimmed.cast(types[column.slot]).alias(column.left_slot))
-        values.append(column.right_trimmed.cast(types[column.slot]).alias(column.right_slot))
-    facts = F.array(*map(_fact, segmenting)).cast("array<string>")
-    return weighted_pairs(pair, segmenting).select(*values, facts.alias("facts"), PAIRS)
+def _fact(column: AlignedColumn) -> Column:
+    return F.coalesce(F.concat(F.lit(f"{column.name} = "), shown(column.right_trimmed)), F.lit(f"{column.name} is null"))
 
 
-def _fact(column: AlignedColumn) -> Column:
-    equals = F.concat(F.lit(f'{column.name} = "'), as_text(column.right_trimmed), F.lit('"'))
-    return F.coalesce(equals, F.lit(f"{column.name} is null"))
-
-
-def _elect(
-    pairs: DataFrame, columns: Sequence[AlignedColumn], types: Mapping[str, T.DataType], min_votes: int
-) -> tuple[dict[str, list[tuple[str, str]]], dict[str, list[str]]]:
-    """Each column's most popular ``(kind, parameter)``, and the old values that change most often."""
-
-    def ballot(column: AlignedColumn) -> Column:
-        old, new = column.right, column.left
-        fitting = {name: kind for name, kind in KINDS.items() if isinstance(types[column.slot], kind.types)}
-        guesses = {_OLD_VALUE: as_text(old), **{name: kind.proposal(old, new) for name, kind in fitting.items()}}
-        entries = F.array(*(cell(kind=F.lit(name), parameter=guess) for name, guess in guesses.items()))
-        return F.when(column.differs, cell(COL_NM=F.lit(column.label), guesses=entries))
-
-    votes = melt(pairs, map(ballot, columns), keep=[PAIRS]).selectExpr("COL_NM", "inline(guesses)", PAIRS)
-    for column in columns:
-        if isinstance(types[column.slot], T.FractionalType):
-            votes = votes.union(_line_votes(pairs, column))
-    tally = (
-        votes.where("parameter IS NOT NULL")
-        .groupBy("COL_NM", "kind", "parameter")
-        .agg(F.sum(PAIRS).alias("votes"), (F.col("kind") == _OLD_VALUE).alias("is_old"))
-        .where(F.col("votes") >= min_votes)
-    )
-    winners = top_per_group(tally, ["COL_NM", "is_old"], [F.desc("votes"), "kind", "parameter"], _CONTENDERS_PER_COLUMN)
-    contenders, common_olds = defaultdict(list), defaultdict(list)
-    preference = [*KINDS, _OLD_VALUE]
-    for winner in sorted(winners.collect(), key=lambda row: (preference.index(row.kind), row.place)):
-        if winner.is_old:
-            common_olds[winner.COL_NM].append(winner.parameter)
-        else:
-            contenders[winner.COL_NM].append((winner.kind, winner.parameter))
-    return contenders, common_olds
-
-
-def _line_votes(pairs: DataFrame, column: AlignedColumn) -> DataFrame:
+def _conditions(attributes: int) -> Column:
+    """An array of the conditions that a row's ``facts`` and ``own_fact`` meet; it may hold nulls."""
+    facts = [*(f"facts[{n}]" for n in range(attributes)), "IF(array_contains(facts, own_fact), NULL, own_fact)"]
+    conditions = [f"'{ALWAYS}'", *facts, *(f"{one} || ' and ' || {other}" for one, other in combinations(facts, 2))]
+    return F.expr(f"array({', '.join(conditions)})")
+
+
+def _changes(pairs: DataFrame, pair: TablePair, supported: Column) -> DataFrame:
+    """One row per differing cell, with the ``transformations`` that explain it."""
+    types = {field.name: field.dataType for field in pair.common_schema(pair.columns)}
+
+    def change(column: AlignedColumn) -> Column:
+        data_type = types[column.slot]
+        old, new = column.right_trimmed.cast(data_type), column.left_trimmed.cast(data_type)
+        lines = _frequent_lines(pairs, column, supported) if isinstance(data_type, T.FractionalType) else []
+        described = explanations(old, new, data_type, lines)
+        return F.when(column.differs, cell(COL_NM=F.lit(column.label), own_fact=_fact(column), transformations=described))
+
+    return melt(pairs, map(change, pair.columns), keep=["facts", F.col(PAIRS).alias("cells")])
+
+
+def _frequent_lines(pairs: DataFrame, column: AlignedColumn, supported: Column) -> list[Line]:
     """Deal each segment's changed amounts into heaps; a line through the ends of several heaps is no accident."""
     point = cell(old=column.right.cast("double"), new=column.left.cast("double"))
-    return (
+    lines = (
         pairs.where(column.left != column.right)
         .select(F.explode(F.array_append("facts", ALWAYS)).alias("fact"), point.alias("point"), PAIRS)
-        .groupBy("fact", F.pmod(F.xxhash64("point"), _LINES_PER_SEGMENT))
-        .agg(line_through(F.min("point"), F.max("point")).alias("parameter"), F.sum(PAIRS).alias(PAIRS))
-        .groupBy("fact", "parameter")
-        .agg(F.sum(PAIRS).alias(PAIRS), F.count("*").alias("heaps"))
-        .where("heaps > 1")
-        .select(F.lit(column.label), F.lit("linear"), "parameter", PAIRS)
+        .groupBy("fact", F.pmod(F.xxhash64("point"), _HEAPS_PER_SEGMENT))
+        .agg(line_through(F.min("point"), F.max("point")).alias("line"), F.sum(PAIRS).alias("cells"))
+        .where("line.factor <> 1 AND line.offset <> 0")
+        .groupBy(F.lit(column.label).alias("COL_NM"), "fact", "line")
+        .agg(F.sum("cells").alias("cells"), F.count("*").alias("heaps"))
+        .where(supported & (F.col("heaps") > 1))
     )
+    return sorted({tuple(row.line) for row in lines.collect()})
 
 
-def _try_on_cell(
-    column: AlignedColumn, data_type: T.DataType, contenders: Sequence[tuple[str, str]], common_olds: Sequence[str]
-) -> Column:
-    """The numbers of the contenders that explain a differing cell, or that an unchanged one contradicts."""
-    old, new, differs = column.right, column.left, column.differs
-    involved = (
-        F.when(KINDS[kind].predict(old, parameter).try_cast(data_type).eqNullSafe(new) == differs, number)
-        for number, (kind, parameter) in enumerate(contenders)
-    )
-    return cell(
-        COL_NM=F.lit(column.label),
-        differs=differs,
-        contenders=F.array_compact(F.array(*involved)),
-        own_fact=F.when(old.isNull() | as_text(old).isin(common_olds), _fact(column)),
-    )
+def _frequent_texts(changes: DataFrame, supported: Column) -> dict[str, list[str]]:
+    """For each column, the transformations and old values that enough of its differing cells share."""
+    texts = changes.select("COL_NM", F.explode(F.array_append("transformations", F.col("own_fact"))).alias("text"), "cells")
+    counts = texts.where("text IS NOT NULL").groupBy("COL_NM", "text").agg(F.sum("cells").alias("cells"))
+    frequent = defaultdict(list)
+    for row in counts.where(supported).collect():
+        frequent[row.COL_NM].append(row.text)
+    return frequent
 
 
-def _evidence(pairs: DataFrame, tried: Sequence[Column], attributes: int) -> DataFrame:
-    """Counts of ``cells`` that are alike in their ``contenders`` and in the ``conditions`` they meet."""
-    facts = [f"get(facts, {position})" for position in range(attributes + 1)]
-    conditions = [f"'{ALWAYS}'", *facts, *(f"{one} || ' and ' || {other}" for one, other in combinations(facts, 2))]
-    alike = (
-        melt(pairs, tried, keep=["facts", PAIRS])
-        .where("size(contenders) > 0")
-        .groupBy("COL_NM", "differs", "contenders", "facts", "own_fact")
-        .agg(F.sum(PAIRS).alias("cells"))
-        .withColumn("facts", F.expr("sort_array(array_compact(array_union(facts, array(own_fact))))"))
+def _evidence(changes: DataFrame, frequent: Mapping[str, list[str]], attributes: int) -> DataFrame:
+    """Counts of differing cells that are alike once everything too rare for a rule is forgotten."""
+    texts = [text for texts in frequent.values() for text in texts]
+    return (
+        changes.groupBy(
+            "COL_NM",
+            "facts",
+            F.when(F.col("own_fact").isin(texts), F.col("own_fact")).alias("own_fact"),
+            F.filter("transformations", lambda text: text.isin(texts)).alias("transformations"),
+        )
+        .agg(F.sum("cells").alias("cells"))
+        .select("COL_NM", _conditions(attributes).alias("conditions"), "transformations", "cells")
+        .withColumn("kind_of_cell", F.monotonically_increasing_id())
     )
-    return checkpointed(alike).withColumn("conditions", F.expr(f"array({', '.join(conditions)})"))
 
 
-def _cells_per_rule(evidence: DataFrame) -> DataFrame:
-    """The differing ``cells`` that each condition and contender explain, and their ``contradictions``."""
+def _pairs_per_condition(
+    pairs: DataFrame, columns: Sequence[AlignedColumn], frequent: Mapping[str, list[str]], attributes: int
+) -> DataFrame:
+    """The number of ``matching`` pairs, changed or not, for every condition that a rule may have."""
+    own_facts = (F.when(_fact(column).isin(frequent[column.label]), _fact(column)) for column in columns)
     return (
-        evidence.withColumn("condition", F.explode("conditions"))
-        .where("condition IS NOT NULL")
-        .groupBy("COL_NM", "condition", "differs", "contenders")
-        .agg(F.sum("cells").alias("cells"))
-        .withColumn("contender", F.explode("contenders"))
-        .groupBy(*_RULE)
-        .agg(total("cells", F.col("differs")).alias("cells"), total("cells", ~F.col("differs")).alias("contradictions"))
+        pairs.select("facts", F.explode(F.array(F.lit(ALWAYS), *own_facts)).alias("own_fact"), PAIRS)
+        .where("NOT array_contains(facts, own_fact)")
+        .groupBy("facts", F.nullif("own_fact", F.lit(ALWAYS)).alias("own_fact"))
+        .agg(F.sum(PAIRS).alias("matching"))
+        .select("own_fact", F.explode(_conditions(attributes)).alias("condition"), "matching")
+        .groupBy("own_fact", "condition")
+        .agg(F.sum("matching").alias("matching"))
+        # A condition on attributes alone also turns up under each own fact, but only in part.
+        .groupBy("condition")
+        .agg(F.max("matching").alias("matching"))
     )
 
 
-def _choose(evidence: DataFrame, needed: Mapping[str, float], rules_per_column: int) -> list[Row]:
-    """Pick rules greedily, one per column and step, until none explains enough further cells."""
-    enough = any_of((F.col("COL_NM") == label) & (F.col("cells") >= cells) for label, cells in needed.items())
-    precision = F.expr("cells / (cells + contradictions) AS precision")
-    precisions = checkpointed(_cells_per_rule(evidence).where(enough).select(*_RULE, precision))
-    saved_bits = F.col("cells") * (_BITS_PER_CELL + F.log2("precision"))
-    rank = F.struct(F.col("precision") < _RELIABLE_PRECISION, -saved_bits, F.length("condition"), *_RULE)
-    unexplained, chosen = evidence.where("differs"), []
-    for _ in range(rules_per_column):
-        gains = lookup(_cells_per_rule(unexplained).where(enough), precisions, _RULE, "inner")
-        best = gains.groupBy("COL_NM").agg(F.min_by(F.struct("*"), rank).alias("best")).select("best.*").collect()
-        if not best:
-            break
-        chosen += best
-        unexplained = unexplained.where(any_of((F.col("COL_NM") == rule.COL_NM) & ~_explains(rule) for rule in best))
-    return chosen
-
-
-def _explains(rule: Row) -> Column:
-    applies = F.array_contains("conditions", rule.condition).eqNullSafe(True)
-    return F.array_contains("contenders", rule.contender) & applies
+def _credit_best_rules(evidence: DataFrame, matching: DataFrame, supported: Column) -> DataFrame:
+    """The rules with the ``cells`` for which they rank first: reliable ones, then informative, then short."""
+    claims = (
+        evidence.withColumn("condition", F.explode("conditions"))
+        .where("condition IS NOT NULL")
+        .select("kind_of_cell", "COL_NM", "condition", F.explode("transformations").alias("transformation"), "cells")
+    )
+    candidates = claims.groupBy(*_RULE).agg(F.sum("cells").alias("cells")).where(supported)
+    hit_rate = F.expr("cells / matching")
+    rank = cell(
+        sporadic=hit_rate < _RELIABLE_HIT_RATE,
+        cost=-F.col("cells") * (_BITS_PER_CELL + F.log2(hit_rate)),
+        length=F.length("condition"),
+        **{name: F.col(name) for name in _RULE},
+        hit_rate=hit_rate,
+    )
+    supported_rules = lookup(candidates, matching, ["condition"], "inner").select(*_RULE, rank.alias("rank"))
+    return (
+        claims.join(F.broadcast(supported_rules), list(_RULE))
+        .groupBy("kind_of_cell", "cells")
+        .agg(F.min("rank").alias("best"))
+        .groupBy(*(f"best.{name}" for name in _RULE))
+        .agg(F.sum("cells").alias("cells"), F.max("best.hit_rate").alias("hit_rate"))
+        .where(supported)
+    )

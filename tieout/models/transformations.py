@@ -1,15 +1,8 @@
-"""The value transformations that conversion rules are made of.
-
-Each kind can guess its parameter from one changed cell and, given a parameter, predict the new
-value from the old one. Guesses may be wrong; a rule is judged by its predictions alone.
-"""
+"""Names, in plain words, the transformations that turn an old value into a new one."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable
-from dataclasses import dataclass
-from decimal import Decimal
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,93 +11,74 @@ from pyspark.sql import types as T
 from tieout.functions.timestamps import without_fraction, zone_shift_hours
 from tieout.functions.values import as_text
 
-_TIMESTAMPS = (T.TimestampType, T.TimestampNTZType)
-_PARAMETER_TYPE = "decimal(24,6)"
+# Invisible characters and how a rule spells them.
+_SPELLINGS = {"\t": r"\t", "\n": r"\n", "\r": r"\r", "\xa0": r"\xa0"}
 
+Line = tuple[float, float]
 
-@dataclass(frozen=True)
-class Kind:
-    """A family of transformations. Parameters are text; a kind without ``guess`` has none."""
 
-    types: tuple[type[T.DataType], ...]
-    describe: Callable[[str], str]
-    predict: Callable[[Column, str], Column]
-    guess: Callable[[Column, Column], Column] | None = None
+def explanations(old: Column, new: Column, data_type: T.DataType, lines: Sequence[Line] = ()) -> Column:
+    """An array of the transformations that lead from ``old`` to a different ``new``; it may hold nulls.
 
-    def proposal(self, old: Column, new: Column) -> Column:
-        """The parameter with which this kind might turn ``old`` into ``new``, or null."""
-        return as_text(self.guess(old, new)) if self.guess else F.when(self.predict(old, "").eqNullSafe(new), "")
+    Most can be read off the two values. A factor together with an offset cannot, so the ones worth
+    trying on an amount are given as ``lines``.
+    """
+    found = [F.coalesce(_phrase("set to %s", shown(new)), F.lit("set to null"))]
+    if isinstance(data_type, T.StringType):
+        found += _text_explanations(old, new)
+    elif isinstance(data_type, T.FractionalType):
+        found += _amount_explanations(old, new, data_type, lines)
+    elif isinstance(data_type, T.IntegralType):
+        found.append(_phrase("add %s", F.try_subtract(new, old)))
+    elif isinstance(data_type, T.DateType):
+        found.append(_phrase("move by %s days", F.datediff(new, old)))
+    elif isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
+        found.append(_phrase("move by %s hours", zone_shift_hours(new, old)))
+        found.append(F.when(new == without_fraction(old), "cut to whole seconds"))
+    return F.array(*found)
 
 
-def shown(text: str) -> str:
-    """Text in quotes, with invisible characters spelled out."""
-    return json.dumps(text, ensure_ascii=not text.isprintable())
+def shown(value: Column) -> Column:
+    """A value in quotes, with invisible characters spelled out; null stays null."""
+    text = as_text(value)
+    for character, spelling in _SPELLINGS.items():
+        text = F.replace(text, F.lit(character), F.lit(spelling))
+    return _phrase('"%s"', text)
 
 
-def _number(parameter: str) -> str:
-    return f"{Decimal(parameter).normalize():f}"
+def line_through(low: Column, high: Column) -> Column:
+    """The ``factor`` and ``offset``, in few digits, of the line through two structs of ``old`` and ``new``."""
+    factor = F.round(F.try_divide(high["new"] - low["new"], high["old"] - low["old"]), 4)
+    return F.struct(factor.alias("factor"), F.round(low["new"] - factor * low["old"], 2).alias("offset"))
 
 
-def _linear(old: Column, factor: str, offset: str = "0") -> Column:
-    return F.try_add(F.try_multiply(old, F.lit(Decimal(_number(factor)))), F.lit(Decimal(_number(offset))))
+def _text_explanations(old: Column, new: Column) -> list[Column]:
+    return [
+        F.when(new == F.lower(old), "change to lower case"),
+        F.when(new == F.upper(old), "change to upper case"),
+        F.when(new.startswith(old), _phrase("append %s", shown(F.substr(new, F.length(old) + 1)))),
+        F.when(new.endswith(old), _phrase("prepend %s", shown(F.left(new, F.length(new) - F.length(old))))),
+        F.when(old.startswith(new), _phrase("cut to %s characters", F.length(new))),
+    ]
 
 
-def line_through(low: Column, high: Column) -> Column:
-    """The parameter of the ``linear`` kind for two structs of ``old`` and ``new``, in round numbers."""
-    factor = F.round(F.try_divide(high["new"] - low["new"], high["old"] - low["old"]), 4)
-    offset = F.round(low["new"] - factor * low["old"], 2)
-    parts = (as_text(part.try_cast(_PARAMETER_TYPE)) for part in (factor, offset))
-    return F.when((factor != 1) & (offset != 0), F.concat(next(parts), F.lit(" "), next(parts)))
-
-
-# In order of preference among kinds that explain the same cells.
-KINDS = {
-    "lower": Kind((T.StringType,), lambda _: "change to lower case", lambda old, _: F.lower(old)),
-    "upper": Kind((T.StringType,), lambda _: "change to upper case", lambda old, _: F.upper(old)),
-    "clear": Kind((T.DataType,), lambda _: "set to null", lambda old, _: F.lit(None)),
-    "set": Kind((T.AtomicType,), lambda text: f"set to {shown(text)}", lambda _, text: F.lit(text), lambda _, new: new),
-    "append": Kind(
-        (T.StringType,),
-        lambda ending: f"append {shown(ending)}",
-        lambda old, ending: F.concat(old, F.lit(ending)),
-        lambda old, new: F.when(new.startswith(old), F.substr(new, F.length(old) + 1)),
-    ),
-    "cut": Kind(
-        (T.StringType,),
-        lambda length: f"cut to {length} characters",
-        lambda old, length: F.trim(F.left(old, F.lit(int(length)))),
-        lambda old, new: F.when(old.startswith(new), F.length(new)),
-    ),
-    "whole": Kind((T.FractionalType,), lambda _: "round to a whole number", lambda old, _: F.round(old)),
-    "multiply": Kind(
-        (T.FractionalType,),
-        lambda factor: f"multiply by {_number(factor)}",
-        _linear,
-        lambda old, new: F.nullif(F.round(F.try_divide(new, old), 3), F.lit(1)).try_cast(_PARAMETER_TYPE),
-    ),
-    "add": Kind(
-        (T.NumericType,),
-        lambda offset: f"add {_number(offset)}",
-        lambda old, offset: _linear(old, "1", offset),
-        lambda old, new: F.try_subtract(new, old).try_cast(_PARAMETER_TYPE),
-    ),
-    # One cell cannot give away two numbers, so this kind's parameters come from ``line_through``.
-    "linear": Kind(
-        (),
-        lambda line: "multiply by {} and add {}".format(*map(_number, line.split())),
-        lambda old, line: _linear(old, *line.split()),
-    ),
-    "days": Kind(
-        (T.DateType,),
-        lambda days: f"move by {days} days",
-        lambda old, days: F.date_add(old, int(days)),
-        lambda old, new: F.datediff(new, old),
-    ),
-    "hours": Kind(
-        _TIMESTAMPS,
-        lambda hours: f"move by {hours} hours",
-        lambda old, hours: old + F.make_dt_interval(hours=F.lit(int(hours))),
-        lambda old, new: zone_shift_hours(new, old),
-    ),
-    "seconds": Kind(_TIMESTAMPS, lambda _: "cut to whole seconds", lambda old, _: without_fraction(old)),
-}
+def _amount_explanations(old: Column, new: Column, data_type: T.DataType, lines: Sequence[Line]) -> list[Column]:
+    # A computed amount may have been rounded either way to the column's last place.
+    slack = 0.501 * 10.0**-data_type.scale if isinstance(data_type, T.DecimalType) else F.abs(new) * 1e-9
+
+    def fits(factor: Column | float, offset: float) -> Column:
+        return F.abs(old.cast("double") * factor + offset - new.cast("double")) <= slack
+
+    ratio = F.round(F.try_divide(new.cast("double"), old.cast("double")), 3)
+    return [
+        F.when(new == F.round(old), "round to a whole number"),
+        _phrase("add %s", F.try_subtract(new, old)),
+        F.when(fits(ratio, 0.0), _phrase("multiply by %s", ratio)),
+        *(F.when(fits(factor, offset), f"multiply by {factor} and add {offset}") for factor, offset in lines),
+    ]
+
+
+def _phrase(template: str, detail: Column) -> Column:
+    """The template around a detail, or null without one."""
+    before, after = template.split("%s")
+    return F.concat(F.lit(before), as_text(detail), F.lit(after))

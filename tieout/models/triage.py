@@ -17,7 +17,6 @@ from tieout.functions.values import any_of
 from tieout.jobs.waivers import DEFECT, standing_reviews
 from tieout.models.classifier import TARGET, TRAITS, Classifier, TrainedModel, area_under_roc, trait_encoder
 from tieout.plans.alignment import AlignedColumn, TablePair, distinct_columns, named, slots
-from tieout.plans.concurrency import run_together
 from tieout.plans.joins import lookup
 from tieout.plans.pairing import witness_pairs
 from tieout.sources.scratch import checkpointed
@@ -42,11 +41,9 @@ def train_triage_model(
         )
     )
     examples = records.where("label IS NOT NULL AND NOT held_out").select(TRAITS, TARGET)
-    classifier = Classifier.train(examples, trait_encoder(), regParam=1e-3, standardization=False, maxIter=20)
+    classifier = Classifier.train(examples, trait_encoder(), workspace, regParam=1e-3, standardization=False, maxIter=20)
     scores = classifier.score(records, SCORE)
-    _, quality = run_together(
-        pair.spark, [lambda: classifier.save(workspace), lambda: area_under_roc(scores.where("held_out"), SCORE)]
-    )
+    quality = area_under_roc(scores.where("held_out"), SCORE)
     logger.info("Area under the ROC curve on held-out keys: %s", quality)
     return TrainedModel(scores.drop(TRAITS, TARGET), classifier, {"area_under_roc": quality})
 

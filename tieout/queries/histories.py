@@ -64,7 +64,8 @@ def as_of_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims for which the copies name a different version or premium as of the day of loss."""
     losses = insurer.read(spark, data_dir, "claim_new").select("claim_id", "contract_id", "loss_date").dropna()
     pair = insurer.policies(spark, data_dir, keys=["contract_id"], columns=["version_id", "premium"])
-    return history.as_of_version_diff(pair, losses, as_of="loss_date", effective_from="valid_from").distinct()
+    versions = pair.filled(pair.shared("version_id"))
+    return history.as_of_version_diff(versions, losses, as_of="loss_date", effective_from="valid_from").distinct()
 
 
 def _in_force_sql(table: str) -> str:
