@@ -6,12 +6,16 @@ import math
 import sys
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from tieout.sources.workspace import Workspace
+
 TABLES = (
     *(f"{subject}_{copy}" for subject in ("policy", "posting", "holder", "claim") for copy in ("new", "old")),
     "posting_export",
@@ -72,3 +76,34 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path)
 def plan_of(rows: DataFrame) -> str:
     """The physical plan; after an action, the one that adaptive execution ended with."""
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def edit_distance(one: str, other: str) -> int:
+    """The textbook Levenshtein distance, in code points."""
+    row = list(range(len(other) + 1))
+    for position, letter in enumerate(one, start=1):
+        above, row = row, [position]
+        for column, other_letter in enumerate(other):
+            row.append(min(above[column + 1] + 1, row[-1] + 1, above[column] + (letter != other_letter)))
+    return row[-1]
+
+
+class Stop(BaseException):
+    """Stands for the process being killed: no ``except Exception`` catches it."""
+
+
+@contextmanager
+def stopped_at(table: str):
+    """Expect the job inside to be stopped in the middle of writing the named workspace table."""
+    write = Workspace.write
+
+    def interrupted(workspace: Workspace, name: str, rows: DataFrame) -> DataFrame:
+        if name != table:
+            return write(workspace, name, rows)
+        write(workspace, name, rows.limit(1))
+        Path(workspace.path(name), "_SUCCESS").unlink()
+        raise Stop
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Workspace, "write", interrupted)
+        yield

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -28,6 +27,8 @@ FEATURES = "features"
 NEUTRAL_SCORE = 0.5
 
 _MODEL = "model"
+_WEIGHT = "weight"
+_ROC_STEPS = 10_000
 # Scores are cut to this many places, below which the order of floating-point sums shows.
 _SCORE_PLACES = 6
 
@@ -37,6 +38,12 @@ def trait_encoder() -> Transformer:
     return HashingTF(inputCol=TRAITS, outputCol=FEATURES, numFeatures=1 << 15, binary=True)
 
 
+def weighted(examples: DataFrame) -> DataFrame:
+    """Fold equal examples, which have a boolean ``TARGET``, into one with a weight."""
+    alike = examples.groupBy(*examples.columns).agg(F.count("*").alias(_WEIGHT))
+    return alike.withColumn(TARGET, F.col(TARGET).cast("double"))
+
+
 @dataclass(frozen=True)
 class Classifier:
     """A trained model, or ``None`` if there was nothing to learn from; then every score is 0.5."""
@@ -45,16 +52,15 @@ class Classifier:
 
     @classmethod
     def train(cls, examples: DataFrame, encoder: Transformer, workspace: Workspace, **settings: float) -> Classifier:
-        """Learn the boolean ``TARGET`` from the other columns of ``examples``, and store the model.
+        """Learn ``TARGET`` from examples that ``weighted`` has prepared, and store the model.
 
-        Equal examples are folded into one with a weight. ``settings`` go to ``LogisticRegression``.
+        ``settings`` go to ``LogisticRegression``.
         """
-        folded = examples.groupBy(*examples.columns).count().withColumn(TARGET, F.col(TARGET).cast("double"))
-        folded, figures = measured(folded, checkpointed, both_outcomes=F.min(TARGET) < F.max(TARGET))
+        examples, figures = measured(examples, checkpointed, both_outcomes=F.min(TARGET) < F.max(TARGET))
         stages = []
         if figures["both_outcomes"]:
-            learner = LogisticRegression(featuresCol=FEATURES, labelCol=TARGET, weightCol="count", **settings)
-            stages = [encoder, learner.fit(encoder.transform(folded))]
+            learner = LogisticRegression(featuresCol=FEATURES, labelCol=TARGET, weightCol=_WEIGHT, **settings)
+            stages = [encoder, learner.fit(encoder.transform(examples))]
         else:
             logger.warning("The training examples lack one of the two outcomes; all scores will be %s", NEUTRAL_SCORE)
         PipelineModel(stages).write().overwrite().save(workspace.path(_MODEL))
@@ -85,7 +91,14 @@ class TrainedModel:
 
 def area_under_roc(scored: DataFrame, score: str) -> float | None:
     """How well ``score`` ranks the rows whose ``TARGET`` is known; ``None`` unless both outcomes occur."""
-    known = scored.where(F.isnotnull(TARGET)).select(score, F.col(TARGET).cast("double"))
-    if not known.agg(F.min(TARGET) < F.max(TARGET)).first()[0]:
-        return None
-    return BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=TARGET).evaluate(known)
+    histogram = (
+        scored.groupBy(F.floor(F.col(score) * _ROC_STEPS).alias("step"))
+        .agg(F.count_if(TARGET).alias("positives"), F.count_if(~F.col(TARGET)).alias("negatives"))
+        .collect()
+    )
+    wins = all_positives = negatives_below = 0
+    for _, positives, negatives in sorted(histogram):
+        wins += positives * (negatives_below + negatives / 2)
+        all_positives += positives
+        negatives_below += negatives
+    return wins / (all_positives * negatives_below) if all_positives and negatives_below else None

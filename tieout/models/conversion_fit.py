@@ -15,7 +15,6 @@ tried next, and splits the cells further.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -28,6 +27,7 @@ from tieout.models.line_fit import best_line, mean_absolute_error
 from tieout.plans.alignment import TablePair, named, slots
 from tieout.plans.joins import lookup
 from tieout.plans.pairing import PAIRS, weighted_pairs
+from tieout.plans.reshaping import united
 from tieout.sources.scratch import checkpointed, measured, staged
 
 ship_with_tasks(__name__)
@@ -71,8 +71,7 @@ def fit_conversion(
         judged, figures = measured(_judge_lines(points, searching, key), staged, unfinished=F.count_if(~close_enough))
         results.append(judged.where(close_enough).selectExpr(*key, "pairs", "lines[0] AS line", "verdict.mean_error"))
         if not figures["unfinished"]:
-            fits = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), results)
-            return fits.select(*named(group), "pairs", "line.slope", "line.intercept", "mean_error")
+            return united(results).select(*named(group), "pairs", "line.slope", "line.intercept", "mean_error")
         next_lines = F.expr("array_prepend(lines, struct(verdict.slope, verdict.intercept))")
         searching = judged.where(~close_enough).withColumn("lines", next_lines).drop("verdict")
     raise VerificationError(f"Some groups are not within the slack after {_MAX_PASSES} passes")

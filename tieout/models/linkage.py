@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tieout.errors import ComparisonError
 from tieout.functions.text import folded, similarity
 from tieout.functions.values import as_text
-from tieout.models.classifier import FEATURES, TARGET, Classifier, TrainedModel
+from tieout.models.classifier import FEATURES, TARGET, Classifier, TrainedModel, weighted
 from tieout.plans.alignment import IS_LEFT, TablePair, is_left
 from tieout.plans.joins import lookup
 from tieout.sources.scratch import checkpointed
@@ -57,7 +57,7 @@ def train_linkage_model(
     labelled = lookup(candidates, right_ids.where("on_left AND NOT held_out"), ["right_id"], "left_semi")
     examples = labelled.where(~held_out(F.col("left_id"))).selectExpr(*evidence, f"left_id = right_id AS {TARGET}")
     encoder = VectorAssembler(inputCols=list(evidence), outputCol=FEATURES)
-    classifier = Classifier.train(examples, encoder, workspace, regParam=1e-3, maxIter=15)
+    classifier = Classifier.train(weighted(examples), encoder, workspace, regParam=1e-3, maxIter=15)
 
     rank = F.struct("match_score", sum(map(F.col, evidence)), F.xxhash64("left_id"))
     best = (

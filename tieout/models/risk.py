@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 
 from tieout.functions.changes import value_band
 from tieout.functions.names import quoted
-from tieout.models.classifier import TARGET, TRAITS, Classifier, TrainedModel, area_under_roc, trait_encoder
-from tieout.plans.alignment import AlignedColumn, TablePair, named, side_counts, slots
-from tieout.plans.joins import lookup
+from tieout.models.classifier import TARGET, TRAITS, Classifier, TrainedModel, area_under_roc, trait_encoder, weighted
+from tieout.plans.alignment import IS_LEFT, AlignedColumn, TablePair, named, side_counts, slots
+from tieout.plans.joins import broadcast_if_small, lookup
+from tieout.plans.reshaping import united
 from tieout.sources.scratch import checkpointed
 from tieout.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
 RISK = "risk"
+_BANDS = "__bands"
 
 
 def train_risk_model(
@@ -32,24 +34,16 @@ def train_risk_model(
 ) -> TrainedModel:
     """Train on the paired keys, store the model, and give every paired key its ``risk``.
 
-    ``attributes`` are the right columns that the model may see. ``held_out`` is a condition on the
-    key columns; whether those keys differ only measures quality. A key with several right rows takes
-    the highest risk among them.
+    ``attributes`` are the right columns that the model may see; of a key's several right rows it
+    sees the first in their order. ``held_out`` is a condition on the key columns; whether those keys
+    differ only measures quality.
     """
     column = pair.shared(column_name)
-    seen = [pair.column(name) for name in attributes]
-    outcomes = lookup(pair.right.rows, _outcomes(pair, column), slots(pair.keys), "inner")
-    records = checkpointed(
-        outcomes.select(*named(pair.keys), *_bands(outcomes, slots(seen)), TARGET).withColumn("held_out", held_out)
-    )
-    records = _with_traits(records, len(seen))
-    examples = records.where("NOT held_out").select(TRAITS, TARGET)
-    classifier = Classifier.train(examples, trait_encoder(), workspace, regParam=2e-3, elasticNetParam=1.0, maxIter=20)
-    scores = checkpointed(
-        classifier.score(records, RISK)
-        .groupBy(*(quoted(key.name) for key in pair.keys), TARGET, "held_out")
-        .agg(F.max(RISK).alias(RISK))
-    )
+    outcomes = _outcomes(pair, column, [pair.column(name) for name in attributes])
+    records = checkpointed(outcomes.select(*named(pair.keys), _BANDS, TARGET).withColumn("held_out", held_out))
+    examples = _with_traits(weighted(records.where("NOT held_out").select(_BANDS, TARGET)), len(attributes))
+    classifier = Classifier.train(examples, trait_encoder(), workspace, regParam=2e-3, elasticNetParam=1.0, maxIter=15)
+    scores = _scored(records, classifier, len(attributes))
     quality = area_under_roc(scores.where("held_out"), RISK)
     logger.info("Area under the ROC curve on held-out keys: %s", quality)
     return TrainedModel(scores.withColumnRenamed(TARGET, f"{column.name}_differs"), classifier, {"area_under_roc": quality})
@@ -57,31 +51,38 @@ def train_risk_model(
 
 def score_records(rows: DataFrame, classifier: Classifier, attributes: Sequence[str]) -> DataFrame:
     """Add the ``risk`` to records that are not migrated yet; ``attributes`` in the order of training."""
-    described = _with_traits(rows.select("*", *_bands(rows, attributes)), len(attributes))
-    return classifier.score(described, RISK).drop(TRAITS)
+    return _scored(rows.withColumn(_BANDS, _bands(rows, attributes)), classifier, len(attributes))
 
 
-def _outcomes(pair: TablePair, column: AlignedColumn) -> DataFrame:
+def _outcomes(pair: TablePair, column: AlignedColumn, seen: Sequence[AlignedColumn]) -> DataFrame:
     """Each key that both sides have. Some pair of it differs unless all its rows hold one value."""
-    value = column.slot
+    pair = pair.keyed().comparing([column])
+    key_slots, value = slots(pair.keys), f"content.{column.slot}"
+    left = pair.left.rows.select(*key_slots, pair.content(pair.left).alias("content"))
+    right = pair.right.rows.select(
+        *key_slots, pair.content(pair.right).alias("content"), _bands(pair.right.rows, slots(seen)).alias(_BANDS)
+    )
     differs = f"count({value}) > 0 AND (count({value}) < count(*) OR min({value}) <> max({value}))"
     return (
-        pair.keyed()
-        .stacked([*pair.keys, column])
-        .groupBy(*slots(pair.keys))
-        .agg(*side_counts(), F.expr(differs).alias(TARGET))
+        united([left, right])
+        .withColumn(IS_LEFT, F.isnull(_BANDS))
+        .groupBy(*key_slots)
+        .agg(*side_counts(), F.expr(differs).alias(TARGET), F.min(_BANDS).alias(_BANDS))
         .where("left_rows > 0 AND right_rows > 0")
     )
 
 
-def _bands(rows: DataFrame, names: Sequence[str]) -> list[Column]:
-    return [
-        F.concat(F.lit(f"{position}="), value_band(F.col(quoted(name)), rows.schema[name].dataType)).alias(f"__band{position}")
-        for position, name in enumerate(names)
-    ]
+def _bands(rows: DataFrame, names: Sequence[str]) -> Column:
+    return F.array(*(value_band(F.col(quoted(name)), rows.schema[name].dataType) for name in names))
 
 
 def _with_traits(rows: DataFrame, attributes: int) -> DataFrame:
-    bands = [f"__band{position}" for position in range(attributes)]
-    crossed = (f"concat({first}, '&', {second})" for first, second in combinations(bands, 2))
-    return rows.withColumn(TRAITS, F.expr(f"array({', '.join([*bands, *crossed])})")).drop(*bands)
+    single = [f"'{position}=' || {_BANDS}[{position}]" for position in range(attributes)]
+    crossed = (f"{first} || '&' || {second}" for first, second in combinations(single, 2))
+    return rows.withColumn(TRAITS, F.expr(f"array({', '.join([*single, *crossed])})"))
+
+
+def _scored(rows: DataFrame, classifier: Classifier, attributes: int) -> DataFrame:
+    """Records fall into few combinations of bands, so each combination is scored once and looked up."""
+    risks = classifier.score(_with_traits(rows.select(_BANDS).distinct(), attributes), RISK).drop(TRAITS)
+    return lookup(rows, broadcast_if_small(risks), [_BANDS]).drop(_BANDS)

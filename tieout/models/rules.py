@@ -6,34 +6,32 @@ ranked, every differing cell is credited to the best rule that explains it, and
 with too few cells are dropped.
 
 Support is a share of a column's differing cells, and a cell has only a handful of explanations, so
-the lists of frequent explanations and of rules are short whatever the size of the tables.
+the lists of frequent values and of rules that are fetched are short whatever the size of the tables.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from itertools import accumulate, combinations
+from dataclasses import dataclass, replace
+from itertools import combinations
+from math import log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tieout.functions.values import any_of, total
-from tieout.models.transformations import Line, explanations, line_through, shown
-from tieout.plans.alignment import AlignedColumn, TablePair
-from tieout.plans.joins import lookup
+from tieout.functions.values import any_of, as_text, total
+from tieout.models.transformations import Line, explanations, line_through, shown, spelled_out
+from tieout.plans.alignment import AlignedColumn, TablePair, slots
 from tieout.plans.pairing import PAIRS, weighted_pairs
-from tieout.plans.reshaping import cell, melt
+from tieout.plans.reshaping import cell, melt, shuffle_width
 from tieout.sources.scratch import checkpointed, literal_rows, measured
 
 ALWAYS = "always"
 
-_RULE = ("COL_NM", "condition", "transformation")
-_RESULT_SCHEMA = (
-    "rule_no int, COL_NM string, condition string, transformation string, "
-    "explained_cells bigint, hit_rate double, cumulative_share double"
-)
+_RULE = ["COL_NM", "condition", "transformation"]
+_RULE_SCHEMA = "COL_NM string, condition string, transformation string"
 _HEAPS_PER_SEGMENT = 16
 _RELIABLE_HIT_RATE = 0.8
 # Roughly the bits needed to spell out an unexplained cell. A rule that hits a share p of the pairs
@@ -41,10 +39,31 @@ _RELIABLE_HIT_RATE = 0.8
 _BITS_PER_CELL = 16
 
 
+@dataclass(frozen=True)
+class Rule:
+    """A rule, the differing ``cells`` that it explains, and its share of the pairs that meet its condition."""
+
+    column: str
+    condition: str
+    transformation: str
+    cells: int
+    hit_rate: float
+
+    @property
+    def wording(self) -> tuple[str, str, str]:
+        return self.column, self.condition, self.transformation
+
+    @property
+    def rank(self) -> tuple:
+        """Reliable rules come first, then informative ones, then short ones."""
+        saved_bits = self.cells * (_BITS_PER_CELL + log2(self.hit_rate))
+        return self.hit_rate < _RELIABLE_HIT_RATE, -saved_bits, len(self.condition), self.wording
+
+
 def discover_conversion_rules(
-    pair: TablePair, attributes: Sequence[str], *, min_share: float = 0.02, min_cells: int = 5
+    pair: TablePair, attributes: Sequence[str], *, max_rules: int = 30, min_share: float = 0.02, min_cells: int = 5
 ) -> DataFrame:
-    """The rules that turn right (old) values into left (new) ones, the most telling first.
+    """The ``max_rules`` most telling rules that turn right (old) values into left (new) ones.
 
     A condition tests one or two old values: those of the ``attributes`` and the column's own. A rule
     must explain at least ``min_cells`` cells and ``min_share`` of its column's differing cells.
@@ -53,9 +72,8 @@ def discover_conversion_rules(
     cells that the rules up to this one explain.
     """
     segmenting = [pair.column(name) for name in attributes]
-    facts = F.array(*map(_fact, segmenting)).cast("array<string>")
     pairs, differing = measured(
-        weighted_pairs(pair, segmenting).withColumn("facts", facts),
+        weighted_pairs(pair, segmenting).withColumns({c.slot: as_text(c.right_trimmed) for c in segmenting}),
         checkpointed,
         **{column.label: total(PAIRS, column.differs) for column in pair.columns},
     )
@@ -63,53 +81,64 @@ def discover_conversion_rules(
         (F.col("COL_NM") == label) & (F.col("cells") >= max(min_cells, min_share * cells))
         for label, cells in differing.items()
     )
-    changes = checkpointed(_changes(pairs, pair, supported))
+    changes = checkpointed(_changes(pairs, pair, segmenting, supported))
     frequent = _frequent_texts(changes, supported)
-    evidence = checkpointed(_evidence(changes, frequent, len(segmenting)))
-    matching = _pairs_per_condition(pairs, pair.columns, frequent, len(segmenting))
-    found = _credit_best_rules(evidence, matching, supported).collect()
+    claims = _claims(changes, segmenting, frequent)
+    candidates = _supported_rules(claims, _pair_counts(pairs, pair.columns, segmenting, frequent), supported)
 
-    found.sort(key=lambda rule: (-rule.cells, *rule[: len(_RULE)]))
-    explained = accumulate(rule.cells / sum(differing.values()) for rule in found)
-    rules = [(number, *rule, min(share, 1.0)) for number, (rule, share) in enumerate(zip(found, explained, strict=True), 1)]
-    return literal_rows(pair.spark, rules, _RESULT_SCHEMA)
+    listed, explained = [], 0
+    for number, rule in enumerate(_credit_best_rules(claims, candidates, supported)[:max_rules], start=1):
+        explained += rule.cells
+        share = explained / sum(differing.values())
+        listed.append((number, *map(spelled_out, rule.wording), rule.cells, rule.hit_rate, share))
+    schema = f"rule_no int, {_RULE_SCHEMA}, explained_cells bigint, hit_rate double, cumulative_share double"
+    return literal_rows(pair.spark, listed, schema)
 
 
-def _fact(column: AlignedColumn) -> Column:
-    return F.coalesce(F.concat(F.lit(f"{column.name} = "), shown(column.right_trimmed)), F.lit(f"{column.name} is null"))
+def _fact(column: AlignedColumn, value: Column) -> Column:
+    return F.coalesce(F.concat(F.lit(f"{column.name} = "), shown(value)), F.lit(f"{column.name} is null"))
 
 
-def _conditions(attributes: int) -> Column:
-    """An array of the conditions that a row's ``facts`` and ``own_fact`` meet; it may hold nulls."""
-    facts = [*(f"facts[{n}]" for n in range(attributes)), "IF(array_contains(facts, own_fact), NULL, own_fact)"]
+def _per_condition(rows: DataFrame, segmenting: Sequence[AlignedColumn]) -> DataFrame:
+    """Each row once for every ``condition`` that its attributes and its ``own_fact`` meet."""
+    facts = [*slots(segmenting), "own_fact"]
     conditions = [f"'{ALWAYS}'", *facts, *(f"{one} || ' and ' || {other}" for one, other in combinations(facts, 2))]
-    return F.expr(f"array({', '.join(conditions)})")
+    return (
+        rows.withColumns({attribute.slot: _fact(attribute, attribute.value) for attribute in segmenting})
+        .withColumn("condition", F.expr(f"explode(array({', '.join(conditions)}))"))
+        .where("condition IS NOT NULL")
+    )
 
 
-def _changes(pairs: DataFrame, pair: TablePair, supported: Column) -> DataFrame:
-    """One row per differing cell, with the ``transformations`` that explain it."""
+def _changes(pairs: DataFrame, pair: TablePair, segmenting: Sequence[AlignedColumn], supported: Column) -> DataFrame:
+    """Counts of differing ``cells`` by attributes, old value and the ``transformations`` that explain them."""
     types = {field.name: field.dataType for field in pair.common_schema(pair.columns)}
 
     def change(column: AlignedColumn) -> Column:
         data_type = types[column.slot]
         old, new = column.right_trimmed.cast(data_type), column.left_trimmed.cast(data_type)
-        lines = _frequent_lines(pairs, column, supported) if isinstance(data_type, T.FractionalType) else []
-        described = explanations(old, new, data_type, lines)
-        return F.when(column.differs, cell(COL_NM=F.lit(column.label), own_fact=_fact(column), transformations=described))
+        lines = _frequent_lines(pairs, column, segmenting, supported) if isinstance(data_type, T.FractionalType) else []
+        own_fact = as_text(F.lit(None)) if column in segmenting else _fact(column, column.right_trimmed)
+        found = cell(COL_NM=F.lit(column.label), own_fact=own_fact, transformations=explanations(old, new, data_type, lines))
+        return F.when(column.differs, found)
 
-    return melt(pairs, map(change, pair.columns), keep=["facts", F.col(PAIRS).alias("cells")])
+    cells = melt(pairs, map(change, pair.columns), keep=[*slots(segmenting), PAIRS])
+    return cells.groupBy(*slots(segmenting), "COL_NM", "own_fact", "transformations").agg(F.sum(PAIRS).alias("cells"))
 
 
-def _frequent_lines(pairs: DataFrame, column: AlignedColumn, supported: Column) -> list[Line]:
+def _frequent_lines(
+    pairs: DataFrame, column: AlignedColumn, segmenting: Sequence[AlignedColumn], supported: Column
+) -> list[Line]:
     """Deal each segment's changed amounts into heaps; a line through the ends of several heaps is no accident."""
     point = cell(old=column.right.cast("double"), new=column.left.cast("double"))
+    segments = F.posexplode(F.array(F.lit(ALWAYS), *slots(segmenting))).alias("attribute", "value")
     lines = (
         pairs.where(column.left != column.right)
-        .select(F.explode(F.array_append("facts", ALWAYS)).alias("fact"), point.alias("point"), PAIRS)
-        .groupBy("fact", F.pmod(F.xxhash64("point"), _HEAPS_PER_SEGMENT))
+        .select(segments, point.alias("point"), PAIRS)
+        .groupBy("attribute", "value", F.pmod(F.xxhash64("point"), _HEAPS_PER_SEGMENT))
         .agg(line_through(F.min("point"), F.max("point")).alias("line"), F.sum(PAIRS).alias("cells"))
         .where("line.factor <> 1 AND line.offset <> 0")
-        .groupBy(F.lit(column.label).alias("COL_NM"), "fact", "line")
+        .groupBy(F.lit(column.label).alias("COL_NM"), "attribute", "value", "line")
         .agg(F.sum("cells").alias("cells"), F.count("*").alias("heaps"))
         .where(supported & (F.col("heaps") > 1))
     )
@@ -118,7 +147,7 @@ def _frequent_lines(pairs: DataFrame, column: AlignedColumn, supported: Column)
 
 def _frequent_texts(changes: DataFrame, supported: Column) -> dict[str, list[str]]:
     """For each column, the transformations and old values that enough of its differing cells share."""
-    texts = changes.select("COL_NM", F.explode(F.array_append("transformations", F.col("own_fact"))).alias("text"), "cells")
+    texts = changes.withColumn("text", F.explode(F.array_append("transformations", F.col("own_fact"))))
     counts = texts.where("text IS NOT NULL").groupBy("COL_NM", "text").agg(F.sum("cells").alias("cells"))
     frequent = defaultdict(list)
     for row in counts.where(supported).collect():
@@ -126,63 +155,55 @@ def _frequent_texts(changes: DataFrame, supported: Column) -> dict[str, list[str
     return frequent
 
 
-def _evidence(changes: DataFrame, frequent: Mapping[str, list[str]], attributes: int) -> DataFrame:
-    """Counts of differing cells that are alike once everything too rare for a rule is forgotten."""
+def _claims(changes: DataFrame, segmenting: Sequence[AlignedColumn], frequent: Mapping[str, list[str]]) -> DataFrame:
+    """Each ``kind_of_cell`` with every rule that explains it. Cells are alike but for what is too rare for a rule."""
     texts = [text for texts in frequent.values() for text in texts]
-    return (
+    kinds = (
         changes.groupBy(
+            *slots(segmenting),
             "COL_NM",
-            "facts",
             F.when(F.col("own_fact").isin(texts), F.col("own_fact")).alias("own_fact"),
             F.filter("transformations", lambda text: text.isin(texts)).alias("transformations"),
         )
         .agg(F.sum("cells").alias("cells"))
-        .select("COL_NM", _conditions(attributes).alias("conditions"), "transformations", "cells")
+        .repartition(shuffle_width(changes.sparkSession))
         .withColumn("kind_of_cell", F.monotonically_increasing_id())
     )
+    return _per_condition(checkpointed(kinds), segmenting).withColumn("transformation", F.explode("transformations"))
 
 
-def _pairs_per_condition(
-    pairs: DataFrame, columns: Sequence[AlignedColumn], frequent: Mapping[str, list[str]], attributes: int
+def _pair_counts(
+    pairs: DataFrame, columns: Sequence[AlignedColumn], segmenting: Sequence[AlignedColumn], frequent: Mapping[str, list[str]]
 ) -> DataFrame:
-    """The number of ``matching`` pairs, changed or not, for every condition that a rule may have."""
-    own_facts = (F.when(_fact(column).isin(frequent[column.label]), _fact(column)) for column in columns)
-    return (
-        pairs.select("facts", F.explode(F.array(F.lit(ALWAYS), *own_facts)).alias("own_fact"), PAIRS)
-        .where("NOT array_contains(facts, own_fact)")
-        .groupBy("facts", F.nullif("own_fact", F.lit(ALWAYS)).alias("own_fact"))
-        .agg(F.sum(PAIRS).alias("matching"))
-        .select("own_fact", F.explode(_conditions(attributes)).alias("condition"), "matching")
-        .groupBy("own_fact", "condition")
-        .agg(F.sum("matching").alias("matching"))
-        # A condition on attributes alone also turns up under each own fact, but only in part.
-        .groupBy("condition")
-        .agg(F.max("matching").alias("matching"))
-    )
-
-
-def _credit_best_rules(evidence: DataFrame, matching: DataFrame, supported: Column) -> DataFrame:
-    """The rules with the ``cells`` for which they rank first: reliable ones, then informative, then short."""
-    claims = (
-        evidence.withColumn("condition", F.explode("conditions"))
-        .where("condition IS NOT NULL")
-        .select("kind_of_cell", "COL_NM", "condition", F.explode("transformations").alias("transformation"), "cells")
-    )
-    candidates = claims.groupBy(*_RULE).agg(F.sum("cells").alias("cells")).where(supported)
-    hit_rate = F.expr("cells / matching")
-    rank = cell(
-        sporadic=hit_rate < _RELIABLE_HIT_RATE,
-        cost=-F.col("cells") * (_BITS_PER_CELL + F.log2(hit_rate)),
-        length=F.length("condition"),
-        **{name: F.col(name) for name in _RULE},
-        hit_rate=hit_rate,
-    )
-    supported_rules = lookup(candidates, matching, ["condition"], "inner").select(*_RULE, rank.alias("rank"))
-    return (
-        claims.join(F.broadcast(supported_rules), list(_RULE))
-        .groupBy("kind_of_cell", "cells")
-        .agg(F.min("rank").alias("best"))
-        .groupBy(*(f"best.{name}" for name in _RULE))
-        .agg(F.sum("cells").alias("cells"), F.max("best.hit_rate").alias("hit_rate"))
+    """Counts of all ``pairs``, changed or not: by attributes alone, and by these and a frequent old value."""
+    groupings = [cell(own_fact=as_text(F.lit(None)))]
+    for column in columns:
+        if facts := [text for text in frequent[column.label] if text.startswith(f"{column.name} ")]:
+            own_fact = _fact(column, column.right_trimmed)
+            groupings.append(F.when(own_fact.isin(facts), cell(own_fact=own_fact)))
+    grouped = melt(pairs, groupings, keep=[*slots(segmenting), PAIRS]).groupBy(*slots(segmenting), "own_fact")
+    return _per_condition(grouped.agg(F.sum(PAIRS).alias("pairs")), segmenting)
+
+
+def _supported_rules(claims: DataFrame, pair_counts: DataFrame, supported: Column) -> list[Rule]:
+    counted = claims.groupBy(*_RULE).agg(F.sum("cells").alias("cells")).where(supported)
+    # A condition on attributes alone also turns up under each own fact, but only with part of its pairs.
+    matching = pair_counts.groupBy("condition", "own_fact").agg(F.sum("pairs").alias("pairs"))
+    rules = matching.join(F.broadcast(counted), "condition").groupBy(*_RULE, "cells").agg(F.expr("cells / max(pairs)"))
+    return [Rule(*row) for row in rules.collect()]
+
+
+def _credit_best_rules(claims: DataFrame, candidates: Sequence[Rule], supported: Column) -> list[Rule]:
+    """The rules that rank first for enough cells, with that number of cells, the largest first."""
+    ranked = sorted(candidates, key=lambda rule: rule.rank)
+    places = [(*rule.wording, place) for place, rule in enumerate(ranked)]
+    credited = (
+        claims.join(F.broadcast(literal_rows(claims.sparkSession, places, f"{_RULE_SCHEMA}, place int")), _RULE)
+        .groupBy("kind_of_cell", "COL_NM", "cells")
+        .agg(F.min("place").alias("place"))
+        .groupBy("COL_NM", "place")
+        .agg(F.sum("cells").alias("cells"))
         .where(supported)
     )
+    rules = (replace(ranked[row.place], cells=row.cells) for row in credited.collect())
+    return sorted(rules, key=lambda rule: (-rule.cells, rule.wording))

@@ -11,9 +11,6 @@ from pyspark.sql import types as T
 from tieout.functions.timestamps import without_fraction, zone_shift_hours
 from tieout.functions.values import as_text
 
-# Invisible characters and how a rule spells them.
-_SPELLINGS = {"\t": r"\t", "\n": r"\n", "\r": r"\r", "\xa0": r"\xa0"}
-
 Line = tuple[float, float]
 
 
@@ -39,11 +36,13 @@ def explanations(old: Column, new: Column, data_type: T.DataType, lines: Sequenc
 
 
 def shown(value: Column) -> Column:
-    """A value in quotes, with invisible characters spelled out; null stays null."""
-    text = as_text(value)
-    for character, spelling in _SPELLINGS.items():
-        text = F.replace(text, F.lit(character), F.lit(spelling))
-    return _phrase('"%s"', text)
+    """A value in quotes; null stays null."""
+    return _phrase('"%s"', value)
+
+
+def spelled_out(text: str) -> str:
+    """The text with tabs, no-break spaces and other invisible characters written as escapes."""
+    return "".join(character if character.isprintable() else ascii(character)[1:-1] for character in text)
 
 
 def line_through(low: Column, high: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tieout.functions.changes import change_kind, value_band
 from tieout.functions.values import any_of
 from tieout.jobs.waivers import DEFECT, standing_reviews
-from tieout.models.classifier import TARGET, TRAITS, Classifier, TrainedModel, area_under_roc, trait_encoder
+from tieout.models.classifier import TARGET, TRAITS, Classifier, TrainedModel, area_under_roc, trait_encoder, weighted
 from tieout.plans.alignment import AlignedColumn, TablePair, distinct_columns, named, slots
 from tieout.plans.joins import lookup
 from tieout.plans.pairing import witness_pairs
@@ -40,7 +40,7 @@ def train_triage_model(
             {"held_out": held_out, TARGET: F.col("label") == DEFECT}
         )
     )
-    examples = records.where("label IS NOT NULL AND NOT held_out").select(TRAITS, TARGET)
+    examples = weighted(records.where("label IS NOT NULL AND NOT held_out").select(TRAITS, TARGET))
     classifier = Classifier.train(examples, trait_encoder(), workspace, regParam=1e-3, standardization=False, maxIter=20)
     scores = classifier.score(records, SCORE)
     quality = area_under_roc(scores.where("held_out"), SCORE)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.values import all_of, as_text
 from tieout.plans.alignment import IS_LEFT, Side, TablePair, is_left, side_counts
+from tieout.plans.concurrency import run_together
 from tieout.plans.edit_distance import edit_distance_join
 from tieout.plans.graphs import connected_components, follow_pointers
 from tieout.plans.joins import lookup
@@ -126,31 +128,20 @@ def lineage_diff(pair: TablePair, *, id_column: str, parent_column: str) -> Data
     """The ids on both sides whose first ancestor (root) or distance from it (depth) differs.
 
     An id's parent is the smallest one that its rows name, if that id exists on the same side. Root
-    and depth are null where the ancestry loops. Both sides are traced together, as one graph.
+    and depth are null where the ancestry loops.
     """
     identifier, parent = pair.shared(id_column), pair.shared(parent_column)
-    versions = checkpointed(
-        pair.filled(identifier)
-        .stacked([identifier, parent])
-        .groupBy(IS_LEFT, identifier.value.alias("id"))
-        .agg(F.min(parent.slot).alias("parent_id"))
-    )
-    existing = versions.selectExpr(IS_LEFT, "id AS parent_id", "true AS parent_exists")
-    pointers = lookup(versions, existing, [IS_LEFT, "parent_id"]).selectExpr(
-        f"struct({IS_LEFT}, id) AS node", f"IF(parent_exists, struct({IS_LEFT}, parent_id AS id), NULL) AS parent"
-    )
 
-    def of_side(side: Side, value: str):
-        return F.max(F.when(F.col(f"node.{IS_LEFT}") == (side.name == "left"), F.col(value)))
+    def traced(side: Side) -> DataFrame:
+        rows = pair.normalized(side, [identifier, parent]).toDF("node", "parent").where("node IS NOT NULL")
+        nodes = rows.groupBy("node").agg(F.min("parent").alias("parent"))
+        checked = lookup(nodes, nodes.selectExpr("node AS parent", "true AS parent_exists"), ["parent"])
+        paths = follow_pointers(checked.selectExpr("node", "IF(parent_exists, parent, NULL) AS parent"))
+        return paths.selectExpr(f"node AS {identifier.slot}", f"root AS {side.name}_root", f"int(depth) AS {side.name}_depth")
 
+    left, right = run_together(pair.spark, (partial(traced, side) for side in pair.sides))
     return (
-        follow_pointers(pointers)
-        .groupBy(F.col("node.id").alias(identifier.slot))
-        .agg(
-            *(of_side(side, "root.id").alias(f"{side.name}_root") for side in pair.sides),
-            *(of_side(side, "depth").cast("int").alias(f"{side.name}_depth") for side in pair.sides),
-            F.count("*").alias("sides"),
-        )
-        .where("sides = 2 AND NOT (left_root <=> right_root AND left_depth <=> right_depth)")
+        left.join(right, identifier.slot)
+        .where("NOT (left_root <=> right_root AND left_depth <=> right_depth)")
         .select(identifier.named, "left_root", "right_root", "left_depth", "right_depth")
     )

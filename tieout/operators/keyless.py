@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tieout.functions.values import as_text, choose, total
 from tieout.operators.rows import ONE_SIDED, row_tally
-from tieout.plans.alignment import TablePair, labels, named, slots
+from tieout.plans.alignment import TablePair, labels, named, slots, summed_counts
 from tieout.plans.joins import broadcast_if_small, lookup
+from tieout.plans.reshaping import united
 from tieout.sources.scratch import checkpointed, measured
 
 _OMITTED = "omitted"
@@ -47,27 +48,29 @@ def keyless_near_matches(pair: TablePair) -> DataFrame:
 def ignore_column_impact(pair: TablePair) -> DataFrame:
     """For each column, the number of one-sided rows if it were ignored, and how many that saves.
 
-    Repeating every row once per column would multiply the tables. But a row that both sides hold
-    matters only if it equals a one-sided row in all columns but one, and then the two are equal in
-    one whole half of the columns. So a row is repeated only for the columns outside a half that it
-    shares with some one-sided row. Halves are matched by hash; a false match adds work, not error.
+    Repeating every row once per column would multiply the tables. But two rows that differ in just
+    one column are equal in the whole other half of the columns. So rows are first grouped by each
+    half: a one-sided row that is alone in its group stays one-sided whichever column outside that
+    half is ignored, a group without one-sided rows is of no interest, and only the remaining rows
+    are repeated. Halves are matched by hash; a false match adds work, not error.
     """
     names = slots(pair.row_columns)
-    tally, figures = measured(row_tally(pair), checkpointed, diff_rows=F.count_if(F.expr(ONE_SIDED)))
+    is_lone = F.expr(ONE_SIDED)
+    tally, figures = measured(row_tally(pair), checkpointed, diff_rows=F.count_if(is_lone))
     half_hashes = (f"xxhash64({', '.join([str(half), *names[half::2]])})" for half in (0, 1))
     halves = tally.selectExpr("*", f"posexplode(array({', '.join(half_hashes)})) AS (half, half_hash)")
-    lone_halves = broadcast_if_small(halves.where(ONE_SIDED).select("half_hash").distinct())
-    outside_half = F.expr(f"filter(sequence(0, {len(names) - 1}), position -> position % 2 <> half)")
-    still_lone = (
-        _omitting(lookup(halves, lone_halves, ["half_hash"], "left_semi"), names, outside_half)
-        .groupBy(_OMITTED, _REST)
-        .agg(F.sum("left_rows").alias("left_rows"), F.sum("right_rows").alias("right_rows"))
-        .where(ONE_SIDED)
-        .selectExpr(_OMITTED, "1 AS lone")
-    )
+    groups = halves.groupBy("half", "half_hash").agg(F.count("*").alias("members"), F.bool_or(is_lone).alias("has_lone"))
+    groups = broadcast_if_small(groups.where("has_lone").drop("has_lone"))
+    outside_half = F.get(F.array(*(F.lit(list(range(1 - half, len(names), 2))) for half in (0, 1))), F.col("half"))
+    neighbours = lookup(halves, groups.where("members > 1"), ["half", "half_hash"], "left_semi")
+    still_lone = [
+        groups.where("members = 1").select(F.explode(outside_half).alias(_OMITTED)),
+        _omitting(neighbours, names, outside_half).groupBy(_OMITTED, _REST).agg(*summed_counts()).where(is_lone),
+    ]
     every_column = pair.spark.range(len(names), numPartitions=1).selectExpr("id", "0")
     return (
-        still_lone.union(every_column)
+        united(rows.selectExpr(_OMITTED, "1 AS lone") for rows in still_lone)
+        .union(every_column)
         .groupBy(choose(_OMITTED, labels(pair.row_columns)).alias("COL_NM"))
         .agg(total("lone").alias("diff_rows"), (figures["diff_rows"] - total("lone")).alias("rows_saved"))
     )

@@ -7,19 +7,29 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.names import name_list
-from tieout.functions.values import all_of, choose, total
+from tieout.functions.values import all_of, total
 from tieout.operators.rows import ONE_SIDED, row_tally, side_label
-from tieout.plans.alignment import IS_LEFT, AlignedColumn, TablePair, is_left, labels, named, side_counts, slots
+from tieout.plans.alignment import (
+    IS_LEFT,
+    AlignedColumn,
+    TablePair,
+    is_left,
+    labels,
+    named,
+    side_counts,
+    slots,
+    summed_counts,
+)
 from tieout.plans.joins import lookup
 from tieout.plans.ordered import in_order
-from tieout.plans.reshaping import melt
+from tieout.plans.reshaping import united
+from tieout.sources.scratch import literal_rows
 
 
 def key_status_diff(pair: TablePair) -> DataFrame:
@@ -114,24 +124,31 @@ def candidate_key_check(pair: TablePair, max_columns: int = 2) -> DataFrame:
     For each set: the rows with a null in it, each side's distinct combinations, the shared ones,
     the pairs that a comparison by it would give, and whether it identifies every row (``is_key``).
     """
+    names = slots(pair.columns)
     candidates = [chosen for size in range(1, max_columns + 1) for chosen in combinations(pair.columns, size)]
-
-    def combination(number: int, chosen: Sequence[AlignedColumn]):
-        complete = " AND ".join(f"{slot} IS NOT NULL" for slot in slots(chosen))
-        values = (f"IF({column in chosen} AND {complete}, {column.slot}, NULL) AS {column.slot}" for column in pair.columns)
-        return F.expr(f"struct({number}L AS candidate, {complete} AS complete, {', '.join(values)})")
-
+    # Spark numbers a grouping set by the columns that it leaves out, the first being the highest bit.
+    titles = {
+        sum(1 << bit for bit, column in enumerate(reversed(pair.columns)) if column not in chosen): name_list(labels(chosen))
+        for chosen in candidates
+    }
+    nulls = " + ".join(f"int({name} IS NULL)" for name in names)
+    # Folding the rows that both sides hold first nearly halves what the grouping sets multiply.
     tally = (
-        melt(pair.stacked(pair.columns), (combination(*entry) for entry in enumerate(candidates)), keep=[IS_LEFT])
-        .groupBy("candidate", "complete", *slots(pair.columns))
+        pair.stacked(pair.columns)
+        .groupBy(*names)
         .agg(*side_counts())
+        .groupingSets([slots(chosen) for chosen in candidates], *names)
+        .agg(F.grouping_id().alias("candidate"), *summed_counts())
+        .withColumn("complete", F.expr(f"{nulls} = bit_count(candidate)"))
     )
-    every_candidate = pair.spark.range(len(candidates), numPartitions=1).toDF("candidate")
+    every_candidate = literal_rows(pair.spark, [(number,) for number in titles], "candidate long")
+    title = F.map_from_arrays(F.lit(list(titles)), F.lit(list(titles.values()))).cast("map<long,string>")
     complete = F.col("complete")
     return (
         tally.unionByName(every_candidate, allowMissingColumns=True)
-        .groupBy(choose("candidate", (name_list(labels(chosen)) for chosen in candidates)).alias("key_columns"))
+        .groupBy("candidate")
         .agg(
+            title[F.col("candidate")].alias("key_columns"),
             total("left_rows", ~complete).alias("left_null_rows"),
             total("right_rows", ~complete).alias("right_null_rows"),
             F.expr("count_if(complete AND left_rows > 0) AS left_keys"),
@@ -140,6 +157,7 @@ def candidate_key_check(pair: TablePair, max_columns: int = 2) -> DataFrame:
             total(F.expr("left_rows * right_rows"), complete).alias("pairs"),
             F.expr("count_if(NOT complete OR left_rows > 1 OR right_rows > 1) = 0 AS is_key"),
         )
+        .drop("candidate")
     )
 
 
@@ -176,7 +194,7 @@ def orphan_reference_diff(relations: Mapping[str, ForeignKey]) -> DataFrame:
     ]
     outcome = "CASE WHEN right_orphans = 0 THEN 'introduced' WHEN left_orphans = 0 THEN 'cleared' ELSE 'inherited' END"
     return (
-        reduce(DataFrame.union, parts)
+        united(parts)
         .groupBy("relation_name", "missing_id")
         .agg(orphans(is_left()).alias("left_orphans"), orphans(~is_left()).alias("right_orphans"))
         .where("left_orphans > 0 OR right_orphans > 0")
@@ -189,8 +207,7 @@ def _key_tally(pair: TablePair) -> DataFrame:
         row_tally(pair)
         .groupBy(*slots(pair.keys))
         .agg(
-            F.sum("left_rows").alias("left_rows"),
-            F.sum("right_rows").alias("right_rows"),
+            *summed_counts(),
             F.expr("count_if(left_rows > 0) AS left_variants"),
             F.expr("count_if(right_rows > 0) AS right_variants"),
             F.expr(f"count_if({ONE_SIDED}) AS one_sided_variants"),

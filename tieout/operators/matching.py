@@ -9,7 +9,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from tieout.operators.rows import row_tally, side_label
 from tieout.plans.alignment import IS_LEFT, AlignedColumn, TablePair, distinct_columns, is_left, named, signed, slots
 from tieout.plans.joins import lookup
 from tieout.plans.ordered import in_order
-from tieout.plans.reshaping import numbered_copies, repeated
+from tieout.plans.reshaping import numbered_copies, repeated, united
 from tieout.sources.scratch import checkpointed, measured
 
 logger = logging.getLogger(__name__)
@@ -57,7 +56,7 @@ def multi_pass_match(pair: TablePair, *, looser_passes: Sequence[Sequence[str]],
     unmatched = entries.withColumns({"first_rank": F.lit(0), "taken": F.col("copies")})
     parts.append(_for_pairing(unmatched, F.when(is_left(), "left_only").otherwise("right_only"), columns, columns))
     matches = (
-        numbered_copies(reduce(DataFrame.union, parts), "taken", "copy")
+        numbered_copies(united(parts), "taken", "copy")
         .groupBy("outcome", "common", F.expr("first_rank + copy"))
         .agg(F.expr(f"max(IF({IS_LEFT}, entry, NULL)) AS left"), F.expr(f"max(IF({IS_LEFT}, NULL, entry)) AS right"))
     )
@@ -113,10 +112,8 @@ def balanced_group_match(
         stretches = _take_balanced_stretches(entries, columns, group, booked, money, max_days)
         entries = settle(stretches, **cleared(rule, group, "first_day"))
     parts.append(entries.withColumn("outcome", F.lit("open")))
-    everything = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
-    return repeated(everything, "copies").select(
-        side_label(is_left()), *named(columns), "outcome", "cleared_by", "group_id"
-    )
+    single_entries = repeated(united(parts), "copies")
+    return single_entries.select(side_label(is_left()), *named(columns), "outcome", "cleared_by", "group_id")
 
 
 def _open_entries(pair: TablePair) -> tuple[DataFrame, int]:

@@ -1,10 +1,9 @@
-"""Summaries of paired records: which columns differ, how often, together with which, and where."""
+"""Summaries of paired records: which columns differ, how often, and together with which."""
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
-from itertools import combinations
 from math import comb
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +12,9 @@ from pyspark.sql import functions as F
 from tieout.functions.hashing import row_hash
 from tieout.functions.names import LIST_SEPARATOR
 from tieout.functions.values import any_of, as_text, is_text, total
-from tieout.plans.alignment import IS_LEFT, AlignedColumn, TablePair, labels, named, side_counts, slots
+from tieout.plans.alignment import IS_LEFT, AlignedColumn, TablePair, distinct_columns, labels, named, side_counts, slots, summed_counts
 from tieout.plans.pairing import PAIRS, by_crowding, plain_pairs, weighted_pairs, witness_pairs
-from tieout.plans.reshaping import cell, melt, top_per_group
+from tieout.plans.reshaping import cell, isolated, melt, top_per_group
 from tieout.sources.scratch import checkpointed, literal_rows, measured
 
 DIFFERING = "differing"
@@ -83,9 +82,9 @@ def mismatch_patterns(pair: TablePair, count_distinct: str, count_name: str = "d
     counted = pair.shared(count_distinct)
     smallest_key = F.min(F.struct(*(key.left.alias(key.slot) for key in pair.keys)))
     return (
-        _patterned_pairs(pair, [counted])
+        _per_pattern(pair, distinct_columns(*pair.keys, counted))
         .groupBy(DIFFERING, counted.left_slot)
-        .agg(F.sum(PAIRS).alias("pairs"), smallest_key.alias("example"))
+        .agg(F.sum("pairs").alias("pairs"), smallest_key.alias("example"))
         .groupBy(DIFFERING)
         .agg(F.sum("pairs").alias("pairs"), F.count(counted.left_slot).alias("count"), F.min("example").alias("example"))
         .select(
@@ -104,7 +103,7 @@ def greedy_fix_order(pair: TablePair) -> DataFrame:
     only patterns of at most k open columns, so just those counts are fetched, with k chosen to keep
     their possible number bounded. For tables of up to fifteen columns one fetch decides all steps.
     """
-    counts = _patterned_pairs(pair).groupBy(DIFFERING).agg(F.sum(PAIRS).alias("pairs"))
+    counts = _per_pattern(pair).select(DIFFERING, "pairs")
     counts, figures = measured(counts, checkpointed, pairs=total("pairs"))
     pairs_left, open_columns, steps = figures["pairs"], sorted(labels(pair.columns)), []
     while open_columns:
@@ -120,36 +119,6 @@ def greedy_fix_order(pair: TablePair) -> DataFrame:
     return literal_rows(pair.spark, steps, "round_no int, COL_NM string, pairs_cleared bigint, pairs_left bigint")
 
 
-def mismatch_hotspots(pair: TablePair, attributes: Sequence[str], min_pairs: int = 10, min_lift: int = 3) -> DataFrame:
-    """Find the segments in which a column differs far more often than overall.
-
-    A segment is the pairs whose right row has given values in one or two of the ``attributes``. It
-    is reported if at least ``min_pairs`` of them differ, at ``min_lift`` times the overall rate.
-    """
-    segmenting = pair.all_shared(attributes)
-    counts = ["pairs", *(f"diffs{column.slot}" for column in pair.columns)]
-    finest = checkpointed(
-        weighted_pairs(pair, segmenting)
-        .groupBy(*(as_text(attribute.right_trimmed).alias(attribute.slot) for attribute in segmenting))
-        .agg(F.sum(PAIRS).alias("pairs"), *(total(PAIRS, c.differs).alias(f"diffs{c.slot}") for c in pair.columns))
-    )
-    segments = melt(finest, (_segment(*chosen) for n in (1, 2) for chosen in combinations(segmenting, n)), keep=counts)
-    description = ["attribute_1", "value_1", "attribute_2", "value_2"]
-    sums = [F.sum(name).alias(name) for name in counts]
-    per_segment = segments.groupBy(*description).agg(*sums).withColumn("overall", finest.agg(F.struct(*sums)).scalar())
-
-    def hotspot(column: AlignedColumn) -> Column:
-        diffs = f"diffs{column.slot}"
-        # Cross-multiplied in decimals, so that the rates are compared without rounding.
-        here = F.col(diffs).cast("decimal(19,0)") * F.col("overall.pairs").cast("decimal(19,0)")
-        overall = F.col(f"overall.{diffs}").cast("decimal(19,0)") * F.col("pairs").cast("decimal(19,0)")
-        stands_out = (F.col(diffs) >= min_pairs) & (here >= overall * min_lift)
-        return F.when(stands_out, cell(COL_NM=F.lit(column.label), diff_pairs=F.col(diffs)))
-
-    found = melt(per_segment, map(hotspot, pair.columns), keep=[*description, "pairs"])
-    return found.select("COL_NM", *description, "pairs", "diff_pairs")
-
-
 def _summary_from_pairs(pair: TablePair) -> DataFrame:
     def figures(column: AlignedColumn) -> Column:
         left, right = column.left_slot, column.right_slot
@@ -171,25 +140,24 @@ def _summary_from_value_counts(pair: TablePair) -> DataFrame:
     key_slots, value_slots = slots(pair.keys), slots(pair.columns)
     raw = pair.stacked(trim=False)
 
-    def alone(column: AlignedColumn, trim: bool) -> Column:
-        value = f"trim({column.slot})" if trim and is_text(raw.schema[column.slot]) else column.slot
-        fields = (f"{value if slot == column.slot else f'IF(false, {slot}, NULL)'} AS {slot}" for slot in value_slots)
-        return F.expr(f"struct({', '.join(fields)})")
+    def described(column: AlignedColumn) -> Column:
+        has_text = is_text(raw.schema[column.slot])
+        return cell(
+            COL_NM=F.lit(column.label),
+            is_null=column.value.isNull(),
+            value=isolated(value_slots, column.slot, f"trim({column.slot})" if has_text else None),
+            raw_value=column.value if has_text else as_text(F.lit(None)),
+        )
 
-    cells = (
-        cell(COL_NM=F.lit(c.label), is_null=c.value.isNull(), value=alone(c, True), raw_value=alone(c, False))
-        for c in pair.columns
-    )
-    sums = [F.sum(name).alias(name) for name in ("left_rows", "right_rows")]
     return (
-        melt(raw, cells, keep=[*key_slots, IS_LEFT])
+        melt(raw, map(described, pair.columns), keep=[*key_slots, IS_LEFT])
         .groupBy(*key_slots, "COL_NM", "is_null", "value", "raw_value")
         .agg(*side_counts())
         .groupBy(*key_slots, "COL_NM", "is_null", "value")
-        .agg(*sums, F.expr("sum(left_rows * right_rows) AS identical"))
+        .agg(*summed_counts(), F.expr("sum(left_rows * right_rows) AS identical"))
         .groupBy(*key_slots, "COL_NM")
         .agg(
-            *sums,
+            *summed_counts(),
             F.sum("identical").alias("identical"),
             F.expr("sum(left_rows * right_rows) AS agreeing"),
             total("left_rows", F.col("is_null")).alias("left_nulls"),
@@ -210,9 +178,19 @@ def _labels_where(conditions: dict[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(conditions[label], label) for label in sorted(conditions))))
 
 
-def _patterned_pairs(pair: TablePair, carry: Sequence[AlignedColumn] = ()) -> DataFrame:
-    differs = {column.label: column.differs for column in pair.columns}
-    return weighted_pairs(pair, carry).where(any_of(differs.values())).withColumn(DIFFERING, _labels_where(differs))
+def _per_pattern(pair: TablePair, by: Sequence[AlignedColumn] = ()) -> DataFrame:
+    """The differing ``pairs`` per pattern, which is in ``DIFFERING``, and per left value of ``by``.
+
+    Pairs are grouped by plain flags; the list of names is built only for the groups.
+    """
+    flags = {column.label: f"differs{column.slot}" for column in pair.columns}
+    return (
+        weighted_pairs(pair, by)
+        .where(any_of(column.differs for column in pair.columns))
+        .groupBy(*(column.differs.alias(flags[column.label]) for column in pair.columns), *(c.left_slot for c in by))
+        .agg(F.sum(PAIRS).alias("pairs"))
+        .withColumn(DIFFERING, _labels_where({label: F.col(flag) for label, flag in flags.items()}))
+    )
 
 
 def _affordable_lookahead(columns: int) -> int:
@@ -231,13 +209,3 @@ def _best_fix(patterns: Sequence[tuple[set[str], int]], open_columns: Sequence[s
             gains[remaining.pop()] += pairs
     chosen = max(open_columns, key=gains.__getitem__)
     return chosen, gains[chosen]
-
-
-def _segment(first: AlignedColumn, second: AlignedColumn | None = None) -> Column:
-    nothing = as_text(F.lit(None))
-    return cell(
-        attribute_1=F.lit(first.name.lower()),
-        value_1=first.value,
-        attribute_2=F.lit(second.name.lower()) if second else nothing,
-        value_2=second.value if second else nothing,
-    )

@@ -4,21 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.values import all_of, as_text, choose, total
-from tieout.plans.alignment import IS_LEFT, Side, TablePair, labels, named, side_counts, slots
+from tieout.plans.alignment import IS_LEFT, AlignedColumn, Side, TablePair, labels, named, side_counts, slots
 from tieout.plans.ordered import in_order
+from tieout.plans.reshaping import cell, united
 
 _PROFILE_FIGURES = ("nulls", "distinct", "min", "max")
+_COLUMNS_PER_SCAN = 5
 
 
 def column_profile_diff(pair: TablePair) -> DataFrame:
     """Each side's nulls, distinct values, minimum and maximum for every column of either table.
 
-    The ``outcome`` is ``left_only``, ``right_only``, ``same`` or ``changed``. Each table is read once.
+    The ``outcome`` is ``left_only``, ``right_only``, ``same`` or ``changed``. Columns are profiled a
+    few at a time, which keeps the shuffled rows narrow; a columnar file is still read only once.
     """
+    profiles = []
+    for side in pair.sides:
+        columns = [column for column in pair.all_columns if column.slot in side.fields]
+        for start in range(0, len(columns), _COLUMNS_PER_SCAN):
+            profiles.append(_profile(pair, side, columns[start : start + _COLUMNS_PER_SCAN]))
     same = all_of(F.expr(f"left_{figure} <=> right_{figure}") for figure in _PROFILE_FIGURES)
     outcome = (
         F.when(F.isnull("right_nulls"), "left_only")
@@ -27,8 +35,7 @@ def column_profile_diff(pair: TablePair) -> DataFrame:
         .otherwise("changed")
     )
     return (
-        _profile(pair, pair.left)
-        .unionByName(_profile(pair, pair.right), allowMissingColumns=True)
+        united(profiles)
         .groupBy("COL_NM")
         .agg(*(F.max(f"{s.name}_{figure}").alias(f"{s.name}_{figure}") for figure in _PROFILE_FIGURES for s in pair.sides))
         .withColumn("outcome", outcome)
@@ -71,30 +78,19 @@ def distribution_distance(pair: TablePair, column_name: str, by: Sequence[str] =
     )
 
 
-def _profile(pair: TablePair, side: Side) -> DataFrame:
-    """One row per column of a side. Cells become rows, each keeping its value in its own typed slot."""
-    columns = [column for column in pair.all_columns if column.slot in side.fields]
+def _profile(pair: TablePair, side: Side, columns: Sequence[AlignedColumn]) -> DataFrame:
+    """One row per column. A grouping set per column yields each distinct value once, with its count."""
     names = slots(columns)
-    nulls = F.array(*(F.isnull(name) for name in names))
-    values = (
-        pair.normalized(side, columns)
-        .select(F.posexplode(nulls).alias("position", "is_null"), *names)
-        .groupBy("position", "is_null", *(F.expr(f"IF(position = {n}, {c}, NULL) AS {c}") for n, c in enumerate(names)))
-        .count()
-    )
-    every_column = pair.spark.range(len(columns), numPartitions=1).toDF("position")
-
-    def extreme(aggregate: str):
-        return F.expr(f"coalesce({', '.join(f'string({aggregate}({name}))' for name in names)})")
 
-    return (
-        values.unionByName(every_column, allowMissingColumns=True)
-        .groupBy("position")
-        .agg(
-            total("count", F.col("is_null")).alias(f"{side.name}_nulls"),
-            F.count_if(~F.col("is_null")).alias(f"{side.name}_distinct"),
-            extreme("min").alias(f"{side.name}_min"),
-            extreme("max").alias(f"{side.name}_max"),
-        )
-        .withColumn("COL_NM", choose("position", labels(columns)))
-    )
+    def figures(column: AlignedColumn) -> Column:
+        value = column.slot
+        found = {
+            "nulls": f"zeroifnull(sum(count) DIV {len(names)} - sum(IF({value} IS NULL, 0, count)))",
+            "distinct": f"count({value})",
+            "min": f"string(min({value}))",
+            "max": f"string(max({value}))",
+        }
+        return cell(COL_NM=F.lit(column.label), **{f"{side.name}_{name}": F.expr(sql) for name, sql in found.items()})
+
+    distinct_values = pair.normalized(side, columns).groupingSets([[name] for name in names], *names).count()
+    return distinct_values.agg(F.array(*map(figures, columns)).alias("columns")).select(F.inline("columns"))

@@ -322,6 +322,11 @@ def side_counts() -> list[Column]:
     return [F.expr(f"count_if({IS_LEFT}) AS left_rows"), F.expr(f"count_if(NOT {IS_LEFT}) AS right_rows")]
 
 
+def summed_counts() -> list[Column]:
+    """Aggregates that carry ``side_counts`` over to a coarser grouping."""
+    return [F.expr("sum(left_rows) AS left_rows"), F.expr("sum(right_rows) AS right_rows")]
+
+
 def signed(amount: AlignedColumn) -> Column:
     """An amount in stacked rows, negated on the right, so that its sum is left minus right."""
     return F.expr(f"IF({IS_LEFT}, {amount.slot}, -{amount.slot})")

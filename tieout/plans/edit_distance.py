@@ -16,6 +16,8 @@ from itertools import accumulate, combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.plans.reshaping import shuffle_width
+
 _UNTOUCHED_SEGMENTS = 3
 _READING_TYPE = "array<struct<cut:int,growth:int,stretches:array<struct<start:int,stop:int,shift:int>>>>"
 
@@ -67,6 +69,7 @@ def _signed(texts: DataFrame, readings: Sequence[dict], segments: int) -> DataFr
     return (
         texts.select("block", "text")
         .distinct()
+        .repartition(shuffle_width(texts.sparkSession))
         .select("*", F.inline(F.from_json(F.lit(json.dumps(readings)), _READING_TYPE)))
         .withColumn("size", F.expr("length(text) - growth"))
         .where("size >= 0")

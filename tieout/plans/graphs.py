@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.plans.joins import lookup
-from tieout.sources.scratch import measured, staged
+from tieout.plans.reshaping import united
+from tieout.sources.scratch import counted, measured, staged
 
 _JUMPS_PER_PASS = 3
+_PRUNE_RATIO = 3
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -18,31 +20,29 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     is null, or at a parent that has no row. The result has ``node``, ``root`` and ``depth``; the
     last two are null if the chain runs into a loop.
 
-    Every node remembers the furthest ancestor it knows and adopts that ancestor's knowledge, so
-    each pass multiplies the known distance by ``_JUMPS_PER_PASS + 1``. While any finite chain is
-    unfinished, each pass finishes some node of it; a pass that finishes none leaves only loops.
+    Every node remembers the furthest ancestor it knows and adopts that ancestor's knowledge, so each
+    pass multiplies the ``reach``. A node is done once its depth is below the reach. Depths along a
+    chain have no gaps, so if no node lies just below the reach, only loops lie beyond it.
     """
     start = pointers.selectExpr(
         "node", "coalesce(parent, node) AS ancestor", "IF(parent IS NULL, 0L, 1L) AS depth", "parent IS NULL AS done"
     )
-    progress = {"finished": F.count_if("done"), "open": F.count_if(~F.col("done"))}
+    progress = {"nodes": F.count("*"), "open": F.expr("count_if(NOT done)"), "deepest": F.expr("max(IF(done, depth, 0))")}
     latest, figures = measured(start, staged, **progress)
-    known, settled = latest, latest.where("done")
-    while figures["open"]:
+    reach, finished, landmarks, landmark_count = 1, [], [], 0
+    while figures["open"] and figures["deepest"] == reach - 1:
         walking = latest.where("NOT done")
-        onward = known.toDF("ancestor", "next_ancestor", "further", "next_done")
-        for _ in range(_JUMPS_PER_PASS):
-            walking = lookup(walking, onward, ["ancestor"]).selectExpr(
-                "node",
-                "coalesce(next_ancestor, ancestor) AS ancestor",
-                "depth + coalesce(further, 0) AS depth",
-                "coalesce(next_done, true) AS done",
-            )
-        latest, figures = measured(walking, staged, **progress)
-        known, settled = settled.union(latest), settled.union(latest.where("done"))
-        if not figures["finished"]:
-            break
-    return known.selectExpr("node", "IF(done, ancestor, NULL) AS root", "IF(done, depth, NULL) AS depth")
+        finished.append(latest.where("done"))
+        landmarks.append(finished[-1])
+        landmark_count += figures["nodes"] - figures["open"]
+        if landmark_count > _PRUNE_RATIO * figures["open"]:
+            # From now on only the finished nodes that an open one points at can be reached.
+            pointed_at = walking.selectExpr("ancestor AS node").distinct()
+            kept, landmark_count = counted(lookup(united(landmarks), pointed_at, ["node"], "left_semi"), staged)
+            landmarks = [kept]
+        latest, figures = measured(_jump(walking, united([*landmarks, walking])), staged, **progress)
+        reach *= _JUMPS_PER_PASS + 1
+    return united([*finished, latest]).selectExpr("node", "IF(done, ancestor, NULL) AS root", "IF(done, depth, NULL) AS depth")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -68,5 +68,17 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.toDF("node", "component")
 
 
+def _jump(walking: DataFrame, known: DataFrame) -> DataFrame:
+    onward = known.toDF("ancestor", "next_ancestor", "further", "next_done")
+    for _ in range(_JUMPS_PER_PASS):
+        walking = lookup(walking, onward, ["ancestor"]).selectExpr(
+            "node",
+            "coalesce(next_ancestor, ancestor) AS ancestor",
+            "depth + coalesce(further, 0) AS depth",
+            "coalesce(next_done, true) AS done",
+        )
+    return walking
+
+
 def _smallest_neighbours(edges: DataFrame, node_name: str) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low")).toDF(node_name, "smallest")

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tieout.functions.names import quoted
 from tieout.functions.values import total
@@ -13,21 +14,24 @@ from tieout.sources.scratch import checkpointed, measured
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _BYTES_PER_VALUE = 16
-_PACKED_KEY = "__packed_key"
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a table with one row per key. Null matches null.
 
-    Adaptive execution splits a hot partition only if both inputs of the join come straight from a
-    shuffle, which a table that was just grouped by the key does not. Joining on the key packed into
-    a struct gives each input a shuffle of its own, and makes the join null-safe as well.
+    The join leads with a hash of the whole key, for two reasons. Adaptive execution splits a hot
+    partition only if both inputs come straight from a shuffle, and a table that was just grouped by
+    the key would otherwise reuse that partitioning. And a sort is fastest when its first key decides.
     """
-    key = F.struct(*map(quoted, on))
-    if any(rows.schema[name].dataType != table.schema[name].dataType for name in on):
-        key = key.cast(rows.select(*map(quoted, on)).union(table.select(*map(quoted, on))).schema)
-    packed_table = table.select(key.alias(_PACKED_KEY), *(quoted(name) for name in table.columns if name not in on))
-    return rows.withColumn(_PACKED_KEY, key).join(packed_table, _PACKED_KEY, how).drop(_PACKED_KEY)
+    own_keys, table_keys = [quoted(name) for name in on], [f"__key{position}" for position in range(len(on))]
+    types = _common_types(rows, table, on)
+
+    def key_hash(keys: Sequence[str]) -> Column:
+        return F.xxhash64(*(F.col(key).cast(types[name]) if name in types else key for key, name in zip(keys, on, strict=True)))
+
+    equal = F.expr(" AND ".join(f"{own} <=> {other}" for own, other in zip(own_keys, table_keys, strict=True)))
+    renamed = table.withColumnsRenamed(dict(zip(on, table_keys, strict=True)))
+    return rows.join(renamed, (key_hash(own_keys) == key_hash(table_keys)) & equal, how).drop(*table_keys)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -40,6 +44,13 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(stored) if figures["size"] <= BROADCAST_LIMIT_BYTES else stored
 
 
+def _common_types(rows: DataFrame, table: DataFrame, names: Sequence[str]) -> dict[str, DataType]:
+    """The wider type of each named column whose two types differ."""
+    unlike = [quoted(name) for name in names if rows.schema[name].dataType != table.schema[name].dataType]
+    widened = rows.select(*unlike).union(table.select(*unlike)).schema if unlike else []
+    return {field.name: field.dataType for field in widened}
+
+
 def _row_bytes(table: DataFrame) -> Column:
     as_text = F.struct(*map(quoted, table.columns)).cast("string")
     return F.octet_length(as_text) + _BYTES_PER_VALUE * len(table.columns)

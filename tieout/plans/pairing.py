@@ -29,7 +29,7 @@ PAIRS = "__pairs"
 SAMPLE_SHARE = 0.02
 CROWDED_SAMPLE_ROWS = 8
 
-_ROWS_PER_STRIPE = 512
+ROWS_PER_STRIPE = 512
 _MAX_STRIPES = 1024
 _STRIPES = ("__left_stripe", "__right_stripe")
 
@@ -111,7 +111,7 @@ def tiled_pairs(pair: TablePair, carry: Sequence[AlignedColumn] = ()) -> DataFra
         .where("left_rows > 0 AND right_rows > 0")
         .selectExpr(
             *key_slots,
-            *(f"least(ceil({s.name}_rows / {_ROWS_PER_STRIPE}), {_MAX_STRIPES}) AS {s.name}_stripes" for s in pair.sides),
+            *(f"least(ceil({s.name}_rows / {ROWS_PER_STRIPE}), {_MAX_STRIPES}) AS {s.name}_stripes" for s in pair.sides),
         )
     )
     grid = broadcast_if_small(grid)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _CELL = "__cell"
 _BLOCK_START = "__block_start"
-_COPIES_PER_BLOCK = 1 << 18
+COPIES_PER_BLOCK = 1 << 18
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -26,12 +27,23 @@ def cell(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
+def isolated(names: Sequence[str], kept: str, expression: str | None = None) -> Column:
+    """A struct of the named columns in which all but one are null, so that cells of any type can be melted."""
+    fields = (f"{(expression or name) if name == kept else f'IF(false, {name}, NULL)'} AS {name}" for name in names)
+    return F.expr(f"struct({', '.join(fields)})")
+
+
 def melt(rows: DataFrame, cells: Iterable[Column], keep: Sequence[Column | str] = ()) -> DataFrame:
     """One row per input row and non-null cell: the ``keep`` columns, then the cell's fields."""
     exploded = rows.select(*keep, F.explode(F.array(*cells)).alias(_CELL))
     return exploded.where(f"{_CELL} IS NOT NULL").select("*", f"{_CELL}.*").drop(_CELL)
 
 
+def united(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, matched by column name; a column that a part lacks is null there."""
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
+
+
 def numbered_copies(rows: DataFrame, copies: str, number: str) -> DataFrame:
     """Repeat each row as often as its ``copies`` column says, numbering the copies from 0.
 
@@ -39,9 +51,9 @@ def numbered_copies(rows: DataFrame, copies: str, number: str) -> DataFrame:
     that no task has to produce billions of copies alone.
     """
     blocks = rows.where(f"{copies} > 0").selectExpr(
-        "*", f"explode(sequence(0L, {copies} - 1, {_COPIES_PER_BLOCK})) AS {_BLOCK_START}"
+        "*", f"explode(sequence(0L, {copies} - 1, {COPIES_PER_BLOCK})) AS {_BLOCK_START}"
     )
-    last = f"least({_BLOCK_START} + {_COPIES_PER_BLOCK}, {copies}) - 1"
+    last = f"least({_BLOCK_START} + {COPIES_PER_BLOCK}, {copies}) - 1"
     return (
         blocks.repartition(shuffle_width(rows.sparkSession))
         .selectExpr("*", f"explode(sequence({_BLOCK_START}, {last})) AS {number}")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.jobs import compare
 from tieout.operators import cells, rows
+from tieout.plans.alignment import align
 from tieout.queries import insurer
 from tieout.queries import sql_parts as sql
 from tieout.sources.catalog import CatalogTable
@@ -160,7 +161,7 @@ FROM holder_new n JOIN {sql.OLD_HOLDERS} o USING (tax_no)
 
 def reconcile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The policy comparison in one row: row counts, number of differences and unmatched columns."""
-    return rows.reconcile_report(insurer.policies(spark, data_dir))
+    return rows.reconcile_report(align(*insurer.as_found(spark, data_dir, "policy"), ignore=insurer.RECODED))
 
 
 RECONCILE_REPORT_SQL = f"""

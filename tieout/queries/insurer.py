@@ -64,18 +64,45 @@ LEDGER_EXPORT = ExportLayout(
 _POSTING_SCHEMA = (
     "contract_id bigint, booked_on date, entry_type string, amount decimal(12,2), currency string, doc_ref string"
 )
-STREAM_SCHEMAS = {
-    "posting_new": _POSTING_SCHEMA,
-    "posting_old": _POSTING_SCHEMA,
+_CLAIM_DETAILS = (
+    "reserve double, perils array<string>, site struct<city:string,zone_no:int>, "
+    "payouts array<struct<payee:string,cents:bigint>>, extras string, narrative string"
+)
+SCHEMAS = {
     "policy_new": (
         "version_id bigint, contract_id bigint, prev_version_id bigint, holder_id bigint, product_code string, "
         "status string, valid_from date, valid_to date, premium decimal(12,2), currency string, channel_name string, "
         "editor_login string, modified_at timestamp_ntz, remark string, load_batch string"
     ),
+    "policy_old": (
+        "version_id bigint, contract_id bigint, branchcode int, product_code string, channel_name string, "
+        "holder_id bigint, status string, currency string, premium decimal(12,2), valid_from date, valid_to date, "
+        "prev_version_id bigint, remark string, editorlogin string, modified_at timestamp_ntz"
+    ),
+    "posting_new": _POSTING_SCHEMA,
+    "posting_old": _POSTING_SCHEMA,
+    "posting_export": "file_name string, line_no int, raw_line string",
+    "holder_new": (
+        "holder_id bigint, given_name string, family_name string, birth_date date, tax_no string, email string, "
+        "phone string, street string, city string, bonus_class int, consent boolean"
+    ),
+    "holder_old": (
+        "holderid bigint, surname string, firstname string, street string, town string, birthdate string, "
+        "taxno string, phone string, email string, bonusclass string, consentflag string"
+    ),
+    "holder_merges": "merge_id bigint, from_id bigint, to_id bigint, merged_at timestamp_ntz",
+    "claim_new": f"claim_id bigint, contract_id bigint, loss_date date, injured int, paid decimal(12,2), {_CLAIM_DETAILS}",
+    "claim_old": (
+        f"claim_id bigint, contract_id bigint, loss_date timestamp_ntz, injured bigint, paid double, {_CLAIM_DETAILS}"
+    ),
     "policy_feed": (
         "event_id bigint, origin string, op string, version_id bigint, contract_id bigint, status string, "
         "premium decimal(12,2), event_time timestamp_ntz, arrived_at timestamp_ntz"
     ),
+    "diff_reviews": (
+        "review_id bigint, version_id bigint, contract_id bigint, verdict string, reviewer string, "
+        "reviewed_at timestamp_ntz"
+    ),
 }
 
 
@@ -84,11 +111,17 @@ def table(data_dir: str, name: str) -> ParquetTable:
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return table(data_dir, name).read(spark)
+    """A table in its declared schema, which spares Spark a job to infer one."""
+    return table(data_dir, name).read(spark, SCHEMAS[name])
 
 
 def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return table(data_dir, name).stream(spark, STREAM_SCHEMAS[name])
+    return table(data_dir, name).stream(spark, SCHEMAS[name])
+
+
+def as_found(spark: SparkSession, data_dir: str, subject: str) -> tuple[DataFrame, DataFrame]:
+    """Both copies of a subject with whatever columns their files have, for checks that report on columns."""
+    return table(data_dir, f"{subject}_new").read(spark), table(data_dir, f"{subject}_old").read(spark)
 
 
 def copies(spark: SparkSession, data_dir: str, subject: str, **alignment: Any) -> TablePair:

@@ -6,7 +6,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.operators import codes, mismatches
+from tieout.operators import codes, hotspots, mismatches
 from tieout.queries import insurer
 from tieout.queries import sql_parts as sql
 
@@ -76,7 +76,7 @@ _CODES = ["channel_name", "currency", "product_code", "status"]
 
 def mismatch_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channels, currencies, products and statuses in which a column differs three times as often."""
-    return mismatches.mismatch_hotspots(insurer.keyed_policies(spark, data_dir, columns=_WATCHED), _CODES)
+    return hotspots.mismatch_hotspots(insurer.keyed_policies(spark, data_dir, columns=_WATCHED), _CODES)
 
 
 def _segment_sql(attributes: tuple[str, ...]) -> str:

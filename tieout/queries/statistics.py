@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.jobs import exchange
 from tieout.operators import estimates, profiles
+from tieout.plans.alignment import align
 from tieout.queries import insurer
 from tieout.queries import sql_parts as sql
 from tieout.sources.workspace import Workspace
@@ -13,7 +14,7 @@ from tieout.sources.workspace import Workspace
 
 def column_profile_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiles of all policy columns side by side, including those that only one table has."""
-    return profiles.column_profile_diff(insurer.policies(spark, data_dir))
+    return profiles.column_profile_diff(align(*insurer.as_found(spark, data_dir, "policy")))
 
 
 _TEXTS = ["channel_name", "currency", "product_code", "remark", "status"]
@@ -98,5 +99,4 @@ def approx_quantile_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_map_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns of the two holder tables belong together, judged by their values alone."""
-    new, old = insurer.read(spark, data_dir, "holder_new"), insurer.read(spark, data_dir, "holder_old")
-    return estimates.column_map_suggestions(new, old, min_similarity=0.2)
+    return estimates.column_map_suggestions(*insurer.as_found(spark, data_dir, "holder"), min_similarity=0.2)

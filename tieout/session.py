@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     # Lookups rely on adaptive execution to split a partition that one hot key fills.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Join by hashing instead of sorting wherever the measured partitions are small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Streaming comparisons remember every distinct row, which is more than a heap holds.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

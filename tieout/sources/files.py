@@ -17,8 +17,9 @@ class ParquetTable:
     def __str__(self) -> str:
         return self.path
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
+    def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(self.path)
 
     def stream(self, spark: SparkSession, schema: StructType | str, files_per_batch: int = 1000) -> DataFrame:
         """The rows of present and future files, oldest file first."""

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tieout.errors import ComparisonError
 from tieout.functions.names import quoted
-from tieout.sources.files import matching
+from tieout.sources.files import ParquetTable, matching
 from tieout.sources.scratch import counted, fresh_folder
 
 _TABLE_NAME = re.compile(r"[\w=-]+(/[\w=-]+)*")
@@ -55,8 +55,7 @@ class Workspace:
         return sorted(folder.split("/")[-1] for folder in matching(self.spark, f"{self.path(table)}/*=*"))
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path(table))
+        return ParquetTable(self.path(table)).read(self.spark, schema)
 
     def read_parts(self, table: str, parts: Sequence[str], schema: StructType | str) -> DataFrame:
         """The rows of the given parts, of which there may be none."""

@@ -11,14 +11,10 @@ from pyspark.sql import functions as F
 from tieout.functions.names import quoted
 from tieout.functions.values import any_of, total
 from tieout.plans.alignment import TablePair, slots
-from tieout.plans.concurrency import run_together
 from tieout.plans.joins import broadcast_if_small, lookup
-from tieout.sources.scratch import checkpointed
 from tieout.sources.workspace import Workspace
 from tieout.streaming.job import AppendTable, StreamJob
 
-_CLASSES = ("null_key", "unknown", "same", "changed")
-
 
 def stream_load_check(pair: TablePair, load_column: str, workspace: Workspace) -> StreamJob:
     """Class each arriving left row against the standing right table, and keep a score for each load.
@@ -26,37 +22,26 @@ def stream_load_check(pair: TablePair, load_column: str, workspace: Workspace) -
     A row has a ``null_key``, an ``unknown`` key, is the ``same`` as some right row, or has
     ``changed``. All but the same ones are kept as exceptions, with their ``row_class``.
     """
-    load = pair.column(load_column)
-
-    def exception_rows(classed: DataFrame) -> DataFrame:
-        return classed.where("row_class <> 'same'").select(*pair.left.original_columns(), "row_class")
+    load = quoted(pair.column(load_column).left_field.name)
 
-    def class_counts(classed: DataFrame) -> DataFrame:
-        return classed.groupBy(load.named, "row_class").count()
+    def class_counts(arrived: DataFrame, exceptional: DataFrame) -> DataFrame:
+        classes = exceptional.select(load, "row_class").union(arrived.select(load, F.lit("any")))
+        return classes.groupBy(load, "row_class").count()
 
-    shape = pair.left.rows.withColumn("row_class", F.lit(""))
-    exceptions = AppendTable(workspace, "exceptions", exception_rows(shape).schema)
-    scores = AppendTable(workspace, "scores", class_counts(shape).schema)
+    shape = pair.left.original().withColumn("row_class", F.lit(""))
+    exceptions = AppendTable(workspace, "exceptions", shape.schema)
+    scores = AppendTable(workspace, "scores", class_counts(shape, shape).schema)
 
     def handle_batch(rows: DataFrame, batch_id: int) -> None:
-        classed = checkpointed(_classify(pair.with_rows(rows, pair.right.rows)))
-        run_together(
-            workspace.spark,
-            [
-                lambda: exceptions.append(exception_rows(classed), batch_id),
-                lambda: scores.append(class_counts(classed), batch_id),
-            ],
-        )
-
-    def score_per_load() -> DataFrame:
-        per_class = (total("count", F.col("row_class") == name).alias(f"{name}_rows") for name in _CLASSES)
-        return scores.read().groupBy(quoted(load.name)).agg(total("count").alias("row_count"), *per_class)
+        batch = pair.with_rows(rows, pair.right.rows)
+        exceptional = exceptions.append(_exceptions(batch), batch_id)
+        scores.append(class_counts(batch.left.original(), exceptional), batch_id)
 
-    return StreamJob(workspace, pair.left.rows, "append", handle_batch, score_per_load)
+    return StreamJob(workspace, pair.left.rows, "append", handle_batch, lambda: _score_per_load(scores.read(), load))
 
 
-def _classify(pair: TablePair) -> DataFrame:
-    """The left rows with their ``row_class``.
+def _exceptions(pair: TablePair) -> DataFrame:
+    """The left rows that equal no right row, with their ``row_class``.
 
     The standing table is cut down to the batch's keys first, so that a small batch does not
     shuffle all of it.
@@ -65,14 +50,25 @@ def _classify(pair: TablePair) -> DataFrame:
     batch_keys = broadcast_if_small(pair.keyed().left.rows.select(*key_slots).distinct())
     standing = lookup(pair.right.rows, batch_keys, key_slots, "left_semi")
     known_rows = standing.select(*key_slots, pair.content(pair.right).alias("content")).distinct()
-    known_keys = known_rows.select(*key_slots).distinct()
+    known_keys = standing.select(*key_slots, F.lit(True).alias("key_known")).distinct()
+    arrived = pair.left.rows.withColumn("content", pair.content(pair.left))
+    unmatched = lookup(arrived, known_rows, [*key_slots, "content"], "left_anti")
     row_class = (
         F.when(any_of(key.value.isNull() for key in pair.keys), "null_key")
-        .when(F.isnull("key_known"), "unknown")
-        .when(F.col("row_known"), "same")
-        .otherwise("changed")
+        .when(F.col("key_known"), "changed")
+        .otherwise("unknown")
+    )
+    return lookup(unmatched, known_keys, key_slots).select(*pair.left.original_columns(), row_class.alias("row_class"))
+
+
+def _score_per_load(class_counts: DataFrame, load: str) -> DataFrame:
+    rows, null_key, unknown, changed = (
+        total("count", F.col("row_class") == name) for name in ("any", "null_key", "unknown", "changed")
+    )
+    return class_counts.groupBy(load).agg(
+        rows.alias("row_count"),
+        null_key.alias("null_key_rows"),
+        unknown.alias("unknown_rows"),
+        (rows - null_key - unknown - changed).alias("same_rows"),
+        changed.alias("changed_rows"),
     )
-    arrived = pair.left.rows.withColumn("content", pair.content(pair.left))
-    arrived = lookup(arrived, known_keys.withColumn("key_known", F.lit(True)), key_slots)
-    arrived = lookup(arrived, known_rows.withColumn("row_known", F.lit(True)), [*key_slots, "content"])
-    return arrived.select(*pair.left.fields, row_class.alias("row_class"))
