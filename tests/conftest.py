@@ -8,7 +8,7 @@ from contextlib import ExitStack
 import pytest
 
 from tests.odd_tables import write_odd_tables, write_tables
-from tieout.plans import pairing
+from tieout.plans import pairing, pattern_counts
 from tieout.queries import insurer
 from tieout.session import local_session
 from tieout.sources.scratch import literal_rows
@@ -88,7 +88,8 @@ def configure(spark):
 
 @pytest.fixture
 def crowded_keys(monkeypatch):
-    """Treats every key with three rows as crowded, and gives it several tiles."""
+    """Treats every key with three rows as crowded, and splits it as finely as possible."""
     monkeypatch.setattr(pairing, "SAMPLE_SHARE", 1.0)
     monkeypatch.setattr(pairing, "CROWDED_SAMPLE_ROWS", 3)
     monkeypatch.setattr(pairing, "ROWS_PER_STRIPE", 1)
+    monkeypatch.setattr(pattern_counts, "FEW_ROWS", 1)

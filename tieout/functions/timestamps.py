@@ -50,6 +50,12 @@ def zone_shift_hours(left: Column, right: Column) -> Column:
     return F.when(plausible & (seconds % SECONDS_PER_HOUR == 0), (seconds / SECONDS_PER_HOUR).cast("int"))
 
 
+def zone_shifts(reading: Column) -> Column:
+    """An array of the reading moved by each such number of hours, zero included."""
+    offsets = F.sequence(F.lit(-LARGEST_ZONE_OFFSET_HOURS), F.lit(LARGEST_ZONE_OFFSET_HOURS))
+    return F.transform(offsets, lambda hours: reading + F.make_dt_interval(hours=hours))
+
+
 def shift_cause(left: Column, right: Column) -> Column:
     """Why two different readings differ: ``one_null``, ``whole_hours``, ``fraction_cut`` or ``other``."""
     return (

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -62,6 +62,11 @@ def choose(position: Column | str, options: Iterable[str]) -> Column:
     return F.get(F.lit(list(options)), position.cast("int"))
 
 
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """A sorted array of the names whose condition holds."""
+    return F.array_compact(F.array(*(F.when(conditions[name], name) for name in sorted(conditions))))
+
+
 def is_finite(number: Column) -> Column:
     """True for a double that is not null, NaN or infinite."""
     return F.coalesce(F.abs(number) < float("inf"), F.lit(False))

@@ -24,9 +24,10 @@ from tieout.errors import VerificationError
 from tieout.functions.shipping import ship_with_tasks
 from tieout.functions.values import is_finite
 from tieout.models.line_fit import best_line, mean_absolute_error
+from tieout.models.unpaired_points import UnpairedPoints
 from tieout.plans.alignment import TablePair, named, slots
 from tieout.plans.joins import lookup
-from tieout.plans.pairing import PAIRS, weighted_pairs
+from tieout.plans.pairing import PAIRS, plain_pairs, split_keys
 from tieout.plans.reshaping import united
 from tieout.sources.scratch import checkpointed, measured, staged
 
@@ -53,14 +54,19 @@ def fit_conversion(
     """
     column, group = pair.shared(column_name), pair.all_shared(by)
     key = slots(group)
-    x, y = column.right.cast("double"), column.left.cast("double")
+    calm, crowded = split_keys(pair.comparing([column]).where(is_finite(column.value.cast("double"))))
     points = checkpointed(
-        weighted_pairs(pair.comparing([column]), group)
-        .where(is_finite(x) & is_finite(y))
-        .select(*(c.right_trimmed.alias(c.slot) for c in group), x.alias("x"), y.alias("y"), F.col(PAIRS).alias("weight"))
+        plain_pairs(calm, group).select(
+            *(attribute.right_trimmed.alias(attribute.slot) for attribute in group),
+            column.right.cast("double").alias("x"),
+            column.left.cast("double").alias("y"),
+            F.col(PAIRS).alias("weight"),
+        )
     )
+    unpaired = UnpairedPoints.of(crowded, group) if crowded else None
     groups = staged(
-        points.groupBy(*key)
+        united([points, unpaired.weights()] if unpaired else [points])
+        .groupBy(*key)
         .agg(F.sum("weight").alias("pairs"), F.min("x").alias("lowest"), F.max("x").alias("highest"))
         .withColumn("lines", F.expr("array(struct(1D AS slope, 0D AS intercept))"))
     )
@@ -68,7 +74,10 @@ def fit_conversion(
     results, searching = [groups.where(~fittable).select(*key, "pairs")], groups.where(fittable)
     close_enough = F.col("verdict.mean_error") <= F.col("verdict.lower_bound") * (1 + relative_slack) + absolute_slack
     for _ in range(_MAX_PASSES):
-        judged, figures = measured(_judge_lines(points, searching, key), staged, unfinished=F.count_if(~close_enough))
+        placed = lookup(points, searching, key, "inner")
+        placed = placed.unionByName(unpaired.sliced(searching)) if unpaired else placed
+        judged = _judge_lines(placed, searching.columns)
+        judged, figures = measured(judged, staged, unfinished=F.count_if(~close_enough))
         results.append(judged.where(close_enough).selectExpr(*key, "pairs", "lines[0] AS line", "verdict.mean_error"))
         if not figures["unfinished"]:
             return united(results).select(*named(group), "pairs", "line.slope", "line.intercept", "mean_error")
@@ -77,7 +86,7 @@ def fit_conversion(
     raise VerificationError(f"Some groups are not within the slack after {_MAX_PASSES} passes")
 
 
-def _judge_lines(points: DataFrame, groups: DataFrame, key: Sequence[str]) -> DataFrame:
+def _judge_lines(points: DataFrame, group_columns: Sequence[str]) -> DataFrame:
     """Add a ``verdict`` on each group's newest line, which comes first in its ``lines``.
 
     A cell is a band of x, a power of two of the residual, and a side of every line tried so far.
@@ -90,10 +99,9 @@ def _judge_lines(points: DataFrame, groups: DataFrame, key: Sequence[str]) -> Da
     centroid = "struct(sum(x * weight) / sum(weight) AS x, sum(y * weight) / sum(weight) AS y, sum(weight) AS weight)"
     judge = F.pandas_udf(_verdicts, _VERDICT_TYPE)
     return (
-        lookup(points, groups, key, "inner")
-        .groupBy(*groups.columns, *map(F.expr, cell))
+        points.groupBy(*group_columns, *map(F.expr, cell))
         .agg(F.expr(centroid).alias("cell"))
-        .groupBy(*groups.columns)
+        .groupBy(*group_columns)
         .agg(F.sort_array(F.collect_list("cell")).alias("cells"))
         .withColumn("verdict", judge(F.expr("struct(cells.x, cells.y, cells.weight, lines[0].slope, lines[0].intercept)")))
         .drop("cells")

@@ -21,9 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tieout.functions.hashing import row_hash
 from tieout.functions.values import any_of, as_text, total
 from tieout.models.transformations import Line, explanations, line_through, shown, spelled_out
-from tieout.plans.alignment import AlignedColumn, TablePair, slots
+from tieout.plans.alignment import AlignedColumn, Side, TablePair, slots
+from tieout.plans.joins import broadcast_if_small, lookup
 from tieout.plans.pairing import PAIRS, weighted_pairs
 from tieout.plans.reshaping import cell, melt, shuffle_width
 from tieout.sources.scratch import checkpointed, literal_rows, measured
@@ -70,10 +72,13 @@ def discover_conversion_rules(
     ``hit_rate`` is the share of the pairs meeting the condition that show the transformation: near 1
     for a conversion, small for a sporadic fault. ``cumulative_share`` is the share of all differing
     cells that the rules up to this one explain.
+
+    A key with different rows on both sides is no evidence, since nothing tells which old row became
+    which new one; ``duplicate_key_report`` lists such keys.
     """
     segmenting = [pair.column(name) for name in attributes]
     pairs, differing = measured(
-        weighted_pairs(pair, segmenting).withColumns({c.slot: as_text(c.right_trimmed) for c in segmenting}),
+        weighted_pairs(_without_conflicts(pair, segmenting), segmenting).withColumns({c.slot: as_text(c.right_trimmed) for c in segmenting}),
         checkpointed,
         **{column.label: total(PAIRS, column.differs) for column in pair.columns},
     )
@@ -95,6 +100,18 @@ def discover_conversion_rules(
     return literal_rows(pair.spark, listed, schema)
 
 
+def _without_conflicts(pair: TablePair, segmenting: Sequence[AlignedColumn]) -> TablePair:
+    key_slots = slots(pair.require_keys())
+
+    def conflicting(side: Side) -> DataFrame:
+        rows = pair.normalized(side, [c for c in (*pair.row_columns, *segmenting) if c.slot in side.fields])
+        hashes = rows.select(*key_slots, row_hash(rows.schema).alias("hash"))
+        return hashes.groupBy(*key_slots).agg(F.expr("min(hash) < max(hash) AS varied")).where("varied")
+
+    on_both_sides = broadcast_if_small(conflicting(pair.left).join(conflicting(pair.right), key_slots, "left_semi"))
+    return pair.with_rows(*(lookup(side.rows, on_both_sides, key_slots, "left_anti") for side in pair.sides))
+
+
 def _fact(column: AlignedColumn, value: Column) -> Column:
     return F.coalesce(F.concat(F.lit(f"{column.name} = "), shown(value)), F.lit(f"{column.name} is null"))
 

@@ -1,4 +1,4 @@
-"""Why paired values differ: damaged text, rounding noise, time zones, or a value in the wrong column."""
+"""Why paired values differ: damaged text, or mere noise in floating-point numbers."""
 
 from __future__ import annotations
 
@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.text import mismatch_cause
-from tieout.functions.timestamps import month_start, shift_cause, zone_shift_hours
-from tieout.functions.values import as_text, is_finite, total, within_tolerance
+from tieout.functions.values import as_text, is_finite, within_tolerance
 from tieout.operators.cells import list_cells
 from tieout.plans.alignment import AlignedColumn, TablePair
-from tieout.plans.pairing import PAIRS, each_pair, weighted_pairs
+from tieout.plans.pairing import PAIRS, each_pair
 from tieout.plans.reshaping import cell, melt
 
 
@@ -20,7 +19,7 @@ def text_mismatch_causes(pair: TablePair) -> DataFrame:
     def describe(pairs: DataFrame) -> DataFrame:
         keep = [*(key.left_slot for key in pair.keys), PAIRS]
         cause = mismatch_cause(F.col("left_text"), F.col("right_text"))
-        return melt(pairs, map(_text_if_differing, pair.columns), keep).select(
+        return melt(pairs, map(texts_if_differing, pair.columns), keep).select(
             *pair.paired_keys, "COL_NM", cause.alias("cause"), PAIRS
         )
 
@@ -42,46 +41,7 @@ def numeric_tolerance_diff(pair: TablePair, *, absolute: float, relative: float)
     return list_cells(pair, beyond_tolerance, pair.paired_keys)
 
 
-def timestamp_shift_profile(pair: TablePair, column_name: str) -> DataFrame:
-    """Count a timestamp column's differing pairs by month, cause and shift in whole hours.
-
-    A shift that changes with the season points to daylight saving time; a constant one to a zone.
-    """
-    column = pair.shared(column_name)
-    left, right = column.left.cast("timestamp_ntz"), column.right.cast("timestamp_ntz")
-    return (
-        weighted_pairs(pair.comparing([column]))
-        .where(column.differs)
-        .groupBy(
-            month_start(F.coalesce(right, left)).alias("month_start"),
-            shift_cause(left, right).alias("cause"),
-            F.zeroifnull(zone_shift_hours(left, right)).alias("shift_hours"),
-        )
-        .agg(F.sum(PAIRS).alias("pairs"))
-    )
-
-
-def swapped_column_check(pair: TablePair) -> DataFrame:
-    """Count the pairs in which a right value ``moved`` to another column, or ``swapped`` with it.
-
-    Only columns in which the pair differs take part, and null or empty values never move.
-    """
-    differing = F.array_compact(F.array(*map(_text_if_differing, pair.columns)))
-    return (
-        weighted_pairs(pair)
-        .where(sum(column.differs.cast("int") for column in pair.columns) >= 2)
-        .select(differing.alias("cells"), PAIRS)
-        .selectExpr("explode(cells) AS source", "cells", PAIRS)
-        .selectExpr("source", "explode(cells) AS target", PAIRS)
-        .where("source.right_text <> '' AND source.right_text = target.left_text")
-        .groupBy(F.col("source.COL_NM").alias("from_column"), F.col("target.COL_NM").alias("to_column"))
-        .agg(
-            F.sum(PAIRS).alias("moved"),
-            total(PAIRS, F.expr("target.right_text <> '' AND target.right_text = source.left_text")).alias("swapped"),
-        )
-    )
-
-
-def _text_if_differing(column: AlignedColumn) -> Column:
+def texts_if_differing(column: AlignedColumn) -> Column:
+    """In paired rows, a struct of ``COL_NM``, ``left_text`` and ``right_text``; null if the values agree."""
     left, right = as_text(column.left_trimmed), as_text(column.right_trimmed)
     return F.when(column.differs, cell(COL_NM=F.lit(column.label), left_text=left, right_text=right))

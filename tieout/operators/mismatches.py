@@ -1,27 +1,21 @@
-"""Summaries of paired records: which columns differ, how often, and together with which."""
+"""Summaries of paired records: which columns differ, how often, and for which keys."""
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Sequence
-from math import comb
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.hashing import row_hash
-from tieout.functions.names import LIST_SEPARATOR
-from tieout.functions.values import any_of, as_text, is_text, total
-from tieout.plans.alignment import IS_LEFT, AlignedColumn, TablePair, distinct_columns, labels, named, side_counts, slots, summed_counts
-from tieout.plans.pairing import PAIRS, by_crowding, plain_pairs, weighted_pairs, witness_pairs
+from tieout.functions.values import any_of, as_text, is_text, names_where, total
+from tieout.plans.alignment import IS_LEFT, AlignedColumn, TablePair, named, side_counts, slots, summed_counts
+from tieout.plans.pairing import by_crowding, plain_pairs, witness_pairs
 from tieout.plans.reshaping import cell, isolated, melt, top_per_group
-from tieout.sources.scratch import checkpointed, literal_rows, measured
+from tieout.sources.scratch import checkpointed
 
 DIFFERING = "differing"
 
 _SUMMARY_FIGURES = ("pairs", "diff_pairs", "left_null", "right_null", "padding_only")
 _SAMPLE_RESOLUTION = 1_000_000
-_MAX_PATTERNS_HELD = 50_000
 
 
 def column_mismatch_summary(pair: TablePair) -> DataFrame:
@@ -56,7 +50,7 @@ def differing_keys(pair: TablePair) -> DataFrame:
         witness_pairs(pair)
         .where(any_of(column.differs for column in pair.columns))
         .groupBy(*(key.left.alias(key.slot) for key in pair.keys))
-        .agg(_labels_where({column.label: F.bool_or(column.differs) for column in pair.columns}).alias(DIFFERING))
+        .agg(names_where({column.label: F.bool_or(column.differs) for column in pair.columns}).alias(DIFFERING))
     )
 
 
@@ -73,52 +67,6 @@ def review_sample(pair: TablePair, size: int = 20, seed: int = 0) -> DataFrame:
     return drawn.join(F.broadcast(one_row_per_column), "COL_NM").select("COL_NM", *named(pair.keys), "population")
 
 
-def mismatch_patterns(pair: TablePair, count_distinct: str, count_name: str = "distinct_values") -> DataFrame:
-    """Group differing pairs by the set of columns that break together.
-
-    Each pattern comes with its number of pairs, the number of distinct values of the key column
-    ``count_distinct`` among them (as ``count_name``), and its smallest key as an example.
-    """
-    counted = pair.shared(count_distinct)
-    smallest_key = F.min(F.struct(*(key.left.alias(key.slot) for key in pair.keys)))
-    return (
-        _per_pattern(pair, distinct_columns(*pair.keys, counted))
-        .groupBy(DIFFERING, counted.left_slot)
-        .agg(F.sum("pairs").alias("pairs"), smallest_key.alias("example"))
-        .groupBy(DIFFERING)
-        .agg(F.sum("pairs").alias("pairs"), F.count(counted.left_slot).alias("count"), F.min("example").alias("example"))
-        .select(
-            F.array_join(DIFFERING, LIST_SEPARATOR).alias("diff_columns"),
-            "pairs",
-            F.col("count").alias(count_name),
-            *(F.col(f"example.{key.slot}").alias(f"example_{key.name}") for key in pair.keys),
-        )
-    )
-
-
-def greedy_fix_order(pair: TablePair) -> DataFrame:
-    """Order the columns for repair so that each step makes as many pairs as possible agree fully.
-
-    Spark reduces the pairs to counts per pattern of differing columns. The next k steps can clear
-    only patterns of at most k open columns, so just those counts are fetched, with k chosen to keep
-    their possible number bounded. For tables of up to fifteen columns one fetch decides all steps.
-    """
-    counts = _per_pattern(pair).select(DIFFERING, "pairs")
-    counts, figures = measured(counts, checkpointed, pairs=total("pairs"))
-    pairs_left, open_columns, steps = figures["pairs"], sorted(labels(pair.columns)), []
-    while open_columns:
-        lookahead = _affordable_lookahead(len(open_columns))
-        still_open = F.array_intersect(DIFFERING, F.lit(open_columns))
-        near = counts.where(F.size(still_open).between(1, lookahead)).groupBy(still_open).sum("pairs")
-        patterns = [(set(pattern), pairs) for pattern, pairs in near.collect()]
-        for _ in range(lookahead):
-            chosen, cleared = _best_fix(patterns, open_columns)
-            open_columns.remove(chosen)
-            pairs_left -= cleared
-            steps.append((len(steps) + 1, chosen, cleared, pairs_left))
-    return literal_rows(pair.spark, steps, "round_no int, COL_NM string, pairs_cleared bigint, pairs_left bigint")
-
-
 def _summary_from_pairs(pair: TablePair) -> DataFrame:
     def figures(column: AlignedColumn) -> Column:
         left, right = column.left_slot, column.right_slot
@@ -172,40 +120,3 @@ def _summary_from_value_counts(pair: TablePair) -> DataFrame:
             "agreeing - identical AS padding_only",
         )
     )
-
-
-def _labels_where(conditions: dict[str, Column]) -> Column:
-    return F.array_compact(F.array(*(F.when(conditions[label], label) for label in sorted(conditions))))
-
-
-def _per_pattern(pair: TablePair, by: Sequence[AlignedColumn] = ()) -> DataFrame:
-    """The differing ``pairs`` per pattern, which is in ``DIFFERING``, and per left value of ``by``.
-
-    Pairs are grouped by plain flags; the list of names is built only for the groups.
-    """
-    flags = {column.label: f"differs{column.slot}" for column in pair.columns}
-    return (
-        weighted_pairs(pair, by)
-        .where(any_of(column.differs for column in pair.columns))
-        .groupBy(*(column.differs.alias(flags[column.label]) for column in pair.columns), *(c.left_slot for c in by))
-        .agg(F.sum(PAIRS).alias("pairs"))
-        .withColumn(DIFFERING, _labels_where({label: F.col(flag) for label, flag in flags.items()}))
-    )
-
-
-def _affordable_lookahead(columns: int) -> int:
-    lookahead, patterns = 1, columns
-    while lookahead < columns and patterns + comb(columns, lookahead + 1) <= _MAX_PATTERNS_HELD:
-        lookahead += 1
-        patterns += comb(columns, lookahead)
-    return lookahead
-
-
-def _best_fix(patterns: Sequence[tuple[set[str], int]], open_columns: Sequence[str]) -> tuple[str, int]:
-    gains = Counter()
-    for pattern, pairs in patterns:
-        remaining = pattern.intersection(open_columns)
-        if len(remaining) == 1:
-            gains[remaining.pop()] += pairs
-    chosen = max(open_columns, key=gains.__getitem__)
-    return chosen, gains[chosen]

@@ -5,8 +5,9 @@ a placeholder key or a row that was loaded a million times. Pairing therefore st
 the key columns, in one small job, and splits the keys in two:
 
 * *calm* keys, usually all of them, take one plain join;
-* *crowded* keys first have their identical rows collapsed into one with a count, and what remains
-  is joined in tiles, so that one key occupies many tasks.
+* *crowded* keys take a route of their own. Operators that only count pairs work their figures out
+  from value counts, without pairing. Where the pairs themselves are the result, identical rows are
+  collapsed into one with a count, and what remains is joined in tiles that occupy many tasks.
 
 The sample only chooses the route. Both routes give the same pairs.
 """
@@ -36,20 +37,26 @@ _STRIPES = ("__left_stripe", "__right_stripe")
 Route = Callable[[TablePair], DataFrame]
 
 
-def by_crowding(pair: TablePair, *, calm: Route, crowded: Route) -> DataFrame:
-    """Send the calm and the crowded keys down their own routes and unite the results."""
+def split_keys(pair: TablePair) -> tuple[TablePair, TablePair | None]:
+    """The rows of the calm keys, and those of the crowded keys if there are any."""
     pair = pair.keyed()
     key_slots = slots(pair.keys)
     sample = pair.stacked(pair.keys).sample(SAMPLE_SHARE, seed=0)
     hot_keys = sample.groupBy(*key_slots).count().where(f"count >= {CROWDED_SAMPLE_ROWS}").drop("count")
     if hot_keys.isEmpty():
-        return calm(pair)
+        return pair, None
     hot_keys = broadcast_if_small(hot_keys)
 
     def part(how: str) -> TablePair:
         return pair.with_rows(*(lookup(side.rows, hot_keys, key_slots, how) for side in pair.sides))
 
-    return calm(part("left_anti")).unionByName(crowded(part("left_semi")))
+    return part("left_anti"), part("left_semi")
+
+
+def by_crowding(pair: TablePair, *, calm: Route, crowded: Route) -> DataFrame:
+    """Send the calm and the crowded keys down their own routes and unite the results."""
+    calm_part, crowded_part = split_keys(pair)
+    return calm(calm_part).unionByName(crowded(crowded_part)) if crowded_part else calm(calm_part)
 
 
 def weighted_pairs(pair: TablePair, carry: Sequence[AlignedColumn] = ()) -> DataFrame:
@@ -89,9 +96,12 @@ def witness_pairs(pair: TablePair) -> DataFrame:
 
 
 def plain_pairs(pair: TablePair, carry: Sequence[AlignedColumn] = ()) -> DataFrame:
-    """Weighted pairs from one inner join; for keys known to be calm."""
+    """Weighted pairs from one inner join; for keys known to be calm.
+
+    Two copies of a table are about equally large, so neither is broadcast, however small its files look.
+    """
     left, right = (side.rows.selectExpr(*_suffixed(side, _carried(pair, side, carry))) for side in pair.sides)
-    return left.join(right, _equal(pair, slots(pair.keys))).withColumn(PAIRS, F.expr("1L"))
+    return left.join(right.hint("merge"), _equal(pair, slots(pair.keys))).withColumn(PAIRS, F.expr("1L"))
 
 
 def tiled_pairs(pair: TablePair, carry: Sequence[AlignedColumn] = ()) -> DataFrame:

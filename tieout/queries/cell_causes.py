@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.operators import causes, contents
+from tieout.operators import causes, contents, swaps, time_shifts
 from tieout.queries import insurer
 from tieout.queries import sql_parts as sql
 
@@ -49,7 +49,7 @@ WHERE coalesce(abs(gap) > greatest(5e-3, 1e-6 * abs(right_value)), left_value IS
 
 def timestamp_shift_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Differing edit times per month, split into time zone shifts, lost precision and real changes."""
-    return causes.timestamp_shift_profile(insurer.keyed_policies(spark, data_dir), "modified_at")
+    return time_shifts.timestamp_shift_profile(insurer.keyed_policies(spark, data_dir), "modified_at")
 
 
 TIMESTAMP_SHIFT_PROFILE_SQL = f"""
@@ -70,7 +70,7 @@ _MOVABLE = ["given_name", "family_name", "tax_no", "city", "street", "email", "p
 
 def swapped_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a policyholder's value landed in another column during the migration."""
-    return causes.swapped_column_check(insurer.holders(spark, data_dir, keys=["holder_id"], columns=_MOVABLE))
+    return swaps.swapped_column_check(insurer.holders(spark, data_dir, keys=["holder_id"], columns=_MOVABLE))
 
 
 _MOVABLE_CELLS = ", ".join(f"{{name: '{c.upper()}', new: trim(n.{c}, ' '), old: trim(o.{c}, ' ')}}" for c in _MOVABLE)

@@ -6,7 +6,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.operators import codes, hotspots, mismatches
+from tieout.operators import codes, hotspots, mismatches, patterns
 from tieout.queries import insurer
 from tieout.queries import sql_parts as sql
 
@@ -38,7 +38,7 @@ def sampled_mismatch_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mismatch_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Differing policy versions grouped by the columns that break together, with an example of each."""
-    return mismatches.mismatch_patterns(insurer.keyed_policies(spark, data_dir), "contract_id", "contracts")
+    return patterns.mismatch_patterns(insurer.keyed_policies(spark, data_dir), "contract_id", "contracts")
 
 
 MISMATCH_PATTERNS_SQL = f"""
@@ -51,7 +51,7 @@ FROM patterned WHERE len(pattern) > 0 GROUP BY pattern
 
 def greedy_fix_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order in which to repair the policy columns so that each step clears the most records."""
-    return mismatches.greedy_fix_order(insurer.keyed_policies(spark, data_dir))
+    return patterns.greedy_fix_order(insurer.keyed_policies(spark, data_dir))
 
 
 GREEDY_FIX_ORDER_SQL = f"""
