@@ -16,7 +16,8 @@ import pyarrow.parquet as pq
 
 from tests.support import TABLES
 
-DAYS = [None, date(1500, 3, 1), date(2025, 12, 31), date(9999, 12, 31), *(date(2024, 1, 27) + timedelta(n) for n in range(9))]
+DAYS = [None, date(1500, 3, 1), date(2025, 12, 31), date(9999, 12, 31)]
+DAYS += [date(2024, 1, 27) + timedelta(n) for n in range(9)]
 MONEY = [None, *map(Decimal, ["0.00", "5.00", "-5.00", "10.00", "10.01", "15.00", "9999999999.99", "-9999999999.99"])]
 CODES = [None, "", "  ", "A", " A ", "a", "A\t", "A\xa0", "B", "\U0001f600", "\uff5e"]
 # The first reading falls into the hour that central European clocks skip.
@@ -26,9 +27,12 @@ READINGS = [
     datetime(1969, 12, 31, 23, 59, 59),
     *(datetime(2024, 3, 31, 2, 30) + timedelta(hours=h, microseconds=m) for h in (0, -1, 14, 15) for m in (0, 250000)),
 ]
-REMARKS = [None, "", " ", "x", " x", '"', '""', "\\", "\\N", "\\n", "a\nb", "a\r\nb\r", "a,b;c", "\0", "#", "\ufeff", "null"]
-NAMES = [None, "", "Zo\xe9", "Zoe\u0301", "Zo?", "ZO\xc9", " Zo\xe9 ", "Z o\xe9", "Zo", "Annika", "Anika", "Anikka", "\U0001f600a"]
-DOUBLES = [None, 0.0, -0.0, 0.004, 0.006, 10.0, 10.01, 1e9, 1e9 + 900, 1e9 + 1100, float("nan"), float("inf"), float("-inf")]
+REMARKS = [None, "", " ", "x", " x", '"', '""', "\\", "\\N", "\\n"]
+REMARKS += ["a\nb", "a\r\nb\r", "a,b;c", "\0", "#", "\ufeff", "null"]
+NAMES = [None, "", "Zo\xe9", "Zoe\u0301", "Zo?", "ZO\xc9", " Zo\xe9 ", "Z o\xe9", "Zo"]
+NAMES += ["Annika", "Anika", "Anikka", "\U0001f600a"]
+DOUBLES = [None, 0.0, -0.0, 0.004, 0.006, 10.0, 10.01, 1e9, 1e9 + 900, 1e9 + 1100]
+DOUBLES += [float("nan"), float("inf"), float("-inf")]
 JSON_TEXTS = [
     None,
     "",
@@ -45,7 +49,8 @@ JSON_TEXTS = [
     '{"b":[1,{"\\u0063":1e2}]}',
     '{"b":[{"c":100},1]}',
 ]
-NARRATIVES = [None, "", " ", "aaa", "aaaa", " aaa ", "abca", "aba", "a\U0001f600b", "a\U0001f601b", "x" * 70, "x" * 33 + "y" + "x" * 36]
+NARRATIVES = [None, "", " ", "aaa", "aaaa", " aaa ", "abca", "aba", "a\U0001f600b", "a\U0001f601b"]
+NARRATIVES += ["x" * 70, "x" * 33 + "y" + "x" * 36]
 BIRTH_TEXTS = [None, "", "1980-01-31", " 31.01.1980 ", "31.02.1980", "1980-1-31", "1980-01-31\n", "0000-01-01", "junk"]
 EXPORT_FIELDS = [
     ["D", "D", "D", "D", " D ", "d", "X"],
@@ -80,12 +85,12 @@ def _copies(random: Random, domains: dict[str, list], count: int) -> tuple[list[
     """Two copies of random rows, in which rows are lost, repeated or changed in a column or two."""
     originals = [{name: random.choice(values) for name, values in domains.items()} for _ in range(count)]
 
+    def changed(row: dict) -> dict:
+        names = random.sample(list(domains), random.choice([0, 0, 1, 2]))
+        return row | {name: random.choice(domains[name]) for name in names}
+
     def damaged() -> list[dict]:
-        return [
-            {**row, **{name: random.choice(domains[name]) for name in random.sample(list(domains), random.choice([0, 0, 1, 2]))}}
-            for row in originals
-            for _ in range(random.choice([0, 1, 1, 1, 2, 3]))
-        ]
+        return [changed(row) for row in originals for _ in range(random.choice([0, 1, 1, 1, 2, 3]))]
 
     return damaged(), damaged()
 
@@ -132,8 +137,8 @@ def _postings(random: Random) -> dict[str, list[dict]]:
     trailers = ["T;1;5,00", "T; 1 ;5,00 ", "T;2;5,00", "T;1;6,00", "T;1", "T;x;5,00", "T;1;5,00;", "H;LEDGER;1", ""]
     for number in range(24):
         details = ["D;1;27.01.2024;A;5,00;A;A"]
-        if number % 3 == 0:
-            details += [";".join(map(random.choice, EXPORT_FIELDS))[: random.choice([99, 99, 99, 12])] for _ in range(25)]
+        for _ in range(0 if number % 3 else 25):
+            details.append(";".join(map(random.choice, EXPORT_FIELDS))[: random.choice([99, 99, 99, 12])])
         texts = ["H;LEDGER;1", *details, *random.sample(trailers, random.choice([0, 1, 1, 1, 1, 2]))]
         delivery = [{"file_name": f"f{number}", "line_no": n, "raw_line": text} for n, text in enumerate(texts, 1)]
         lines += delivery * random.choice([1, 1, 2])
@@ -222,7 +227,12 @@ def _logs(random: Random) -> dict[str, list[dict]]:
         events += [event] * random.choice([1, 1, 2])
     random.shuffle(events)
     merges = [
-        {"merge_id": n, "from_id": random.randrange(1, 12), "to_id": random.randrange(1, 16), "merged_at": moment().replace(minute=0)}
+        {
+            "merge_id": n,
+            "from_id": random.randrange(1, 12),
+            "to_id": random.randrange(1, 16),
+            "merged_at": moment().replace(minute=0),
+        }
         for n in range(18)
     ]
     reviews = [

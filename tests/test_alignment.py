@@ -10,7 +10,8 @@ from tieout.plans.alignment import labels
 
 @pytest.fixture
 def tables(frame):
-    return frame("id int, Name string, b int, editor_login string"), frame("B int, NAME string, ID int, EDITORLOGIN string")
+    left = frame("id int, Name string, b int, editor_login string")
+    return left, frame("B int, NAME string, ID int, EDITORLOGIN string")
 
 
 def test_columns_match_by_name_regardless_of_case_and_position(tables):

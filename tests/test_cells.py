@@ -43,13 +43,14 @@ def test_the_selector_need_not_be_compared(tables):
 
 
 def test_text_keys_keep_their_spaces(frame):
-    pair = align(frame("k string, v int", ("a", 1), ("b", 1)), frame("k string, v int", ("a ", 1), ("b", 2)), keys=["k"])
-    assert_same_rows(keyed_diff_wide(pair), [("b", 1, 2, "DIFF")])
+    left, right = frame("k string, v int", ("a", 1), ("b", 1)), frame("k string, v int", ("a ", 1), ("b", 2))
+    assert_same_rows(keyed_diff_wide(align(left, right, keys=["k"])), [("b", 1, 2, "DIFF")])
 
 
 def test_selector_values_are_taken_literally(frame):
     selector = {"t": "it's \\ ' OR 1=1 --", "d": date(2024, 1, 31), "at": datetime(2024, 3, 31, 2, 30), "ok": True}
-    table = frame("t string, d date, at timestamp_ntz, ok boolean", tuple(selector.values()), ("other", None, None, None))
+    rows = tuple(selector.values()), ("other", None, None, None)
+    table = frame("t string, d date, at timestamp_ntz, ok boolean", *rows)
     values = [row.VAL_1 for row in record_diff_long(align(table, table), selector).collect()]
     assert values == ["2024-03-31 02:30:00", "2024-01-31", "true", selector["t"]]
 

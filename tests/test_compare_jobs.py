@@ -21,7 +21,7 @@ from tieout import (
 @pytest.fixture
 def tables(frame, schema):
     new, old = CatalogTable(schema, "new"), CatalogTable(schema, "old")
-    new.save(frame("id int, name string, editor_login string", (1, "a", "u"), (1, "a", "u"), (2, "b", "u")), replace=False)
+    new.save(frame("id int, name string, editor_login string", *[(1, "a", "u")] * 2, (2, "b", "u")), replace=False)
     old.save(frame("NAME string, ID int, EDITORLOGIN string", (" a ", 1, "v"), ("c", 2, "u")), replace=False)
     return new, old
 

@@ -55,9 +55,11 @@ def test_respelling_alone_is_no_difference_in_the_sample_claims(spark, small_tab
             SELECT claim_id, name, a -> name AS x, b -> name AS y
             FROM (SELECT *, unnest(list_distinct(json_keys(a) || json_keys(b))) AS name FROM texts WHERE valid))
         SELECT claim_id, NULL, 'invalid' FROM texts WHERE NOT valid
-        UNION ALL SELECT claim_id, name, CASE WHEN y IS NULL THEN 'left_only' WHEN x IS NULL THEN 'right_only' ELSE 'changed' END
+        UNION ALL SELECT claim_id, name,
+            CASE WHEN y IS NULL THEN 'left_only' WHEN x IS NULL THEN 'right_only' ELSE 'changed' END
         FROM members WHERE {leaves("x")} IS DISTINCT FROM {leaves("y")}"""
-    assert_same_rows(cell_causes.json_attribute_diff(spark, small_tables), open_tables(small_tables).execute(statement).fetchall())
+    expected = open_tables(small_tables).execute(statement).fetchall()
+    assert_same_rows(cell_causes.json_attribute_diff(spark, small_tables), expected)
 
 
 def test_nested_fields_match_by_name_at_any_depth(spark):
@@ -73,8 +75,9 @@ def test_nested_fields_match_by_name_at_any_depth(spark):
 
 
 def test_a_list_cannot_be_compared_with_a_plain_value(spark):
+    pair = align(spark.sql("SELECT 1 AS k, array(1) AS v"), spark.sql("SELECT 1 AS k, 1 AS v"), keys=["k"])
     with pytest.raises(ComparisonError, match="array<int> with int"):
-        nested_path_diff(align(spark.sql("SELECT 1 AS k, array(1) AS v"), spark.sql("SELECT 1 AS k, 1 AS v"), keys=["k"]))
+        nested_path_diff(pair)
 
 
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])

@@ -51,8 +51,8 @@ def test_counting_gives_what_pairing_gives(few_keys, request, name):
 
 def test_ten_billion_pairs_of_different_rows_are_summarized(spark):
     rows = 100_000
-    seconds = F.make_dt_interval(secs=F.col("id") * 7 + 0.5)
-    table = spark.range(rows).select(F.lit(1).alias("k"), "id", (F.expr("TIMESTAMP_NTZ '2024-01-01'") + seconds).alias("at"))
+    at = F.expr("TIMESTAMP_NTZ '2024-01-01'") + F.make_dt_interval(secs=F.col("id") * 7 + 0.5)
+    table = spark.range(rows).select(F.lit(1).alias("k"), "id", at.alias("at"))
     pair, unequal = align(table, table, keys=["k"]), rows * (rows - 1)
     assert_same_rows(patterns.mismatch_patterns(pair, "k"), [("AT, ID", unequal, 1, 1)])
     assert_same_rows(column_mismatch_summary(pair).select("diff_pairs"), [(unequal,)] * 2)

@@ -36,13 +36,15 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
             assert row[f"{side}_filled"] == filled
             assert row[f"{side}_distinct"] == pytest.approx(distinct, rel=0.05, abs=2)
     for row in rows:
-        assert row.suspect == (10 * abs(row.left_distinct - row.right_distinct) > max(row.left_distinct, row.right_distinct))
+        smaller, larger = sorted([row.left_distinct, row.right_distinct])
+        assert row.suspect == (10 * (larger - smaller) > larger)
 
 
 def test_percentiles_occur_in_the_data_within_half_a_percent_of_their_rank(spark, data_dir):
     grouped = f"""WITH {sql.POLICY_SIDES}, {sql.STACKED}
-        SELECT currency, is_left, list(premium ORDER BY premium) FROM stacked WHERE premium IS NOT NULL GROUP BY ALL"""
-    premiums = {(currency, "left" if is_left else "right"): values for currency, is_left, values in exact(data_dir, grouped)}
+        SELECT currency, if(is_left, 'left', 'right'), list(premium ORDER BY premium)
+        FROM stacked WHERE premium IS NOT NULL GROUP BY ALL"""
+    premiums = {(currency, side): values for currency, side, values in exact(data_dir, grouped)}
     rows = statistics.approx_quantile_diff(spark, data_dir).collect()
     assert len(rows) == 7 * len({currency for currency, _ in premiums})
     for row in rows:
@@ -59,7 +61,8 @@ def test_row_overlap_is_within_five_points(spark, data_dir):
         SELECT product_code, sum(left_rows), sum(right_rows), avg((left_rows * right_rows > 0)::INT)
         FROM (SELECT * EXCLUDE (is_left), {sql.SIDE_COUNTS} FROM stacked GROUP BY ALL) GROUP BY ALL"""
     expected = {product: pytest.approx(figures, abs=0.05) for product, *figures in exact(data_dir, overlaps)}
-    assert {product: figures for product, *figures in statistics.approx_row_overlap(spark, data_dir).collect()} == expected
+    rows = statistics.approx_row_overlap(spark, data_dir).collect()
+    assert {product: figures for product, *figures in rows} == expected
 
 
 def test_equal_sets_overlap_exactly_whatever_their_order_and_repeats(spark, workspace):
@@ -101,7 +104,10 @@ def test_a_fingerprint_notices_everything_but_order_and_padding(frame, workspace
         "other twins": ([("a", "b")] * 2, [("c", "d")] * 2),
         "values exchanged": ([("a", "b"), ("c", "d")], [("a", "d"), ("c", "b")]),
     }
-    sides = (frame("g string, x string, y string", *((g, *row) for g, rows in cases.items() for row in rows[n])) for n in (0, 1))
+    sides = (
+        frame("g string, x string, y string", *((name, *row) for name, rows in cases.items() for row in rows[side]))
+        for side in (0, 1)
+    )
     found = exchange.partition_fingerprint_diff(align(*sides), ["g"], workspace)
     assert_same_rows(found.where("agrees").select("g"), [("reordered and padded",)])
 
@@ -109,7 +115,8 @@ def test_a_fingerprint_notices_everything_but_order_and_padding(frame, workspace
 def test_suggested_columns_are_the_most_similar_ones(spark, data_dir):
     def values_of(table):
         cells = f"UNPIVOT (SELECT {sql.text('COLUMNS(*)')} FROM {table}) ON COLUMNS(*)"
-        return dict(exact(data_dir, f"SELECT upper(name), list(DISTINCT value) FROM ({cells}) WHERE value <> '' GROUP BY ALL"))
+        lists = f"SELECT upper(name), list(DISTINCT value) FROM ({cells}) WHERE value <> '' GROUP BY ALL"
+        return dict(exact(data_dir, lists))
 
     new, old = values_of("holder_new"), values_of("holder_old")
     rows = statistics.column_map_suggestions(spark, data_dir).collect()

@@ -27,7 +27,11 @@ GROUP_CASES = {
     "lost reference": ([(0, "fee", 5, None)], [(0, "fee", 5, "A")], {5: "same_day"}),
     "booked later": ([(7, "fee", 5, None)], [(0, "fee", 5, None)], {5: "same_amount"}),
     "booked too late": ([(8, "fee", 5, None)], [(0, "fee", 5, None)], {5: "open"}),
-    "same document": ([(30, "fee", 2, "A"), (60, "fee", 3, "A")], [(0, "fee", 5, "A")], dict.fromkeys([2, 3, 5], "referenced")),
+    "same document": (
+        [(30, "fee", 2, "A"), (60, "fee", 3, "A")],
+        [(0, "fee", 5, "A")],
+        dict.fromkeys([2, 3, 5], "referenced"),
+    ),
     "three against two": (
         [(0, "fee", 10, None), (1, "fee", 20, None), (3, "fee", 40, None), (1, "tax", 7, None), (2, "tax", 8, None)],
         [(0, "fee", 33, "A"), (2, "fee", 37, "B")],
@@ -38,8 +42,16 @@ GROUP_CASES = {
         [(0, "fee", 30, "A")],
         {**dict.fromkeys([10, 20, 30], "same_kind"), 99: "open"},
     ),
-    "netted": ([(1, "net", 90, None)], [(0, "fee", 100, "A"), (0, "tax", -10, "B")], dict.fromkeys([90, 100, -10], "same_account")),
-    "one side only": ([(0, "fee", 5, None), (0, "fee", -5, None)], [(0, "fee", 1, None)], dict.fromkeys([5, -5, 1], "open")),
+    "netted": (
+        [(1, "net", 90, None)],
+        [(0, "fee", 100, "A"), (0, "tax", -10, "B")],
+        dict.fromkeys([90, 100, -10], "same_account"),
+    ),
+    "one side only": (
+        [(0, "fee", 5, None), (0, "fee", -5, None)],
+        [(0, "fee", 1, None)],
+        dict.fromkeys([5, -5, 1], "open"),
+    ),
 }
 
 

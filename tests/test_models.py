@@ -21,7 +21,8 @@ from tieout.queries import sql_parts as sql
 LABELLED_KEYS = f"""
     WITH {sql.policy_cells(sql.POLICY_VALUES)}
     SELECT version_id, contract_id,
-        first(verdict ORDER BY reviewed_at DESC, review_id DESC) FILTER (verdict IN ('defect', 'benign')), version_id % 5 = 0
+        first(verdict ORDER BY reviewed_at DESC, review_id DESC) FILTER (verdict IN ('defect', 'benign')),
+        version_id % 5 = 0
     FROM (FROM cells WHERE COMP = 'DIFF') LEFT JOIN diff_reviews USING (version_id, contract_id) GROUP BY ALL"""
 PAIRED_KEYS = f"""
     SELECT version_id, contract_id, bool_or({sql.differs("premium")}), version_id % 5 = 0
@@ -86,8 +87,8 @@ def test_risk_ignores_held_out_left_values_and_scores_unseen_records(spark, fram
     held_out = F.col("k") % 5 == 0
 
     def risks(damaged):
-        new = old.withColumn("v", F.when(damaged, 0).otherwise(100))
-        trained = risk.train_risk_model(align(new, old, keys=["k"]), "v", workspace, attributes=["product"], held_out=held_out)
+        pair = align(old.withColumn("v", F.when(damaged, 0).otherwise(100)), old, keys=["k"])
+        trained = risk.train_risk_model(pair, "v", workspace, attributes=["product"], held_out=held_out)
         return trained.scores.select("k", "risk").collect()
 
     assert_same_rows(risks(F.col("product") == "a"), risks((F.col("product") == "a") != held_out))
@@ -98,7 +99,8 @@ def test_risk_ignores_held_out_left_values_and_scores_unseen_records(spark, fram
 
 def test_linkage_finds_held_out_people(spark, large_tables):
     on_left = {row.holder_id for row in insurer.read(spark, large_tables, "holder_new").select("holder_id").collect()}
-    links = [row for row in learned.holder_linkage_model(spark, large_tables).collect() if row.held_out and row.right_id in on_left]
+    held_out = learned.holder_linkage_model(spark, large_tables).where("held_out").collect()
+    links = [row for row in held_out if row.right_id in on_left]
     assert sum(row.left_id == row.right_id for row in links) >= 0.92 * len(links)
     assert sum(row.left_id not in (None, row.right_id) for row in links) <= 0.02 * len(links)
 
@@ -133,9 +135,14 @@ def test_fitted_lines_are_as_good_as_the_best(frame, crowded_keys, shared_key):
         "curve": lambda x: x * x / 100,
         "flat": lambda x: 7,
     }
-    amounts = [(name, x, shape(x)) for name, shape in shapes.items() for x in (random.lognormvariate(5, 1) for _ in range(40))]
+    amounts = [
+        (name, x, shape(x)) for name, shape in shapes.items() for x in (random.lognormvariate(5, 1) for _ in range(40))
+    ]
     amounts += [(None, 5, n) for n in range(12)] + [("few", n, n) for n in range(3)]
-    rows = [(f"{g}{n // 3 if shared_key else n}", g, Decimal(f"{x:.2f}"), Decimal(f"{y:.2f}")) for n, (g, x, y) in enumerate(amounts)]
+    rows = [
+        (f"{group}{n // 3 if shared_key else n}", group, Decimal(f"{x:.2f}"), Decimal(f"{y:.2f}"))
+        for n, (group, x, y) in enumerate(amounts)
+    ]
     table = frame("k string, g string, x decimal(12,2), y decimal(12,2)", *rows)
     pair = align(table.selectExpr("k", "g", "y AS v"), table.selectExpr("k", "g || ' ' AS g", "x AS v"), keys=["k"])
     points = defaultdict(list)

@@ -39,14 +39,16 @@ def test_the_pairs_of_one_key_are_spread_over_all_tasks(spark):
 
 def test_a_key_that_is_crowded_on_one_side_only_keeps_all_its_pairs(spark, frame):
     left = spark.range(5000).selectExpr("IF(id < 4000, 1, 2) AS k", "id % 10 AS v")
-    verdicts = keyed_diff_wide(align(left, frame("k bigint, v int", (1, 3), (3, 3)), keys=["k"])).groupBy("k", "V_cmp").count()
+    right = frame("k bigint, v int", (1, 3), (3, 3))
+    verdicts = keyed_diff_wide(align(left, right, keys=["k"])).groupBy("k", "V_cmp").count()
     assert_same_rows(verdicts, [(1, "SAME", 400), (1, "DIFF", 3600)])
 
 
 def test_a_lookup_matches_nulls_and_keys_of_another_width(frame):
     rows = frame("a int, b string", (1, None), (None, "x"), (None, None), (2, "x"))
     table = frame("b string, a bigint, found int", (None, 1, 10), ("x", None, 20))
-    assert_same_rows(lookup(rows, table, ["a", "b"]), [(1, None, 10), (None, "x", 20), (None, None, None), (2, "x", None)])
+    expected = [(1, None, 10), (None, "x", 20), (None, None, None), (2, "x", None)]
+    assert_same_rows(lookup(rows, table, ["a", "b"]), expected)
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -91,7 +93,8 @@ def test_the_best_rows_of_a_group_are_chosen_before_the_shuffle(spark):
 def test_running_figures_carry_across_the_chunks_of_a_hot_group(frame, configure):
     configure({"spark.sql.shuffle.partitions": "7"})
     random = Random(0)
-    groups = {name: [random.randrange(-5, 50) for _ in range(size)] for name, size in {None: 90, "a": 1, "hot": 300, "z": 9}.items()}
+    sizes = {None: 90, "a": 1, "hot": 300, "z": 9}
+    groups = {name: [random.randrange(-5, 50) for _ in range(size)] for name, size in sizes.items()}
     rows = [(name, position, value) for name, values in groups.items() for position, value in enumerate(values)]
     ordered = in_order(frame("g string, position int, v bigint", *rows), ["g"], ["position"])
     assert ordered.rows.where("g = 'hot'").select("__chunk").distinct().count() >= 4

@@ -56,7 +56,8 @@ def test_a_table_name_cannot_lead_out_of_the_workspace(workspace):
 
 @pytest.fixture
 def damaged(frame):
-    left = [(1, " a", "x"), (2, "old", "x"), (2, "old", "y"), (2, "new ", "z"), (3, "a", "x"), (4, "a", "x"), (None, "a", "x")]
+    left = [(1, " a", "x"), (2, "old", "x"), (2, "old", "y"), (2, "new ", "z")]
+    left += [(3, "a", "x"), (4, "a", "x"), (None, "a", "x")]
     right = [(1, "a "), (2, " new"), (4, "b"), (4, "c"), (5, "e "), (5, "e"), (6, "f"), (6, None)]
     return align(frame("k int, v string, load string", *left), frame("k int, v string", *right), keys=["k"])
 
@@ -92,7 +93,8 @@ def test_a_stopped_repair_finishes_without_applying_a_change_twice(damaged, work
 
 
 def test_the_register_is_the_same_after_a_stop_and_after_a_repeat(frame, workspace):
-    left, right = (frame("k int, v int", *rows) for rows in ([(1, 0), (2, 0), (3, 0), (4, 0)], [(1, 9), (2, 9), (3, 0), (4, 0)]))
+    left = frame("k int, v int", (1, 0), (2, 0), (3, 0), (4, 0))
+    right = frame("k int, v int", (1, 9), (2, 9), (3, 0), (4, 0))
     now = datetime(2026, 1, 1)
     events = frame(
         "event_id int, origin string, op string, k int, v int, event_time timestamp_ntz",
@@ -104,7 +106,8 @@ def test_the_register_is_the_same_after_a_stop_and_after_a_repeat(frame, workspa
         update_register(pair, feed, workspace)
     assert_same_rows(workspace.read("first_run"), [(1,), (2,)])
     for _ in range(2):
-        assert_same_rows(update_register(pair, feed, workspace), [(1, "open", False), (2, "resolved", True), (3, "new", True)])
+        register = update_register(pair, feed, workspace)
+        assert_same_rows(register, [(1, "open", False), (2, "resolved", True), (3, "new", True)])
 
 
 def test_a_rerun_moves_only_the_given_months_between_published_and_held_back(frame, workspace):
@@ -126,7 +129,8 @@ def test_a_rerun_moves_only_the_given_months_between_published_and_held_back(fra
     verdicts = sign_off_months(corrected, "day", workspace, months=months)
     assert_same_rows(days_in("published"), [(JANUARY,), (MARCH,)])
     assert_same_rows(days_in("held_back"), [(FEBRUARY,), (None,)])
-    assert_same_rows(verdicts.select("month_start", "passed"), [(JANUARY, True), (FEBRUARY, False), (MARCH, True), (None, False)])
+    passed = {JANUARY: True, FEBRUARY: False, MARCH: True, None: False}
+    assert_same_rows(verdicts.select("month_start", "passed"), passed.items())
 
 
 @pytest.mark.parametrize(("lost", "passed"), [(1, True), (2, False)])
@@ -144,7 +148,8 @@ def test_a_drilldown_counts_the_one_sided_rows_without_a_partner(frame, workspac
 
 
 def test_waived_keys_go_to_the_audit_table_with_their_review(frame, workspace):
-    pair = align(frame("k int, v int", (1, 0), (2, 0), (3, 0)), frame("k int, v int", (1, 1), (2, 1), (3, 0)), keys=["k"])
+    left, right = frame("k int, v int", (1, 0), (2, 0), (3, 0)), frame("k int, v int", (1, 1), (2, 1), (3, 0))
+    pair = align(left, right, keys=["k"])
     reviews = frame(
         "review_id int, k int, verdict string, reviewed_at date",
         (1, 1, "benign", FEBRUARY),

@@ -21,9 +21,11 @@ ROWS = st.lists(st.tuples(st.sampled_from([None, 1, 2]), st.sampled_from([None,
 @settings(max_examples=15, deadline=None, database=None)
 @given(left=ROWS, right=ROWS)
 def test_differences_are_those_of_the_trimmed_sets_and_multisets(spark, left, right):
-    pair = align(literal_rows(spark, left, "n int, t string"), literal_rows(spark, right, "N int, T string").select("T", "N"))
+    reordered = literal_rows(spark, right, "N int, T string").select("T", "N")
+    pair = align(literal_rows(spark, left, "n int, t string"), reordered)
     lefts, rights = (Counter((n, text and text.strip(" ")) for n, text in rows) for rows in (left, right))
-    lone = [("left", *row) for row in lefts if row not in rights] + [("right", *row) for row in rights if row not in lefts]
+    lone = [("left", *row) for row in lefts if row not in rights]
+    lone += [("right", *row) for row in rights if row not in lefts]
     assert_same_rows(table_diff(pair), lone)
     uneven = [(*row, lefts[row], rights[row]) for row in lefts | rights if lefts[row] != rights[row]]
     assert_same_rows(multiset_diff(pair), uneven)
@@ -42,8 +44,9 @@ def test_each_half_equals_sparks_own_set_difference(spark, odd_tables):
 
 
 def test_narrower_types_widen_and_odd_doubles_equal_themselves(frame):
-    left = frame("n int, day date, paid decimal(5,2), x double", (1, date(2024, 3, 31), Decimal("0.10"), -0.0), (2, None, None, float("nan")))
-    right = frame("n bigint, day timestamp_ntz, paid double, x double", (1, datetime(2024, 3, 31), 0.1, 0.0), (2, None, None, float("nan")))
+    nan = (2, None, None, float("nan"))
+    left = frame("n int, day date, paid decimal(5,2), x double", (1, date(2024, 3, 31), Decimal("0.10"), -0.0), nan)
+    right = frame("n bigint, day timestamp_ntz, paid double, x double", (1, datetime(2024, 3, 31), 0.1, 0.0), nan)
     assert table_diff(align(left, right)).isEmpty()
 
 

@@ -52,7 +52,8 @@ class Inbox:
         event_time = NOON + timedelta(minutes=minute)
         event = {"event_id": event_id, "origin": origin, "op": "upsert", "version_id": 1, "premium": Decimal(5)}
         event |= {"event_time": event_time, "arrived_at": event_time + delay}
-        self._deliver("policy_feed", pa.Table.from_pylist([event], pq.read_schema(f"{self.data_dir}/policy_feed.parquet")))
+        schema = pq.read_schema(f"{self.data_dir}/policy_feed.parquet")
+        self._deliver("policy_feed", pa.Table.from_pylist([event], schema))
 
     def _deliver(self, name, rows):
         folder = self.folder / f"{name}.parquet"
@@ -74,7 +75,8 @@ def replica(inbox, workspace):
 
 
 def load_check(inbox, workspace):
-    pair = align(inbox.stream("policy_new"), inbox.standing("policy_old"), keys=insurer.POLICY_KEY, ignore=insurer.RECODED)
+    arriving, standing = inbox.stream("policy_new"), inbox.standing("policy_old")
+    pair = align(arriving, standing, keys=insurer.POLICY_KEY, ignore=insurer.RECODED)
     return stream_load_check(pair, "load_batch", workspace)
 
 
@@ -155,7 +157,13 @@ def test_late_events_are_set_aside_once_even_with_bounded_state(inbox, workspace
 def test_a_merge_table_reads_the_same_across_snapshots_and_replays(frame, workspace):
     table = MergeTable(workspace, "table", StructType.fromDDL("k int, v string"), ["k"], snapshot_every=2)
     table.load_once(frame("k int, v string", (1, "a"), (1, "b"), (2, "a"), (2, "a"), (None, "a")))
-    batches = [[(1, "c", False)], [(None, None, True), (3, "d", False)], [(3, None, True)], [(3, "e", False)], [(4, "f", False)]]
+    batches = [
+        [(1, "c", False)],
+        [(None, None, True), (3, "d", False)],
+        [(3, None, True)],
+        [(3, "e", False)],
+        [(4, "f", False)],
+    ]
     for batch_id in (0, 1, 1, 2, 3, 4):
         table.merge(frame(f"k int, v string, {REMOVED} boolean", *batches[batch_id]), batch_id)
     assert workspace.parts("table/snapshots") == ["batch=-1", "batch=1", "batch=3"]

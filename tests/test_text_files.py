@@ -13,7 +13,7 @@ from tieout.functions import parsing
 from tieout.jobs import exports
 from tieout.jobs.typed_load import typed_load_diff
 from tieout.queries.insurer import LEDGER_EXPORT
-from tieout.sources.delimited import read_report, write_report
+from tieout.sources.reports import read_report, write_report
 
 
 @pytest.fixture
@@ -60,17 +60,18 @@ def test_invalid_text_is_no_null_and_is_quarantined_even_without_a_partner(frame
     left = frame("k int, n int", (1, None), (2, None), (3, 4))
     right = frame("k int, NUMBER string", (1, "junk"), (2, "  "), (3, " 04"), (9, "4.0"))
     pair = align(left, right, keys=["k"], right_map={"number": "n"})
-    assert_same_rows(typed_load_diff(pair, {"n": parsing.whole_number(9)}, workspace), [(1, "N", None, "junk", "INVALID")])
+    found = typed_load_diff(pair, {"n": parsing.whole_number(9)}, workspace)
+    assert_same_rows(found, [(1, "N", None, "junk", "INVALID")])
     assert_same_rows(workspace.read("quarantined_rows"), [(1, "junk", "NUMBER"), (9, "4.0", "NUMBER")])
 
 
-def test_any_text_survives_a_report(spark, frame, tmp_path):
+def test_any_text_survives_a_report(frame, workspace):
     troublemakers = ["", " ", '"', "\\", "n", "N", "0", ",", "\n", "\r", "\t", "\0", "#", chr(0xFEFF)]
     every_character = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x11000)]))
     texts = [None, every_character, *("".join(parts) for parts in product(troublemakers, repeat=3))]
     rows = frame("first string, part string, last string", *((text, "p", text) for text in texts))
-    write_report(rows, str(tmp_path / "report"), "part")
-    assert_same_rows(read_report(spark, str(tmp_path / "report"), rows.schema), rows)
+    write_report(rows, workspace, "part")
+    assert_same_rows(read_report(workspace, rows.schema), rows)
 
 
 def test_a_new_report_leaves_nothing_of_the_earlier_one(frame, workspace, configure):
@@ -84,5 +85,6 @@ def test_a_new_report_leaves_nothing_of_the_earlier_one(frame, workspace, config
 
 def test_a_report_that_reads_back_short_is_an_error(frame, workspace, monkeypatch):
     monkeypatch.setattr(exports, "read_report", lambda *arguments: read_report(*arguments).limit(0))
+    pair = align(frame("k int, a int", (1, 0)), frame("k int, a int", (1, 1)), keys=["k"])
     with pytest.raises(VerificationError, match="Wrote 1 rows"):
-        exports.export_diff_report(align(frame("k int, a int", (1, 0)), frame("k int, a int", (1, 1)), keys=["k"]), workspace)
+        exports.export_diff_report(pair, workspace)

@@ -52,5 +52,9 @@ def change_kind(new: Column, old: Column, data_type: T.DataType) -> Column:
             .when(old.startswith(new) | new.startswith(old), "truncated")
             .otherwise(F.concat_ws(" to ", old, new))
         )
-    blank_to_null = new.isNull() & (as_text(old) == "")
-    return F.when(blank_to_null, "blank to null").when(new.isNull(), "lost").when(old.isNull(), "filled").otherwise(kind)
+    return (
+        F.when(new.isNull() & (as_text(old) == ""), "blank to null")
+        .when(new.isNull(), "lost")
+        .when(old.isNull(), "filled")
+        .otherwise(kind)
+    )

@@ -179,7 +179,9 @@ def _store_record_diff(
     return save_diff(layout(record), diff_table, replace=replace)
 
 
-def _work_tables(spark: SparkSession, left: CatalogTable, right: CatalogTable, schema: str | None) -> list[CatalogTable]:
+def _work_tables(
+    spark: SparkSession, left: CatalogTable, right: CatalogTable, schema: str | None
+) -> list[CatalogTable]:
     schema = schema or spark.catalog.currentDatabase()
     return [CatalogTable(schema, name) for name in (f"{left.name}_src_t1", f"{right.name}_src_t2", f"{left.name}_diff")]
 

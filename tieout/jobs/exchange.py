@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from tieout.functions.names import quoted
 from tieout.operators import summaries
-from tieout.operators.rows import SRC
-from tieout.plans.alignment import AlignedColumn, Side, TablePair, distinct_columns
+from tieout.operators.rows import SRC, multiset_diff
+from tieout.plans.alignment import AlignedColumn, Side, TablePair, distinct_columns, slots
 from tieout.plans.concurrency import run_together
+from tieout.plans.joins import broadcast_if_small, lookup
 from tieout.sources.workspace import Workspace
 
 
@@ -28,6 +29,19 @@ def partition_fingerprint_diff(pair: TablePair, by: Sequence[str], workspace: Wo
     return summaries.compare_partitions(*_store_both(pair, columns, summarize, workspace, "fingerprints"))
 
 
+def changed_partitions_diff(pair: TablePair, by: Sequence[str], workspace: Workspace) -> DataFrame:
+    """The result of ``multiset_diff``, shuffling only the rows of groups whose fingerprints differ.
+
+    This reads the tables twice, and pays when most groups agree, as closed books do.
+    """
+    group = pair.all_shared(by)
+    changed = partition_fingerprint_diff(pair, by, workspace).where("NOT agrees")
+    changed = broadcast_if_small(changed.select(*(F.col(quoted(column.name)).alias(column.slot) for column in group)))
+    pair = pair.comparing(distinct_columns(*pair.columns, *group))
+    narrowed = (lookup(pair.normalized(side), changed, slots(group), "left_semi") for side in pair.sides)
+    return multiset_diff(pair.with_rows(*narrowed))
+
+
 def approx_row_overlap(pair: TablePair, by: Sequence[str], workspace: Workspace) -> DataFrame:
     """Estimate for each group the share of its distinct rows that both sides hold."""
     columns = distinct_columns(*pair.row_columns, *pair.all_shared(by))

@@ -18,7 +18,8 @@ from tieout.operators.cells import differing_cells
 from tieout.operators.rows import table_diff
 from tieout.plans.alignment import TablePair, align
 from tieout.plans.concurrency import run_together
-from tieout.sources.delimited import BAD, GOOD, SKIPPED, ExportLayout, read_report, write_report
+from tieout.sources.delimited import BAD, GOOD, SKIPPED, ExportLayout
+from tieout.sources.reports import REPORT, read_report, write_report
 from tieout.sources.scratch import checkpointed, counted, measured
 from tieout.sources.workspace import Workspace
 
@@ -37,11 +38,14 @@ class LoadedExport:
 def load_export(lines: DataFrame, layout: ExportLayout, workspace: Workspace) -> LoadedExport:
     """Store the good lines as a typed table and set the bad ones aside, each with its reason."""
     counts = {status: F.count_if(F.col("status") == status) for status in (GOOD, BAD, SKIPPED)}
-    parsed, line_counts = measured(layout.read_lines(lines), checkpointed, **counts)
+    is_bad = F.col("status") == BAD
+    parsed = layout.read_lines(lines).withColumn("raw_line", F.when(is_bad, F.col("raw_line")))
+    parsed, line_counts = measured(parsed, checkpointed, **counts)
     good = parsed.where(F.col("status") == GOOD).select("record.*")
-    bad = parsed.where(F.col("status") == BAD).select("file_name", "line_no", "reason", "raw_line")
+    bad = parsed.where(is_bad).select("file_name", "line_no", "reason", "raw_line")
     records, quarantine = run_together(
-        workspace.spark, [lambda: workspace.write("good_lines", good), lambda: workspace.write("quarantined_lines", bad)]
+        workspace.spark,
+        [lambda: workspace.write("good_lines", good), lambda: workspace.write("quarantined_lines", bad)],
     )
     logger.info("Read %(good)d good lines, quarantined %(bad)d and skipped %(skipped)d", line_counts)
     return LoadedExport(records, quarantine, line_counts)
@@ -57,8 +61,9 @@ def compare_with_export(
 def check_deliveries(lines: DataFrame, layout: ExportLayout, workspace: Workspace) -> DataFrame:
     """Check every file against its trailer, and list those that must be sent again."""
     checks = workspace.write("file_checks", layout.check_trailers(lines))
-    _, failed = workspace.write_counted("files_to_resend", checks.where("outcome <> 'ok'").select("file_name", "outcome"))
-    logger.info("%d files must be sent again", failed)
+    failed = checks.where("outcome <> 'ok'").select("file_name", "outcome")
+    _, file_count = workspace.write_counted("files_to_resend", failed)
+    logger.info("%d files must be sent again", file_count)
     return checks
 
 
@@ -68,13 +73,13 @@ def export_diff_report(pair: TablePair, workspace: Workspace) -> DataFrame:
     Raises:
         VerificationError: If the files hold another number of rows than was written.
     """
-    folder = workspace.path("report")
+    folder = workspace.path(REPORT)
 
-    def round_trip(cells: DataFrame) -> DataFrame:
-        write_report(cells, folder, partition_by="COL_NM")
-        return read_report(workspace.spark, folder, cells.schema)
+    def write_and_read(cells: DataFrame) -> DataFrame:
+        write_report(cells, workspace, partition_by="COL_NM")
+        return read_report(workspace, cells.schema)
 
-    report, written = counted(differing_cells(pair).hint("rebalance", "COL_NM"), round_trip)
+    report, written = counted(differing_cells(pair).hint("rebalance", "COL_NM"), write_and_read)
     read = report.count()
     if read != written:
         raise VerificationError(f"Wrote {written} rows to {folder} but read back {read}")

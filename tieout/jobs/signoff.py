@@ -33,7 +33,12 @@ Months = Collection[date | None]
 
 
 def sign_off_months(
-    pair: TablePair, day_column: str, workspace: Workspace, *, tolerance_percent: float = 1, months: Months | None = None
+    pair: TablePair,
+    day_column: str,
+    workspace: Workspace,
+    *,
+    tolerance_percent: float = 1,
+    months: Months | None = None,
 ) -> DataFrame:
     """Judge each month, publish or hold back its left rows, and return the verdicts of all months.
 

@@ -33,7 +33,8 @@ def typed_load_diff(pair: TablePair, formats: Mapping[str, TextFormat], workspac
     format_of = {name.upper(): text_format for name, text_format in formats.items()}
 
     def offence(column: AlignedColumn) -> Column:
-        return F.when(format_of[column.label].rejects(column.value), cell(invalid_column=F.lit(column.right_field.name)))
+        invalid = format_of[column.label].rejects(column.value)
+        return F.when(invalid, cell(invalid_column=F.lit(column.right_field.name)))
 
     def finding(column: AlignedColumn) -> Column:
         text_format = format_of[column.label]

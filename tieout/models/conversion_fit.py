@@ -97,13 +97,13 @@ def _judge_lines(points: DataFrame, group_columns: Sequence[str]) -> DataFrame:
         "transform(lines, line -> sign(y - line.slope * x - line.intercept))",
     ]
     centroid = "struct(sum(x * weight) / sum(weight) AS x, sum(y * weight) / sum(weight) AS y, sum(weight) AS weight)"
-    judge = F.pandas_udf(_verdicts, _VERDICT_TYPE)
+    task = F.expr("struct(cells.x, cells.y, cells.weight, lines[0].slope, lines[0].intercept)")
     return (
         points.groupBy(*group_columns, *map(F.expr, cell))
         .agg(F.expr(centroid).alias("cell"))
         .groupBy(*group_columns)
         .agg(F.sort_array(F.collect_list("cell")).alias("cells"))
-        .withColumn("verdict", judge(F.expr("struct(cells.x, cells.y, cells.weight, lines[0].slope, lines[0].intercept)")))
+        .withColumn("verdict", F.pandas_udf(_verdicts, _VERDICT_TYPE)(task))
         .drop("cells")
     )
 

@@ -46,7 +46,8 @@ def train_risk_model(
     scores = _scored(records, classifier, len(attributes))
     quality = area_under_roc(scores.where("held_out"), RISK)
     logger.info("Area under the ROC curve on held-out keys: %s", quality)
-    return TrainedModel(scores.withColumnRenamed(TARGET, f"{column.name}_differs"), classifier, {"area_under_roc": quality})
+    scores = scores.withColumnRenamed(TARGET, f"{column.name}_differs")
+    return TrainedModel(scores, classifier, {"area_under_roc": quality})
 
 
 def score_records(rows: DataFrame, classifier: Classifier, attributes: Sequence[str]) -> DataFrame:

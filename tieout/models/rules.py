@@ -77,8 +77,9 @@ def discover_conversion_rules(
     which new one; ``duplicate_key_report`` lists such keys.
     """
     segmenting = [pair.column(name) for name in attributes]
+    pairs = weighted_pairs(_without_conflicts(pair, segmenting), segmenting)
     pairs, differing = measured(
-        weighted_pairs(_without_conflicts(pair, segmenting), segmenting).withColumns({c.slot: as_text(c.right_trimmed) for c in segmenting}),
+        pairs.withColumns({attribute.slot: as_text(attribute.right_trimmed) for attribute in segmenting}),
         checkpointed,
         **{column.label: total(PAIRS, column.differs) for column in pair.columns},
     )
@@ -136,8 +137,8 @@ def _changes(pairs: DataFrame, pair: TablePair, segmenting: Sequence[AlignedColu
         old, new = column.right_trimmed.cast(data_type), column.left_trimmed.cast(data_type)
         lines = _frequent_lines(pairs, column, segmenting, supported) if isinstance(data_type, T.FractionalType) else []
         own_fact = as_text(F.lit(None)) if column in segmenting else _fact(column, column.right_trimmed)
-        found = cell(COL_NM=F.lit(column.label), own_fact=own_fact, transformations=explanations(old, new, data_type, lines))
-        return F.when(column.differs, found)
+        found = explanations(old, new, data_type, lines)
+        return F.when(column.differs, cell(COL_NM=F.lit(column.label), own_fact=own_fact, transformations=found))
 
     cells = melt(pairs, map(change, pair.columns), keep=[*slots(segmenting), PAIRS])
     return cells.groupBy(*slots(segmenting), "COL_NM", "own_fact", "transformations").agg(F.sum(PAIRS).alias("cells"))
@@ -190,7 +191,10 @@ def _claims(changes: DataFrame, segmenting: Sequence[AlignedColumn], frequent: M
 
 
 def _pair_counts(
-    pairs: DataFrame, columns: Sequence[AlignedColumn], segmenting: Sequence[AlignedColumn], frequent: Mapping[str, list[str]]
+    pairs: DataFrame,
+    columns: Sequence[AlignedColumn],
+    segmenting: Sequence[AlignedColumn],
+    frequent: Mapping[str, list[str]],
 ) -> DataFrame:
     """Counts of all ``pairs``, changed or not: by attributes alone, and by these and a frequent old value."""
     groupings = [cell(own_fact=as_text(F.lit(None)))]

@@ -25,6 +25,8 @@ from tieout.sources.workspace import Workspace
 logger = logging.getLogger(__name__)
 
 SCORE = "defect_score"
+# Unstandardized, the penalty keeps a trait that few reviews show from gaining a large weight.
+_LEARNING = {"regParam": 1e-3, "standardization": False, "maxIter": 20}
 
 
 def train_triage_model(
@@ -41,7 +43,7 @@ def train_triage_model(
         )
     )
     examples = weighted(records.where("label IS NOT NULL AND NOT held_out").select(TRAITS, TARGET))
-    classifier = Classifier.train(examples, trait_encoder(), workspace, regParam=1e-3, standardization=False, maxIter=20)
+    classifier = Classifier.train(examples, trait_encoder(), workspace, **_LEARNING)
     scores = classifier.score(records, SCORE)
     quality = area_under_roc(scores.where("held_out"), SCORE)
     logger.info("Area under the ROC curve on held-out keys: %s", quality)

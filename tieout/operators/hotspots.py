@@ -57,7 +57,8 @@ def _count_pairs(segmenting: Sequence[AlignedColumn], pair: TablePair) -> DataFr
 def _count_values(segmenting: Sequence[AlignedColumn], pair: TablePair) -> DataFrame:
     """The same without pairing: a right cell differs from all left rows of its key but those with its value."""
     cell_key, attribute_names = [*slots(pair.keys), "COL_NM"], [attribute.right_slot for attribute in segmenting]
-    cells = [cell(COL_NM=F.lit(column.label), value=isolated(slots(pair.columns), column.slot)) for column in pair.columns]
+    values = slots(pair.columns)
+    cells = [cell(COL_NM=F.lit(column.label), value=isolated(values, column.slot)) for column in pair.columns]
     left_cells = melt(pair.normalized(pair.left), cells, keep=slots(pair.keys))
     agreeing = left_cells.groupBy(*cell_key, "value").agg(F.count("*").alias("agreeing"))
     partners = agreeing.groupBy(*cell_key).agg(F.sum("agreeing").alias("partners"))
@@ -70,7 +71,10 @@ def _count_values(segmenting: Sequence[AlignedColumn], pair: TablePair) -> DataF
     return (
         lookup(lookup(right_counts, agreeing, [*cell_key, "value"]), partners, cell_key, "inner")
         .groupBy(*attribute_names, "COL_NM")
-        .agg(F.expr("sum(count * partners) AS pairs"), F.expr("sum(count * (partners - zeroifnull(agreeing))) AS diff_pairs"))
+        .agg(
+            F.expr("sum(count * partners) AS pairs"),
+            F.expr("sum(count * (partners - zeroifnull(agreeing))) AS diff_pairs"),
+        )
     )
 
 

@@ -137,11 +137,11 @@ def lineage_diff(pair: TablePair, *, id_column: str, parent_column: str) -> Data
         nodes = rows.groupBy("node").agg(F.min("parent").alias("parent"))
         checked = lookup(nodes, nodes.selectExpr("node AS parent", "true AS parent_exists"), ["parent"])
         paths = follow_pointers(checked.selectExpr("node", "IF(parent_exists, parent, NULL) AS parent"))
-        return paths.selectExpr(f"node AS {identifier.slot}", f"root AS {side.name}_root", f"int(depth) AS {side.name}_depth")
+        return paths.selectExpr("node", f"root AS {side.name}_root", f"int(depth) AS {side.name}_depth")
 
     left, right = run_together(pair.spark, (partial(traced, side) for side in pair.sides))
     return (
-        left.join(right, identifier.slot)
+        left.join(right, "node")
         .where("NOT (left_root <=> right_root AND left_depth <=> right_depth)")
-        .select(identifier.named, "left_root", "right_root", "left_depth", "right_depth")
+        .select(F.col("node").alias(identifier.name), "left_root", "right_root", "left_depth", "right_depth")
     )

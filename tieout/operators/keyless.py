@@ -59,8 +59,12 @@ def ignore_column_impact(pair: TablePair) -> DataFrame:
     tally, figures = measured(row_tally(pair), checkpointed, diff_rows=F.count_if(is_lone))
     half_hashes = (f"xxhash64({', '.join([str(half), *names[half::2]])})" for half in (0, 1))
     halves = tally.selectExpr("*", f"posexplode(array({', '.join(half_hashes)})) AS (half, half_hash)")
-    groups = halves.groupBy("half", "half_hash").agg(F.count("*").alias("members"), F.bool_or(is_lone).alias("has_lone"))
-    groups = broadcast_if_small(groups.where("has_lone").drop("has_lone"))
+    groups = broadcast_if_small(
+        halves.groupBy("half", "half_hash")
+        .agg(F.count("*").alias("members"), F.bool_or(is_lone).alias("has_lone"))
+        .where("has_lone")
+        .drop("has_lone")
+    )
     outside_half = F.get(F.array(*(F.lit(list(range(1 - half, len(names), 2))) for half in (0, 1))), F.col("half"))
     neighbours = lookup(halves, groups.where("members > 1"), ["half", "half_hash"], "left_semi")
     still_lone = [

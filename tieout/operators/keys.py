@@ -9,11 +9,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.names import name_list
-from tieout.functions.values import all_of, total
+from tieout.functions.values import all_of, as_text, choose, total
 from tieout.operators.rows import ONE_SIDED, row_tally, side_label
 from tieout.plans.alignment import (
     IS_LEFT,
@@ -99,14 +99,15 @@ def rekeyed_records(pair: TablePair, id_column: str, show: Sequence[str] = ()) -
     identifier = pair.shared(id_column)
     content = [column for column in pair.columns if column != identifier]
     lone_ids = _id_tally(pair, identifier).where(ONE_SIDED).select(identifier.slot)
-    lone_rows = lookup(pair.filled(identifier).stacked([identifier, *content]), lone_ids, [identifier.slot], "left_semi")
+    rows = pair.filled(identifier).stacked([identifier, *content])
 
-    def only_id(on_side):
+    def only_id(on_side: Column) -> Column:
         ids = F.when(on_side, identifier.value)
         return F.when(F.min(ids) == F.max(ids), F.min(ids))
 
     return (
-        lone_rows.groupBy(*slots(content))
+        lookup(rows, lone_ids, [identifier.slot], "left_semi")
+        .groupBy(*slots(content))
         .agg(only_id(is_left()).alias("left_id"), only_id(~is_left()).alias("right_id"))
         .where("left_id IS NOT NULL AND right_id IS NOT NULL")
         .select(
@@ -126,11 +127,7 @@ def candidate_key_check(pair: TablePair, max_columns: int = 2) -> DataFrame:
     """
     names = slots(pair.columns)
     candidates = [chosen for size in range(1, max_columns + 1) for chosen in combinations(pair.columns, size)]
-    # Spark numbers a grouping set by the columns that it leaves out, the first being the highest bit.
-    titles = {
-        sum(1 << bit for bit, column in enumerate(reversed(pair.columns)) if column not in chosen): name_list(labels(chosen))
-        for chosen in candidates
-    }
+    titles = {_grouping_id(pair.columns, chosen): name_list(labels(chosen)) for chosen in candidates}
     nulls = " + ".join(f"int({name} IS NULL)" for name in names)
     # Folding the rows that both sides hold first nearly halves what the grouping sets multiply.
     tally = (
@@ -161,6 +158,35 @@ def candidate_key_check(pair: TablePair, max_columns: int = 2) -> DataFrame:
     )
 
 
+def dependency_drift(pair: TablePair) -> DataFrame:
+    """The keys whose rows should hold one value in a compared column, but do so on only one side.
+
+    Such a rule, like "all versions of a contract have one product", is no constraint in either
+    system. The ``outcome`` is ``broken`` if only the left rows disagree and ``mended`` if only the right
+    ones do. ``left_values`` and ``right_values`` count the distinct non-null values.
+    """
+    key_slots = slots(pair.require_keys())
+    values = F.posexplode(F.array(*(as_text(column.value) for column in pair.columns))).alias("position", "value")
+    return (
+        pair.keyed()
+        .stacked()
+        .select(*key_slots, values, IS_LEFT)
+        .where("value IS NOT NULL")
+        .groupBy(*key_slots, "position", "value")
+        .agg(*side_counts())
+        .groupBy(*key_slots, "position")
+        .agg(F.expr("count_if(left_rows > 0) AS left_values"), F.expr("count_if(right_rows > 0) AS right_values"))
+        .where("least(left_values, right_values) = 1 AND greatest(left_values, right_values) > 1")
+        .select(
+            *named(pair.keys),
+            choose("position", labels(pair.columns)).alias("COL_NM"),
+            "left_values",
+            "right_values",
+            F.expr("IF(left_values > 1, 'broken', 'mended') AS outcome"),
+        )
+    )
+
+
 @dataclass(frozen=True)
 class ForeignKey:
     """In both copies, each ``column`` value of ``table`` should occur in ``target_column`` of ``target``."""
@@ -183,7 +209,7 @@ def orphan_reference_diff(relations: Mapping[str, ForeignKey]) -> DataFrame:
         ids = pair.filled(column).stacked([column]).toDF("missing_id", IS_LEFT)
         return ids.withColumns({"relation_name": F.lit(name), "refers": F.lit(refers)})
 
-    def orphans(on_side):
+    def orphans(on_side: Column) -> Column:
         refers = F.col("refers")
         return F.when(F.bool_or(on_side & ~refers), 0).otherwise(F.count_if(on_side & refers))
 
@@ -202,6 +228,11 @@ def orphan_reference_diff(relations: Mapping[str, ForeignKey]) -> DataFrame:
     )
 
 
+def _grouping_id(columns: Sequence[AlignedColumn], chosen: Sequence[AlignedColumn]) -> int:
+    """Spark numbers a grouping set by the columns that it leaves out, the first being the highest bit."""
+    return sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in chosen)
+
+
 def _key_tally(pair: TablePair) -> DataFrame:
     return (
         row_tally(pair)

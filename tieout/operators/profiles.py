@@ -34,12 +34,9 @@ def column_profile_diff(pair: TablePair) -> DataFrame:
         .when(same, "same")
         .otherwise("changed")
     )
-    return (
-        united(profiles)
-        .groupBy("COL_NM")
-        .agg(*(F.max(f"{s.name}_{figure}").alias(f"{s.name}_{figure}") for figure in _PROFILE_FIGURES for s in pair.sides))
-        .withColumn("outcome", outcome)
-    )
+    figures = (f"{side.name}_{figure}" for figure in _PROFILE_FIGURES for side in pair.sides)
+    both_sides = united(profiles).groupBy("COL_NM").agg(*(F.max(name).alias(name) for name in figures))
+    return both_sides.withColumn("outcome", outcome)
 
 
 def value_frequency_diff(pair: TablePair) -> DataFrame:
@@ -50,13 +47,14 @@ def value_frequency_diff(pair: TablePair) -> DataFrame:
         F.try_divide(f"{side.name}_rows", side.rows.agg(F.count("*")).scalar()).alias(f"{side.name}_share")
         for side in pair.sides
     )
+    outcome = "CASE WHEN right_rows = 0 THEN 'left_only' WHEN left_rows = 0 THEN 'right_only' ELSE 'both' END"
     return counts.select(
         choose("position", labels(pair.columns)).alias("COL_NM"),
         "col_value",
         "left_rows",
         "right_rows",
         *shares,
-        F.expr("CASE WHEN right_rows = 0 THEN 'left_only' WHEN left_rows = 0 THEN 'right_only' ELSE 'both' END AS outcome"),
+        F.expr(outcome).alias("outcome"),
     )
 
 

@@ -42,7 +42,7 @@ def _from_pairs(pair: TablePair) -> DataFrame:
 
 
 def _from_value_counts(pair: TablePair) -> DataFrame:
-    """A value moves from A to B between every right row that has it in A but not B and every left row of the reverse."""
+    """A value moves from each right row that has it in A but not B to each left row that has it in B but not A."""
     key, route = slots(pair.keys), ["from_column", "to_column"]
     cells = F.array(*(cell(name=F.lit(column.label), text=as_text(column.value)) for column in pair.columns))
     return (

@@ -34,7 +34,8 @@ def edit_distance_join(left: DataFrame, right: DataFrame, max_edits: int) -> Dat
     return (
         asking.withColumnRenamed("text", "left_text")
         .join(filed.withColumnRenamed("text", "right_text"), ["signature", "block"])
-        .select("block", "left_text", "right_text", F.levenshtein("left_text", "right_text", max_edits).alias("distance"))
+        .select("block", "left_text", "right_text")
+        .withColumn("distance", F.levenshtein("left_text", "right_text", max_edits))
         .where("distance >= 0")
         .distinct()
     )

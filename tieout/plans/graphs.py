@@ -27,14 +27,18 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     start = pointers.selectExpr(
         "node", "coalesce(parent, node) AS ancestor", "IF(parent IS NULL, 0L, 1L) AS depth", "parent IS NULL AS done"
     )
-    progress = {"nodes": F.count("*"), "open": F.expr("count_if(NOT done)"), "deepest": F.expr("max(IF(done, depth, 0))")}
+    progress = {
+        "done": F.count_if("done"),
+        "open": F.expr("count_if(NOT done)"),
+        "deepest": F.expr("max(IF(done, depth, 0))"),
+    }
     latest, figures = measured(start, staged, **progress)
     reach, finished, landmarks, landmark_count = 1, [], [], 0
     while figures["open"] and figures["deepest"] == reach - 1:
         walking = latest.where("NOT done")
         finished.append(latest.where("done"))
         landmarks.append(finished[-1])
-        landmark_count += figures["nodes"] - figures["open"]
+        landmark_count += figures["done"]
         if landmark_count > _PRUNE_RATIO * figures["open"]:
             # From now on only the finished nodes that an open one points at can be reached.
             pointed_at = walking.selectExpr("ancestor AS node").distinct()
@@ -42,7 +46,8 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
             landmarks = [kept]
         latest, figures = measured(_jump(walking, united([*landmarks, walking])), staged, **progress)
         reach *= _JUMPS_PER_PASS + 1
-    return united([*finished, latest]).selectExpr("node", "IF(done, ancestor, NULL) AS root", "IF(done, depth, NULL) AS depth")
+    every_node = united([*finished, latest])
+    return every_node.selectExpr("node", "IF(done, ancestor, NULL) AS root", "IF(done, depth, NULL) AS depth")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     types = _common_types(rows, table, on)
 
     def key_hash(keys: Sequence[str]) -> Column:
-        return F.xxhash64(*(F.col(key).cast(types[name]) if name in types else key for key, name in zip(keys, on, strict=True)))
+        named_keys = zip(on, keys, strict=True)
+        return F.xxhash64(*(F.col(key).cast(types[name]) if name in types else key for name, key in named_keys))
 
     equal = F.expr(" AND ".join(f"{own} <=> {other}" for own, other in zip(own_keys, table_keys, strict=True)))
     renamed = table.withColumnsRenamed(dict(zip(on, table_keys, strict=True)))

@@ -114,17 +114,13 @@ def tiled_pairs(pair: TablePair, carry: Sequence[AlignedColumn] = ()) -> DataFra
     variants = pair.with_rows(
         *(checkpointed(side.rows.groupBy(*_carried(pair, side, carry)).count()) for side in pair.sides)
     )
-    grid = (
+    grid = broadcast_if_small(
         variants.stacked(pair.keys)
         .groupBy(*key_slots)
         .agg(*side_counts())
         .where("left_rows > 0 AND right_rows > 0")
-        .selectExpr(
-            *key_slots,
-            *(f"least(ceil({s.name}_rows / {ROWS_PER_STRIPE}), {_MAX_STRIPES}) AS {s.name}_stripes" for s in pair.sides),
-        )
+        .selectExpr(*key_slots, *map(_stripe_count, pair.sides))
     )
-    grid = broadcast_if_small(grid)
     tile = [*key_slots, *_STRIPES]
 
     def in_tiles(side: Side, other: Side) -> DataFrame:
@@ -142,6 +138,10 @@ def tiled_pairs(pair: TablePair, carry: Sequence[AlignedColumn] = ()) -> DataFra
     return joined.withColumn(PAIRS, F.expr("count_left * count_right")).drop(*helpers)
 
 
+def _stripe_count(side: Side) -> str:
+    return f"least(ceil({side.name}_rows / {ROWS_PER_STRIPE}), {_MAX_STRIPES}) AS {side.name}_stripes"
+
+
 def _extremes(pair: TablePair, side: Side) -> DataFrame:
     """Two rows per key: the lowest value of every column, with null below all, and the highest."""
     key_slots, value_slots = slots(pair.keys), slots(pair.columns)

@@ -75,7 +75,8 @@ def _split_until_small(tally: DataFrame, key: Sequence[str], values: Sequence[st
         group = [*key, "splits", *values[: len(small_groups)]]
         sizes = rows.groupBy(*group).agg(F.expr("least(count_if(left_rows > 0), count_if(right_rows > 0)) AS size"))
         is_large = F.col("size") > FEW_ROWS
-        sized, figures = measured(lookup(rows, sizes.where("size > 0"), group, "inner"), staged, large=F.count_if(is_large))
+        sized = lookup(rows, sizes.where("size > 0"), group, "inner")
+        sized, figures = measured(sized, staged, large=F.count_if(is_large))
         small_groups.append(sized.where(~is_large))
         if not figures["large"]:
             return small_groups
@@ -95,7 +96,8 @@ def _pair_within_groups(rows: DataFrame, key: Sequence[str], values: Sequence[st
     grouped = rows.withColumns({"split_values": F.expr(f"struct({split_values})"), "row": F.struct(*values)})
     group = [*key, "splits", "split_values"]
     left, right = (
-        grouped.where(f"{side}_rows > 0").selectExpr(*group, f"row AS {side}", f"{side}_rows") for side in ("left", "right")
+        grouped.where(f"{side}_rows > 0").selectExpr(*group, f"row AS {side}", f"{side}_rows")
+        for side in ("left", "right")
     )
     flags = (
         F.expr(f"substr(splits, {n}, 1) = '{_FREED}' OR NOT left.{value} <=> right.{value} AS {value}")

@@ -16,8 +16,8 @@ _PERSON_COLUMNS = ["given_name", "family_name", "city"]
 _POSTING_DIFF = f"WITH {sql.POSTING_SIDES}, {sql.LONE}"
 
 
-def _raw_sides(pair: TablePair, labels: tuple[str, str] = rows.DEFAULT_LABELS) -> DataFrame:
-    return rows.union_sides(pair, labels, trim=False)
+def _raw_sides(pair: TablePair) -> DataFrame:
+    return rows.union_sides(pair, trim=False)
 
 
 def _tagged_sql(columns: str, left: str, right: str, condition: str = "true") -> str:
@@ -27,7 +27,9 @@ def _tagged_sql(columns: str, left: str, right: str, condition: str = "true") ->
 
 
 def _one_sided_sql(columns: str, left: str, right: str) -> str:
-    return f"WITH l AS (SELECT {columns} FROM {left}), r AS (SELECT {columns} FROM {right}), {sql.LONE} SELECT * FROM lone"
+    return f"""
+        WITH l AS (SELECT {columns} FROM {left}), r AS (SELECT {columns} FROM {right}), {sql.LONE}
+        SELECT * FROM lone"""
 
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,10 +44,10 @@ SCAN_TABLE_SQL = "SELECT * FROM policy_new"
 
 def sink_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both ledgers' euro entries, saved raw as one snapshot table per side and read back."""
-    selected = insurer.postings(spark, data_dir, columns=["contract_id", "entry_type", "amount"]).record({"currency": "EUR"})
+    pair = insurer.postings(spark, data_dir, columns=["contract_id", "entry_type", "amount"])
     schema = insurer.new_schema(spark)
     targets = CatalogTable(schema, "posting_new_src_t1"), CatalogTable(schema, "posting_old_src_t2")
-    left, right = compare.save_snapshots(selected, targets, replace=False)
+    left, right = compare.save_snapshots(pair.record({"currency": "EUR"}), targets, replace=False)
     return rows.tag_source(left, "left").union(rows.tag_source(right, "right"))
 
 
@@ -95,12 +97,15 @@ def select_columns_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.table_diff(insurer.policies(spark, data_dir, columns=["VERSION_ID", "status", "Premium"]))
 
 
-SELECT_COLUMNS_STRICT_SQL = _one_sided_sql("version_id, trim(status, ' ') AS status, premium", "policy_new", "policy_old")
+SELECT_COLUMNS_STRICT_SQL = _one_sided_sql(
+    "version_id, trim(status, ' ') AS status, premium", "policy_new", "policy_old"
+)
 
 
 def select_columns_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-sided policyholders over a list of columns, of which missing ones are skipped with a warning."""
-    return rows.table_diff(insurer.holders(spark, data_dir, columns=["holder_id", "nickname", "city"], on_missing="warn"))
+    pair = insurer.holders(spark, data_dir, columns=["holder_id", "nickname", "city"], on_missing="warn")
+    return rows.table_diff(pair)
 
 
 SELECT_COLUMNS_LENIENT_SQL = _one_sided_sql("holder_id, trim(city, ' ') AS city", "holder_new", sql.OLD_HOLDERS)
@@ -108,7 +113,8 @@ SELECT_COLUMNS_LENIENT_SQL = _one_sided_sql("holder_id, trim(city, ' ') AS city"
 
 def rename_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-sided ledger entries, with two columns renamed after matching."""
-    return rows.table_diff(insurer.postings(spark, data_dir), rename={"DOC_REF": "document", "booked_on": "booking_day"})
+    output_names = {"DOC_REF": "document", "booked_on": "booking_day"}
+    return rows.table_diff(insurer.postings(spark, data_dir), rename=output_names)
 
 
 RENAME_OUTPUT_SQL = f"""{_POSTING_DIFF}

@@ -75,7 +75,8 @@ def swapped_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _MOVABLE_CELLS = ", ".join(f"{{name: '{c.upper()}', new: trim(n.{c}, ' '), old: trim(o.{c}, ' ')}}" for c in _MOVABLE)
 SWAPPED_COLUMN_CHECK_SQL = f"""
-WITH changed AS (SELECT [c FOR c IN [{_MOVABLE_CELLS}] IF c.new IS DISTINCT FROM c.old] AS cells FROM {sql.HOLDER_PAIRS})
+WITH changed AS (
+    SELECT [c FOR c IN [{_MOVABLE_CELLS}] IF c.new IS DISTINCT FROM c.old] AS cells FROM {sql.HOLDER_PAIRS})
 SELECT a.name AS from_column, b.name AS to_column, count(*) AS moved,
     count(*) FILTER (b.old <> '' AND b.old = a.new) AS swapped
 FROM (SELECT a, unnest(cells) AS b FROM (SELECT unnest(cells) AS a, cells FROM changed))
@@ -116,7 +117,8 @@ nested AS (
 SELECT claim_id, path AS field_path, coalesce(absent, if(x IS NULL OR y IS NULL, 'one_null', 'changed')) AS kind,
     x AS VAL_1, y AS VAL_2
 FROM plain WHERE absent IS NOT NULL OR x IS DISTINCT FROM y
-UNION ALL SELECT claim_id, path, coalesce(absent, 'one_null'), NULL, NULL FROM nested WHERE absent IS NOT NULL OR one_null
+UNION ALL SELECT claim_id, path, coalesce(absent, 'one_null'), NULL, NULL
+FROM nested WHERE absent IS NOT NULL OR one_null
 """
 
 

@@ -72,7 +72,9 @@ def record_diff_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """One policy version from both copies, stored side by side with a verdict for each column."""
     left, right = insurer.catalogued(spark, data_dir, "policy")
     selector = {"VERSION_ID": 100000001, "CONTRACT_ID": 500000001}
-    return compare.compare_record_wide(spark, left, right, selector, ignore=insurer.RECODED, work_schema=left.schema).rows
+    return compare.compare_record_wide(
+        spark, left, right, selector, ignore=insurer.RECODED, work_schema=left.schema
+    ).rows
 
 
 _FIRST_VERSION = "version_id = 100000001 AND contract_id = 500000001"

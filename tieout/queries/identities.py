@@ -22,8 +22,8 @@ def fuzzy_holder_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holder_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holder ids of both copies, clustered by shared tax numbers, emails and phones."""
-    pair = insurer.holders(spark, data_dir)
-    return identity.identity_clusters(pair, id_column="holder_id", identifiers=["tax_no", "email", "phone"], max_holders=20)
+    pair, identifiers = insurer.holders(spark, data_dir), ["tax_no", "email", "phone"]
+    return identity.identity_clusters(pair, id_column="holder_id", identifiers=identifiers, max_holders=20)
 
 
 HOLDER_IDENTITY_CLUSTERS_SQL = f"""

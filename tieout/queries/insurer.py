@@ -91,7 +91,9 @@ SCHEMAS = {
         "taxno string, phone string, email string, bonusclass string, consentflag string"
     ),
     "holder_merges": "merge_id bigint, from_id bigint, to_id bigint, merged_at timestamp_ntz",
-    "claim_new": f"claim_id bigint, contract_id bigint, loss_date date, injured int, paid decimal(12,2), {_CLAIM_DETAILS}",
+    "claim_new": (
+        f"claim_id bigint, contract_id bigint, loss_date date, injured int, paid decimal(12,2), {_CLAIM_DETAILS}"
+    ),
     "claim_old": (
         f"claim_id bigint, contract_id bigint, loss_date timestamp_ntz, injured bigint, paid double, {_CLAIM_DETAILS}"
     ),

@@ -113,13 +113,35 @@ WITH {sql.POLICY_SIDES}, {sql.STACKED}
 """
 
 
+_FIXED_PER_CONTRACT = ["currency", "holder_id", "product_code"]
+
+
+def dependency_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contracts whose versions agree on currency, holder or product in one copy but not in the other."""
+    return keys.dependency_drift(insurer.policies(spark, data_dir, keys=["contract_id"], columns=_FIXED_PER_CONTRACT))
+
+
+DEPENDENCY_DRIFT_SQL = f"""
+WITH {sql.POLICY_SIDES}, {sql.STACKED},
+cells AS (
+    SELECT is_left, contract_id, upper(unnest({_FIXED_PER_CONTRACT})) AS COL_NM,
+        unnest([{", ".join(map(sql.text, _FIXED_PER_CONTRACT))}]) AS held
+    FROM stacked WHERE contract_id IS NOT NULL)
+SELECT contract_id, COL_NM, count(DISTINCT held) FILTER (is_left) AS left_values,
+    count(DISTINCT held) FILTER (NOT is_left) AS right_values, if(left_values > 1, 'broken', 'mended') AS outcome
+FROM cells GROUP BY contract_id, COL_NM
+HAVING left_values > 1 AND right_values = 1 OR left_values = 1 AND right_values > 1
+"""
+
+
 def orphan_reference_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dangling holder and contract ids that the migration introduced, inherited or cleared."""
-    policies = insurer.policies(spark, data_dir)
+    policies, holders = insurer.policies(spark, data_dir), insurer.holders(spark, data_dir)
+    postings, claims = insurer.postings(spark, data_dir), insurer.copies(spark, data_dir, "claim")
     relations = {
-        "policy_holder": keys.ForeignKey(policies, "holder_id", insurer.holders(spark, data_dir), "holder_id"),
-        "posting_contract": keys.ForeignKey(insurer.postings(spark, data_dir), "contract_id", policies, "contract_id"),
-        "claim_contract": keys.ForeignKey(insurer.keyed_claims(spark, data_dir), "contract_id", policies, "contract_id"),
+        "policy_holder": keys.ForeignKey(policies, "holder_id", holders, "holder_id"),
+        "posting_contract": keys.ForeignKey(postings, "contract_id", policies, "contract_id"),
+        "claim_contract": keys.ForeignKey(claims, "contract_id", policies, "contract_id"),
     }
     return keys.orphan_reference_diff(relations)
 
@@ -157,7 +179,8 @@ def keyless_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def _near_matches_sql(column: str) -> str:
     rest_equal = " AND ".join(f"n.{c} IS NOT DISTINCT FROM o.{c}" for c in sql.POSTING_COLUMNS if c != column)
     return f"""
-        SELECT n.* EXCLUDE (src), '{column.upper()}' AS COL_NM, count(*) AS candidates, min(o.{column})::VARCHAR AS VAL_2
+        SELECT n.* EXCLUDE (src), '{column.upper()}' AS COL_NM, count(*) AS candidates,
+            min(o.{column})::VARCHAR AS VAL_2
         FROM lone n JOIN lone o ON {rest_equal} WHERE n.src = 'left' AND o.src = 'right' GROUP BY ALL"""
 
 

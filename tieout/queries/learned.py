@@ -55,7 +55,8 @@ def mismatch_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def premium_conversion_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factor and offset by which premiums changed, per product and currency, undisturbed by outliers."""
-    return conversion_fit.fit_conversion(insurer.keyed_policies(spark, data_dir), "premium", ["product_code", "currency"])
+    pair = insurer.keyed_policies(spark, data_dir)
+    return conversion_fit.fit_conversion(pair, "premium", by=["product_code", "currency"])
 
 
 def conversion_rule_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,12 +94,10 @@ HAVING list(amount ORDER BY amount) FILTER (is_left) IS DISTINCT FROM list(amoun
 
 def multi_pass_posting_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger entries matched one to one in passes of falling strictness: the loose matches and the rest."""
+    money = ["contract_id", "amount", "currency"]
     found = matching.multi_pass_match(
-        insurer.postings(spark, data_dir, columns=["contract_id", "amount", "currency", "booked_on", "doc_ref", "entry_type"]),
-        looser_passes=[
-            ["contract_id", "amount", "currency", "doc_ref", "entry_type"],
-            ["contract_id", "amount", "currency"],
-        ],
+        insurer.postings(spark, data_dir, columns=[*money, "booked_on", "doc_ref", "entry_type"]),
+        looser_passes=[[*money, "doc_ref", "entry_type"], money],
         order_by=["booked_on", "doc_ref", "entry_type"],
     )
     return found.entries.drop("left_entry_type", "right_entry_type")

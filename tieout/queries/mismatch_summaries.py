@@ -58,7 +58,8 @@ GREEDY_FIX_ORDER_SQL = f"""
 WITH RECURSIVE {_PATTERNS},
 patterns AS MATERIALIZED (SELECT pattern, count(*) AS pairs FROM patterned WHERE len(pattern) > 0 GROUP BY pattern),
 steps AS (
-    SELECT []::VARCHAR[] AS fixed, 0::BIGINT AS pairs_cleared, coalesce(sum(pairs), 0)::BIGINT AS pairs_left FROM patterns
+    SELECT []::VARCHAR[] AS fixed, 0::BIGINT AS pairs_cleared, coalesce(sum(pairs), 0)::BIGINT AS pairs_left
+    FROM patterns
     UNION ALL
     SELECT list_append(fixed, name), gain, pairs_left - gain
     FROM (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.jobs import drilldown, exports, register, repair, signoff, suite, typed_load, waivers
@@ -26,8 +28,9 @@ def reconcile_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return suite.reconcile_all(pairs, Workspace.fresh(spark, "reconcile_all_tables"))
 
 
-def _verdict_sql(name: str, old_table: str, exact: list[str], texts: list[str]) -> str:
-    row = ", ".join([*exact, *(f"trim({column}, ' ')" for column in texts)])
+def _verdict_sql(name: str, old_table: str, columns: Sequence[str], texts: Sequence[str]) -> str:
+    exact = [column for column in columns if column not in texts]
+    row = ", ".join([*exact, *map(sql.text, texts)])
     return f"""(
         WITH l AS (SELECT {row} FROM {name}_new), r AS (SELECT {row} FROM {old_table}), {sql.LONE}
         SELECT '{name}' AS pair_name, {len(exact) + len(texts)} AS compared_columns,
@@ -37,13 +40,13 @@ def _verdict_sql(name: str, old_table: str, exact: list[str], texts: list[str])
         FROM lone)"""
 
 
-_POLICY_TEXTS = ["currency", "product_code", "remark", "status"]
+_HOLDER_TEXTS = ["given_name", "family_name", "email", "phone", "street"]
 _CLAIM_VALUES = ["claim_id", "contract_id", "injured", "payouts", "perils", "reserve", "site"]
 RECONCILE_ALL_TABLES_SQL = " UNION ALL ".join(
     [
-        _verdict_sql("policy", "policy_old", [c for c in sql.POLICY_COLUMNS if c not in _POLICY_TEXTS], _POLICY_TEXTS),
-        _verdict_sql("posting", "posting_old", ["amount", "booked_on", "contract_id"], ["currency", "doc_ref", "entry_type"]),
-        _verdict_sql("holder", sql.OLD_HOLDERS, ["holder_id"], ["given_name", "family_name", "email", "phone", "street"]),
+        _verdict_sql("policy", "policy_old", sql.POLICY_COLUMNS, ["currency", "product_code", "remark", "status"]),
+        _verdict_sql("posting", "posting_old", sql.POSTING_COLUMNS, ["currency", "doc_ref", "entry_type"]),
+        _verdict_sql("holder", sql.OLD_HOLDERS, ["holder_id"], _HOLDER_TEXTS),
         _verdict_sql("claim", "claim_old", _CLAIM_VALUES, ["narrative"]),
     ]
 )
@@ -125,7 +128,8 @@ WITH {sql.cells(sql.HOLDER_PAIRS, "holder_id", list(insurer.HOLDER_FORMATS))},
 readings AS (
     SELECT * EXCLUDE (COMP), trim(VAL_2, ' ') AS t, CASE
         WHEN COL_NM = 'CONSENT' THEN CASE t WHEN 'Y' THEN 'true' WHEN 'N' THEN 'false' END
-        WHEN COL_NM = 'BONUS_CLASS' THEN CASE WHEN regexp_full_match(t, '\d{{1,9}}') THEN TRY_CAST(t AS INT)::VARCHAR END
+        WHEN COL_NM = 'BONUS_CLASS'
+            THEN CASE WHEN regexp_full_match(t, '\d{{1,9}}') THEN TRY_CAST(t AS INT)::VARCHAR END
         WHEN contains(t, '0000') THEN NULL
         WHEN regexp_full_match(t, '\d{{4}}-\d\d-\d\d|\d\d\.\d\d\.\d{{4}}')
             THEN try_strptime(t, ['%Y-%m-%d', '%d.%m.%Y'])::DATE::VARCHAR

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.jobs import exchange
 from tieout.operators import estimates, profiles
 from tieout.plans.alignment import align
-from tieout.queries import insurer
+from tieout.queries import comparisons, insurer
 from tieout.queries import sql_parts as sql
 from tieout.sources.workspace import Workspace
 
@@ -45,7 +45,8 @@ _CODES = ["product_code", "status", "currency", "editor_login"]
 
 def value_frequency_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each product, status, currency and editor occurs in each policy table."""
-    return profiles.value_frequency_diff(insurer.policies(spark, data_dir, right_map=insurer.EDITOR_MAP, columns=_CODES))
+    pair = insurer.policies(spark, data_dir, right_map=insurer.EDITOR_MAP, columns=_CODES)
+    return profiles.value_frequency_diff(pair)
 
 
 _CODE_CELLS = f"upper(unnest({_CODES})) AS COL_NM, trim(unnest([{', '.join(_CODES)}]), ' ') AS col_value"
@@ -81,6 +82,15 @@ def partition_fingerprint_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return exchange.partition_fingerprint_diff(insurer.postings(spark, data_dir), ["booked_on"], workspace)
 
 
+def changed_days_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lost and doubled ledger entries, found by comparing only the days whose fingerprints differ."""
+    workspace = Workspace.fresh(spark, "changed_days_diff")
+    return exchange.changed_partitions_diff(insurer.postings(spark, data_dir), ["booked_on"], workspace)
+
+
+CHANGED_DAYS_DIFF_SQL = comparisons.MULTISET_DIFF_SQL
+
+
 def approx_row_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike the policy tables are per product, from small sketches that each side stores alone."""
     workspace = Workspace.fresh(spark, "approx_row_overlap")

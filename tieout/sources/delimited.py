@@ -1,19 +1,17 @@
-"""Delimited text: a legacy system's export files coming in, and reports for analysts going out."""
+"""The delimited text files in which a legacy system exports a table."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tieout.functions import parsing
-from tieout.functions.names import quoted
 from tieout.functions.parsing import TextFormat
-from tieout.functions.values import is_text, total
+from tieout.functions.values import total
 
 GOOD, BAD, SKIPPED = "good", "bad", "skipped"
 
@@ -102,51 +100,3 @@ class ExportLayout:
 
 def _field(position: int) -> Column:
     return F.get("fields", position)
-
-
-_CSV_OPTIONS = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "nullValue": r"\N",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-# Characters that CSV readers alter or split lines at, with their spelling in a report.
-_ESCAPES = {"\n": r"\n", "\r": r"\r", "\0": r"\0"}
-
-
-def write_report(rows: DataFrame, folder: str, partition_by: str) -> None:
-    r"""Write CSV files that read back without loss, in place of everything in ``folder``.
-
-    Null is ``\N``; backslashes and line breaks are ``\\``, ``\n`` and ``\r``. Every record is thus
-    one line, and large files can be read in parallel.
-    """
-    writer = _with_text(rows, _escaped).write.partitionBy(partition_by).options(**_CSV_OPTIONS)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").csv(folder)
-
-
-def read_report(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read what ``write_report`` wrote, failing on any line that does not fit the schema."""
-    stored = spark.read.schema(schema).options(**_CSV_OPTIONS, mode="FAILFAST").csv(folder)
-    return _with_text(stored.select(*map(quoted, schema.names)), _unescaped)
-
-
-def _with_text(rows: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
-    return rows.withColumns({field.name: change(F.col(quoted(field.name))) for field in rows.schema if is_text(field)})
-
-
-def _escaped(text: Column) -> Column:
-    for character, spelling in {"\\": "\\\\", **_ESCAPES}.items():
-        text = F.replace(text, F.lit(character), F.lit(spelling))
-    return text
-
-
-def _unescaped(text: Column) -> Column:
-    def restored(piece: Column) -> Column:
-        for character, spelling in _ESCAPES.items():
-            piece = F.replace(piece, F.lit(spelling), F.lit(character))
-        return piece
-
-    # Cutting at doubled backslashes first keeps a backslash before an "n" from becoming a line break.
-    return F.array_join(F.transform(F.split(text, r"\\\\", -1), restored), "\\")

@@ -27,7 +27,8 @@ def stream_break_alerts(feed: ChangeFeed, workspace: Workspace, tolerated_second
 
     An alert is corrected or withdrawn when a late event changes it.
     """
-    events = feed.of_both_sides().select(*map(quoted, (*feed.key, *feed.values)), "event_id", "origin", "op", "event_time")
+    needed = ("event_id", "origin", "op", "event_time", *feed.key, *feed.values)
+    events = feed.of_both_sides().select(*map(quoted, needed))
     history = AppendTable(workspace, "events", events.schema)
     alert_schema = events.selectExpr(*feed.key_columns, "event_time AS opened_at", "event_time AS closed_at").schema
     alerts = MergeTable(workspace, "alerts", alert_schema, [*feed.key, "opened_at"])
@@ -55,11 +56,11 @@ def breaks(feed: ChangeFeed) -> DataFrame:
         .groupBy(*feed.key_columns, "event_time")
         .agg(latest(state, feed.from_left).alias("left"), latest(state, feed.from_right).alias("right"))
     )
-    agreed_at = F.expr("IF(coalesce(left, left_before).content = coalesce(right, right_before).content, event_time, NULL)")
+    agree = F.expr("coalesce(left, left_before).content = coalesce(right, right_before).content")
     return (
         in_order(moments, feed.key, ["event_time"])
         .with_earlier_max("left", "right")
-        .with_columns(agreed_at=agreed_at)
+        .with_columns(agreed_at=F.when(agree, F.col("event_time")))
         .with_earlier_max("agreed_at")
         .rows.groupBy(*feed.key_columns, "agreed_at_before")
         .agg(F.expr("min(IF(agreed_at IS NULL, event_time, NULL)) AS opened_at"), F.min("agreed_at").alias("closed_at"))

@@ -5,7 +5,7 @@ Table in the workspace: ``matches``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.timestamps import epoch_seconds
@@ -44,12 +44,13 @@ def _pairs(feed: ChangeFeed, max_seconds: int) -> DataFrame:
     """Join on key and time slot, so that a busy key is spread out and meets only events close in time."""
     seconds = epoch_seconds(F.col("event_time"))
 
-    def slot(offset: int = 0):
+    def slot(offset: int = 0) -> Column:
         return F.floor((seconds + offset) / max(1, 2 * max_seconds)).cast("long")
 
-    def side(name: str, on_side, slots) -> DataFrame:
+    def side(name: str, on_side: Column, time_slots: Column) -> DataFrame:
         event = F.struct("event_id", seconds.alias("seconds"), feed.content.alias("content"))
-        return each_event_once(feed.events.where(on_side)).select(*feed.key_columns, slots.alias("slot"), event.alias(name))
+        events = each_event_once(feed.events.where(on_side))
+        return events.select(*feed.key_columns, time_slots.alias("slot"), event.alias(name))
 
     left = side("left", feed.from_left, F.explode(F.sequence(slot(-max_seconds), slot(max_seconds))))
     return (

@@ -72,7 +72,9 @@ class MergeTable:
     changes over the last full snapshot, and a new snapshot is taken every ``snapshot_every`` batches.
     """
 
-    def __init__(self, workspace: Workspace, name: str, schema: StructType, keys: Sequence[str], snapshot_every: int = 32):
+    def __init__(
+        self, workspace: Workspace, name: str, schema: StructType, keys: Sequence[str], snapshot_every: int = 32
+    ):
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
         self._snapshots = AppendTable(workspace, f"{name}/snapshots", schema)
@@ -86,6 +88,8 @@ class MergeTable:
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one change per key: the key's new row, or its removal where ``REMOVED`` is true."""
+        if not any(self._layers(batch_id)):
+            changes = changes.where(~F.col(REMOVED))
         self._changes.append(changes.withColumn(_BATCH, F.lit(batch_id).cast("long")), batch_id)
         if len(self._layers(batch_id + 1)[1]) >= self.snapshot_every:
             self._snapshots.append(self.read(before=batch_id + 1), batch_id)

@@ -40,7 +40,8 @@ def stream_window_totals(
     def hourly(rows: DataFrame) -> DataFrame:
         left, right = feed.from_left & ~is_late, feed.from_right & ~is_late
         figures = F.count_if(left), F.count_if(right), total(quoted(amount), left), total(quoted(amount), right)
-        return rows.groupBy(hour_start(F.col("event_time"))).agg(*figures, F.count_if(is_late)).toDF("hour_start", *_FIGURES)
+        hours = rows.groupBy(hour_start(F.col("event_time"))).agg(*figures, F.count_if(is_late))
+        return hours.toDF("hour_start", *_FIGURES)
 
     totals = MergeTable(workspace, "hourly_totals", _judged(hourly(events)).schema, ["hour_start"])
     late_events = AppendTable(workspace, "late_events", events.schema)
