@@ -60,6 +60,13 @@ def test_the_long_layout_takes_one_join_and_one_scan_per_side(spark, tiny_tables
     assert (plan.count("Join"), plan.count("FileScan")) == (1, 2)
 
 
+def test_tables_bucketed_by_their_key_are_compared_without_a_shuffle(spark, schema):
+    for name in ("new", "old"):
+        spark.range(10).selectExpr("id", "id AS v").write.bucketBy(4, "id").saveAsTable(f"{schema}.{name}")
+    pair = align(spark.table(f"{schema}.new"), spark.table(f"{schema}.old"), keys=["id"])
+    assert "Exchange" not in plan_of(keyed_diff_wide(pair))
+
+
 def test_the_selector_reaches_both_file_scans(spark, tiny_tables):
     plan = plan_of(record_diff_wide(insurer.policies(spark, tiny_tables), {"version_id": 100000001}))
     assert plan.count("EqualTo(version_id,100000001)") == 2

@@ -9,6 +9,7 @@ from tests.support import assert_same_rows, plan_of
 from tieout import (
     CatalogTable,
     ComparisonError,
+    ParquetTable,
     align,
     compare_record_long,
     compare_record_wide,
@@ -45,6 +46,13 @@ def test_an_unreadable_table_is_an_error(spark, tables, schema):
         compare_tables(spark, tables[0], CatalogTable(schema, "missing"))
 
 
+def test_attached_files_bring_their_partitions(spark, frame, schema, tmp_path):
+    frame("id int, day int", (1, 1), (2, 2)).write.partitionBy("day").parquet(str(tmp_path / "files"))
+    table = CatalogTable(schema, "attached")
+    table.attach(spark, ParquetTable(str(tmp_path / "files")))
+    assert_same_rows(table.read(spark), [(1, 1), (2, 2)])
+
+
 def test_the_wide_record_comparison_replaces_its_three_tables(spark, tables, schema):
     compare_record_wide(spark, *tables, {"id": 2}, work_schema=schema)
     stored = compare_record_wide(spark, *tables, {"id": 1}, work_schema=schema)

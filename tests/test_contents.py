@@ -1,4 +1,4 @@
-"""Comparisons inside JSON, nested values and names. All texts are made up for the tests."""
+"""Comparisons inside JSON, nested values, codes and names. All texts are made up for the tests."""
 
 from itertools import product
 
@@ -6,6 +6,8 @@ import pytest
 
 from tests.support import assert_same_rows, edit_distance, open_tables
 from tieout import ComparisonError, align
+from tieout.operators.causes import text_mismatch_causes
+from tieout.operators.codes import translated_code_diff
 from tieout.operators.contents import json_attribute_diff, nested_path_diff
 from tieout.queries import cell_causes, identities
 from tieout.queries import sql_parts as sql
@@ -62,6 +64,19 @@ def test_respelling_alone_is_no_difference_in_the_sample_claims(spark, small_tab
     assert_same_rows(cell_causes.json_attribute_diff(spark, small_tables), expected)
 
 
+def test_a_column_that_lost_all_its_text_is_missing_throughout(frame):
+    pair = align(frame("k int, t string", (1, None)), frame("k int, t string", (1, "a")), keys=["k"])
+    assert_same_rows(text_mismatch_causes(pair), [(1, "T", "missing")])
+
+
+def test_a_translation_may_not_give_one_code_two_meanings(frame):
+    table = frame("k int, code string", (1, "A"))
+    pair = align(table, table, keys=["k"])
+    assert translated_code_diff(pair, "code", [("A", "A"), ("A", "A")]).isEmpty()
+    with pytest.raises(ComparisonError, match="'A' is translated both"):
+        translated_code_diff(pair, "code", [("A", "one"), ("A ", "other")])
+
+
 def test_nested_fields_match_by_name_at_any_depth(spark):
     left = spark.sql("SELECT 1 AS k, named_struct('grid', array(array(1, 2), array(3)), 'old', 7, 'same', 0) AS s")
     right = spark.sql("SELECT 1 AS k, named_struct('SAME', 0L, 'grid', array(array(1, 5), NULL, array(4))) AS s")

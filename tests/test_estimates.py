@@ -141,7 +141,8 @@ def test_sampled_rates_are_close_and_repeatable(spark, small_tables):
 
 def test_the_review_sample_is_fair_and_repeatable(spark, small_tables):
     differing = f"""WITH {sql.policy_cells(sql.POLICY_VALUES)}
-        SELECT COL_NM, list_sort(list(DISTINCT [version_id, contract_id])) FROM cells WHERE COMP = 'DIFF' GROUP BY ALL"""
+        SELECT COL_NM, list_sort(list(DISTINCT [version_id, contract_id]))
+        FROM cells WHERE COMP = 'DIFF' GROUP BY ALL"""
     populations = dict(exact(small_tables, differing))
     rows = mismatch_summaries.review_sample(spark, small_tables).collect()
     assert bag((row.COL_NM, row.population) for row in set(rows)) == {

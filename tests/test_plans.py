@@ -118,7 +118,8 @@ def walk(parents, node):
 
 
 @pytest.mark.parametrize("length", [3, 4, 16, 300])
-def test_pointers_are_followed_to_their_ends_and_loops_are_recognised(frame, length):
+def test_pointers_are_followed_to_their_ends_and_loops_are_recognised(frame, monkeypatch, length):
+    monkeypatch.setattr("tieout.plans.graphs.WORTH_PRUNING", 100)
     parents = {0: None, **{node: node - 1 for node in range(1, length + 1)}}
     parents |= {1000: 1000, 1001: 1002, 1002: 1003, 1003: 1001, 1004: 1001, 1010: 9999, 1011: 1010}
     parents |= dict.fromkeys(range(2000, 4000), 1)
@@ -139,8 +140,9 @@ def test_components_are_found_in_long_chains_stars_and_random_graphs(frame):
     assert_same_rows(connected_components(frame("a bigint, b bigint", *links)), expected)
 
 
-@pytest.mark.parametrize("max_edits", [0, 1, 2, 3])
-def test_the_edit_distance_join_misses_no_pair(frame, max_edits):
+@pytest.mark.parametrize(("max_edits", "longest_short_text"), [(0, 6), (1, 6), (2, -1), (2, 6), (2, 32), (3, 6)])
+def test_the_edit_distance_join_misses_no_pair(frame, monkeypatch, max_edits, longest_short_text):
+    monkeypatch.setattr("tieout.plans.edit_distance.LONGEST_SHORT_TEXT", longest_short_text)
     random, letters = Random(max_edits), "ab\U0001f600"
 
     def edited(text):

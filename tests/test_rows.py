@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, plan_of
 from tieout import ComparisonError, align, left_only, multiset_diff, reconcile_report, right_only, table_diff
 from tieout.functions.values import trim_strings
+from tieout.operators.summaries import without_equal_buckets
 from tieout.queries import insurer
 from tieout.sources.scratch import literal_rows
 
@@ -50,6 +51,18 @@ def test_narrower_types_widen_and_odd_doubles_equal_themselves(frame):
     assert table_diff(align(left, right)).isEmpty()
 
 
+def test_negative_zero_shows_as_zero(frame):
+    differences = table_diff(align(frame("x double", (-0.0,)), frame("x double")))
+    assert str(differences.first().x) == "0.0"
+
+
+def test_only_the_buckets_of_changed_rows_are_left_to_compare(spark):
+    left, right = spark.range(20_000).selectExpr("int(id) AS id"), spark.range(1, 20_001)
+    narrowed = without_equal_buckets(align(left, right), buckets=1000)
+    assert narrowed.left.rows.count() < 100
+    assert_same_rows(table_diff(narrowed), [("left", 0), ("right", 20_000)])
+
+
 def test_fixed_width_text_is_trimmed_too(spark, frame, schema):
     spark.sql(f"CREATE TABLE {schema}.padded (code CHAR(5), name VARCHAR(5)) USING parquet")
     spark.sql(f"INSERT INTO {schema}.padded VALUES ('a', ' b ')")

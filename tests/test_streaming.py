@@ -126,6 +126,18 @@ def test_batches_restarts_and_a_replay_do_not_change_the_result(inbox, workspace
     assert_matches_sql(result, statement, odd_tables)
 
 
+def test_a_batch_of_the_load_check_can_split_hot_keys(inbox, workspace):
+    adaptive = []
+
+    def note_setting(rows, _):
+        adaptive.append(rows.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    job = replace(load_check(inbox, workspace), handle_batch=note_setting)
+    inbox.deliver_share(0, 1)
+    job.catch_up()
+    assert adaptive == ["true"]
+
+
 def test_every_row_that_is_not_the_same_is_kept_as_an_exception(inbox, workspace):
     job = load_check(inbox, workspace)
     inbox.deliver_share(0, 1)

@@ -17,7 +17,7 @@ from tieout.functions.names import quoted
 from tieout.functions.sketches import jaccard_estimate, set_sketch
 from tieout.functions.values import total
 from tieout.plans.alignment import AlignedColumn, Side, TablePair, named
-from tieout.plans.joins import lookup
+from tieout.plans.joins import broadcast_if_small, lookup
 
 # A block of eight 64-bit words for every 24 rows: about 3 bytes per row, and 0.03% false matches.
 _WORDS_PER_BLOCK = 8
@@ -47,6 +47,19 @@ def compare_partitions(left: DataFrame, right: DataFrame) -> DataFrame:
     return both.withColumn("agrees", F.expr("left_print <=> right_print"))
 
 
+def without_equal_buckets(pair: TablePair, buckets: int = 1 << 16) -> TablePair:
+    """Set aside rows that both sides share, so that a row comparison has little left to shuffle.
+
+    Rows are dealt into ``buckets`` by a hash of their values, and only buckets whose fingerprints
+    differ are kept. This costs a second scan, and pays if there are far fewer differences than buckets.
+    """
+    schema = pair.common_schema()
+    left, right = (pair.hashable(side).withColumn("bucket", F.pmod(row_hash(schema), buckets)) for side in pair.sides)
+    verdicts = compare_partitions(summarize_partitions(left, ["bucket"]), summarize_partitions(right, ["bucket"]))
+    changed = broadcast_if_small(verdicts.where("NOT agrees").select("bucket"))
+    return pair.with_rows(*(lookup(rows, changed, ["bucket"], "left_semi").drop("bucket") for rows in (left, right)))
+
+
 def summarize_row_sets(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's ``row_count`` and a ``summary`` of its distinct rows that never exceeds 64 KiB."""
     sketch = set_sketch(row_hash(rows.schema))

@@ -1,10 +1,14 @@
 """An exact join on edit distance that never compares all texts with each other.
 
-Cut a text into segments. Up to k edits touch at most k of them, and the untouched ones reappear in
-the other text, each moved by a few places at most (Li et al., "Pass-Join", 2011). Each right text is
-filed under what remains after leaving out any k segments; each left text asks for the remainders it
-could contain. Candidates thus share most of their letters, and a text has the same number of
-signatures however long it is.
+Texts are joined on *signatures*, chosen so that any two texts within k edits share one, and only the
+pairs found that way are measured.
+
+* A short text's signatures are what remains after deleting up to k letters (Bocek et al., "Fast
+  Similarity Search in Large Dictionaries", 2007). Texts that share one are nearly equal, so even a
+  very common first name brings few texts together.
+* A long text would have too many of those, so it is cut into segments. Up to k edits touch at most k
+  of them, and the others reappear in the other text, moved by a few places at most (Li et al.,
+  "Pass-Join", 2011). This takes the same number of signatures however long the text is.
 """
 
 from __future__ import annotations
@@ -18,7 +22,9 @@ from pyspark.sql import functions as F
 
 from tieout.plans.reshaping import shuffle_width
 
-_UNTOUCHED_SEGMENTS = 3
+LONGEST_SHORT_TEXT = 32
+
+_UNTOUCHED_SEGMENTS = 4
 _READING_TYPE = "array<struct<cut:int,growth:int,stretches:array<struct<start:int,stop:int,shift:int>>>>"
 
 
@@ -29,11 +35,19 @@ def edit_distance_join(left: DataFrame, right: DataFrame, max_edits: int) -> Dat
     ``left_text`` and ``right_text`` once, with their ``distance`` in code points.
     """
     segments = max_edits + _UNTOUCHED_SEGMENTS
-    asking = _signed(left, list(_readings(segments, max_edits, max_edits)), segments)
-    filed = _signed(right, list(_readings(segments, max_edits, 0)), segments)
+
+    def signed(rows: DataFrame, max_growth: int) -> DataFrame:
+        texts = rows.select("block", "text").distinct().repartition(shuffle_width(rows.sparkSession))
+        # A text just over the limit may be the partner of a short one, so it gets both kinds.
+        short = texts.where(F.length("text") <= LONGEST_SHORT_TEXT + max_edits)
+        long = texts.where(F.length("text") > LONGEST_SHORT_TEXT)
+        readings = list(_readings(segments, max_edits, max_growth))
+        return _by_deletions(short, max_edits).union(_by_segments(long, readings, segments))
+
     return (
-        asking.withColumnRenamed("text", "left_text")
-        .join(filed.withColumnRenamed("text", "right_text"), ["signature", "block"])
+        signed(left, max_growth=max_edits)
+        .withColumnRenamed("text", "left_text")
+        .join(signed(right, max_growth=0).withColumnRenamed("text", "right_text").hint("merge"), ["signature", "block"])
         .select("block", "left_text", "right_text")
         .withColumn("distance", F.levenshtein("left_text", "right_text", max_edits))
         .where("distance >= 0")
@@ -41,6 +55,15 @@ def edit_distance_join(left: DataFrame, right: DataFrame, max_edits: int) -> Dat
     )
 
 
+def _by_deletions(texts: DataFrame, max_edits: int) -> DataFrame:
+    """Letters are deleted from left to right; the position after the end stands for deleting none."""
+    remains = texts.selectExpr("block", "text", "text AS rest", "1 AS position")
+    for _ in range(max_edits):
+        remains = remains.withColumn("position", F.expr("explode(sequence(position, length(rest) + 1))"))
+        remains = remains.withColumn("rest", F.expr("overlay(rest, '', position, 1)"))
+    return remains.selectExpr("block", "text", "xxhash64(rest) AS signature")
+
+
 def _readings(segments: int, touched: int, max_growth: int) -> Iterator[dict]:
     """The ways to read a text as an edited one: which segments were touched, and how each grew."""
     for cut, left_out in enumerate(combinations(range(segments), touched)):
@@ -59,8 +82,8 @@ def _readings(segments: int, touched: int, max_growth: int) -> Iterator[dict]:
                 yield {"cut": cut, "growth": sum(growths), "stretches": stretches}
 
 
-def _signed(texts: DataFrame, readings: Sequence[dict], segments: int) -> DataFrame:
-    """Each distinct text once per reading, with a hash of the stretches that the reading leaves."""
+def _by_segments(texts: DataFrame, readings: Sequence[dict], segments: int) -> DataFrame:
+    """Each text once per reading, with a hash of the stretches that the reading leaves."""
 
     def stretch(number: int) -> str:
         start, stop = (f"int(stretches[{number}].{edge} * size DIV {segments})" for edge in ("start", "stop"))
@@ -68,10 +91,7 @@ def _signed(texts: DataFrame, readings: Sequence[dict], segments: int) -> DataFr
 
     kept = ", ".join(stretch(number) for number in range(len(readings[0]["stretches"])))
     return (
-        texts.select("block", "text")
-        .distinct()
-        .repartition(shuffle_width(texts.sparkSession))
-        .select("*", F.inline(F.from_json(F.lit(json.dumps(readings)), _READING_TYPE)))
+        texts.select("*", F.inline(F.from_json(F.lit(json.dumps(readings)), _READING_TYPE)))
         .withColumn("size", F.expr("length(text) - growth"))
         .where("size >= 0")
         .selectExpr("block", "text", f"xxhash64(size, cut, {kept}) AS signature")

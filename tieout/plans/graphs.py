@@ -9,8 +9,9 @@ from tieout.plans.joins import lookup
 from tieout.plans.reshaping import united
 from tieout.sources.scratch import counted, measured, staged
 
+WORTH_PRUNING = 200_000
+
 _JUMPS_PER_PASS = 3
-_PRUNE_RATIO = 3
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
         finished.append(latest.where("done"))
         landmarks.append(finished[-1])
         landmark_count += figures["done"]
-        if landmark_count > _PRUNE_RATIO * figures["open"]:
+        if landmark_count > max(WORTH_PRUNING, 2 * figures["open"]):
             # From now on only the finished nodes that an open one points at can be reached.
             pointed_at = walking.selectExpr("ancestor AS node").distinct()
             kept, landmark_count = counted(lookup(united(landmarks), pointed_at, ["node"], "left_semi"), staged)

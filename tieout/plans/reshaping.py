@@ -8,9 +8,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+COPIES_PER_BLOCK = 1 << 18
+
 _CELL = "__cell"
 _BLOCK_START = "__block_start"
-COPIES_PER_BLOCK = 1 << 18
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -19,7 +21,7 @@ def shuffle_width(spark: SparkSession) -> int:
     Repartitioning to an explicit number keeps adaptive execution from merging partitions that are
     small now but about to multiply.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def cell(**fields: Column) -> Column:

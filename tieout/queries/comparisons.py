@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.jobs import compare
-from tieout.operators import cells, rows
+from tieout.operators import cells, rows, summaries
 from tieout.plans.alignment import align
 from tieout.queries import insurer
 from tieout.queries import sql_parts as sql
@@ -68,6 +68,19 @@ SELECT * FROM lone
 """
 
 
+def sparse_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-sided claim narratives, found without shuffling the long texts that both copies share."""
+    pair = insurer.copies(spark, data_dir, "claim", columns=["claim_id", "narrative"])
+    return rows.table_diff(summaries.without_equal_buckets(pair))
+
+
+_NARRATIVE = "claim_id, trim(narrative, ' ') AS narrative"
+SPARSE_TABLE_DIFF_SQL = f"""
+WITH l AS (SELECT {_NARRATIVE} FROM claim_new), r AS (SELECT {_NARRATIVE} FROM claim_old), {sql.LONE}
+SELECT * FROM lone
+"""
+
+
 def record_diff_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """One policy version from both copies, stored side by side with a verdict for each column."""
     left, right = insurer.catalogued(spark, data_dir, "policy")

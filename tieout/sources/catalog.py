@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.errors import ComparisonError
 from tieout.functions.names import quoted
-from tieout.sources.files import ParquetTable, qualified
+from tieout.sources.files import ParquetTable, matching, qualified
 
 
 @dataclass(frozen=True)
@@ -39,6 +39,8 @@ class CatalogTable:
     def attach(self, spark: SparkSession, files: ParquetTable) -> None:
         """Enter existing files into the catalog under this name, as an external table."""
         spark.catalog.createTable(self.identifier, path=qualified(spark, files.path), source="parquet")
+        if matching(spark, f"{files.path}/*=*"):
+            spark.catalog.recoverPartitions(self.identifier)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.table(self.identifier)

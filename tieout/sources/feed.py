@@ -70,7 +70,11 @@ def each_event_once(events: DataFrame, forget_after: str | None = None) -> DataF
     state stays bounded: a delivery is dropped if its ``arrived_at`` lies further than that behind
     the newest one seen.
     """
-    if forget_after is None:
-        return events.dropDuplicates(["event_id"])
-    timed = events.withColumn("arrival", as_instant(F.col("arrived_at"))).withWatermark("arrival", forget_after)
-    return timed.dropDuplicates(["event_id", "arrival"]).drop("arrival")
+    identity = ["event_id"]
+    if forget_after is not None:
+        events = events.withColumn("__arrival", as_instant(F.col("arrived_at")))
+        events = events.withWatermark("__arrival", forget_after)
+        identity.append("__arrival")
+    # Streams drop duplicates only after the shuffle, so a flood of one event is first thinned out per input split.
+    thinned = events.withColumn("__split", F.spark_partition_id()).dropDuplicates([*identity, "__split"])
+    return thinned.dropDuplicates(identity).drop("__split", "__arrival")

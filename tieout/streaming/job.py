@@ -6,16 +6,18 @@ the replay replaces that part, so nothing is lost or doubled.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tieout.functions.names import quoted
 from tieout.plans.joins import lookup
+from tieout.plans.reshaping import SHUFFLE_PARTITIONS, shuffle_width
 from tieout.sources.workspace import Workspace
 
 REMOVED = "__removed"
@@ -32,11 +34,17 @@ class StreamJob:
     handle_batch: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
 
-    def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume the query; the arguments are those of ``DataStreamWriter.trigger``."""
+    def start(self, state_partitions: int | None = None, **trigger: str | bool) -> StreamingQuery:
+        """Start or resume the query; ``trigger`` takes the arguments of ``DataStreamWriter.trigger``.
+
+        Spark fixes the number of ``state_partitions`` at the first start and commits every one of them
+        in every batch. It defaults to the session's shuffle partitions, but on a single machine to no
+        more than its cores.
+        """
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.handle_batch)
         writer = writer.option("checkpointLocation", self.workspace.path("checkpoint"))
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _state_width(self.stream.sparkSession, state_partitions):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
@@ -116,3 +124,15 @@ class MergeTable:
 
         snapshot = visible(self._snapshots)[-1:]
         return snapshot, [batch_id for batch_id in visible(self._changes) if not snapshot or batch_id > snapshot[0]]
+
+
+@contextmanager
+def _state_width(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so the change need last no longer."""
+    configured, context = shuffle_width(spark), spark.sparkContext
+    default = min(configured, context.defaultParallelism) if context.master.startswith("local") else configured
+    spark.conf.set(SHUFFLE_PARTITIONS, partitions or default)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, configured)
