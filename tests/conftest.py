@@ -90,6 +90,6 @@ def configure(spark):
 def crowded_keys(monkeypatch):
     """Treats every key with three rows as crowded, and splits it as finely as possible."""
     monkeypatch.setattr(pairing, "SAMPLE_SHARE", 1.0)
-    monkeypatch.setattr(pairing, "CROWDED_SAMPLE_ROWS", 3)
+    monkeypatch.setattr(pairing, "CROWDED_ROWS", 3)
     monkeypatch.setattr(pairing, "ROWS_PER_STRIPE", 1)
     monkeypatch.setattr(pattern_counts, "FEW_ROWS", 1)

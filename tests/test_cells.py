@@ -60,6 +60,12 @@ def test_the_long_layout_takes_one_join_and_one_scan_per_side(spark, tiny_tables
     assert (plan.count("Join"), plan.count("FileScan")) == (1, 2)
 
 
+def test_vouching_for_the_keys_leaves_the_comparison_entirely_lazy(spark):
+    unreadable = spark.range(1000).selectExpr("int(raise_error('read too early')) + id AS id", "id AS v")
+    pair = align(unreadable, unreadable, keys=["id"]).with_calm_keys()
+    assert keyed_diff_wide(pair).columns == ["id", "v_t1", "v_t2", "V_cmp"]
+
+
 def test_tables_bucketed_by_their_key_are_compared_without_a_shuffle(spark, schema):
     for name in ("new", "old"):
         spark.range(10).selectExpr("id", "id AS v").write.bucketBy(4, "id").saveAsTable(f"{schema}.{name}")

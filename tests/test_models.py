@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, open_tables
 from tieout import align
-from tieout.models import risk, triage
+from tieout.models import linkage, risk, triage
 from tieout.models.classifier import Classifier
 from tieout.models.conversion_fit import fit_conversion
 from tieout.models.rules import discover_conversion_rules
@@ -105,6 +105,17 @@ def test_linkage_finds_held_out_people(spark, large_tables):
     assert sum(row.left_id not in (None, row.right_id) for row in links) <= 0.02 * len(links)
 
 
+def test_a_stored_linkage_model_finds_renumbered_people(spark, small_tables, workspace):
+    fields = ["given_name", "family_name", "street", "city"]
+    pair = insurer.holders(spark, small_tables, keys=["holder_id"], columns=fields)
+    trained = linkage.train_linkage_model(pair, workspace, held_out=lambda identifier: identifier % 5 == 0)
+    identifier = pair.keys[0]
+    renumbered = pair.with_rows(pair.left.rows.withColumn(identifier.slot, identifier.value + 10**9), pair.right.rows)
+    links = linkage.link_records(renumbered, Classifier.load(workspace))
+    found = links.where("left_id = right_id + 1000000000").count()
+    assert found >= 0.99 * trained.scores.where("left_id = right_id").count() > 800
+
+
 def least_error(points):
     """Some best line passes through two of the points, so trying all of those finds it."""
     x, y = np.array(points, dtype=float).T

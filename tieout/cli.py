@@ -73,7 +73,14 @@ def _alignment(options: argparse.Namespace) -> dict[str, Any]:
 
 
 def _table(text: str) -> compare.Table:
-    return ParquetTable(text) if "/" in text else CatalogTable.parse(text)
+    return ParquetTable(text) if "/" in text else _catalog_table(text)
+
+
+def _catalog_table(text: str) -> CatalogTable:
+    try:
+        return CatalogTable.parse(text)
+    except ComparisonError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -110,14 +117,14 @@ def _parser() -> argparse.ArgumentParser:
     tables = comparison("tables", _compare_tables, _table, "find the rows that only one table has")
     tables.add_argument("--order-by", **names, help='sort columns, such as "premium desc"')
 
-    record = comparison("record", _compare_record, CatalogTable.parse, "compare one record of two catalog tables")
+    record = comparison("record", _compare_record, _catalog_table, "compare one record of two catalog tables")
     record.add_argument("--where", **assignments, metavar="COLUMN=VALUE", help="select the record")
     record.add_argument("--where-null", **names, help="columns that are null in the record")
     record.add_argument("--work-schema", help="schema for the snapshots and the result")
 
     keyed = comparison("keyed", _compare_by_key, _table, "compare every record by key")
     keyed.add_argument("--keys", **names, required=True)
-    keyed.add_argument("--into", type=CatalogTable.parse, required=True, metavar="SCHEMA.TABLE")
+    keyed.add_argument("--into", type=_catalog_table, required=True, metavar="SCHEMA.TABLE")
     for subparser in (record, keyed):
         subparser.add_argument("--wide", action="store_true", help="values side by side; replaces earlier results")
 

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,12 +41,12 @@ def trim_strings(rows: DataFrame) -> DataFrame:
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    return _combined(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where at least one condition holds."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    return _combined(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def total(value: Column | str, where: Column | None = None) -> Column:
@@ -81,3 +80,11 @@ def within_tolerance(left: Column, right: Column, absolute: float, relative: flo
     allowed = F.greatest(F.lit(absolute), F.abs(right) * relative)
     close = F.abs(left - right) <= allowed
     return F.when(is_finite(left) & is_finite(right), close).otherwise(left.eqNullSafe(right))
+
+
+def _combined(combine: Callable[[Column, Column], Column], conditions: Sequence[Column]) -> Column:
+    """A balanced tree, since a chain over a thousand columns would overflow the planner's stack."""
+    half = len(conditions) // 2
+    if not half:
+        return conditions[0]
+    return combine(_combined(combine, conditions[:half]), _combined(combine, conditions[half:]))

@@ -18,8 +18,9 @@ from tieout.errors import ComparisonError
 from tieout.functions.names import LIST_SEPARATOR, name_list
 from tieout.operators.cells import keyed_diff_long, keyed_diff_wide, long_layout, wide_layout
 from tieout.operators.rows import DEFAULT_LABELS, one_sided_rows, order_diff, row_tally, tally_totals
-from tieout.plans.alignment import TablePair, align, labels, slots
+from tieout.plans.alignment import TablePair, align, slots
 from tieout.plans.concurrency import run_together
+from tieout.plans.pairing import CROWDED_ROWS
 from tieout.sources.catalog import CatalogTable
 from tieout.sources.files import ParquetTable
 from tieout.sources.scratch import checkpointed, counted, measured
@@ -47,8 +48,8 @@ class TableComparison:
 
 
 @dataclass(frozen=True)
-class StoredDiff:
-    """A comparison's result as it was saved in the catalog."""
+class StoredTable:
+    """Rows as they were saved in the catalog."""
 
     table: CatalogTable
     rows: DataFrame
@@ -110,7 +111,7 @@ def compare_record_wide(
     *,
     work_schema: str | None = None,
     **alignment: Any,
-) -> StoredDiff:
+) -> StoredTable:
     """Store one record's values side by side, with a verdict for each column.
 
     Writes ``<left>_src_t1``, ``<right>_src_t2`` and ``<left>_diff`` to ``work_schema``, by default the
@@ -128,7 +129,7 @@ def compare_record_long(
     *,
     work_schema: str | None = None,
     **alignment: Any,
-) -> StoredDiff:
+) -> StoredTable:
     """Store one record's values with one row per column.
 
     Writes the same three tables as ``compare_record_wide``, but nothing at all if one of them
@@ -140,28 +141,28 @@ def compare_record_long(
     return _store_record_diff(record, tables, long_layout, replace=False)
 
 
-def store_keyed_diff_wide(pair: TablePair, target: CatalogTable) -> StoredDiff:
+def store_keyed_diff_wide(pair: TablePair, target: CatalogTable) -> StoredTable:
     """Compare every record in the wide layout and store the result, replacing an earlier one."""
     return save_diff(keyed_diff_wide(pair), target, replace=True)
 
 
-def store_keyed_diff_long(pair: TablePair, target: CatalogTable) -> StoredDiff:
+def store_keyed_diff_long(pair: TablePair, target: CatalogTable) -> StoredTable:
     """Compare every record in the long layout and store the result as a table that must be new."""
     _require_absent(pair.spark, [target])
     return save_diff(keyed_diff_long(pair), target, replace=False)
 
 
-def save_diff(differences: DataFrame, target: CatalogTable, *, replace: bool) -> StoredDiff:
+def save_diff(differences: DataFrame, target: CatalogTable, *, replace: bool) -> StoredTable:
     """Save any comparison's result as a catalog table, and report its row count."""
     rows, row_count = counted(differences, partial(target.save, replace=replace))
     logger.info("Stored %d rows in %s", row_count, target)
-    return StoredDiff(target, rows, row_count)
+    return StoredTable(target, rows, row_count)
 
 
-def save_snapshots(pair: TablePair, targets: Sequence[CatalogTable], *, replace: bool) -> list[DataFrame]:
+def save_snapshots(pair: TablePair, targets: Sequence[CatalogTable], *, replace: bool) -> list[StoredTable]:
     """Save each side's rows as evidence: the compared columns, raw and under their own names."""
     steps = (
-        partial(target.save, side.original(pair.columns), replace=replace)
+        partial(save_diff, side.original(pair.columns), target, replace=replace)
         for side, target in zip(pair.sides, targets, strict=True)
     )
     return run_together(pair.spark, steps)
@@ -169,13 +170,16 @@ def save_snapshots(pair: TablePair, targets: Sequence[CatalogTable], *, replace:
 
 def _store_record_diff(
     record: TablePair, tables: Sequence[CatalogTable], layout: Callable[[TablePair], DataFrame], *, replace: bool
-) -> StoredDiff:
+) -> StoredTable:
     *snapshot_tables, diff_table = tables
-    logger.info("Comparing %d columns: %s", len(record.columns), LIST_SEPARATOR.join(labels(record.columns)))
+    compared = [column.label for column in record.columns]
+    logger.info("Comparing %d columns: %s", len(compared), LIST_SEPARATOR.join(compared))
     snapshots = save_snapshots(record, snapshot_tables, replace=replace)
     # The snapshots spare a second search of the tables, unless they lack a key column to pair by.
     if set(slots(record.keys)) <= set(slots(record.columns)):
-        record = record.with_rows(*(rows.toDF(*slots(record.columns)) for rows in snapshots))
+        record = record.with_rows(*(snapshot.rows.toDF(*slots(record.columns)) for snapshot in snapshots))
+    if sum(snapshot.row_count for snapshot in snapshots) < CROWDED_ROWS:
+        record = record.with_calm_keys()
     return save_diff(layout(record), diff_table, replace=replace)
 
 

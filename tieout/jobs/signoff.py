@@ -1,8 +1,8 @@
 """Reconciles a ledger month by month and publishes only the months that pass.
 
 Tables in the workspace: ``published`` and ``held_back``, both partitioned by ``month_start``, and
-``verdicts``, which gains a part with every run. A month's rows are written aside and swapped in as
-a whole, and verdicts are recorded last, so a run that was stopped is simply started again.
+``verdicts``, which gains a part with every run. A month's rows are written aside and swapped in by
+renaming their folder, and verdicts are recorded last, so a run that was stopped is simply started again.
 """
 
 from __future__ import annotations

@@ -39,47 +39,43 @@ def train_linkage_model(
     The pair's single key column is the id and its compared columns are the evidence. Equal ids
     serve as training labels, except those for which ``held_out`` is true, which measure quality.
     """
-    if len(pair.keys) != 1 or len(pair.columns) > _MAX_FIELDS:
-        raise ComparisonError(f"Linkage needs exactly one key column and at most {_MAX_FIELDS} compared columns")
-    records = checkpointed(_records(pair))
-    left, right = records.where(is_left()).drop(IS_LEFT), records.where(~is_left()).drop(IS_LEFT)
+    records = _records(pair)
     right_ids = (
         records.groupBy(F.col("id").alias("right_id"))
         .agg(F.bool_or(IS_LEFT).alias("on_left"), F.bool_or(~is_left()).alias("on_right"))
         .where("on_right")
         .select("right_id", held_out(F.col("right_id")).alias("held_out"), "on_left")
     )
-    evidence = _evidence(len(pair.columns))
-    candidates = checkpointed(
-        _candidates(left, right, len(pair.columns)).withColumns(evidence).select("right_id", "left_id", *evidence)
-    )
+    candidates = checkpointed(_candidates(records, len(pair.columns)))
+    evidence = _evidence_names(candidates)
     # A right id that the left lacks may have been renumbered, so its candidates prove nothing.
     labelled = lookup(candidates, right_ids.where("on_left AND NOT held_out"), ["right_id"], "left_semi")
     examples = labelled.where(~held_out(F.col("left_id"))).selectExpr(*evidence, f"left_id = right_id AS {TARGET}")
-    encoder = VectorAssembler(inputCols=list(evidence), outputCol=FEATURES)
+    encoder = VectorAssembler(inputCols=evidence, outputCol=FEATURES)
     classifier = Classifier.train(weighted(examples), encoder, workspace, regParam=1e-3, maxIter=15)
-
-    rank = F.struct("match_score", sum(map(F.col, evidence)), F.xxhash64("left_id"))
-    best = (
-        classifier.score(candidates, "match_score")
-        .where(F.col("match_score") >= min_score)
-        .groupBy("right_id")
-        .agg(F.max_by("left_id", rank).alias("left_id"), F.max("match_score").alias("match_score"))
-    )
-    links = checkpointed(lookup(right_ids, best, ["right_id"]))
+    links = checkpointed(lookup(right_ids, _best_links(candidates, classifier, min_score), ["right_id"]))
     quality = _quality(links)
     logger.info("Of the held-out ids, %(found)s were found and %(mistaken)s mistaken", quality)
     return TrainedModel(links.drop("on_left"), classifier, quality)
 
 
+def link_records(pair: TablePair, classifier: Classifier, min_score: float = 0.5) -> DataFrame:
+    """Link later tables, which have the same fields, with a stored model. Unlinked ids get no row."""
+    return _best_links(_candidates(_records(pair), len(pair.columns)), classifier, min_score)
+
+
 def _records(pair: TablePair) -> DataFrame:
     """The distinct records of both sides: their ``id`` and an array of folded ``fields``."""
+    if len(pair.keys) != 1 or len(pair.columns) > _MAX_FIELDS:
+        raise ComparisonError(f"Linkage needs exactly one key column and at most {_MAX_FIELDS} compared columns")
     fields = F.array(*(folded(as_text(column.value)) for column in pair.columns))
-    return pair.keyed().stacked().select(IS_LEFT, pair.keys[0].value.alias("id"), fields.alias("fields")).distinct()
+    records = pair.keyed().stacked().select(IS_LEFT, pair.keys[0].value.alias("id"), fields.alias("fields"))
+    return checkpointed(records.distinct())
 
 
-def _candidates(left: DataFrame, right: DataFrame, field_count: int) -> DataFrame:
-    """Pairs of a right record and each left record that a combination of its fields singles out."""
+def _candidates(records: DataFrame, field_count: int) -> DataFrame:
+    """Each ``right_id`` with every ``left_id`` that a combination of its fields singles out, and the evidence."""
+    left, right = records.where(is_left()), records.where(~is_left())
     profiles = left.groupBy("fields").agg(F.min("id").alias("left_id"))
     profiles = profiles.withColumn("profile", F.xxhash64(F.to_json("fields")))
     singled_out = (
@@ -90,7 +86,9 @@ def _candidates(left: DataFrame, right: DataFrame, field_count: int) -> DataFram
     )
     nominated = lookup(_by_combination(right, field_count), singled_out, ["combination"], "inner")
     distinct = nominated.selectExpr("id AS right_id", "fields AS right", "profile").distinct()
-    return lookup(distinct, profiles.withColumnRenamed("fields", "left"), ["profile"], "inner")
+    paired = lookup(distinct, profiles.withColumnRenamed("fields", "left"), ["profile"], "inner")
+    evidence = _evidence(field_count)
+    return paired.withColumns(evidence).select("right_id", "left_id", *evidence)
 
 
 def _by_combination(records: DataFrame, field_count: int) -> DataFrame:
@@ -120,6 +118,21 @@ def _evidence(field_count: int) -> dict[str, Column]:
     return evidence
 
 
+def _evidence_names(candidates: DataFrame) -> list[str]:
+    return candidates.drop("right_id", "left_id").columns
+
+
+def _best_links(candidates: DataFrame, classifier: Classifier, min_score: float) -> DataFrame:
+    """Equal scores go to the candidate with more evidence, and then by a hash, so that ids play no role."""
+    rank = F.struct("match_score", sum(map(F.col, _evidence_names(candidates))), F.xxhash64("left_id"))
+    return (
+        classifier.score(candidates, "match_score")
+        .where(F.col("match_score") >= min_score)
+        .groupBy("right_id")
+        .agg(F.max_by("left_id", rank).alias("left_id"), F.max("match_score").alias("match_score"))
+    )
+
+
 def _quality(links: DataFrame) -> dict[str, float | None]:
     shares = "avg(int(left_id <=> right_id)) AS found", "avg(int((left_id <> right_id) IS TRUE)) AS mistaken"
     return links.where("held_out AND on_left").selectExpr(*shares).first().asDict()

@@ -4,29 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tieout.functions.values import all_of, as_text, choose, total
-from tieout.plans.alignment import IS_LEFT, AlignedColumn, Side, TablePair, labels, named, side_counts, slots
+from tieout.plans.alignment import IS_LEFT, TablePair, labels, named, side_counts, slots
 from tieout.plans.ordered import in_order
-from tieout.plans.reshaping import cell, united
+from tieout.plans.reshaping import united
+from tieout.sources.scratch import literal_rows
 
 _PROFILE_FIGURES = ("nulls", "distinct", "min", "max")
-_COLUMNS_PER_SCAN = 5
 
 
 def column_profile_diff(pair: TablePair) -> DataFrame:
     """Each side's nulls, distinct values, minimum and maximum for every column of either table.
 
-    The ``outcome`` is ``left_only``, ``right_only``, ``same`` or ``changed``. Columns are profiled a
-    few at a time, which keeps the shuffled rows narrow; a columnar file is still read only once.
+    The ``outcome`` is ``left_only``, ``right_only``, ``same`` or ``changed``. The columns of one type
+    are profiled together, which keeps values typed and the shuffled rows narrow; a columnar file is
+    still read only once.
     """
-    profiles = []
-    for side in pair.sides:
-        columns = [column for column in pair.all_columns if column.slot in side.fields]
-        for start in range(0, len(columns), _COLUMNS_PER_SCAN):
-            profiles.append(_profile(pair, side, columns[start : start + _COLUMNS_PER_SCAN]))
+    types = dict.fromkeys(field.dataType for side in pair.sides for field in side.fields.values())
+    profiles = [*(_profile(pair, data_type) for data_type in types), _profile_of_no_rows(pair)]
     same = all_of(F.expr(f"left_{figure} <=> right_{figure}") for figure in _PROFILE_FIGURES)
     outcome = (
         F.when(F.isnull("right_nulls"), "left_only")
@@ -35,8 +34,8 @@ def column_profile_diff(pair: TablePair) -> DataFrame:
         .otherwise("changed")
     )
     figures = (f"{side.name}_{figure}" for figure in _PROFILE_FIGURES for side in pair.sides)
-    both_sides = united(profiles).groupBy("COL_NM").agg(*(F.max(name).alias(name) for name in figures))
-    return both_sides.withColumn("outcome", outcome)
+    both_sides = united(profiles).groupBy("slot").agg(*(F.max(name).alias(name) for name in ("COL_NM", *figures)))
+    return both_sides.drop("slot").withColumn("outcome", outcome)
 
 
 def value_frequency_diff(pair: TablePair) -> DataFrame:
@@ -76,19 +75,29 @@ def distribution_distance(pair: TablePair, column_name: str, by: Sequence[str] =
     )
 
 
-def _profile(pair: TablePair, side: Side, columns: Sequence[AlignedColumn]) -> DataFrame:
-    """One row per column. A grouping set per column yields each distinct value once, with its count."""
-    names = slots(columns)
-
-    def figures(column: AlignedColumn) -> Column:
-        value = column.slot
-        found = {
-            "nulls": f"zeroifnull(sum(count) DIV {len(names)} - sum(IF({value} IS NULL, 0, count)))",
-            "distinct": f"count({value})",
-            "min": f"string(min({value}))",
-            "max": f"string(max({value}))",
-        }
-        return cell(COL_NM=F.lit(column.label), **{f"{side.name}_{name}": F.expr(sql) for name, sql in found.items()})
-
-    distinct_values = pair.normalized(side, columns).groupingSets([[name] for name in names], *names).count()
-    return distinct_values.agg(F.array(*map(figures, columns)).alias("columns")).select(F.inline("columns"))
+def _profile(pair: TablePair, data_type: DataType) -> DataFrame:
+    """The figures of the columns of one type, by ``slot``; null where a side has nothing to count."""
+    cells, figures = [], []
+    for side in pair.sides:
+        columns = [c for c in pair.all_columns if c.slot in side.fields and side.fields[c.slot].dataType == data_type]
+        if columns:
+            melted = pair.normalized(side, columns).unpivot([], slots(columns), "slot", "value")
+            cells.append(melted.withColumn(IS_LEFT, F.lit(side is pair.left)))
+        rows = f"{side.name}_rows"
+        figures += [
+            f"sum(IF({rows} > 0 AND value IS NULL, {rows}, NULL)) AS {side.name}_nulls",
+            f"sum(IF({rows} > 0 AND value IS NOT NULL, 1, NULL)) AS {side.name}_distinct",
+            f"string(min(IF({rows} > 0, value, NULL))) AS {side.name}_min",
+            f"string(max(IF({rows} > 0, value, NULL))) AS {side.name}_max",
+        ]
+    return united(cells).groupBy("slot", "value").agg(*side_counts()).groupBy("slot").agg(*map(F.expr, figures))
+
+
+def _profile_of_no_rows(pair: TablePair) -> DataFrame:
+    """Each column's name, and counts of zero for the sides that have it."""
+    rows = []
+    for column in pair.all_columns:
+        zeros = [0 if column.slot in side.fields else None for side in pair.sides]
+        rows.append((column.slot, column.label, *zeros, *zeros))
+    counts = "left_nulls long, right_nulls long, left_distinct long, right_distinct long"
+    return literal_rows(pair.spark, rows, f"slot string, COL_NM string, {counts}")

@@ -134,6 +134,7 @@ class TablePair:
     keys: tuple[AlignedColumn, ...] = ()
     columns: tuple[AlignedColumn, ...] = ()
     null_keys_match: bool = False
+    keys_are_calm: bool = False
 
     @property
     def spark(self) -> SparkSession:
@@ -205,6 +206,10 @@ class TablePair:
         keys = self.require_keys()
         return self if self.null_keys_match else self.filled(*keys)
 
+    def with_calm_keys(self) -> TablePair:
+        """Vouch that no key has more than a few hundred rows, so that pairing need not sample the keys."""
+        return replace(self, keys_are_calm=True)
+
     def record(self, selector: Mapping[str, Any]) -> TablePair:
         """Keep the rows whose raw values equal the selector's, and make its columns the key.
 

@@ -26,11 +26,11 @@ from tieout.sources.scratch import checkpointed
 
 PAIRS = "__pairs"
 
-# A key is crowded if it shows this often in a sample of this share: from about 400 rows on.
+# A key counts as crowded if a sample of this share suggests that it has this many rows.
 SAMPLE_SHARE = 0.02
-CROWDED_SAMPLE_ROWS = 8
-
+CROWDED_ROWS = 400
 ROWS_PER_STRIPE = 512
+
 _MAX_STRIPES = 1024
 _STRIPES = ("__left_stripe", "__right_stripe")
 
@@ -40,9 +40,11 @@ Route = Callable[[TablePair], DataFrame]
 def split_keys(pair: TablePair) -> tuple[TablePair, TablePair | None]:
     """The rows of the calm keys, and those of the crowded keys if there are any."""
     pair = pair.keyed()
+    if pair.keys_are_calm:
+        return pair, None
     key_slots = slots(pair.keys)
     sample = pair.stacked(pair.keys).sample(SAMPLE_SHARE, seed=0)
-    hot_keys = sample.groupBy(*key_slots).count().where(f"count >= {CROWDED_SAMPLE_ROWS}").drop("count")
+    hot_keys = sample.groupBy(*key_slots).count().where(F.col("count") >= CROWDED_ROWS * SAMPLE_SHARE).drop("count")
     if hot_keys.isEmpty():
         return pair, None
     hot_keys = broadcast_if_small(hot_keys)
@@ -67,9 +69,7 @@ def weighted_pairs(pair: TablePair, carry: Sequence[AlignedColumn] = ()) -> Data
     return by_crowding(pair, calm=lambda part: plain_pairs(part, carry), crowded=lambda part: tiled_pairs(part, carry))
 
 
-def each_pair(
-    pair: TablePair, describe: Callable[[DataFrame], DataFrame], carry: Sequence[AlignedColumn] = ()
-) -> DataFrame:
+def each_pair(pair: TablePair, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """List what ``describe`` says about each pair, once for every pair.
 
     ``describe`` maps weighted pairs to output rows and must pass ``PAIRS`` through. Identical pairs
@@ -77,8 +77,8 @@ def each_pair(
     """
     return by_crowding(
         pair,
-        calm=lambda part: describe(plain_pairs(part, carry)).drop(PAIRS),
-        crowded=lambda part: repeated(describe(tiled_pairs(part, carry)), PAIRS),
+        calm=lambda part: describe(plain_pairs(part)).drop(PAIRS),
+        crowded=lambda part: repeated(describe(tiled_pairs(part)), PAIRS),
     )
 
 

@@ -48,7 +48,7 @@ def sink_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = insurer.new_schema(spark)
     targets = CatalogTable(schema, "posting_new_src_t1"), CatalogTable(schema, "posting_old_src_t2")
     left, right = compare.save_snapshots(pair.record({"currency": "EUR"}), targets, replace=False)
-    return rows.tag_source(left, "left").union(rows.tag_source(right, "right"))
+    return rows.tag_source(left.rows, "left").union(rows.tag_source(right.rows, "right"))
 
 
 SINK_SNAPSHOT_SQL = _tagged_sql("contract_id, entry_type, amount", "posting_new", "posting_old", "currency = 'EUR'")

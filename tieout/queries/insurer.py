@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.functions import parsing
 from tieout.functions.names import quoted
 from tieout.plans.alignment import TablePair, align
+from tieout.plans.concurrency import run_together
 from tieout.sources.catalog import CatalogTable
 from tieout.sources.delimited import ExportLayout
 from tieout.sources.feed import ChangeFeed
@@ -169,6 +171,5 @@ def catalogued(spark: SparkSession, data_dir: str, subject: str) -> tuple[Catalo
     """Both copies of a subject as external tables in a new schema. No data is copied."""
     schema = new_schema(spark)
     left, right = (CatalogTable(schema, f"{subject}_{copy}") for copy in ("new", "old"))
-    for entry in (left, right):
-        entry.attach(spark, table(data_dir, entry.name))
+    run_together(spark, (partial(entry.attach, spark, table(data_dir, entry.name)) for entry in (left, right)))
     return left, right

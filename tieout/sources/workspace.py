@@ -17,6 +17,8 @@ from tieout.sources.scratch import counted, fresh_folder
 
 _TABLE_NAME = re.compile(r"[\w=-]+(/[\w=-]+)*")
 _FINISHED_MARKER = "_SUCCESS"
+# Some clusters turn the marker off, but restarts depend on it.
+_WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ class Workspace:
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of any earlier content and return the stored rows."""
-        rows.write.mode("overwrite").parquet(self.path(table))
+        rows.write.mode("overwrite").option(_WRITE_MARKER, True).parquet(self.path(table))
         return self.read(table, rows.schema)
 
     def write_counted(self, table: str, rows: DataFrame) -> tuple[DataFrame, int]:
