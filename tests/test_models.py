@@ -195,6 +195,11 @@ def test_planted_conversion_rules_are_recovered(spark):
     assert_same_rows(discover_conversion_rules(align(new, old, keys=["k"]), ["product", "region"]), expected)
 
 
+def test_a_key_with_different_rows_on_both_sides_teaches_no_rule(spark):
+    table = spark.range(40).selectExpr("id % 20 AS k", "IF(id < 20, 'a', 'b') AS code")
+    assert discover_conversion_rules(align(table, table, keys=["k"]), []).isEmpty()
+
+
 def test_a_short_list_of_rules_explains_most_differing_policy_cells(spark, small_tables):
     rules = learned.conversion_rule_discovery(spark, small_tables).collect()
     assert rules[0][1:4] == ("CHANNEL_NAME", 'channel_name = "AGT"', 'set to "agent"')

@@ -29,6 +29,7 @@ from tieout.sources.workspace import Workspace
 logger = logging.getLogger(__name__)
 
 _MAX_FIELDS = 8
+_CLOSENESS_STEPS = 20
 
 
 def train_linkage_model(
@@ -114,7 +115,9 @@ def _evidence(field_count: int) -> dict[str, Column]:
         intact = F.coalesce(F.array_contains("left", right), F.lit(False))
         evidence[f"missing_{field}"] = (left.isNull() | right.isNull()).cast("double")
         evidence[f"intact_{field}"] = intact.cast("double")
-        evidence[f"closeness_{field}"] = F.when(intact, 1.0).otherwise(F.round(similarity(left, right) ** 2, 2))
+        # Squaring sets a typing error apart from a chance likeness; the steps let equal examples fold.
+        closeness = F.rint(similarity(left, right) ** 2 * _CLOSENESS_STEPS) / _CLOSENESS_STEPS
+        evidence[f"closeness_{field}"] = F.when(intact, 1.0).otherwise(closeness)
     return evidence
 
 

@@ -203,7 +203,8 @@ def _pair_counts(
             own_fact = _fact(column, column.right_trimmed)
             groupings.append(F.when(own_fact.isin(facts), cell(own_fact=own_fact)))
     grouped = melt(pairs, groupings, keep=[*slots(segmenting), PAIRS]).groupBy(*slots(segmenting), "own_fact")
-    return _per_condition(grouped.agg(F.sum(PAIRS).alias("pairs")), segmenting)
+    counts = grouped.agg(F.sum(PAIRS).alias("pairs")).repartition(shuffle_width(pairs.sparkSession))
+    return _per_condition(counts, segmenting)
 
 
 def _supported_rules(claims: DataFrame, pair_counts: DataFrame, supported: Column) -> list[Rule]:

@@ -85,7 +85,8 @@ def balanced_group_match(
       share the amount, the ``kind`` or just the account, except for at most one stray entry.
 
     Groups may be of any size. Arbitrary subsets are deliberately not tried: among a few dozen
-    entries some subset nearly always balances by chance, which would hide real losses.
+    entries some subset nearly always balances by chance, which would hide real losses. An entry
+    without a day, an amount or a value in the first ``account`` column stays open.
     """
     columns, holder = pair.row_columns, pair.all_shared(account)
     booked, money = pair.shared(day), pair.shared(amount)

@@ -54,6 +54,7 @@ class OrderedRows:
     def _with_other_chunks(self, aggregate: Callable[[str], Column], names: Sequence[str]) -> DataFrame:
         """Give rows of groups that span chunks the aggregate over the earlier chunks and over all."""
         per_chunk = self.rows.groupBy(*self.group, _CHUNK).agg(*(aggregate(name).alias(name) for name in names))
+        # These windows see one row per chunk, so they are short even for a group that is the whole table.
         all_chunks = Window.partitionBy(*self.group)
         earlier_chunks = all_chunks.orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
         summaries = per_chunk.select(
