@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         # Merged into one partition, small tables would hide mistakes at the borders between tasks.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.driver.memory": "4g",
+        # Many tests run the same plan on other rows, and need not compile it again.
+        "spark.sql.codegen.cache.maxEntries": "10000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving time exposes any code that treats a clock reading as an instant.
         "spark.sql.session.timeZone": "Europe/Berlin",

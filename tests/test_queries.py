@@ -9,6 +9,17 @@ QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if statement_of(query)]
 COMPOSED = [name for name in STATED if QUERIES[name].__module__ != building_blocks.__name__]
 
+# Queries that find only a handful of rows in the smallest tables.
+RARE_FINDINGS = [
+    "typed_load_diff",
+    "rekeyed_records",
+    "mismatch_hotspots",
+    "numeric_tolerance_diff",
+    "swapped_column_check",
+    "long_text_diff",
+    "as_of_version_diff",
+]
+
 # One query for each way in which crowded keys are handled.
 PAIRING = [
     "record_diff_null_key",
@@ -56,6 +67,11 @@ def test_on_the_sample_tables(spark, tiny_tables, name):
     check(spark, name, tiny_tables)
 
 
+@pytest.mark.parametrize("name", RARE_FINDINGS)
+def test_on_larger_sample_tables(spark, small_tables, name):
+    check(spark, name, small_tables)
+
+
 @pytest.mark.parametrize("name", COMPOSED)
 def test_on_odd_rows(spark, odd_tables, name):
     check(spark, name, odd_tables)

@@ -57,7 +57,7 @@ def coverage_period_diff(pair: TablePair, *, first_day: str, last_day: str, hori
     ``horizon``. Periods are never expanded into days: each adds one at its start and takes one away
     after its end, and a running sum tells where a side's cover begins and ends.
     """
-    start, end = pair.shared(first_day), pair.shared(last_day)
+    start, end = pair.shared_day(first_day), pair.shared_day(last_day)
     key_slots = slots(pair.keys)
     last_covered = F.least(end.value, F.lit(horizon))
     periods = pair.keyed().stacked([*pair.keys, start, end]).where(start.value <= last_covered)
@@ -93,10 +93,10 @@ def as_of_version_diff(pair: TablePair, lookups: DataFrame, *, as_of: str, effec
     key's row with the latest ``effective_from`` on or before that date; ties go to the greatest
     compared columns, in their order. The result adds both sides' compared values to the lookup.
     """
-    start, key_slots = pair.shared(effective_from), slots(pair.require_keys())
+    start, key_slots = pair.shared_day(effective_from), slots(pair.require_keys())
     moment = [*key_slots, start.slot]
     asked = lookups.withColumns(
-        {**{key.slot: F.col(quoted(key.name)) for key in pair.keys}, start.slot: F.col(quoted(as_of))}
+        {**{key.slot: F.col(quoted(key.name)) for key in pair.keys}, start.slot: F.col(quoted(as_of)).cast("date")}
     )
     versions = pair.keyed().filled(start).stacked([*pair.keys, start, *pair.columns])
     so_far = Window.partitionBy(*key_slots).orderBy(start.slot)

@@ -73,11 +73,11 @@ def running_balance_breaks(pair: TablePair, *, account: Sequence[str], day: str,
     netted per account and day first, so the window of even the busiest account is as short as the
     calendar, and days on which the sides agree never reach it.
     """
-    money, booked, holder = pair.shared(amount), pair.shared(day), pair.all_shared(account)
+    money, booked, holder = pair.shared(amount), pair.shared_day(day), pair.all_shared(account)
     movements = (
         pair.filled(booked, money)
         .stacked([*holder, booked, money])
-        .groupBy(*slots(holder), booked.value.cast("date").alias("day"))
+        .groupBy(*slots(holder), booked.value.alias("day"))
         .agg(F.sum(signed(money)).alias("movement"))
         .where("movement <> 0")
     )

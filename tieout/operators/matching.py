@@ -89,7 +89,7 @@ def balanced_group_match(
     without a day, an amount or a value in the first ``account`` column stays open.
     """
     columns, holder = pair.row_columns, pair.all_shared(account)
-    booked, money = pair.shared(day), pair.shared(amount)
+    booked, money = pair.shared_day(day), pair.shared(amount)
     entries, _ = _open_entries(pair)
     usable = all_of(column.value.isNotNull() for column in (holder[0], booked, money))
     parts = [entries.where(~usable).withColumn("outcome", F.lit("open"))]

@@ -177,6 +177,13 @@ class TablePair:
             raise ComparisonError(f"The {side} table has no column {column.label}")
         return column
 
+    def shared_day(self, name: str) -> AlignedColumn:
+        """A shared column that must hold dates, for plans that count on one row per calendar day."""
+        column = self.shared(name)
+        if not column.left_field.dataType == column.right_field.dataType == T.DateType():
+            raise ComparisonError(f"{column.label} must hold dates on both sides; cast it first")
+        return column
+
     def all_shared(self, names: Iterable[str]) -> tuple[AlignedColumn, ...]:
         return distinct_columns(*(self.shared(name) for name in _as_names(names)))
 
