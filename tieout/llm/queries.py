@@ -6,21 +6,72 @@ returns texts, spans or ids, its query reports digests of them, so that two runs
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.llm.context_mixing import score_texts, train_context_mixer
 from tieout.llm.embedding_dedup import near_duplicate_vectors
+from tieout.llm.jaccard import jaccard_components
 from tieout.llm.mixing import plan_mix
 from tieout.llm.neighbours import nearest_neighbours
 from tieout.llm.packing import pack_documents
+from tieout.llm.pii.candidates import KINDS
+from tieout.llm.pii.detector import default_detector
+from tieout.llm.pii.redaction import find_personal_data
+from tieout.llm.substrings import remove_repeats
 from tieout.llm.token_files import write_token_files
 from tieout.llm.tokens import Encoder
+from tieout.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
+from tieout.llm.unigrams import unigram_scores
 from tieout.sources.files import ParquetTable
 from tieout.sources.scratch import fresh_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's well-formed personal data, counted and digested, and all spans that would be redacted."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"), default_detector())
+    certain = F.filter("spans", lambda span: span.certain)
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    digest = F.sha2(listed(certain), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count_of, KINDS), digest, listed(F.col("spans")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without the runs of 13 words that an earlier one has."""
+    trimmed = remove_repeats(read_table(spark, data_dir, "documents"), window=13, single_spaces=True)
+    return trimmed.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, by a model that never saw the labels of a fifth of them."""
+    documents = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(documents, toxicity_model(documents, data_dir), "score")
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", _is_in_fold(0, of=5).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability by context mixing and by word counts, both learnt from six sevenths."""
+    documents = read_table(spark, data_dir, "documents").withColumn("held_out", _is_in_fold(2, of=7))
+    mixed = score_texts(documents, train_context_mixer(documents.where("NOT held_out")))
+    both = unigram_scores(mixed, ~F.col("held_out"), keep=["held_out", "score", "bits_per_byte"])
+    counts = "n_tokens", "n_known", "train_tokens"
+    return both.select("doc_id", "held_out", *counts, "base_score", "score", "bits_per_byte")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, among those whose five-word shingles have a Jaccard similarity of 0.8 or more."""
+    return jaccard_components(read_table(spark, data_dir, "documents"), threshold=0.8, shingle_words=5)
+
+
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vector, its links at a cosine of 0.95, its group, and whether it is the group's first."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.95)
@@ -54,8 +105,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return ParquetTable(f"{str(data_dir).rstrip('/')}/{name}.parquet").read(spark)
 
 
+def toxicity_model(documents: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model of the folder's labels, without those of the held-out documents."""
+    labels = read_table(documents.sparkSession, data_dir, "labels")
+    return train_toxicity_model(documents, labels.where(~_is_in_fold(0, of=5)))
+
+
 def training_pieces(documents: DataFrame) -> DataFrame:
     """The documents packed with the word vocabulary, with a checksum before each piece's ids."""
     pieces = pack_documents(documents, Encoder.from_file("word_bpe_49k.json", end_id=1), capacity=2048)
     place = "doc_tokens", "sequence_id", "offset", "copy", "cost"
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *place, "ids")
+
+
+def _is_in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold

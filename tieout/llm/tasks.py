@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tieout.llm.arrays import portions
 from tieout.sources.scratch import checkpointed
@@ -46,7 +47,7 @@ def identified(documents: DataFrame, **more: Column) -> DataFrame:
     return with_id.select(F.col("doc_id").cast("long"), whole_text().alias("text"), *columns)
 
 
-def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+def per_text(compute: Callable[[pa.Array], pa.Array], result_type: DataType | str) -> Column:
     """A column that ``compute`` derives from the texts, which it gets a bounded portion at a time."""
 
     def compute_batch(texts: pa.Array) -> pa.Array:
