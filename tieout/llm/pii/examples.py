@@ -13,13 +13,19 @@ from tieout.llm.pii.features import COUNTER_CUES, CUES, DOMAIN_ENDINGS, UNITS
 # In a layout, # is any digit, % a digit from 2 to 9, & a hexadecimal digit, ~ an octet and * a word.
 # Values that are personal data wherever they stand.
 _TELLING = {
-    "ip": ["~.~.~.~", "~[.]~[.]~[.]~", "~.~.~[.]~", "~ dot ~ dot ~ dot ~", "2&&&:&&&:&&&&:&:&&&&:&&&&:&&&:&&&&",
-           "2&&&:&&&::&&&&:&&", "fe80::&&&&:&&&&:&&&&:&&&&", "2&&&:&&&::&"],
-    "card": ["4### #### #### ####", "5###-####-####-####", "4###.####.####.####", "37## ###### #####",
-             "34#############", "4###############", "5###############", "6011 #### #### ####"],
-    "phone": ["(%##) %##-####", "%##-%##-####", "%##.%##.####", "1-%##-%##-####", "+1 (%##) %##-####", "+%# %## #######",
-              "+%# %#/#######", "+%##########", "0% ## ## ## ##", "0%.##.##.##.##", "0%# #### ####", "0%##/#######",
-              "(0%#) #######", "00%# %## ######"],
+    "ip": [
+        *("~.~.~.~", "~[.]~[.]~[.]~", "~.~.~[.]~", "~ dot ~ dot ~ dot ~"),
+        *("2&&&:&&&:&&&&:&:&&&&:&&&&:&&&:&&&&", "2&&&:&&&::&&&&:&&", "fe80::&&&&:&&&&:&&&&:&&&&", "2&&&:&&&::&"),
+    ],
+    "card": [
+        *("4### #### #### ####", "5###-####-####-####", "4###.####.####.####", "6011 #### #### ####"),
+        *("37## ###### #####", "34#############", "4###############", "5###############"),
+    ],
+    "phone": [
+        *("(%##) %##-####", "%##-%##-####", "%##.%##.####", "1-%##-%##-####"),
+        *("+1 (%##) %##-####", "+%# %## #######", "+%# %#/#######", "+%##########", "00%# %## ######"),
+        *("0% ## ## ## ##", "0%.##.##.##.##", "0%# #### ####", "0%##/#######", "(0%#) #######"),
+    ],
 }
 # Values that are personal data only if the words before them say so.
 _AMBIGUOUS = {
@@ -29,11 +35,11 @@ _AMBIGUOUS = {
 }
 # Values that only look like personal data.
 _HARMLESS = [
-    "20##-0%-1#", "1#.0%.19##", "0%/2#/20##", "20##-0%-2# 1#:3#:4#", "19##-20##", "19## 19## 20## 20##", "% ### ###",
-    "%#.###.###", "%#####.##", "%.#######", "978-#-###-#####-#", "1#########", "1############", "%######", "%#######",
-    "%# %# %# %# %# %#", "%## %# %### % %##", "#.#.%##.9##", "3##.~.~.~", "1#:2#:3#", "&&:&&:&&:&&:&&:&&",
-    "&&&&&&&&&&&&&&&&&&&&&&&&&&&&&&&&&&&&&&&&", "&&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&", "*-########", "$%###### ",
-    "*################*", "* at *.*", "* at *.com", "* @ %.##", "* at %.##", "%#.###### %.######", "add::face",
+    *("20##-0%-1#", "1#.0%.19##", "0%/2#/20##", "20##-0%-2# 1#:3#:4#", "1#:2#:3#", "19##-20##", "19## 19## 20## 20##"),
+    *("% ### ###", "%#.###.###", "%#####.##", "%.#######", "$%######", "%######", "%#######", "%#.###### %.######"),
+    *("978-#-###-#####-#", "1#########", "1############", "%# %# %# %# %# %#", "%## %# %### % %##"),
+    *("#.#.%##.9##", "3##.~.~.~", "&&:&&:&&:&&:&&:&&", "&" * 40, "&&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&"),
+    *("*-########", "*################*", "* at *.*", "* at *.com", "* @ %.##", "* at %.##", "add::face"),
 ]
 _AT_SPELLINGS = ["@", " @ ", " at ", " [at] ", "[at]", " (at) ", "(at)", " {at} ", " AT "]
 _DOT_SPELLINGS = [".", ".", " dot ", " [dot] ", "[dot]", " (dot) ", "[.]", " DOT "]
@@ -65,6 +71,8 @@ def made_up_examples(count: int, seed: int = 0) -> Iterator[Example]:
         before = " ".join(_word(chance) for _ in range(chance.randrange(6))) + chance.choice(_ENDINGS)
         if is_announced:
             before += chance.choice(CUES[kind] if is_personal else COUNTER_CUES) + chance.choice(_LINKS)
+        elif is_personal and chance.random() < 0.2:
+            before += _filled("#" * chance.choice([3, 16]), chance) + " "
         after = chance.choice(_ENDINGS) + _word(chance)
         if chance.random() < 0.15:
             after = " " + (_filled("#" * chance.choice([2, 3, 16]), chance) if is_personal else chance.choice(UNITS))
@@ -84,7 +92,8 @@ def _email(chance: random.Random, is_announced: bool) -> str:
     if at.lower() == " at " and dot == "." and not is_announced:
         dot = " dot "
     mailbox, host = ([_word(chance) for _ in range(chance.randint(1, 2))] for _ in range(2))
-    return dot.join(mailbox) + chance.choice(["", "", "7", "84"]) + at + dot.join([*host, chance.choice(DOMAIN_ENDINGS)])
+    host.append(chance.choice(DOMAIN_ENDINGS))
+    return dot.join(mailbox) + chance.choice(["", "", "7", "84"]) + at + dot.join(host)
 
 
 def _filled(layout: str, chance: random.Random) -> str:

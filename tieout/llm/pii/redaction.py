@@ -14,11 +14,8 @@ from tieout.llm.pii.candidates import TRIGGER
 from tieout.llm.pii.detector import Detector, Finding
 from tieout.llm.tasks import per_text
 
-_FINDINGS = pa.list_(
-    pa.struct(
-        {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "probability": pa.float64(), "certain": pa.bool_()}
-    )
-)
+_FINDING_TYPES = pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.bool_()
+_FINDINGS = pa.list_(pa.struct(list(zip(Finding._fields, _FINDING_TYPES, strict=True))))
 
 
 def find_personal_data(documents: DataFrame, detector: Detector) -> DataFrame:
@@ -42,7 +39,7 @@ def find_personal_data(documents: DataFrame, detector: Detector) -> DataFrame:
 def redact_personal_data(documents: DataFrame, detector: Detector) -> DataFrame:
     """Replace what ``find_personal_data`` finds by its kind, as in ``[EMAIL]``.
 
-    Overlapping spans become one mark. Every row and all other columns are kept; null text stays null.
+    Spans that touch become one mark. Every row and all other columns are kept; null text stays null.
     """
 
     def redact(texts: pa.Array) -> pa.Array:
@@ -57,7 +54,7 @@ def redact_personal_data(documents: DataFrame, detector: Detector) -> DataFrame:
 def _redacted(text: str, findings: Iterable[Finding]) -> str:
     parts, done = [], 0
     for finding in sorted(findings, key=lambda finding: finding.start):
-        if finding.start >= done:
+        if finding.start > done or not parts:
             parts += text[done : finding.start], f"[{finding.kind.upper()}]"
         done = max(done, finding.end)
     return "".join([*parts, text[done:]])

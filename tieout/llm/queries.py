@@ -2,6 +2,7 @@
 
 The folder holds the Parquet tables ``documents``, ``labels`` and ``embeddings``. Where an operator
 returns texts, spans or ids, its query reports digests of them, so that two runs are cheap to compare.
+A ``<QUERY>_SQL`` constant states a query's result in DuckDB's dialect, and the tests hold the query to it.
 """
 
 from __future__ import annotations
@@ -44,6 +45,28 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *map(count_of, KINDS), digest, listed(F.col("spans")).alias("spans"))
 
 
+REPEATED_PASSAGES_SQL = r"""
+WITH documents_in_words AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), places AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM documents_in_words
+), windows AS (
+    SELECT doc_id, place, list(word) OVER ahead AS content FROM places
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+), judged AS (
+    SELECT *, len(content) = 13 AND min(doc_id) OVER (PARTITION BY content) < doc_id AS seen_before FROM windows
+), kept AS (
+    SELECT doc_id, place, content[1] AS word FROM judged
+    QUALIFY NOT bool_or(seen_before) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING)
+), remains AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text FROM kept GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+       sha256(coalesce(text, '')) AS kept_sha256
+FROM documents_in_words LEFT JOIN remains USING (doc_id)
+"""
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each document without the runs of 13 words that an earlier one has."""
     trimmed = remove_repeats(read_table(spark, data_dir, "documents"), window=13, single_spaces=True)
@@ -67,6 +90,33 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("doc_id", "held_out", *counts, "base_score", "score", "bits_per_byte")
 
 
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE lowered AS (
+    SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), places AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM lowered)
+), shingles AS (
+    SELECT DISTINCT doc_id, list(word) OVER ahead AS shingle FROM places
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY len(shingle) = 5 OR place = 1
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), links AS (
+    SELECT one, other
+    FROM (
+        SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+        FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    ) JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 80 * (a.n_shingles + b.n_shingles - shared)
+), reach(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, other FROM reach JOIN links ON one = reached
+)
+SELECT doc_id, n_shingles, min(reached) AS component_id FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
+"""
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, among those whose five-word shingles have a Jaccard similarity of 0.8 or more."""
     return jaccard_components(read_table(spark, data_dir, "documents"), threshold=0.8, shingle_words=5)

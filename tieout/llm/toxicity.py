@@ -8,13 +8,14 @@ the word that it imitates.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.llm.arrays import bounds_of, contiguous, scrambled, sums, unpacked
@@ -26,18 +27,29 @@ NGRAM_LENGTHS = range(3, 7)
 FEATURE_BITS = 20
 
 _BASE = np.uint64(0x100000001B3)
+# Each mean includes this many zero vectors, some 150 words' worth, so that one odd word cannot condemn a short text.
+_PADDING = 3000
+_CLASS_SIGNS = np.array([-1, 1])
+_TINY = 1e-20
 
 
 @dataclass(frozen=True)
 class Training:
-    """How the model is fitted. It learns on the submitting machine, from a sample that these settings bound."""
+    """How the model is fitted. It learns on the submitting machine, from a sample that the first two settings bound.
+
+    An embedding grows once its summed gradient exceeds ``significance`` standard deviations; until
+    then it has only the share ``leak`` of its length.
+    """
 
     examples_per_class: int = 4000
     bytes_per_class: int = 8 << 20
     dimensions: int = 8
-    steps: int = 500
+    steps: int = 400
     batch_size: int = 32
-    learning_rate: float = 1.0
+    embedding_rate: float = 2000.0
+    softmax_rate: float = 0.05
+    significance: float = 1.6
+    leak: float = 0.002
     seed: int = 0
 
 
@@ -51,14 +63,15 @@ class ToxicityModel:
 def train_toxicity_model(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit the model to the documents that ``labels`` marks as ``toxic`` 0 or 1; only their texts are inputs.
 
-    Each class gives a repeatable sample of whole texts within the bounds of ``training``, weighted back
-    to the class's true share. Null labels and labels without a document are ignored, and a document
-    with both labels counts as toxic. Without examples of both classes, all texts get the same score.
+    Each class gives a repeatable sample of whole texts within the bounds of ``training``. Null labels and
+    labels without a document are ignored, and a document with both labels counts as toxic. Without
+    examples of both classes, all texts get the same score: about the share of toxic labels.
     """
     verdicts = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     texts = identified(documents)
     sizes = texts.groupBy("doc_id").agg(F.sum(F.octet_length("text") + 1).alias("bytes")).join(verdicts, "doc_id")
-    sizes, totals = measured(sizes, checkpointed, clean=F.expr("count_if(toxic = 0)"), toxic=F.expr("count_if(toxic = 1)"))
+    is_toxic = F.col("toxic") == 1
+    sizes, totals = measured(sizes, checkpointed, clean=F.count_if(~is_toxic), toxic=F.count_if(is_toxic))
 
     # Spark applies the limit on the rank in each task before it gathers a class.
     drawn = Window.partitionBy("toxic").orderBy(F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id")
@@ -74,8 +87,8 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, training: Trai
 def score_toxicity(documents: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
     """Add the probability that the whole text is toxic, in place of any column of that name.
 
-    Every row is kept and scored by itself. Null or empty text scores the model's bias, which is the
-    share of toxic documents among the labelled ones.
+    Every row is kept and scored by itself. Equal texts tie, and null or empty text gets the score
+    of the softmax's bias alone.
     """
     return documents.withColumn(name, _probability(documents, model))
 
@@ -101,7 +114,7 @@ class Bags:
         distinct = pc.dictionary_encode(words.spelled())
         features, word_bounds = _subword_features(distinct.dictionary.view(pa.string()))
         numbers = distinct.indices.to_numpy()
-        sizes = np.maximum(sums(np.diff(word_bounds)[numbers], words.bounds), 1)
+        sizes = sums(np.diff(word_bounds)[numbers], words.bounds) + _PADDING
         return cls(numbers, words.bounds, features, word_bounds, sizes)
 
     def means(self, per_feature: np.ndarray) -> np.ndarray:
@@ -124,36 +137,48 @@ class Bags:
 
 
 def fit(texts: pa.Array, toxic: np.ndarray, class_sizes: np.ndarray, training: Training) -> ToxicityModel:
-    """Minimise the cross-entropy with Adagrad, which lets rare n-grams learn as fast as common ones."""
+    """Minimise the cross-entropy with Adagrad in its dual-averaging form (Duchi et al., 2011).
+
+    Toxic words are a tiny part of a text's mean, so plain descent would memorise each example by its
+    rare n-grams. Here an embedding stays short until its gradients have pointed towards the toxic
+    class more consistently than chance would have them do.
+    """
     random = np.random.default_rng(training.seed)
-    embeddings = np.zeros((1 << FEATURE_BITS, training.dimensions), np.float32)
+    pulls = np.zeros((1 << FEATURE_BITS, training.dimensions), np.float32)
     weights = random.normal(size=(training.dimensions, 2)).astype(np.float32)
-    # The bias stays at the classes' shares, so that a text without evidence is not called toxic.
-    model = ToxicityModel(embeddings, weights, np.log(class_sizes + [1.0, 0.5]))
-    sampled = np.bincount(toxic, minlength=2)
-    if not sampled.all():
-        return model
-
-    importance = (class_sizes / sampled)[toxic] * len(toxic) / class_sizes.sum()
-    groups = np.array_split(random.permutation(len(toxic)), -(-len(toxic) // training.batch_size))
+    weights /= np.linalg.norm(weights[:, 1] - weights[:, 0])
+    bias = np.log(class_sizes + [1.0, 0.5])
+    if len(np.unique(toxic)) < 2:
+        return ToxicityModel(pulls, weights, bias)
+
+    groups = np.array_split(random.permutation(len(toxic)), math.ceil(len(toxic) / training.batch_size))
     batches = ((rows, *Bags.of(texts.take(rows)).compacted()) for rows in groups)
-    embedding_squares, weight_squares = np.full(len(embeddings), 1e-12, np.float32), 1e-12
-    for rows, used, bags in islice(cycle(batches), training.steps):
+    pull_squares, weight_squares, bias_squares = np.full(len(pulls), _TINY, np.float32), _TINY, _TINY
+
+    def embedded(pulled: np.ndarray, squares: np.ndarray, step: int) -> np.ndarray:
+        direction, spread = weights[:, 1] - weights[:, 0], np.sqrt(squares)
+        consistency = pulled @ (direction / np.linalg.norm(direction)) / spread
+        by_chance = training.significance * math.sqrt(max(step / len(groups), 1))
+        length = training.leak + 1 - by_chance / np.maximum(consistency, by_chance)
+        return pulled * (training.embedding_rate * length / spread)[:, None]
+
+    for step, (rows, used, bags) in enumerate(islice(cycle(batches), training.steps)):
+        pulled, squares, direction = pulls.take(used, axis=0), pull_squares.take(used), weights[:, 1] - weights[:, 0]
+        vectors = embedded(pulled, squares, step)
         # With two classes the softmax sees the mean only along one direction, and every gradient
         # lies along it too. Projecting before averaging is the same sum at a fraction of the cost.
-        vectors, direction = embeddings.take(used, axis=0), weights[:, 1] - weights[:, 0]
-        errors = (_softmax(bags.means(vectors @ direction), model.bias) - toxic[rows]) * importance[rows]
-        blame = bags.spread(errors).astype(np.float32)
-        weight_gradient = np.outer(blame @ vectors, [-1, 1])
-        squares = embedding_squares[used] + blame**2 * (direction @ direction)
-        embedding_squares[used] = squares
-        embeddings[used] = vectors - np.outer(training.learning_rate * blame / np.sqrt(squares), direction)
-        weight_squares += np.sum(weight_gradient**2)
-        weights -= training.learning_rate * weight_gradient / np.sqrt(weight_squares)
-    return model
-
-
-def _probability(documents: DataFrame, model: ToxicityModel):
+        shortfalls = toxic[rows] - _softmax(bags.means(vectors @ direction), bias)
+        credit = bags.spread(shortfalls).astype(np.float32)
+        pulls[used] = pulled + np.outer(credit, direction)
+        pull_squares[used] = squares + credit**2 * (direction @ direction)
+        weight_pull, bias_pull = np.outer(credit @ vectors, _CLASS_SIGNS), shortfalls.sum() * _CLASS_SIGNS
+        weight_squares, bias_squares = weight_squares + np.sum(weight_pull**2), bias_squares + np.sum(bias_pull**2)
+        weights += training.softmax_rate * weight_pull / np.sqrt(weight_squares)
+        bias += training.softmax_rate * bias_pull / np.sqrt(bias_squares)
+    return ToxicityModel(embedded(pulls, pull_squares, training.steps), weights, bias)
+
+
+def _probability(documents: DataFrame, model: ToxicityModel) -> Column:
     projected = Shared(documents.sparkSession, model.embeddings @ (model.weights[:, 1] - model.weights[:, 0]))
     bias = model.bias
     return per_text(lambda texts: pa.array(_softmax(Bags.of(texts).means(projected.value), bias)), "double")
