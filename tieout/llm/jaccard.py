@@ -76,7 +76,7 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, shingle_w
 def _signed_sets(documents: DataFrame, scheme: PartEnum, shingle_words: int) -> DataFrame:
     """Every document's set size; for those that may have a similar one, also the set and its signatures."""
     shards = in_shards(documents)
-    census = Census(shards.count, figure_type=np.uint16, rough=True)
+    census = Census(shards.count, figure_type=np.uint16, ceiling=0xFFFF, rough=True)
 
     def sets_of(rows: pa.Table) -> Sets:
         return Sets.of_shingles(rows["text"], run_bounds(rows["doc_id"].to_numpy()), shingle_words)

@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tieout.llm.arrays import bounds_of, packed, run_bounds, scaled, unpacked
+from tieout.llm.arrays import bounds_of, packed, ranges, run_bounds, scaled, unpacked
 from tieout.llm.tasks import identified
 
 SHARD_BYTES = 4 << 20
-PARCELS = "bucket int, shard int, keys binary, figures binary"
+PARCELS = "bucket int, shard int, keys binary, figures binary, note binary"
 
 _BYTES_PER_ROW = 64
 
@@ -64,41 +64,51 @@ def shard_count(documents: DataFrame) -> int:
 class Census:
     """Combines one figure per fingerprint over all shards; without figures, it counts occurrences.
 
-    A sum stops at the largest value of ``figure_type``. A ``rough`` census sends only 32 bits of a
-    fingerprint besides its bucket, so about one in 3,000 shares its figure with another one.
+    Figures travel as ``figure_type`` and stop at the ``ceiling``. A ``rough`` census sends only 32 bits
+    of a fingerprint besides its bucket, so about one in 3,000 shares its figure with another one.
     """
 
     shards: int
     combine: np.ufunc = np.add
     figure_type: type = np.int64
+    ceiling: int = np.iinfo(np.int64).max
     rough: bool = False
 
     @property
     def buckets(self) -> int:
         return math.ceil(self.shards / 2)
 
-    def ask(self, shard: int, fingerprints: np.ndarray, figures: np.ndarray | None = None) -> pa.Table:
-        """The parcels in which a shard reports its fingerprints."""
+    def ask(
+        self, shard: int, fingerprints: np.ndarray, figures: np.ndarray | None = None, note: bytes = b""
+    ) -> pa.Table:
+        """The parcels in which a shard reports its fingerprints. Unless there are none, the ``note`` comes back."""
         if figures is None:
             keys, folded = np.unique(self._keys(fingerprints), return_counts=True)
         else:
             keys, folded, _ = self._fold(self._keys(fingerprints), figures)
-        buckets = keys >> np.uint64(32) if self.rough else scaled(keys, self.buckets)
+        buckets = self._buckets_of(keys)
         bounds = run_bounds(buckets)
-        return self._parcels(buckets[bounds[:-1]], np.full(len(bounds) - 1, shard), keys, folded, bounds)
+        return pa.table(
+            {
+                "bucket": buckets[bounds[:-1]].astype(np.int32),
+                "shard": np.full(len(bounds) - 1, shard, np.int32),
+                "keys": packed(keys.astype(self._key_type, copy=False), bounds),
+                "figures": packed(self._narrowed(folded), bounds),
+                "note": packed(np.frombuffer(note, np.uint8), len(note) * (bounds > 0)),
+            }
+        )
 
     def replies(self, parcels: DataFrame) -> DataFrame:
-        """Tell each shard the corpus-wide figures that differ from those it reported."""
+        """Return each parcel with one bit per key, and with the corpus-wide figures that differ from its own."""
         return parcels.groupBy("bucket").applyInArrow(lambda bucket: self._answer(bucket), PARCELS)
 
     def totals(self, replies: pa.Table, fingerprints: np.ndarray, figures: np.ndarray | None = None) -> np.ndarray:
-        """The corpus-wide figure for each of a shard's fingerprints, from its own figures and its replies."""
+        """The corpus-wide figure for each fingerprint, given exactly what the shard asked about."""
         keys, folded, key_numbers = self._fold(self._keys(fingerprints), figures)
-        answered, bounds = unpacked(replies["keys"], self._key_type)
-        if self.rough:
-            buckets = replies["bucket"].to_numpy().astype(np.uint64)
-            answered = np.repeat(buckets << np.uint64(32), np.diff(bounds)) | answered
-        folded[np.searchsorted(keys, answered)] = unpacked(replies["figures"], self.figure_type)[0]
+        replies = replies.sort_by("bucket")
+        bits, _ = _bit_places(run_bounds(self._buckets_of(keys)))
+        is_news = np.unpackbits(unpacked(replies["keys"])[0]).view(bool)[bits]
+        folded[is_news] = unpacked(replies["figures"], self.figure_type)[0]
         return folded[key_numbers]
 
     def merged(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -115,6 +125,9 @@ class Census:
             return fingerprints
         return (scaled(fingerprints, self.buckets).view(np.uint64) << np.uint64(32)) | fingerprints.astype(np.uint32)
 
+    def _buckets_of(self, keys: np.ndarray) -> np.ndarray:
+        return keys >> np.uint64(32) if self.rough else scaled(keys, self.buckets)
+
     def _fold(self, keys: np.ndarray, figures: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct keys, their combined figures, and where each given key stands among them."""
         order = np.argsort(keys)
@@ -127,7 +140,7 @@ class Census:
         return keys[bounds[:-1]], self._narrowed(folded), key_numbers
 
     def _narrowed(self, figures: np.ndarray) -> np.ndarray:
-        return np.minimum(figures, np.iinfo(self.figure_type).max).astype(self.figure_type, copy=False)
+        return np.minimum(figures, self.ceiling).astype(self.figure_type, copy=False)
 
     def _answer(self, parcels: pa.Table) -> pa.Table:
         keys, bounds = unpacked(parcels["keys"], self._key_type)
@@ -135,19 +148,14 @@ class Census:
         _, folded, key_numbers = self._fold(keys, figures)
         totals = folded[key_numbers]
         is_news = totals != figures
-        bounds = bounds_of(is_news)[bounds]
-        addresses = parcels["bucket"].to_numpy(), parcels["shard"].to_numpy()
-        return self._parcels(*addresses, keys[is_news], totals[is_news], bounds).filter(np.diff(bounds) > 0)
-
-    def _parcels(
-        self, buckets: np.ndarray, shards: np.ndarray, keys: np.ndarray, figures: np.ndarray, bounds: np.ndarray
-    ) -> pa.Table:
+        bits, byte_bounds = _bit_places(bounds)
+        marks = np.zeros(8 * byte_bounds[-1], bool)
+        marks[bits] = is_news
         return pa.table(
             {
-                "bucket": buckets.astype(np.int32),
-                "shard": shards.astype(np.int32),
-                "keys": packed(keys.astype(self._key_type, copy=False), bounds),
-                "figures": packed(self._narrowed(figures), bounds),
+                **{name: parcels[name] for name in ("bucket", "shard", "note")},
+                "keys": packed(np.packbits(marks), byte_bounds),
+                "figures": packed(totals[is_news], bounds_of(is_news)[bounds]),
             }
         )
 
@@ -156,5 +164,12 @@ def shard_of(rows: pa.Table) -> int:
     return rows["shard"][0].as_py()
 
 
+def _bit_places(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key's bit lies if every parcel begins a new byte, and the parcels' bounds in bytes."""
+    sizes = np.diff(bounds)
+    byte_bounds = bounds_of((sizes + 7) // 8)
+    return ranges(8 * byte_bounds[:-1], sizes), byte_bounds
+
+
 def _ordered(rows: pa.Table) -> pa.Table:
     return rows.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()

@@ -2,13 +2,14 @@
 
 A window can repeat only if every shorter window inside it does. So the first level counts all
 windows of a few words, and each later level counts only those windows of twice the length that
-consist of survivors. Levels exchange fingerprints alone; the texts are shuffled once.
+consist of survivors, until a shard has no candidates left. Levels exchange fingerprints alone; the
+texts are shuffled once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import count, pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -41,30 +42,31 @@ def remove_repeats(
     if not 1 <= first_length < window:
         raise ValueError("first_length must be at least 1 and less than the window")
     shards = in_shards(documents)
-    level = _first_level(shards, first_length)
-    while 2 * level.length < window:
-        level = level.doubled()
-    earliest = Census(shards.count, np.minimum)
-    survivors = level.sieve
+    lengths = [*takewhile(lambda length: length < window, _doubling(first_length)), window]
+    sieve, earliest = _sieve(shards), Census(shards.count, np.minimum)
+    parcels = _all_windows(shards, first_length)
+    for length, doubled in pairwise(lengths[:-1]):
+        parcels = _extended_windows(shards, parcels, length, doubled)
 
     def report(rows: pa.Table, replies: pa.Table) -> pa.Table:
         words = Words.of(rows["text"])
-        starts = survivors.extended(words, replies, window)
-        return earliest.ask(shard_of(rows), words.windows(window)[starts], _owners(rows, words)[starts])
+        is_start = _extended(sieve, words, replies, lengths[-2], window)
+        owners = _owners(rows, words)[is_start]
+        return earliest.ask(shard_of(rows), _windows_at(words, is_start, window), owners, _noted(is_start))
 
     def trim(rows: pa.Table, replies: pa.Table) -> pa.Table:
         words = Words.of(rows["text"])
-        starts = np.flatnonzero(words.remaining >= window)
-        owners = _owners(rows, words)[starts]
-        seen_before = starts[earliest.totals(replies, words.windows(window)[starts], owners) < owners]
-        removed = _covered(seen_before, window, len(words))
+        is_start = _asked_about(words, replies)
+        owners = _owners(rows, words)[is_start]
+        is_start[is_start] = earliest.totals(replies, _windows_at(words, is_start, window), owners) < owners
+        removed = _covered(np.flatnonzero(is_start), window, len(words))
         text = words.only(~removed).joined() if single_spaces else _spaced(words, rows).only(~removed).joined(b"")
         return pa.table(
             {"doc_id": rows["doc_id"], "n_words": words.counts, "n_removed": sums(removed, words.bounds), "text": text}
         )
 
-    parcels = shards.apply_with(level.replies(), report, PARCELS)
-    return shards.apply_with(earliest.replies(parcels), trim, _TRIMMED)
+    full_windows = shards.apply_with(sieve.replies(parcels), report, PARCELS)
+    return shards.apply_with(earliest.replies(full_windows), trim, _TRIMMED)
 
 
 def surviving_candidates(documents: DataFrame, first_length: int = 4) -> Iterator[tuple[int, int]]:
@@ -72,65 +74,71 @@ def surviving_candidates(documents: DataFrame, first_length: int = 4) -> Iterato
 
     This shows how long a corpus's repeats get, which helps to choose the window.
     """
-    level = _first_level(in_shards(documents), first_length)
-    while True:
-        parcels, figures = measured(level.parcels, settled, candidates=F.sum(F.octet_length("figures")))
+    shards = in_shards(documents)
+    parcels = _all_windows(shards, first_length)
+    for length in _doubling(first_length):
+        parcels, figures = measured(parcels, settled, candidates=F.sum(F.octet_length("figures")))
         if not figures["candidates"]:
             return
-        yield level.length, figures["candidates"]
-        level = _Level(level.shards, level.sieve, parcels).doubled()
+        yield length, figures["candidates"]
+        parcels = _extended_windows(shards, parcels, length, 2 * length)
 
 
-@dataclass(frozen=True)
-class _Sieve:
-    """Tells a task which of its windows of ``length`` words may repeat. It errs only by passing too many."""
+def _doubling(first_length: int) -> Iterator[int]:
+    return (first_length << level for level in count())
 
-    census: Census
-    length: int
 
-    def extended(self, words: Words, replies: pa.Table, longer: int) -> np.ndarray:
-        """The starts of the ``longer`` windows in which every window of this length repeats."""
-        is_repeated = words.remaining >= self.length
-        is_repeated[is_repeated] = self.census.totals(replies, words.windows(self.length)[is_repeated]) > 1
-        starts, inner = np.flatnonzero(is_repeated & (words.remaining >= longer)), longer - self.length + 1
-        repeated_before = bounds_of(is_repeated)
-        return starts[repeated_before[starts + inner] - repeated_before[starts] == inner]
+def _sieve(shards: Shards) -> Census:
+    """Tells whether a window occurs twice. It errs only by passing too many, which later levels catch."""
+    return Census(shards.count, figure_type=np.uint8, ceiling=2, rough=True)
 
 
-@dataclass(frozen=True)
-class _Level:
-    """The candidates of one length, as the parcels in which the shards report them."""
+def _all_windows(shards: Shards, length: int) -> DataFrame:
+    sieve = _sieve(shards)
 
-    shards: Shards
-    sieve: _Sieve
-    parcels: DataFrame
+    def report(rows: pa.Table) -> pa.Table:
+        words = Words.of(rows["text"])
+        is_start = words.remaining >= length
+        return sieve.ask(shard_of(rows), _windows_at(words, is_start, length), note=_noted(is_start))
 
-    @property
-    def length(self) -> int:
-        return self.sieve.length
+    return shards.apply(report, PARCELS)
 
-    def replies(self) -> DataFrame:
-        return self.sieve.census.replies(self.parcels)
 
-    def doubled(self) -> _Level:
-        survivors, longer = self.sieve, _Sieve(self.sieve.census, 2 * self.length)
+def _extended_windows(shards: Shards, parcels: DataFrame, length: int, longer: int) -> DataFrame:
+    """From the candidates of one length, those of the next."""
+    sieve = _sieve(shards)
 
-        def report(rows: pa.Table, replies: pa.Table) -> pa.Table:
-            words = Words.of(rows["text"])
-            starts = survivors.extended(words, replies, longer.length)
-            return longer.census.ask(shard_of(rows), words.windows(longer.length)[starts])
+    def report(rows: pa.Table, replies: pa.Table) -> pa.Table:
+        words = Words.of(rows["text"])
+        is_start = _extended(sieve, words, replies, length, longer)
+        return sieve.ask(shard_of(rows), _windows_at(words, is_start, longer), note=_noted(is_start))
 
-        return _Level(self.shards, longer, self.shards.apply_with(self.replies(), report, PARCELS))
+    return shards.apply_with(sieve.replies(parcels), report, PARCELS)
 
 
-def _first_level(shards: Shards, length: int) -> _Level:
-    census = Census(shards.count, figure_type=np.uint8, rough=True)
+def _extended(sieve: Census, words: Words, replies: pa.Table, length: int, longer: int) -> np.ndarray:
+    """Which words start a ``longer`` window in which every window of ``length`` turned out to repeat."""
+    is_start = _asked_about(words, replies)
+    is_start[is_start] = sieve.totals(replies, _windows_at(words, is_start, length)) > 1
+    repeated_before, inner = bounds_of(is_start), longer - length + 1
+    is_start &= words.remaining >= longer
+    starts = np.flatnonzero(is_start)
+    is_start[starts] = repeated_before[starts + inner] - repeated_before[starts] == inner
+    return is_start
+
+
+def _windows_at(words: Words, is_start: np.ndarray, length: int) -> np.ndarray:
+    return words.windows(length)[is_start] if is_start.any() else np.empty(0, np.uint64)
+
+
+def _noted(is_start: np.ndarray) -> bytes:
+    """A shard's reminder to itself of where its candidates start."""
+    return np.packbits(is_start).tobytes()
 
-    def report(rows: pa.Table) -> pa.Table:
-        words = Words.of(rows["text"])
-        return census.ask(shard_of(rows), words.windows(length)[words.remaining >= length])
 
-    return _Level(shards, _Sieve(census, length), shards.apply(report, PARCELS))
+def _asked_about(words: Words, replies: pa.Table) -> np.ndarray:
+    note, _ = unpacked(replies["note"])
+    return np.unpackbits(note, count=len(words)).view(bool) if len(note) else np.zeros(len(words), bool)
 
 
 def _owners(rows: pa.Table, words: Words) -> np.ndarray:
