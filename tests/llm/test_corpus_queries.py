@@ -90,6 +90,7 @@ def test_each_stage_of_a_resumed_pipeline_acts_on_what_the_last_one_kept(spark,
 @pytest.mark.parametrize("texts", [ODD_TEXTS * 2, []])
 def test_the_pipeline_takes_odd_rows_and_none(spark, documents, frame, tmp_path, texts):
     rows = documents((number // 2 or None, text) for number, text in enumerate(texts))
-    rows.selectExpr("*", "string(NULL) AS source", "bigint(NULL) AS n_chars").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = rows.selectExpr("*", "string(NULL) AS source", "bigint(NULL) AS n_chars")
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
     frame("doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert bool(corpus_pipeline.run(spark, str(tmp_path)).count()) == bool(texts)

@@ -10,7 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, lowered, prose, words_of
-from tieout.llm.context_mixing import CONTEXT_LENGTHS, ContextMixingModel, Mixer, events_of, score_texts, train_context_mixer
+from tieout.llm.context_mixing import (
+    CONTEXT_LENGTHS,
+    ContextMixingModel,
+    Mixer,
+    events_of,
+    score_texts,
+    train_context_mixer,
+)
 from tieout.llm.unigrams import unigram_scores
 from tieout.sources.scratch import literal_rows
 

@@ -244,10 +244,8 @@ def _event_counts(documents: DataFrame, census: Census) -> DataFrame:
 
     def merge(bucket: pa.Table) -> pa.Table:
         keys, counts = census.merged(bucket)
-        whole = [0, len(keys)]
-        return pa.table(
-            {"bucket": bucket["bucket"][:1], "events": packed(keys & _EVENT_MASK, whole), "counts": packed(counts, whole)}
-        )
+        events, counts = (packed(values, [0, len(keys)]) for values in (keys & _EVENT_MASK, counts))
+        return pa.table({"bucket": bucket["bucket"][:1], "events": events, "counts": counts})
 
     reported = documents.select(whole_text().alias("text")).mapInArrow(report, PARCELS)
     return reported.groupBy("bucket").applyInArrow(merge, "bucket int, events binary, counts binary")

@@ -13,7 +13,7 @@ import numpy as np
 
 from tieout.llm.arrays import logistic
 from tieout.llm.pii.boosting import BoostedTrees, fit_trees
-from tieout.llm.pii.candidates import KINDS, Span, proposed, well_formed
+from tieout.llm.pii.candidates import KINDS, proposed, well_formed
 from tieout.llm.pii.examples import Example, made_up_examples
 from tieout.llm.pii.features import features_of
 

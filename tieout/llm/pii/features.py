@@ -32,8 +32,9 @@ _NUMBER_AFTER = regex.compile(r"([ ().,:/-]{1,3})[0-9]")
 
 
 def features_of(text: str, span: Span) -> list[float]:
-    before, after = text[max(span.start - _CONTEXT, 0) : span.start].lower(), text[span.end : span.end + _CONTEXT].lower()
-    return [KINDS.index(span.kind), *_format(text[span.start : span.end].lower()), *_context(before, after, span.kind)]
+    kind, start, end = span
+    before, after = text[max(start - _CONTEXT, 0) : start], text[end : end + _CONTEXT]
+    return [KINDS.index(kind), *_format(text[start:end].lower()), *_context(before.lower(), after.lower(), kind)]
 
 
 def _format(found: str) -> list[float]:
