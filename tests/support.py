@@ -12,7 +12,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tieout.sources.workspace import Workspace
 
@@ -68,9 +71,27 @@ def statement_of(query) -> str | None:
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
-    expected = open_tables(data_dir).execute(statement)
-    assert result.columns == [column[0] for column in expected.description]
-    assert_same_rows(result, expected.fetchall())
+    """The result has the statement's columns, types and rows, in any order of rows."""
+    expected = open_tables(data_dir).sql(statement).to_arrow_table()
+    schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
+    assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]
+    assert_same_rows(result, expected)
+
+
+def counting(rows: DataFrame, column: str) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how often any job has read their values of the column."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def note(values: pa.Array) -> pa.Array:
+        reads.add(len(values))
+        return values
+
+    return rows.withColumn(column, F.arrow_udf(note, rows.schema[column].dataType).asNondeterministic()(column)), reads
+
+
+def task_loads(rows: DataFrame) -> list[int]:
+    """How many of the rows each task produces, largest first."""
+    return sorted((row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()), reverse=True)
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -95,15 +116,18 @@ class Stop(BaseException):
 @contextmanager
 def stopped_at(table: str):
     """Expect the job inside to be stopped in the middle of writing the named workspace table."""
-    write = Workspace.write
 
-    def interrupted(workspace: Workspace, name: str, rows: DataFrame) -> DataFrame:
-        if name != table:
-            return write(workspace, name, rows)
-        write(workspace, name, rows.limit(1))
-        Path(workspace.path(name), "_SUCCESS").unlink()
-        raise Stop
+    def interrupted(write):
+        def stop_midway(workspace: Workspace, name: str, rows: DataFrame, *options):
+            if name != table:
+                return write(workspace, name, rows, *options)
+            write(workspace, name, rows.limit(1), *options)
+            Path(workspace.path(name), "_SUCCESS").unlink()
+            raise Stop
+
+        return stop_midway
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Workspace, "write", interrupted)
+        for method in ("write", "write_partitioned"):
+            patch.setattr(Workspace, method, interrupted(getattr(Workspace, method)))
         yield

@@ -4,8 +4,9 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, counting, plan_of
 from tieout import align, keyed_diff_long, keyed_diff_wide, record_diff_long, record_diff_wide
+from tieout.plans.pairing import split_keys
 from tieout.queries import insurer
 
 
@@ -74,6 +75,21 @@ def test_tables_bucketed_by_their_key_are_compared_without_a_shuffle(spark, sche
 
 
 def test_the_selector_reaches_both_file_scans(spark, tiny_tables):
-    plan = plan_of(record_diff_wide(insurer.policies(spark, tiny_tables), {"version_id": 100000001}))
-    assert plan.count("EqualTo(version_id,100000001)") == 2
+    record = insurer.policies(spark, tiny_tables).record({"version_id": 100000001})
+    assert all("EqualTo(version_id,100000001)" in plan_of(side.rows) for side in record.sides)
+
+
+@pytest.mark.parametrize("size", [1, 300])
+def test_a_record_takes_one_read_per_side(spark, size):
+    table, reads = counting(spark.range(1000).selectExpr(f"id DIV {size} AS k", "id AS v"), "k")
+    compared = record_diff_wide(align(table, table), {"k": 0})
+    assert (len(compared.toArrow()), reads.value) == (size**2, 2000)
+    plan = plan_of(compared)
     assert "Cartesian" not in plan and "NestedLoop" not in plan
+    assert size > 1 or "hashpartitioning" not in plan
+
+
+def test_the_keys_are_sampled_once_even_if_one_is_crowded(spark):
+    table, reads = counting(spark.range(3000).selectExpr("least(id, 1000) AS k", "id AS v"), "k")
+    assert split_keys(align(table, table, keys=["k"]))[1] is not None
+    assert reads.value == 6000

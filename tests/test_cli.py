@@ -36,6 +36,11 @@ def test_misuse_is_explained_without_a_traceback(tables, capsys):
     assert "NICKNAME" in capsys.readouterr().err
 
 
+def test_a_failure_does_not_look_like_a_difference(tables, schema, caplog):
+    assert main(["tables", tables[0], f"{schema}.missing"]) == 3
+    assert "TABLE_OR_VIEW_NOT_FOUND" in caplog.text
+
+
 def test_ready_made_queries_are_listed_and_run(spark, tiny_tables, capsys):
     main(["list"])
     assert "reconcile_report: " in capsys.readouterr().out

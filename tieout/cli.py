@@ -17,9 +17,11 @@ from tieout.session import build_session
 from tieout.sources.catalog import CatalogTable
 from tieout.sources.files import ParquetTable
 
+logger = logging.getLogger(__name__)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command. As with ``diff``, the status of ``tables`` is 1 if they differ, and 2 means misuse."""
+    """Run a command. The status is 1 only if ``tables`` finds differences; 2 means misuse and 3 a failure."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command is None:
@@ -32,10 +34,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return options.command(SparkSession.getActiveSession() or build_session(), options)
     except ComparisonError as error:
         parser.error(str(error))
+    except Exception:
+        logger.exception("The command failed")
+        return 3
 
 
 def _compare_tables(spark: SparkSession, options: argparse.Namespace) -> int:
-    found = compare.compare_tables(spark, options.left, options.right, order_by=options.order_by, **_alignment(options))
+    found = compare.compare_tables(
+        spark, options.left, options.right, into=options.into, order_by=options.order_by, **_alignment(options)
+    )
     _deliver(found.differences, options)
     return 1 if found.diff_rows else 0
 
@@ -116,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
 
     tables = comparison("tables", _compare_tables, _table, "find the rows that only one table has")
     tables.add_argument("--order-by", **names, help='sort columns, such as "premium desc"')
+    tables.add_argument("--into", type=_catalog_table, metavar="SCHEMA.TABLE", help="store the differences here")
 
     record = comparison("record", _compare_record, _catalog_table, "compare one record of two catalog tables")
     record.add_argument("--where", **assignments, metavar="COLUMN=VALUE", help="select the record")

@@ -1,7 +1,7 @@
 """The main entry points: compare two tables, one record of them, or all their records by key.
 
 ``**alignment`` stands for the options of ``tieout.align``: ``columns``, ``ignore``, ``left_map`` and
-``right_map``. Findings are returned and also logged at level INFO.
+``right_map``. Findings are returned and also logged at level INFO, and skipped columns as warnings.
 """
 
 from __future__ import annotations
@@ -41,6 +41,7 @@ class TableComparison:
     right_only: int
     left_only_columns: list[str]
     right_only_columns: list[str]
+    ignored_columns: list[str]
 
     @property
     def diff_rows(self) -> int:
@@ -61,6 +62,7 @@ def compare_tables(
     left: Table,
     right: Table,
     *,
+    into: CatalogTable | None = None,
     order_by: Sequence[Column | str] = (),
     labels: tuple[str, str] = DEFAULT_LABELS,
     rename: Mapping[str, str] | None = None,
@@ -69,17 +71,22 @@ def compare_tables(
     """Find the distinct rows that only one of two tables has, sorted by ``order_by`` and then by side.
 
     Each table is read once: the row counts come from the same pass, and the differences are kept,
-    so that using them does not compare the tables again.
+    so that using them does not compare the tables again. They replace the table ``into`` if it is given,
+    which works on any session; otherwise they go to the cluster's checkpoint folder.
     """
+    if into and str(into).lower() in (str(left).lower(), str(right).lower()):
+        raise ComparisonError(f"Refusing to overwrite {into}, which is being compared")
     pair = align(left.read(spark), right.read(spark), **alignment)
     for table, other, lone_columns in ((left, right, pair.left_only_columns), (right, left, pair.right_only_columns)):
         if lone_columns:
-            logger.info("Columns of %s that %s lacks: %s", table, other, name_list(lone_columns))
+            logger.warning("Not comparing the columns of %s that %s lacks: %s", table, other, name_list(lone_columns))
+    if ignored := pair.ignored_columns:
+        logger.warning("Not comparing the ignored columns of %s and %s: %s", left, right, name_list(ignored))
 
     def keep_sorted(differences: DataFrame) -> DataFrame:
         # Resolving the sort first makes a mistyped column fail before the tables are read.
         order_diff(differences, order_by)
-        return order_diff(checkpointed(differences), order_by)
+        return order_diff(into.save(differences, replace=True) if into else checkpointed(differences), order_by)
 
     comparison = store_table_diff(pair, keep_sorted, labels=labels, rename=rename)
     logger.info("%s has %d rows and %s has %d", left, comparison.left_rows, right, comparison.right_rows)
@@ -99,7 +106,11 @@ def store_table_diff(
         row_tally(pair), lambda tally: store(one_sided_rows(pair, tally, labels, rename)), **tally_totals()
     )
     return TableComparison(
-        differences, **figures, left_only_columns=pair.left_only_columns, right_only_columns=pair.right_only_columns
+        differences,
+        **figures,
+        left_only_columns=pair.left_only_columns,
+        right_only_columns=pair.right_only_columns,
+        ignored_columns=pair.ignored_columns,
     )
 
 

@@ -133,8 +133,8 @@ class TablePair:
     all_columns: tuple[AlignedColumn, ...]
     keys: tuple[AlignedColumn, ...] = ()
     columns: tuple[AlignedColumn, ...] = ()
-    null_keys_match: bool = False
     keys_are_calm: bool = False
+    is_one_record: bool = False
 
     @property
     def spark(self) -> SparkSession:
@@ -152,6 +152,12 @@ class TablePair:
     def right_only_columns(self) -> list[str]:
         return [column.label for column in self.all_columns if column.left_field is None]
 
+    @property
+    def ignored_columns(self) -> list[str]:
+        """The columns that both sides have, but that neither pair rows nor are compared."""
+        used = slots(self.row_columns)
+        return [column.label for column in self.all_columns if column.is_shared and column.slot not in used]
+
     @property
     def row_columns(self) -> tuple[AlignedColumn, ...]:
         """The keys followed by the compared columns."""
@@ -211,7 +217,7 @@ class TablePair:
     def keyed(self) -> TablePair:
         """Keep the rows that can have a partner, which a row with a null key column cannot."""
         keys = self.require_keys()
-        return self if self.null_keys_match else self.filled(*keys)
+        return self if self.is_one_record else self.filled(*keys)
 
     def with_calm_keys(self) -> TablePair:
         """Vouch that no key has more than a few hundred rows, so that pairing need not sample the keys."""
@@ -225,7 +231,7 @@ class TablePair:
         if not isinstance(selector, Mapping) or not selector:
             raise ComparisonError("The selector must map at least one column name to a value")
         selected = self.where(all_of(_equals(self.shared(name).value, value) for name, value in selector.items()))
-        return replace(selected, keys=self.all_shared(selector), null_keys_match=True)
+        return replace(selected, keys=self.all_shared(selector), is_one_record=True)
 
     def normalized(self, side: Side, columns: Iterable[AlignedColumn] | None = None) -> DataFrame:
         """One side's rows as they are compared: text loses its outer spaces, except in keys."""

@@ -41,8 +41,13 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     A lookup in a broadcast table spares the other input its shuffle. A table over the limit comes
     back unmarked and is joined by shuffle.
     """
+    return sized_for_lookup(table)[0]
+
+
+def sized_for_lookup(table: DataFrame) -> tuple[DataFrame, int]:
+    """The result of ``broadcast_if_small``, and the table's size in bytes."""
     stored, figures = measured(table, checkpointed, size=total(_row_bytes(table)))
-    return F.broadcast(stored) if figures["size"] <= BROADCAST_LIMIT_BYTES else stored
+    return F.broadcast(stored) if figures["size"] <= BROADCAST_LIMIT_BYTES else stored, figures["size"]
 
 
 def _common_types(rows: DataFrame, table: DataFrame, names: Sequence[str]) -> dict[str, DataType]:

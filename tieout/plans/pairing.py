@@ -2,7 +2,7 @@
 
 A key with m left and n right rows has m x n pairs. That is harmless for most keys and ruinous for
 a placeholder key or a row that was loaded a million times. Pairing therefore starts by sampling
-the key columns, in one small job, and splits the keys in two:
+the key columns, in one scan of just those, and splits the keys in two:
 
 * *calm* keys, usually all of them, take one plain join;
 * *crowded* keys take a route of their own. Operators that only count pairs work their figures out
@@ -15,14 +15,16 @@ The sample only chooses the route. Both routes give the same pairs.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.plans.alignment import AlignedColumn, Side, TablePair, distinct_columns, side_counts, slots
-from tieout.plans.joins import broadcast_if_small, lookup
+from tieout.plans.concurrency import run_together
+from tieout.plans.joins import broadcast_if_small, lookup, sized_for_lookup
 from tieout.plans.reshaping import cell, melt, repeated, shuffle_width
-from tieout.sources.scratch import checkpointed
+from tieout.sources.scratch import checkpointed, counted
 
 PAIRS = "__pairs"
 
@@ -42,12 +44,14 @@ def split_keys(pair: TablePair) -> tuple[TablePair, TablePair | None]:
     pair = pair.keyed()
     if pair.keys_are_calm:
         return pair, None
+    if pair.is_one_record:
+        return _split_record(pair)
     key_slots = slots(pair.keys)
     sample = pair.stacked(pair.keys).sample(SAMPLE_SHARE, seed=0)
     hot_keys = sample.groupBy(*key_slots).count().where(F.col("count") >= CROWDED_ROWS * SAMPLE_SHARE).drop("count")
-    if hot_keys.isEmpty():
+    hot_keys, size = sized_for_lookup(hot_keys)
+    if not size:
         return pair, None
-    hot_keys = broadcast_if_small(hot_keys)
 
     def part(how: str) -> TablePair:
         return pair.with_rows(*(lookup(side.rows, hot_keys, key_slots, how) for side in pair.sides))
@@ -98,10 +102,11 @@ def witness_pairs(pair: TablePair) -> DataFrame:
 def plain_pairs(pair: TablePair, carry: Sequence[AlignedColumn] = ()) -> DataFrame:
     """Weighted pairs from one inner join; for keys known to be calm.
 
-    Two copies of a table are about equally large, so neither is broadcast, however small its files look.
+    Two whole copies of a table are about equally large, so neither is broadcast, however small its files look.
     """
     left, right = (side.rows.selectExpr(*_suffixed(side, _carried(pair, side, carry))) for side in pair.sides)
-    return left.join(right.hint("merge"), _equal(pair, slots(pair.keys))).withColumn(PAIRS, F.expr("1L"))
+    right = right if pair.is_one_record else right.hint("merge")
+    return left.join(right, _equal(pair, slots(pair.keys))).withColumn(PAIRS, F.expr("1L"))
 
 
 def tiled_pairs(pair: TablePair, carry: Sequence[AlignedColumn] = ()) -> DataFrame:
@@ -138,6 +143,15 @@ def tiled_pairs(pair: TablePair, carry: Sequence[AlignedColumn] = ()) -> DataFra
     return joined.withColumn(PAIRS, F.expr("count_left * count_right")).drop(*helpers)
 
 
+def _split_record(pair: TablePair) -> tuple[TablePair, TablePair | None]:
+    """A selected record has one key, so its rows are fetched once and simply counted."""
+    steps = (partial(counted, side.rows, checkpointed) for side in pair.sides)
+    (left, left_rows), (right, right_rows) = run_together(pair.spark, steps)
+    if left_rows + right_rows < CROWDED_ROWS:
+        return pair.with_rows(left, F.broadcast(right)), None
+    return pair.with_rows(left.limit(0), right.limit(0)), pair.with_rows(left, right)
+
+
 def _stripe_count(side: Side) -> str:
     return f"least(ceil({side.name}_rows / {ROWS_PER_STRIPE}), {_MAX_STRIPES}) AS {side.name}_stripes"
 
@@ -160,5 +174,5 @@ def _suffixed(side: Side, names: Sequence[str]) -> list[str]:
 
 
 def _equal(pair: TablePair, names: Sequence[str]) -> Column:
-    comparison = "<=>" if pair.null_keys_match else "="
+    comparison = "<=>" if pair.is_one_record else "="
     return F.expr(" AND ".join(f"{name}_left {comparison} {name}_right" for name in names))

@@ -55,8 +55,9 @@ SINK_SNAPSHOT_SQL = _tagged_sql("contract_id, entry_type, amount", "posting_new"
 
 
 def sink_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-sided ledger entries, saved over any earlier table of that name and read back."""
+    """The one-sided ledger entries, saved over an earlier comparison of just their amounts and read back."""
     target = CatalogTable(insurer.new_schema(spark), "posting_diff")
+    compare.save_diff(rows.table_diff(insurer.postings(spark, data_dir, columns=["amount"])), target, replace=False)
     return compare.save_diff(rows.table_diff(insurer.postings(spark, data_dir)), target, replace=True).rows
 
 
