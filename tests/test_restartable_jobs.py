@@ -9,7 +9,7 @@ from tieout import ComparisonError, ParquetTable, Workspace, align
 from tieout.jobs.drilldown import drill_down
 from tieout.jobs.register import update_register
 from tieout.jobs.repair import repair_copy
-from tieout.jobs.signoff import sign_off_months
+from tieout.jobs.signoff import held_back_rows, published_rows, sign_off_months
 from tieout.jobs.suite import PairSpec, reconcile_all, run_log
 from tieout.jobs.waivers import open_diffs_after_waivers
 from tieout.sources.feed import ChangeFeed
@@ -92,47 +92,59 @@ def test_a_stopped_repair_finishes_without_applying_a_change_twice(damaged, work
     assert_same_rows(repair_copy(damaged, workspace).repaired, REPAIRED)
 
 
-def test_the_register_is_the_same_after_a_stop_and_after_a_repeat(frame, workspace):
-    left = frame("k int, v int", (1, 0), (2, 0), (3, 0), (4, 0))
-    right = frame("k int, v int", (1, 9), (2, 9), (3, 0), (4, 0))
-    now = datetime(2026, 1, 1)
-    events = frame(
-        "event_id int, origin string, op string, k int, v int, event_time timestamp_ntz",
-        (1, "new", "upsert", 2, 9, now),
-        (2, "old", "delete", 3, None, now),
-    )
-    pair, feed = align(left, right, keys=["k"]), ChangeFeed(events, ["k"], ["v"])
-    with stopped_at("register"):
-        update_register(pair, feed, workspace)
-    assert_same_rows(workspace.read("first_run"), [(1,), (2,)])
+def test_successive_feeds_give_the_register_of_their_union_despite_stops_and_repeats(frame, workspace):
+    left = frame("k int, v int", (1, 0), (2, 0), (3, 0), (4, 0), (5, 0))
+    right = frame("k int, v int", (1, 9), (2, 9), (3, 0), (4, 0), (5, 0))
+    pair, now = align(left, right, keys=["k"]), datetime(2026, 1, 1)
+
+    def feed(*events):
+        schema = "event_id int, origin string, op string, k int, v int, event_time timestamp_ntz"
+        return ChangeFeed(frame(schema, *((*event, now) for event in events)), ["k"], ["v"])
+
+    first = feed((5, "new", "upsert", 2, 9), (6, "new", "upsert", 4, 7))
+    register = update_register(pair, first, workspace)
+    assert_same_rows(register, [(1, "open", False), (2, "resolved", True), (4, "new", True)])
+    second = feed((7, "old", "delete", 3, None), (8, "old", "upsert", 4, 7), (1, "new", "upsert", 2, 8))
+    with stopped_at("register/changes/batch=1"):
+        update_register(pair, second, workspace)
     for _ in range(2):
-        register = update_register(pair, feed, workspace)
+        register = update_register(pair, second, workspace)
         assert_same_rows(register, [(1, "open", False), (2, "resolved", True), (3, "new", True)])
+    assert workspace.read("register/changes/batch=2").isEmpty()
 
 
-def test_a_rerun_moves_only_the_given_months_between_published_and_held_back(frame, workspace):
-    def ledgers(*right_amounts):
+@pytest.fixture
+def ledgers(frame):
+    def with_right_amounts(*amounts):
         days = [JANUARY, FEBRUARY, MARCH, None]
-        left, right = (frame("day date, amount int", *zip(days, n, strict=True)) for n in ([1] * 4, right_amounts))
-        return align(left, right)
+        return align(*(frame("day date, amount int", *zip(days, side, strict=True)) for side in ([1] * 4, amounts)))
 
-    def days_in(table):
-        return workspace.read(table).select("day")
+    return with_right_amounts
 
-    sign_off_months(ledgers(1, 1, 0, 1), "day", workspace)
-    assert_same_rows(days_in("published"), [(JANUARY,), (FEBRUARY,)])
-    assert_same_rows(days_in("held_back"), [(MARCH,), (None,)])
 
+def assert_signed_off(workspace, published, held_back):
+    assert_same_rows(published_rows(workspace), [(day, 1) for day in published])
+    assert_same_rows(held_back_rows(workspace), [(day, 1) for day in held_back])
+
+
+def test_a_rerun_moves_only_the_given_months_and_a_stop_at_any_write_moves_none(ledgers, workspace):
+    sign_off_months(ledgers(1, 1, 0, 1), "day", workspace)
     corrected, months = ledgers(0, 0, 1, 1), [date(2024, 2, 15), MARCH]
-    with stopped_at("verdicts/run=000001"):
-        sign_off_months(corrected, "day", workspace, months=months)
+    for table in ("published", "held_back", "layout", "verdicts"):
+        with stopped_at(f"{table}/run=000001"):
+            sign_off_months(corrected, "day", workspace, months=months)
+        assert_signed_off(workspace, [JANUARY, FEBRUARY], [MARCH, None])
     verdicts = sign_off_months(corrected, "day", workspace, months=months)
-    assert_same_rows(days_in("published"), [(JANUARY,), (MARCH,)])
-    assert_same_rows(days_in("held_back"), [(FEBRUARY,), (None,)])
+    assert_signed_off(workspace, [JANUARY, MARCH], [FEBRUARY, None])
     passed = {JANUARY: True, FEBRUARY: False, MARCH: True, None: False}
     assert_same_rows(verdicts.select("month_start", "passed"), passed.items())
 
 
+def test_the_published_table_can_be_read_when_no_month_passes(ledgers, workspace):
+    sign_off_months(ledgers(0, 0, 0, 0), "day", workspace)
+    assert_signed_off(workspace, [], [JANUARY, FEBRUARY, MARCH, None])
+
+
 @pytest.mark.parametrize(("lost", "passed"), [(1, True), (2, False)])
 def test_a_month_passes_at_exactly_the_tolerance(spark, workspace, lost, passed):
     left, right = (spark.range(start, 100).selectExpr("id", "DATE '2024-01-05' AS day") for start in (lost, 0))

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from tieout import Workspace
-from tieout.sources.scratch import shared_folder, staged
+from tieout.sources.scratch import LoopState, shared_folder, staged
 
 
 def session(master, configured_folder):
@@ -37,3 +37,15 @@ def test_staged_tables_and_fresh_workspaces_lie_in_the_shared_folder(spark):
     first, second = Workspace.fresh(spark, "job"), Workspace.fresh(spark, "job")
     assert first.root.startswith(shared_folder(spark))
     assert first.root != second.root
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    def stages():
+        return set(Path(shared_folder(spark).removeprefix("file:")).glob("tieout/stage-*"))
+
+    stage, rows = LoopState(), staged(spark.range(3))
+    before = stages()
+    for _ in range(3):
+        rows = stage(rows.selectExpr("id + 1 AS id"))
+    assert before < stages() and len(stages() - before) == 1
+    assert sorted(row.id for row in rows.collect()) == [3, 4, 5]

@@ -11,12 +11,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
-from tests.support import assert_matches_sql, assert_same_rows
-from tieout import align
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, task_loads
+from tieout import Workspace, align
 from tieout.queries import insurer, streams
+from tieout.sources.batch_tables import REMOVED, MergeTable
+from tieout.streaming import dual_run as dual_run_module
+from tieout.streaming import load_check as load_check_module
 from tieout.streaming.break_alerts import stream_break_alerts
 from tieout.streaming.dual_run import stream_dual_run_match
-from tieout.streaming.job import REMOVED, MergeTable
 from tieout.streaming.load_check import stream_load_check
 from tieout.streaming.replica import stream_replica
 from tieout.streaming.table_diff import stream_table_diff
@@ -81,7 +83,7 @@ def load_check(inbox, workspace):
 
 
 def dual_run(inbox, workspace):
-    return stream_dual_run_match(inbox.feed(), workspace)
+    return stream_dual_run_match(inbox.feed(), workspace, period_seconds=1800)
 
 
 def window_totals(inbox, workspace):
@@ -89,7 +91,20 @@ def window_totals(inbox, workspace):
 
 
 def break_alerts(inbox, workspace):
-    return stream_break_alerts(inbox.feed(), workspace)
+    return stream_break_alerts(inbox.feed(), workspace, period_seconds=1800)
+
+
+def events(spark, ids: range, seconds_apart: int):
+    """Events of one version that the two systems publish in turn."""
+    return spark.range(ids.start, ids.stop).selectExpr(
+        "id AS event_id",
+        "IF(id % 2 = 0, 'new', 'old') AS origin",
+        "'upsert' AS op",
+        f"timestampadd(SECOND, id * {seconds_apart}, TIMESTAMP_NTZ '{NOON}') AS event_time",
+        "1L AS version_id",
+        "string(id DIV 3) AS status",
+        "CAST(5 AS DECIMAL(12, 2)) AS premium",
+    )
 
 
 def crash_before_commit(job):
@@ -126,6 +141,35 @@ def test_batches_restarts_and_a_replay_do_not_change_the_result(inbox, workspace
     assert_matches_sql(result, statement, odd_tables)
 
 
+@pytest.mark.parametrize("build", [dual_run, break_alerts])
+def test_the_rows_that_a_batch_reads_do_not_grow_with_the_history(spark, inbox, workspace, monkeypatch, build):
+    rows_read, read_parts = [], Workspace.read_parts
+
+    def counting_reads(self, *arguments):
+        rows = read_parts(self, *arguments)
+        rows_read[-1] += sum(pq.read_metadata(file).num_rows for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Workspace, "read_parts", counting_reads)
+    job = build(inbox, workspace)
+    for batch_id in range(10):
+        rows_read.append(0)
+        job.handle_batch(events(spark, range(200 * batch_id, 200 * batch_id + 200), seconds_apart=9), batch_id)
+    assert rows_read[-1] < rows_read[2] + 20
+
+
+def test_a_burst_on_one_version_is_paired_by_several_tasks(spark):
+    burst = events(spark, range(2400), seconds_apart=0)
+    loads = task_loads(dual_run_module._pairs(burst, burst.limit(0), insurer.policy_feed(burst), 600))
+    assert sum(loads) == 1200**2 and loads[0] < 0.8 * sum(loads)
+
+
+def test_a_batch_of_the_load_check_reads_only_its_range_of_standing_keys(spark, workspace):
+    standing = workspace.write("standing", spark.range(1000))
+    in_range = standing.where(load_check_module._key_ranges(spark.range(10, 20, numPartitions=1)))
+    assert "GreaterThanOrEqual(id,10), LessThanOrEqual(id,19)" in plan_of(in_range)
+
+
 def test_a_batch_of_the_load_check_can_split_hot_keys(inbox, workspace):
     adaptive = []
 
@@ -166,7 +210,7 @@ def test_late_events_are_set_aside_once_even_with_bounded_state(inbox, workspace
     assert_same_rows(workspace.read("late_events").select("event_id"), [(2,)])
 
 
-def test_a_merge_table_reads_the_same_across_snapshots_and_replays(frame, workspace):
+def test_a_merge_table_reads_the_same_across_snapshots_and_replays_and_prunes_itself(frame, workspace):
     table = MergeTable(workspace, "table", StructType.fromDDL("k int, v string"), ["k"], snapshot_every=2)
     table.load_once(frame("k int, v string", (1, "a"), (1, "b"), (2, "a"), (2, "a"), (None, "a")))
     batches = [
@@ -178,6 +222,7 @@ def test_a_merge_table_reads_the_same_across_snapshots_and_replays(frame, worksp
     ]
     for batch_id in (0, 1, 1, 2, 3, 4):
         table.merge(frame(f"k int, v string, {REMOVED} boolean", *batches[batch_id]), batch_id)
-    assert workspace.parts("table/snapshots") == ["batch=-1", "batch=1", "batch=3"]
+    assert workspace.parts("table/snapshots") == ["batch=1", "batch=3"]
+    assert workspace.parts("table/changes") == [f"batch={batch_id}" for batch_id in (1, 2, 3, 4)]
     assert_same_rows(table.read(before=3), [(1, "c"), (2, "a"), (2, "a")])
     assert_same_rows(table.read(), [(1, "c"), (2, "a"), (2, "a"), (3, "e"), (4, "f")])

@@ -1,67 +1,76 @@
 """Keeps a register of broken keys current from a change feed, without comparing everything again.
 
-A key is broken if the two sides hold different sets of distinct rows for it. Tables in the
-workspace: ``first_run``, the broken keys of the tables as they stand, and ``register``.
+A key is broken if the two sides hold different sets of distinct rows for it. The workspace's table
+``register`` has a row for every key that the first run found broken or that a feed has named since,
+with each side's deciding event. An update commits only the rows that it changes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.errors import ComparisonError
 from tieout.operators.rows import ONE_SIDED, row_tally
 from tieout.plans.alignment import Side, TablePair, named, slots
 from tieout.plans.joins import broadcast_if_small, lookup
+from tieout.plans.reshaping import united
+from tieout.sources.batch_tables import REMOVED, MergeTable
 from tieout.sources.feed import UPSERT, ChangeFeed, latest
 from tieout.sources.workspace import Workspace
 
 
-def open_register(pair: TablePair, workspace: Workspace) -> DataFrame:
-    """Compare the whole tables, unless this workspace has done so before, and return the broken keys."""
-    return workspace.write_once("first_run", lambda: _broken_keys(pair).select(*named(pair.keys)))
-
-
 def update_register(pair: TablePair, feed: ChangeFeed, workspace: Workspace) -> DataFrame:
-    """Apply all changes since the tables were copied, and return the register.
+    """Merge a feed's changes into the register, and return the keys that were or are broken.
+
+    The first call with a workspace compares the whole tables. Later calls take the same tables and
+    need only the new events; repeated or late ones change nothing that a later one decided.
 
-    Each side's latest event for a key replaces that side's rows, or deletes them. The register has
-    every key that was or is broken: its ``outcome`` is ``new``, ``open`` or ``resolved``, and
-    ``touched`` tells whether the feed named it. It is derived from the first run and the feed, so
-    repeating an update gives the same register.
+    Each side's latest event for a key replaces that side's rows, or deletes them. A key's ``outcome``
+    is ``new``, ``open`` or ``resolved`` against the first run, and ``touched`` tells whether a feed named it.
     """
     if pair.all_shared(feed.key) != pair.keys or pair.all_shared(feed.values) != pair.columns:
         raise ComparisonError("The feed must have the same key and value columns as the tables, in the same order")
-    key_slots = slots(pair.keys)
-    was_broken = open_register(pair, workspace).toDF(*key_slots)
-    decisions = broadcast_if_small(
+    key_slots, event = slots(pair.keys), F.struct("event_time", "event_id", feed.content.alias("content"))
+    arrived = (
         feed.of_both_sides()
         .where(feed.is_change)
         .groupBy(*feed.key_columns)
-        .agg(latest(feed.content, feed.from_left), latest(feed.content, feed.from_right))
+        .agg(latest(event, feed.from_left), latest(event, feed.from_right))
         .toDF(*key_slots, "left", "right")
     )
+    first_run = _broken_keys(pair).selectExpr("*", "true AS was_broken", "true AS is_broken")
+    first_run = united([first_run, arrived.limit(0)])
+    register = MergeTable(workspace, "register", first_run.schema, key_slots)
+    register.load_once(first_run)
+
+    with_stored = lookup(arrived.toDF(*key_slots, "new_left", "new_right"), register.read(), key_slots)
+    is_news = F.expr("NOT (left <=> greatest(left, new_left) AND right <=> greatest(right, new_right))")
+    decisions = broadcast_if_small(
+        with_stored.where(is_news).selectExpr(
+            *key_slots,
+            "was_broken IS TRUE AS was_broken",
+            *(f"greatest({side.name}, new_{side.name}) AS {side.name}" for side in pair.sides),
+        )
+    )
 
     def changed_rows(side: Side) -> DataFrame:
-        event = F.col(side.name)
-        untouched = lookup(side.rows, decisions, key_slots, "inner").where(event.isNull())
-        upserted = decisions.where(event["op"] == UPSERT).select(*key_slots, *(event[name] for name in feed.values))
+        content = F.col(side.name)["content"]
+        untouched = lookup(side.rows, decisions, key_slots, "inner").where(content.isNull())
+        upserted = decisions.where(content["op"] == UPSERT).select(*key_slots, *(content[name] for name in feed.values))
         return untouched.select(*slots(pair.row_columns)).union(upserted)
 
-    is_broken = _broken_keys(pair.with_rows(changed_rows(pair.left), changed_rows(pair.right)))
-    facts = (
-        was_broken.withColumn("fact", F.lit("was_broken"))
-        .union(is_broken.withColumn("fact", F.lit("is_broken")))
-        .union(decisions.select(*key_slots, F.lit("touched")))
-    )
-    outcome = "CASE WHEN NOT was_broken THEN 'new' WHEN is_broken OR NOT touched THEN 'open' ELSE 'resolved' END"
-    register = (
-        facts.groupBy(*key_slots)
-        .agg(*(F.bool_or(F.col("fact") == fact).alias(fact) for fact in ("was_broken", "is_broken", "touched")))
-        .where("was_broken OR is_broken")
-        .select(*named(pair.keys), F.expr(outcome).alias("outcome"), "touched")
-    )
-    return workspace.write("register", register)
+    broken = _broken_keys(pair.with_rows(*map(changed_rows, pair.sides))).withColumn("is_broken", F.lit(True))
+    changes = lookup(decisions, broken, key_slots).fillna({"is_broken": False})
+    register.merge(changes.withColumn(REMOVED, F.lit(False)), register.next_batch())
+    return register.read().where("was_broken OR is_broken").select(*named(pair.keys), *_status())
+
+
+def _status() -> list[Column]:
+    return [
+        F.expr("CASE WHEN NOT was_broken THEN 'new' WHEN is_broken THEN 'open' ELSE 'resolved' END AS outcome"),
+        F.expr("left IS NOT NULL OR right IS NOT NULL AS touched"),
+    ]
 
 
 def _broken_keys(pair: TablePair) -> DataFrame:

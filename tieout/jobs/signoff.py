@@ -1,8 +1,9 @@
 """Reconciles a ledger month by month and publishes only the months that pass.
 
-Tables in the workspace: ``published`` and ``held_back``, both partitioned by ``month_start``, and
-``verdicts``, which gains a part with every run. A month's rows are written aside and swapped in by
-renaming their folder, and verdicts are recorded last, so a run that was stopped is simply started again.
+Each run writes its months aside, to ``published/run=N`` and ``held_back/run=N`` in the workspace, both
+divided by ``month_start``. It then commits ``verdicts/run=N``, which names for every month the run that
+holds its rows. ``published_rows`` and ``held_back_rows`` go by the last committed verdicts, so a run takes
+effect at once or not at all, on any file system. A run that was stopped is simply started again.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.errors import ComparisonError
 from tieout.functions.names import with_distinct_names
 from tieout.functions.timestamps import month_start
 from tieout.functions.values import any_of
@@ -55,16 +57,44 @@ def sign_off_months(
         pair = pair.where(_within(day.value, months))
     judged = _judge(pair, day, tolerance_percent)
     one_row_per_month = judged.collect()
-    passed = {row[MONTH] for row in one_row_per_month if row["passed"] and row["left_rows"]}
-    failed = {row[MONTH] for row in one_row_per_month if not row["passed"] and row["left_rows"]}
+    passed = {row[MONTH] for row in one_row_per_month if row["passed"]}
+    failed = {row[MONTH] for row in one_row_per_month} - passed
+    committed = workspace.parts("verdicts")
+    run = f"run={len(committed):06d}"
 
     def place(table: str, placed: Months) -> None:
-        rows = pair.left.rows.withColumn(MONTH, month_start(day.value)).where(_among(placed))
-        _replace_months(workspace, table, rows.select(*pair.left.original_columns(), MONTH), placed, months)
+        rows = pair.left.rows.where(_within(day.value, placed)).withColumn(MONTH, month_start(day.value))
+        rows = with_distinct_names(rows.select(*pair.left.original_columns(), MONTH))
+        workspace.write_partitioned(f"{table}/{run}", rows, MONTH)
 
-    run_together(pair.spark, [partial(place, "published", passed), partial(place, "held_back", failed)])
+    keep_layout = partial(workspace.write, f"layout/{run}", pair.left.original().limit(0))
+    run_together(pair.spark, [partial(place, "published", passed), partial(place, "held_back", failed), keep_layout])
+
+    verdicts = literal_rows(pair.spark, one_row_per_month, judged.schema).withColumn("run", F.lit(run))
+    if committed and months is not None:
+        verdicts = verdicts.union(workspace.read(f"verdicts/{committed[-1]}", verdicts.schema).where(~_among(months)))
+    verdicts = workspace.write(f"verdicts/{run}", verdicts.hint("rebalance"))
     logger.info("Published %d months and held back %d", len(passed), len(failed))
-    return _record(workspace, literal_rows(pair.spark, one_row_per_month, judged.schema), months)
+    return verdicts.drop("run")
+
+
+def published_rows(workspace: Workspace) -> DataFrame:
+    """The left rows of the months that passed, of which there may be none."""
+    return _signed_off_rows(workspace, "published", "passed")
+
+
+def held_back_rows(workspace: Workspace) -> DataFrame:
+    """The left rows of all other months."""
+    return _signed_off_rows(workspace, "held_back", "NOT passed")
+
+
+def _signed_off_rows(workspace: Workspace, table: str, condition: str) -> DataFrame:
+    committed = workspace.parts("verdicts")
+    if not committed:
+        raise ComparisonError(f"No sign-off has finished in {workspace.root}")
+    months = workspace.read(f"verdicts/{committed[-1]}").where(f"{condition} AND left_rows > 0").collect()
+    parts = [f"{month.run}/{MONTH}={month[MONTH] or _NULL_PARTITION}" for month in months]
+    return workspace.read_parts(table, parts, workspace.read(f"layout/{committed[-1]}").schema)
 
 
 def _judge(pair: TablePair, day: AlignedColumn, tolerance_percent: float) -> DataFrame:
@@ -83,26 +113,6 @@ def _judge(pair: TablePair, day: AlignedColumn, tolerance_percent: float) -> Dat
     )
 
 
-def _replace_months(workspace: Workspace, table: str, rows: DataFrame, placed: Months, redone: Months | None) -> None:
-    """Make ``rows`` the table's content for the redone months, emptying those that no longer belong."""
-    with_distinct_names(rows)
-    stale = set(workspace.partitions(table)) - _folders(placed)
-    for folder in stale if redone is None else stale & _folders(redone):
-        workspace.write(f"{table}/{folder}", rows.drop(MONTH).limit(0))
-    workspace.replace_partitions(table, rows, MONTH)
-
-
-def _record(workspace: Workspace, verdicts: DataFrame, redone: Months | None) -> DataFrame:
-    runs = workspace.parts("verdicts")
-    if runs and redone is not None:
-        verdicts = verdicts.union(workspace.read(f"verdicts/{runs[-1]}", verdicts.schema).where(~_among(redone)))
-    return workspace.write(f"verdicts/run={len(runs):06d}", verdicts.hint("rebalance"))
-
-
-def _folders(months: Months) -> set[str]:
-    return {f"{MONTH}={month.isoformat() if month else _NULL_PARTITION}" for month in months}
-
-
 def _among(months: Months) -> Column:
     return F.when(F.isnull(MONTH), None in months).otherwise(F.col(MONTH).isin([month for month in months if month]))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tieout.plans.joins import lookup
 from tieout.plans.reshaping import united
-from tieout.sources.scratch import counted, measured, staged
+from tieout.sources.scratch import LoopState, counted, measured, staged
 
 WORTH_PRUNING = 200_000
 
@@ -59,8 +59,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). Neither step adds edges, and both need only a minimum per node.
     """
-    edges = links.toDF("one", "other").where("one <> other")
-    edges = staged(edges.selectExpr("greatest(one, other) AS high", "least(one, other) AS low").distinct())
+    edges, stage = links.toDF("one", "other").where("one <> other"), LoopState()
+    edges = stage(edges.selectExpr("greatest(one, other) AS high", "least(one, other) AS low").distinct())
     while True:
         hoisted = lookup(edges, _smallest_neighbours(edges, "low"), ["low"]).selectExpr(
             "high", "coalesce(smallest, low) AS low", "smallest IS NOT NULL AS moved"
@@ -69,7 +69,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             "IF(low = smallest, high, low) AS high", "smallest AS low", "moved OR low <> smallest AS moved"
         )
         merged = gathered.groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        edges, figures = measured(merged, lambda rows: staged(rows.drop("moved")), moved=F.count_if("moved"))
+        edges, figures = measured(merged, lambda rows: stage(rows.drop("moved")), moved=F.count_if("moved"))
         if not figures["moved"]:
             return edges.toDF("node", "component")
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.names import quoted
-from tieout.functions.timestamps import as_instant
+from tieout.functions.timestamps import as_instant, epoch_seconds
 from tieout.functions.values import trimmed
 
 UPSERT = "upsert"
@@ -52,11 +52,21 @@ class ChangeFeed:
         """A struct of what the event says, as it is compared: its ``op`` and values, trimmed."""
         return F.struct(*trimmed(self.events, ["op", *self.values]))
 
+    @property
+    def essentials(self) -> list[str]:
+        """The columns that say what happened and when, without those about the delivery."""
+        return [quoted(name) for name in ("event_id", "origin", "op", "event_time", *self.key, *self.values)]
+
     def of_both_sides(self) -> DataFrame:
         """The events of the two compared systems; other origins are ignored."""
         return self.events.where(self.from_left | self.from_right)
 
 
+def event_period(seconds: int) -> Column:
+    """The number of the period of that length in which an event happened."""
+    return F.floor(epoch_seconds(F.col("event_time")) / seconds).cast("long")
+
+
 def latest(payload: Column, where: Column | None = None) -> Column:
     """Aggregate: the payload of the latest event that meets the condition, or null."""
     position = F.struct("event_time", "event_id")

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tieout.sources.files import discard
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -46,9 +48,23 @@ def staged(rows: DataFrame) -> DataFrame:
     A checkpoint keeps the size estimate of the plan that made it, and repeated self-joins square
     that estimate until planning stalls. A written table starts again from its true size.
     """
-    folder = fresh_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return LoopState()(rows)
+
+
+class LoopState:
+    """Stages each pass's state like ``staged``, and then deletes the table that it wrote for the pass before."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        spark, superseded = rows.sparkSession, self._folder
+        folder = fresh_folder(spark, "stage")
+        rows.write.parquet(folder)
+        self._folder = folder
+        if superseded:
+            discard(spark, superseded)
+        return spark.read.schema(rows.schema).parquet(folder)
 
 
 def measured(

@@ -52,10 +52,6 @@ class Workspace:
         markers = matching(self.spark, f"{self.path(table)}/*/{_FINISHED_MARKER}")
         return sorted(marker.split("/")[-2] for marker in markers)
 
-    def partitions(self, table: str) -> list[str]:
-        """The ``column=value`` folders of a partitioned table."""
-        return sorted(folder.split("/")[-1] for folder in matching(self.spark, f"{self.path(table)}/*=*"))
-
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         return ParquetTable(self.path(table)).read(self.spark, schema)
 
@@ -76,8 +72,9 @@ class Workspace:
         """Return the table, building it first unless an earlier attempt finished it."""
         return self.read(table) if self.has(table) else self.write(table, build())
 
-    def replace_partitions(self, table: str, rows: DataFrame, column: str) -> None:
-        """Swap in the partitions that ``rows`` has values for, each as a whole, and keep the others."""
+    def write_partitioned(self, table: str, rows: DataFrame, column: str) -> None:
+        """Store ``rows`` in place of any earlier content, in one ``column=value`` folder per value."""
         # Rebalancing gathers a small partition into one file and still splits a large one.
         writer = rows.hint("rebalance", quoted(column)).write.partitionBy(column)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.option(_WRITE_MARKER, True).parquet(self.path(table))

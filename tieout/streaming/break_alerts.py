@@ -1,81 +1,127 @@
 """Raises an alert when two running systems disagree about a record for too long.
 
-Tables in the workspace: ``alerts``, and ``events`` with the history that they are derived from. A
-late event can rewrite any part of a record's past, and one record may have more events than a state
-entry or a task can hold. So the history is a table, and each batch works out the breaks of just the
-records that it touches, with scans that split a long history over many tasks.
+A late event can rewrite any part of a record's past, and one record may have more events than a
+state entry or a task can hold. So the workspace keeps three tables: ``alerts``; ``events``, by period;
+and ``closings``, one row per record with its state at the end of each period in which it had events.
+A batch resumes each record that it touches from the closing before its earliest event, and so reads
+only the periods from there on. The scans split a long history over many tasks.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.names import quoted
 from tieout.functions.timestamps import seconds_between
-from tieout.plans.joins import broadcast_if_small, lookup
+from tieout.plans.joins import lookup
 from tieout.plans.ordered import in_order
-from tieout.sources.feed import ChangeFeed, latest
+from tieout.sources.batch_tables import REMOVED, AppendTable, MergeTable, PeriodTable
+from tieout.sources.feed import ChangeFeed, event_period, latest
+from tieout.sources.scratch import checkpointed
 from tieout.sources.workspace import Workspace
-from tieout.streaming.job import REMOVED, AppendTable, MergeTable, StreamJob
+from tieout.streaming.job import StreamJob
+
+# A touched record is followed twice, with and without the batch. The difference is what the batch changes.
+_WITH_BATCH = "with_batch"
 
 
-def stream_break_alerts(feed: ChangeFeed, workspace: Workspace, tolerated_seconds: int = 900) -> StreamJob:
+def stream_break_alerts(
+    feed: ChangeFeed, workspace: Workspace, tolerated_seconds: int = 900, period_seconds: int = 86_400
+) -> StreamJob:
     """Keep the breaks that are still open or lasted more than ``tolerated_seconds``.
 
-    An alert is corrected or withdrawn when a late event changes it.
+    A break lasts while the two sides' latest events for a key differ; a side that has published nothing
+    differs from every state. An alert is corrected or withdrawn when a late event changes it. A
+    workspace must keep its ``period_seconds``; shorter periods mean fewer rows but more files per batch.
     """
-    needed = ("event_id", "origin", "op", "event_time", *feed.key, *feed.values)
-    events = feed.of_both_sides().select(*map(quoted, needed))
-    history = AppendTable(workspace, "events", events.schema)
+    events, period = feed.of_both_sides().select(*feed.essentials), event_period(period_seconds)
+    history = PeriodTable(AppendTable(workspace, "events", events.schema), period)
     alert_schema = events.selectExpr(*feed.key_columns, "event_time AS opened_at", "event_time AS closed_at").schema
     alerts = MergeTable(workspace, "alerts", alert_schema, [*feed.key, "opened_at"])
+    closing = _closing(period, _state(feed), _state(feed), F.col("event_time"))
+    closing_schema = events.select(*feed.key_columns, F.array(closing).alias("closings")).schema
+    closings = MergeTable(workspace, "closings", closing_schema, feed.key)
     too_long = F.isnull("closed_at") | (seconds_between(F.col("opened_at"), F.col("closed_at")) > tolerated_seconds)
 
     def handle_batch(rows: DataFrame, batch_id: int) -> None:
-        touched = broadcast_if_small(history.append(rows, batch_id).select(*feed.key_columns).distinct())
-        their_events = lookup(history.read(), touched, feed.key, "left_semi")
-        earlier = lookup(alerts.read(before=batch_id), touched, feed.key, "left_semi")
-        current = breaks(replace(feed, events=their_events)).where(too_long)
-        alerts.merge(_corrections(earlier, current, feed), batch_id)
+        new, _ = history.append(rows, batch_id)
+        touched = checkpointed(_touched(new, closings.read(before=batch_id), feed, period))
+        reopened = [number for (number,) in touched.select(F.explode("reopened")).distinct().collect()]
+        stored = lookup(history.read(reopened, before=batch_id), touched.drop("kept", "reopened"), feed.key, "inner")
+        moments = checkpointed(_moments(new, stored.where(period >= F.col("since")).drop("since"), touched, feed))
+        spells = moments.groupBy(*feed.key_columns, _WITH_BATCH, "agreed_at_before").agg(
+            F.expr("min(IF(agreed_at IS NULL, event_time, NULL)) AS opened_at"), F.min("agreed_at").alias("closed_at")
+        )
+        alerts.merge(_corrections(spells.where(F.isnotnull("opened_at") & too_long), feed), batch_id)
+        closings.merge(_closings(moments, spells, touched, feed, period), batch_id)
 
     return StreamJob(workspace, events, "append", handle_batch, alerts.read)
 
 
-def breaks(feed: ChangeFeed) -> DataFrame:
-    """Every period in which the two sides' latest events for a key differ, from a table of events.
+def _state(feed: ChangeFeed) -> Column:
+    return F.struct("event_time", feed.content.alias("content"))
 
-    A side that has published nothing yet differs from every state. ``closed_at`` is null while the
-    break lasts. The moments of one break are those that follow the same moment of agreement.
-    """
-    state = F.struct("event_time", feed.content.alias("content"))
-    moments = (
-        feed.of_both_sides()
-        .groupBy(*feed.key_columns, "event_time")
-        .agg(latest(state, feed.from_left).alias("left"), latest(state, feed.from_right).alias("right"))
+
+def _closing(period: Column, left: Column, right: Column, holds_since: Column) -> Column:
+    """Both sides' states, and when they began to differ or, if they agree, the moment of the last event."""
+    return F.struct(period.alias("period"), left.alias("left"), right.alias("right"), holds_since.alias("event_time"))
+
+
+def _touched(new: DataFrame, closings: DataFrame, feed: ChangeFeed, period: Column) -> DataFrame:
+    """Each key's earliest period in the batch, its closings that are ``kept``, and the periods that are not."""
+    earliest = new.groupBy(*feed.key_columns).agg(F.min(period).alias("since"))
+    return lookup(earliest, closings, feed.key).selectExpr(
+        *feed.key_columns,
+        "since",
+        "filter(closings, closing -> closing.period < since) AS kept",
+        "filter(closings.period, period -> period >= since) AS reopened",
+    )
+
+
+def _moments(new: DataFrame, stored: DataFrame, touched: DataFrame, feed: ChangeFeed) -> DataFrame:
+    """Both sides' states at each moment. The moments of one break follow the same moment of agreement."""
+    events = new.withColumn(_WITH_BATCH, F.lit(True)).union(_both_ways(stored))
+    changes = events.groupBy(*feed.key_columns, _WITH_BATCH, "event_time").agg(
+        latest(_state(feed), feed.from_left).alias("left"), latest(_state(feed), feed.from_right).alias("right")
     )
-    agree = F.expr("coalesce(left, left_before).content = coalesce(right, right_before).content")
+    resumed = touched.where("array_size(kept) > 0").selectExpr(*feed.key_columns, "inline(slice(kept, -1, 1))")
     return (
-        in_order(moments, feed.key, ["event_time"])
+        in_order(changes.unionByName(_both_ways(resumed.drop("period"))), [*feed.key, _WITH_BATCH], ["event_time"])
         .with_earlier_max("left", "right")
-        .with_columns(agreed_at=F.when(agree, F.col("event_time")))
+        .with_columns(left=F.coalesce("left", "left_before"), right=F.coalesce("right", "right_before"))
+        .with_columns(agreed_at=F.expr("IF(left.content = right.content, event_time, NULL)"))
         .with_earlier_max("agreed_at")
-        .rows.groupBy(*feed.key_columns, "agreed_at_before")
-        .agg(F.expr("min(IF(agreed_at IS NULL, event_time, NULL)) AS opened_at"), F.min("agreed_at").alias("closed_at"))
-        .where("opened_at IS NOT NULL")
-        .drop("agreed_at_before")
+        .rows.select(*feed.key_columns, _WITH_BATCH, "event_time", "left", "right", "agreed_at", "agreed_at_before")
     )
 
 
-def _corrections(earlier: DataFrame, current: DataFrame, feed: ChangeFeed) -> DataFrame:
-    """The changes that turn the earlier alerts into the current ones; unchanged alerts need none."""
+def _both_ways(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_WITH_BATCH, F.explode(F.lit([False, True])))
+
+
+def _corrections(alerts: DataFrame, feed: ChangeFeed) -> DataFrame:
+    """The changes that turn the alerts without the batch into those with it; unchanged alerts need none."""
+    ending = F.struct("closed_at")
     return (
-        current.withColumn("current", F.struct("closed_at"))
-        .unionByName(earlier.withColumn("earlier", F.struct("closed_at")), allowMissingColumns=True)
-        .groupBy(*feed.key_columns, "opened_at")
-        .agg(F.max("current").alias("current"), F.max("earlier").alias("earlier"))
+        alerts.groupBy(*feed.key_columns, "opened_at")
+        .agg(
+            F.max(F.when(F.col(_WITH_BATCH), ending)).alias("current"),
+            F.max(F.when(~F.col(_WITH_BATCH), ending)).alias("earlier"),
+        )
         .where("NOT current <=> earlier")
         .select(*feed.key_columns, "opened_at", "current.closed_at", F.isnull("current").alias(REMOVED))
     )
+
+
+def _closings(moments: DataFrame, spells: DataFrame, touched: DataFrame, feed: ChangeFeed, period: Column) -> DataFrame:
+    """The touched keys' kept closings, followed by those of the periods that were followed again."""
+    placed = lookup(moments.where(_WITH_BATCH), spells, [*feed.key, _WITH_BATCH, "agreed_at_before"])
+    closing = _closing(period, F.col("left"), F.col("right"), F.coalesce("agreed_at", "opened_at"))
+    renewed = (
+        placed.groupBy(*feed.key_columns, period)
+        .agg(F.max_by(closing, "event_time").alias("closing"))
+        .groupBy(*feed.key_columns)
+        .agg(F.sort_array(F.collect_list("closing")).alias("renewed"))
+    )
+    both = "concat(coalesce(kept, array()), filter(renewed, closing -> closing.period >= since)) AS closings"
+    return lookup(touched, renewed, feed.key).selectExpr(*feed.key_columns, both, f"false AS {REMOVED}")

@@ -1,66 +1,87 @@
 """Pairs the changes that two systems publish at about the same time.
 
-Table in the workspace: ``matches``.
+Tables in the workspace: ``matches``, and ``events``, which holds each event once, by period. The stream
+keeps no other state. A batch reads only the periods next to its own events, however old the stream is.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.timestamps import epoch_seconds
-from tieout.plans.reshaping import cell, melt
-from tieout.sources.feed import ChangeFeed, each_event_once
+from tieout.plans.alignment import align
+from tieout.plans.joins import lookup
+from tieout.plans.pairing import weighted_pairs
+from tieout.plans.reshaping import cell, melt, united
+from tieout.sources.batch_tables import REMOVED, AppendTable, MergeTable, PeriodTable
+from tieout.sources.feed import ChangeFeed, event_period
 from tieout.sources.workspace import Workspace
-from tieout.streaming.job import REMOVED, MergeTable, StreamJob
+from tieout.streaming.job import StreamJob
 
 _EVENT_IDS = ("left_event_id", "right_event_id")
 
 
-def stream_dual_run_match(feed: ChangeFeed, workspace: Workspace, max_seconds: int = 600) -> StreamJob:
+def stream_dual_run_match(
+    feed: ChangeFeed, workspace: Workspace, max_seconds: int = 600, period_seconds: int = 86_400
+) -> StreamJob:
     """Pair left and right events of one key that are at most ``max_seconds`` apart.
 
     A pair's ``outcome`` is ``same`` or ``changed``. An event is listed as ``left_only`` or
     ``right_only`` as soon as it arrives, and that row is withdrawn when a partner comes, however
-    late. An outer join would instead have to give up on partners at a watermark.
+    late. An outer join would instead have to give up on partners at a watermark. A workspace must
+    keep its ``period_seconds``; shorter periods mean fewer rows but more files per batch.
     """
-    events = each_event_once(feed.of_both_sides())
-    lone = events.select(
+    events, period = feed.of_both_sides().select(*feed.essentials), event_period(period_seconds)
+    history = PeriodTable(AppendTable(workspace, "events", events.schema), period)
+    matches = MergeTable(workspace, "matches", _as_lone(events, feed).schema, _EVENT_IDS)
+    reach = ceil(max_seconds / period_seconds)
+
+    def handle_batch(rows: DataFrame, batch_id: int) -> None:
+        own_periods = [number for (number,) in rows.select(period).distinct().collect()]
+        nearby = history.read({own + step for own in own_periods for step in range(-reach, reach + 1)}, before=batch_id)
+        new, _ = history.append(lookup(rows.distinct(), nearby.select("event_id"), ["event_id"], "left_anti"), batch_id)
+        found = _as_lone(new, feed).unionByName(_pairs(new, nearby, feed, max_seconds))
+        matches.merge(_with_withdrawals(found, feed), batch_id)
+
+    return StreamJob(workspace, events, "append", handle_batch, matches.read)
+
+
+def _as_lone(events: DataFrame, feed: ChangeFeed) -> DataFrame:
+    return events.select(
         *feed.key_columns,
         F.when(feed.from_left, F.col("event_id")).alias("left_event_id"),
         F.when(feed.from_right, F.col("event_id")).alias("right_event_id"),
         F.when(feed.from_left, "left_only").otherwise("right_only").alias("outcome"),
     )
-    findings = lone.unionByName(_pairs(feed, max_seconds))
-    matches = MergeTable(workspace, "matches", findings.schema, _EVENT_IDS)
-
-    def handle_batch(found: DataFrame, batch_id: int) -> None:
-        matches.merge(_with_withdrawals(found, feed), batch_id)
-
-    return StreamJob(workspace, findings, "append", handle_batch, matches.read)
 
 
-def _pairs(feed: ChangeFeed, max_seconds: int) -> DataFrame:
-    """Join on key and time slot, so that a busy key is spread out and meets only events close in time."""
+def _pairs(new: DataFrame, stored: DataFrame, feed: ChangeFeed, max_seconds: int) -> DataFrame:
+    """The pairs with at least one new event. Key and time slot pair them, and a burst is spread over tiles."""
     seconds = epoch_seconds(F.col("event_time"))
 
     def slot(offset: int = 0) -> Column:
         return F.floor((seconds + offset) / max(1, 2 * max_seconds)).cast("long")
 
-    def side(name: str, on_side: Column, time_slots: Column) -> DataFrame:
-        event = F.struct("event_id", seconds.alias("seconds"), feed.content.alias("content"))
-        events = each_event_once(feed.events.where(on_side))
-        return events.select(*feed.key_columns, time_slots.alias("slot"), event.alias(name))
+    def side(on_side: Column, time_slots: Column, *meetings: DataFrame) -> DataFrame:
+        details = F.struct("event_id", seconds.alias("seconds"), feed.content.alias("content")).alias("__event")
+        numbered = (rows.where(on_side).withColumn("__meeting", F.lit(number)) for number, rows in enumerate(meetings))
+        return united(numbered).select(*feed.key_columns, time_slots.alias("__slot"), "__meeting", details)
 
-    left = side("left", feed.from_left, F.explode(F.sequence(slot(-max_seconds), slot(max_seconds))))
+    left = side(feed.from_left, F.explode(F.sequence(slot(-max_seconds), slot(max_seconds))), new, stored)
+    right = side(feed.from_right, slot(), new.union(stored), new)
+    pair = align(left, right, keys=[*feed.key, "__slot", "__meeting"])
+    one, other = pair.shared("__event").left, pair.shared("__event").right
     return (
-        left.join(side("right", feed.from_right, slot()), [*feed.key, "slot"])
-        .where(F.abs(F.col("left.seconds") - F.col("right.seconds")) <= max_seconds)
-        .selectExpr(
-            *feed.key_columns,
-            "left.event_id AS left_event_id",
-            "right.event_id AS right_event_id",
-            "IF(left.content = right.content, 'same', 'changed') AS outcome",
+        weighted_pairs(pair)
+        .where(F.abs(one["seconds"] - other["seconds"]) <= max_seconds)
+        .select(
+            *pair.paired_keys[: len(feed.key)],
+            one["event_id"].alias("left_event_id"),
+            other["event_id"].alias("right_event_id"),
+            F.when(one["content"] == other["content"], "same").otherwise("changed").alias("outcome"),
         )
     )
 

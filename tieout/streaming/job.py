@@ -1,28 +1,15 @@
-"""What all streaming comparisons share: a resumable query, and tables that its batches add to.
-
-Each micro-batch writes to a part named after its batch id. If Spark replays a batch after a stop,
-the replay replaces that part, so nothing is lost or doubled.
-"""
+"""A resumable streaming query whose batches write to the tables of ``tieout.sources.batch_tables``."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from tieout.functions.names import quoted
-from tieout.plans.joins import lookup
-from tieout.plans.reshaping import SHUFFLE_PARTITIONS, shuffle_width
 from tieout.sources.workspace import Workspace
 
-REMOVED = "__removed"
-_BATCH = "__batch"
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -34,105 +21,16 @@ class StreamJob:
     handle_batch: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
 
-    def start(self, state_partitions: int | None = None, **trigger: str | bool) -> StreamingQuery:
+    def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the query; ``trigger`` takes the arguments of ``DataStreamWriter.trigger``.
 
-        Spark fixes the number of ``state_partitions`` at the first start and commits every one of them
-        in every batch. It defaults to the session's shuffle partitions, but on a single machine to no
-        more than its cores.
+        A query with state keeps the number of shuffle partitions that the session had at its first start.
         """
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.handle_batch)
         writer = writer.option("checkpointLocation", self.workspace.path("checkpoint"))
-        with _state_width(self.stream.sparkSession, state_partitions):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
         self.start(availableNow=True).awaitTermination()
         return self.result()
-
-
-@dataclass(frozen=True)
-class AppendTable:
-    """A table to which each batch adds rows."""
-
-    workspace: Workspace
-    name: str
-    schema: StructType
-
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows and return them as stored."""
-        return self.workspace.write(f"{self.name}/batch={batch_id}", rows.select(*map(quoted, self.schema.names)))
-
-    def batches(self) -> list[int]:
-        """The ids of the batches that were stored completely, in ascending order."""
-        return sorted(int(part.removeprefix("batch=")) for part in self.workspace.parts(self.name))
-
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        parts = [f"batch={batch_id}" for batch_id in (self.batches() if batches is None else batches)]
-        return self.workspace.read_parts(self.name, parts, self.schema)
-
-
-class MergeTable:
-    """A table in which each batch replaces or removes the rows of some keys.
-
-    A batch stores only its changes, so its cost does not grow with the table. Reading lays the
-    changes over the last full snapshot, and a new snapshot is taken every ``snapshot_every`` batches.
-    """
-
-    def __init__(
-        self, workspace: Workspace, name: str, schema: StructType, keys: Sequence[str], snapshot_every: int = 32
-    ):
-        self.keys = list(keys)
-        self.snapshot_every = snapshot_every
-        self._snapshots = AppendTable(workspace, f"{name}/snapshots", schema)
-        change_schema = StructType(list(schema)).add(REMOVED, "boolean").add(_BATCH, "long")
-        self._changes = AppendTable(workspace, f"{name}/changes", change_schema)
-
-    def load_once(self, rows: DataFrame) -> None:
-        """Store the rows that the table starts with, which may repeat keys, unless it has some already."""
-        if not self._snapshots.batches():
-            self._snapshots.append(rows, -1)
-
-    def merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply one change per key: the key's new row, or its removal where ``REMOVED`` is true."""
-        if not any(self._layers(batch_id)):
-            changes = changes.where(~F.col(REMOVED))
-        self._changes.append(changes.withColumn(_BATCH, F.lit(batch_id).cast("long")), batch_id)
-        if len(self._layers(batch_id + 1)[1]) >= self.snapshot_every:
-            self._snapshots.append(self.read(before=batch_id + 1), batch_id)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those from ``before`` a batch, which a replay of that batch needs."""
-        snapshot, later_batches = self._layers(before)
-        if not later_batches:
-            return self._snapshots.read(snapshot)
-        changes = self._changes.read(later_batches)
-        if len(later_batches) > 1:
-            newest = F.max_by(F.struct("*"), _BATCH).alias(_BATCH)
-            changes = changes.groupBy(*map(quoted, self.keys)).agg(newest).select(f"{_BATCH}.*")
-        current = changes.where(~F.col(REMOVED)).drop(REMOVED, _BATCH)
-        if not snapshot:
-            return current
-        return lookup(self._snapshots.read(snapshot), changes, self.keys, "left_anti").unionByName(current)
-
-    def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The last snapshot, if there is one, and the batches that came after it."""
-
-        def visible(table: AppendTable) -> list[int]:
-            return [batch_id for batch_id in table.batches() if before is None or batch_id < before]
-
-        snapshot = visible(self._snapshots)[-1:]
-        return snapshot, [batch_id for batch_id in visible(self._changes) if not snapshot or batch_id > snapshot[0]]
-
-
-@contextmanager
-def _state_width(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so the change need last no longer."""
-    configured, context = shuffle_width(spark), spark.sparkContext
-    default = min(configured, context.defaultParallelism) if context.master.startswith("local") else configured
-    spark.conf.set(SHUFFLE_PARTITIONS, partitions or default)
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, configured)

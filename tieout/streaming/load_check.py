@@ -1,19 +1,26 @@
 """Checks rows against a standing table while they are being loaded.
 
-Tables in the workspace: ``exceptions`` and ``scores``.
+Tables in the workspace: ``exceptions``, ``scores`` and ``standing``, which holds the standing table's
+distinct rows as they were when the job was first set up, in order of key. A batch probes it once,
+and reads only the row groups within its own ranges of keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType
 
 from tieout.functions.names import quoted
 from tieout.functions.values import any_of, total
 from tieout.plans.alignment import TablePair, slots
 from tieout.plans.joins import broadcast_if_small, lookup
+from tieout.sources.batch_tables import AppendTable
+from tieout.sources.scratch import checkpointed
 from tieout.sources.workspace import Workspace
-from tieout.streaming.job import AppendTable, StreamJob
+from tieout.streaming.job import StreamJob
+
+_MAX_KEY_RANGES = 32
 
 
 def stream_load_check(pair: TablePair, load_column: str, workspace: Workspace) -> StreamJob:
@@ -31,26 +38,39 @@ def stream_load_check(pair: TablePair, load_column: str, workspace: Workspace) -
     shape = pair.left.original().withColumn("row_class", F.lit(""))
     exceptions = AppendTable(workspace, "exceptions", shape.schema)
     scores = AppendTable(workspace, "scores", class_counts(shape, shape).schema)
+    standing = workspace.write_once("standing", lambda: _in_key_order(pair))
 
     def handle_batch(rows: DataFrame, batch_id: int) -> None:
         batch = pair.with_rows(rows, pair.right.rows)
-        exceptional = exceptions.append(_exceptions(batch), batch_id)
+        exceptional = exceptions.append(_exceptions(batch, standing), batch_id)
         scores.append(class_counts(batch.left.original(), exceptional), batch_id)
 
     return StreamJob(workspace, pair.left.rows, "append", handle_batch, lambda: _score_per_load(scores.read(), load))
 
 
-def _exceptions(pair: TablePair) -> DataFrame:
-    """The left rows that equal no right row, with their ``row_class``.
-
-    The standing table is cut down to the batch's keys first, so that a small batch does not
-    shuffle all of it.
-    """
+def _in_key_order(pair: TablePair) -> DataFrame:
     key_slots = slots(pair.require_keys())
-    batch_keys = broadcast_if_small(pair.keyed().left.rows.select(*key_slots).distinct())
-    standing = lookup(pair.right.rows, batch_keys, key_slots, "left_semi")
-    known_rows = standing.select(*key_slots, pair.content(pair.right).alias("content")).distinct()
-    known_keys = standing.select(*key_slots, F.lit(True).alias("key_known")).distinct()
+    distinct = pair.keyed().right.rows.select(*key_slots, pair.content(pair.right).alias("content")).distinct()
+    return distinct.repartitionByRange(*key_slots, F.xxhash64("content")).sortWithinPartitions(*key_slots)
+
+
+def _key_ranges(keys: DataFrame) -> Column:
+    """A few ranges of the first key column that hold all the keys, as a predicate for the file reader."""
+    first = F.col(keys.columns[0])
+    if not isinstance(keys.schema[0].dataType, (DateType, IntegralType, StringType)):
+        return F.lit(True)
+    ranges = keys.groupBy(F.spark_partition_id() % _MAX_KEY_RANGES).agg(F.min(first), F.max(first))
+    return any_of(first.between(lowest, highest) for _, lowest, highest in ranges.collect())
+
+
+def _exceptions(pair: TablePair, standing: DataFrame) -> DataFrame:
+    """The left rows that equal no standing row, with their ``row_class``."""
+    key_slots = slots(pair.keys)
+    keys = pair.keyed().left.rows.select(*key_slots)
+    if keys.dtypes[0] == standing.dtypes[0]:
+        standing = standing.where(_key_ranges(keys))
+    known_rows = checkpointed(lookup(standing, broadcast_if_small(keys.distinct()), key_slots, "left_semi"))
+    known_keys = known_rows.select(*key_slots, F.lit(True).alias("key_known")).distinct()
     arrived = pair.left.rows.withColumn("content", pair.content(pair.left))
     unmatched = lookup(arrived, known_rows, [*key_slots, "content"], "left_anti")
     row_class = (

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.names import quoted
+from tieout.sources.batch_tables import REMOVED, MergeTable
 from tieout.sources.feed import DELETE, ChangeFeed, latest
 from tieout.sources.workspace import Workspace
-from tieout.streaming.job import REMOVED, MergeTable, StreamJob
+from tieout.streaming.job import StreamJob
 
 
 def stream_replica(starting_rows: DataFrame, feed: ChangeFeed, origin: str, workspace: Workspace) -> StreamJob:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tieout.functions.names import with_distinct_names
 from tieout.operators.rows import ONE_SIDED, row_tally, side_label
 from tieout.plans.alignment import TablePair, named
+from tieout.sources.batch_tables import REMOVED, MergeTable
 from tieout.sources.workspace import Workspace
-from tieout.streaming.job import REMOVED, MergeTable, StreamJob
+from tieout.streaming.job import StreamJob
 
 
 def stream_table_diff(pair: TablePair, workspace: Workspace) -> StreamJob:

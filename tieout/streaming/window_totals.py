@@ -12,10 +12,11 @@ from tieout.functions.names import quoted
 from tieout.functions.timestamps import SECONDS_PER_HOUR, hour_start, seconds_between
 from tieout.functions.values import total, verdict
 from tieout.plans.concurrency import run_together
+from tieout.sources.batch_tables import REMOVED, AppendTable, MergeTable
 from tieout.sources.feed import ChangeFeed, each_event_once
 from tieout.sources.scratch import checkpointed
 from tieout.sources.workspace import Workspace
-from tieout.streaming.job import REMOVED, AppendTable, MergeTable, StreamJob
+from tieout.streaming.job import StreamJob
 
 _FIGURES = ("left_events", "right_events", "left_total", "right_total", "late_events")
 
