@@ -1,6 +1,6 @@
 """The learned checks: their held-out accuracy, what they may not see, and their stored models."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import combinations
 from random import Random
@@ -14,7 +14,7 @@ from tieout import align
 from tieout.models import linkage, risk, triage
 from tieout.models.classifier import Classifier
 from tieout.models.conversion_fit import fit_conversion
-from tieout.models.rules import discover_conversion_rules
+from tieout.models.rules import CONFLICTING, UNEXPLAINED, discover_conversion_rules
 from tieout.queries import insurer, learned
 from tieout.queries import sql_parts as sql
 
@@ -71,6 +71,17 @@ def test_triage_ignores_held_out_verdicts_and_can_score_later_differences(spark,
     assert_same_rows(later, [(row.version_id, row.contract_id, row.defect_score) for row in scores])
 
 
+def test_triage_scores_do_not_depend_on_repeats_or_on_the_route_of_a_key(spark, odd_tables, workspace, request):
+    pair, context = insurer.keyed_policies(spark, odd_tables), ["product_code"]
+    reviews = insurer.read(spark, odd_tables, "diff_reviews")
+    trained = triage.train_triage_model(pair, reviews, workspace, held_out=F.lit(False), context=context)
+    scores = trained.scores.drop("label", "held_out").collect()
+    request.getfixturevalue("crowded_keys")
+    doubled = pair.with_rows(*(side.rows.union(side.rows) for side in pair.sides))
+    assert len({row.defect_score for row in scores}) > 10
+    assert_same_rows(triage.score_differences(doubled, trained.classifier, context), scores)
+
+
 def test_scores_are_neutral_unless_both_outcomes_were_seen(frame, workspace):
     pair = align(frame("k int, v int", (1, 0), (2, 0)), frame("k int, v int", (1, 1), (2, 0)), keys=["k"])
     trained = risk.train_risk_model(pair, "v", workspace, attributes=["v"], held_out=F.col("k") == 2)
@@ -97,6 +108,15 @@ def test_risk_ignores_held_out_left_values_and_scores_unseen_records(spark, fram
     assert scored[" a "] > 0.9 > scored["unheard of"] == scored[None] >= scored["b"]
 
 
+@pytest.mark.parametrize("risky", ["a", "b"])
+def test_a_harmless_second_row_does_not_hide_a_risky_one(spark, frame, workspace, risky):
+    old = spark.range(1, 600).selectExpr("id AS k", "100 AS v", "IF(id % 2 = 0, 'a', 'b') AS product")
+    old = old.union(frame(old.schema, (0, 100, "a"), (0, 100, "b")))
+    pair = align(old.withColumn("v", F.when(F.col("product") == risky, 0).otherwise(100)), old, keys=["k"])
+    scores = risk.train_risk_model(pair, "v", workspace, attributes=["product"], held_out=F.col("k") == 0).scores
+    assert [row.risk > 0.9 for row in scores.where("k = 0").collect()] == [True]
+
+
 def test_linkage_finds_held_out_people(spark, large_tables):
     on_left = {row.holder_id for row in insurer.read(spark, large_tables, "holder_new").select("holder_id").collect()}
     held_out = learned.holder_linkage_model(spark, large_tables).where("held_out").collect()
@@ -105,7 +125,7 @@ def test_linkage_finds_held_out_people(spark, large_tables):
     assert sum(row.left_id not in (None, row.right_id) for row in links) <= 0.02 * len(links)
 
 
-def test_a_stored_linkage_model_finds_renumbered_people(spark, small_tables, workspace):
+def test_a_stored_linkage_model_finds_renumbered_and_misspelt_people(spark, frame, small_tables, workspace):
     fields = ["given_name", "family_name", "street", "city"]
     pair = insurer.holders(spark, small_tables, keys=["holder_id"], columns=fields)
     trained = linkage.train_linkage_model(pair, workspace, held_out=lambda identifier: identifier % 5 == 0)
@@ -115,6 +135,16 @@ def test_a_stored_linkage_model_finds_renumbered_people(spark, small_tables, wor
     found = links.where("left_id = right_id + 1000000000").count()
     assert found >= 0.99 * trained.scores.where("left_id = right_id").count() > 800
 
+    # The household is made up for the test.
+    names = ["Katharina", "Bob", "Johannes", "Annemarie", "Ulrike", "Maximilian"]
+    schema, home = f"holder_id long, {' string, '.join(fields)} string", ("Nowak", "Lindenweg 4", "Altdorf")
+    left = frame(schema, *((number, name, *home) for number, name in enumerate(names)))
+    right = frame(schema, (10, "Katarina", *home), (12, "Johanes", *home), (15, "Maximilain", "Novak", *home[1:]))
+    household = align(left, right, keys=["holder_id"], columns=fields)
+    likeliest = sorted(linkage.link_records(household, trained.classifier, min_score=0).collect())
+    assert [link[:2] for link in likeliest] == [(10, 0), (12, 2), (15, 5)]
+    assert all(link.match_score > 0.9 for link in likeliest[:2])
+
 
 def least_error(points):
     """Some best line passes through two of the points, so trying all of those finds it."""
@@ -195,19 +225,26 @@ def test_planted_conversion_rules_are_recovered(spark):
     assert_same_rows(discover_conversion_rules(align(new, old, keys=["k"]), ["product", "region"]), expected)
 
 
-def test_a_key_with_different_rows_on_both_sides_teaches_no_rule(spark):
+def test_a_key_with_different_rows_on_both_sides_teaches_no_rule_but_is_reported(spark):
     table = spark.range(40).selectExpr("id % 20 AS k", "IF(id < 20, 'a', 'b') AS code")
-    assert discover_conversion_rules(align(table, table, keys=["k"]), []).isEmpty()
+    found = discover_conversion_rules(align(table, table, keys=["k"]), [])
+    assert_same_rows(found, [(None, "CODE", CONFLICTING, UNEXPLAINED, 40, None, None)])
 
 
-def test_a_short_list_of_rules_explains_most_differing_policy_cells(spark, small_tables):
-    rules = learned.conversion_rule_discovery(spark, small_tables).collect()
-    assert rules[0][1:4] == ("CHANNEL_NAME", 'channel_name = "AGT"', 'set to "agent"')
-    assert len(rules) <= 50
-    assert 0.9 < rules[-1].cumulative_share <= 1
-
-
-@pytest.mark.parametrize("tables", ["odd_tables", "empty_tables"])
-def test_rule_discovery_copes_with_odd_and_empty_tables(spark, request, tables):
-    rules = learned.conversion_rule_discovery(spark, request.getfixturevalue(tables)).collect()
+@pytest.mark.parametrize("tables", ["small_tables", "odd_tables", "empty_tables"])
+def test_every_differing_policy_cell_is_explained_by_a_short_list_or_reported(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    compared = [*sql.POLICY_VALUES, "channel_name", "editor_login"]
+    differing = f"WITH {sql.policy_cells(compared)} SELECT COL_NM, count(*) FROM cells WHERE COMP = 'DIFF' GROUP BY 1"
+    rows = learned.conversion_rule_discovery(spark, data_dir).collect()
+    rules, listed, explained = [row for row in rows if row.rule_no], Counter(), Counter()
+    for row in rows:
+        listed[row.COL_NM] += row.cells
+        explained[row.COL_NM] += row.cells if row.rule_no else 0
+    assert listed == dict(open_tables(data_dir).execute(differing).fetchall())
     assert all(0 < rule.hit_rate <= 1 and 0 < rule.cumulative_share <= 1 for rule in rules)
+    if tables == "small_tables":
+        assert len(rules) <= 30
+        assert rules[0].condition.startswith('channel_name = "AGT" / ')
+        assert rules[0].transformation.startswith('set to "agent" / ')
+        assert [label for label, cells in listed.items() if explained[label] < 0.5 * cells] == []

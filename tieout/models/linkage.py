@@ -1,16 +1,16 @@
 """Learns to recognise the same entity in both tables when ids cannot be trusted.
 
 Comparing all records within a block is quadratic in common names and placeholder dates. Instead,
-every combination of a record's fields is looked up on the left, and nominates a candidate if it
-singles out one left record there. Where a combination is common, the longer ones that contain it
-tell its holders apart. A logistic regression on the fields' similarities then picks among the
-candidates, so that a field with a typing error still counts.
+every combination of a record's fields is looked up on the left, and the longest ones that occur
+there nominate their holders. Where several left records share one, it is lengthened by each of
+their other fields that is spelt nearly like the record's own, until it singles one out or nothing
+tells the rest apart. A logistic regression on the fields' similarities picks among the candidates.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import combinations
 
 from pyspark.ml.feature import VectorAssembler
@@ -22,13 +22,16 @@ from tieout.functions.text import folded, similarity
 from tieout.functions.values import as_text
 from tieout.models.classifier import FEATURES, TARGET, Classifier, TrainedModel, weighted
 from tieout.plans.alignment import IS_LEFT, TablePair, is_left
+from tieout.plans.edit_distance import edit_distance_join
 from tieout.plans.joins import lookup
-from tieout.sources.scratch import checkpointed
+from tieout.plans.reshaping import united
+from tieout.sources.scratch import checkpointed, measured
 from tieout.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
 _MAX_FIELDS = 8
+_MAX_EDITS = 2
 _CLOSENESS_STEPS = 20
 
 
@@ -75,38 +78,83 @@ def _records(pair: TablePair) -> DataFrame:
 
 
 def _candidates(records: DataFrame, field_count: int) -> DataFrame:
-    """Each ``right_id`` with every ``left_id`` that a combination of its fields singles out, and the evidence."""
+    """Each ``right_id`` with every ``left_id`` that a combination of its fields nominates, and the evidence."""
     left, right = records.where(is_left()), records.where(~is_left())
     profiles = left.groupBy("fields").agg(F.min("id").alias("left_id"))
     profiles = profiles.withColumn("profile", F.xxhash64(F.to_json("fields")))
-    singled_out = (
-        _by_combination(profiles, field_count)
-        .groupBy("combination")
-        .agg(F.min("profile").alias("profile"), F.expr("min(profile) = max(profile) AS alone"))
-        .where("alone")
+    holders = _by_combination(profiles, field_count)
+    blocks = checkpointed(
+        holders.groupBy("combination").agg(
+            F.min("profile").alias("profile"), F.expr("min(profile) < max(profile) AS shared")
+        )
     )
-    nominated = lookup(_by_combination(right, field_count), singled_out, ["combination"], "inner")
-    distinct = nominated.selectExpr("id AS right_id", "fields AS right", "profile").distinct()
-    paired = lookup(distinct, profiles.withColumnRenamed("fields", "left"), ["profile"], "inner")
+
+    sought, nominations = _by_combination(right, field_count), []
+    while True:
+        found, figures = measured(_longest_found(sought, blocks), checkpointed, shared=F.count_if("shared"))
+        nominations.append(found.selectExpr("id AS right_id", "fields AS right", "profile"))
+        if not figures["shared"]:
+            break
+        sought = _lengthened(found.where("shared"), holders)
+
+    paired = lookup(united(nominations).distinct(), profiles.withColumnRenamed("fields", "left"), ["profile"], "inner")
     evidence = _evidence(field_count)
     return paired.withColumns(evidence).select("right_id", "left_id", *evidence)
 
 
 def _by_combination(records: DataFrame, field_count: int) -> DataFrame:
-    """Each record once per combination of its filled fields.
+    """Each record once per ``combination`` of its filled fields, with a bit in ``used`` for each of those.
 
     The hash of a combination ignores which field holds which value, so swapped fields still meet.
     """
+
+    def described(fields: Sequence[int]) -> str:
+        total = " + ".join(f"hashes[{field}]" for field in fields)
+        return f"struct({total} AS combination, {sum(1 << field for field in fields)} AS used)"
+
     chosen = (fields for size in range(1, field_count + 1) for fields in combinations(range(field_count), size))
-    sums = ", ".join(" + ".join(f"hashes[{field}]" for field in fields) for fields in chosen)
     return (
-        records.withColumn("hashes", F.expr("transform(fields, f -> IF(f IS NULL, NULL, shiftright(xxhash64(f), 3)))"))
-        .withColumn("combination", F.expr(f"explode(array({sums}))"))
+        records.withColumn("hashes", F.transform("fields", _value_hash))
+        .selectExpr("*", f"inline(array({', '.join(map(described, chosen))}))")
         .where("combination IS NOT NULL")
         .drop("hashes")
     )
 
 
+def _value_hash(text: Column) -> Column:
+    return F.when(text.isNotNull(), F.shiftright(F.xxhash64(text), 3))
+
+
+def _longest_found(sought: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The sought combinations that the left has, without those that a record's longer one contains."""
+    is_contained = "exists(found, other -> other.used > one.used AND (other.used & one.used) = one.used)"
+    return (
+        lookup(sought, blocks, ["combination"], "inner")
+        .groupBy("id", "fields")
+        .agg(F.expr("collect_set(struct(combination, used, profile, shared)) AS found"))
+        .selectExpr("id", "fields", f"inline(filter(found, one -> NOT {is_contained}))")
+    )
+
+
+def _lengthened(shared: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each shared combination plus one more field, in each nearly equal spelling that its holders have."""
+
+    def other_fields(rows: DataFrame) -> DataFrame:
+        fields = rows.selectExpr("*", "posexplode(fields) AS (field, text)")
+        unused = fields.where("text IS NOT NULL AND bit_get(used, field) = 0")
+        return unused.withColumn("block", F.xxhash64("combination", "field"))
+
+    own = other_fields(shared)
+    theirs = other_fields(lookup(holders, shared.select("combination").distinct(), ["combination"], "left_semi"))
+    spellings = edit_distance_join(theirs, own, _MAX_EDITS).withColumnRenamed("right_text", "text")
+    return own.join(spellings, ["block", "text"]).select(
+        "id",
+        "fields",
+        (F.col("combination") + _value_hash(F.col("left_text"))).alias("combination"),
+        F.expr("used | shiftleft(1, field) AS used"),
+    )
+
+
 def _evidence(field_count: int) -> dict[str, Column]:
     """For each right field: whether it is missing, found intact in some left field, and how close it comes."""
     evidence = {}

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from tieout.functions.changes import value_band
 from tieout.functions.names import quoted
 from tieout.models.classifier import TARGET, TRAITS, Classifier, TrainedModel, area_under_roc, trait_encoder, weighted
-from tieout.plans.alignment import IS_LEFT, AlignedColumn, TablePair, named, side_counts, slots
+from tieout.plans.alignment import AlignedColumn, TablePair, named, side_counts, slots
 from tieout.plans.joins import broadcast_if_small, lookup
-from tieout.plans.reshaping import united
 from tieout.sources.scratch import checkpointed
 from tieout.sources.workspace import Workspace
 
@@ -34,16 +33,19 @@ def train_risk_model(
 ) -> TrainedModel:
     """Train on the paired keys, store the model, and give every paired key its ``risk``.
 
-    ``attributes`` are the right columns that the model may see; of a key's several right rows it
-    sees the first in their order. ``held_out`` is a condition on the key columns; whether those keys
-    differ only measures quality.
+    ``attributes`` are the right columns that the model may see. It learns from and scores each of a
+    key's distinct right rows, and the key takes the highest risk. ``held_out`` is a condition on the
+    key columns; whether those keys differ only measures quality.
     """
     column = pair.shared(column_name)
-    outcomes = _outcomes(pair, column, [pair.column(name) for name in attributes])
+    key_slots, old = slots(pair.require_keys()), pair.right.rows
+    variants = old.select(*key_slots, _bands(old, slots(map(pair.column, attributes))).alias(_BANDS)).distinct()
+    outcomes = lookup(variants, _outcomes(pair, column), key_slots, "inner")
     records = checkpointed(outcomes.select(*named(pair.keys), _BANDS, TARGET).withColumn("held_out", held_out))
     examples = _with_traits(weighted(records.where("NOT held_out").select(_BANDS, TARGET)), len(attributes))
     classifier = Classifier.train(examples, trait_encoder(), workspace, regParam=2e-3, elasticNetParam=1.0, maxIter=15)
-    scores = _scored(records, classifier, len(attributes))
+    scored = _scored(records, classifier, len(attributes))
+    scores = scored.groupBy(*map(quoted, scored.drop(RISK).columns)).agg(F.max(RISK).alias(RISK))
     quality = area_under_roc(scores.where("held_out"), RISK)
     logger.info("Area under the ROC curve on held-out keys: %s", quality)
     scores = scores.withColumnRenamed(TARGET, f"{column.name}_differs")
@@ -55,20 +57,15 @@ def score_records(rows: DataFrame, classifier: Classifier, attributes: Sequence[
     return _scored(rows.withColumn(_BANDS, _bands(rows, attributes)), classifier, len(attributes))
 
 
-def _outcomes(pair: TablePair, column: AlignedColumn, seen: Sequence[AlignedColumn]) -> DataFrame:
+def _outcomes(pair: TablePair, column: AlignedColumn) -> DataFrame:
     """Each key that both sides have. Some pair of it differs unless all its rows hold one value."""
-    pair = pair.keyed().comparing([column])
-    key_slots, value = slots(pair.keys), f"content.{column.slot}"
-    left = pair.left.rows.select(*key_slots, pair.content(pair.left).alias("content"))
-    right = pair.right.rows.select(
-        *key_slots, pair.content(pair.right).alias("content"), _bands(pair.right.rows, slots(seen)).alias(_BANDS)
-    )
+    value = column.slot
     differs = f"count({value}) > 0 AND (count({value}) < count(*) OR min({value}) <> max({value}))"
     return (
-        united([left, right])
-        .withColumn(IS_LEFT, F.isnull(_BANDS))
-        .groupBy(*key_slots)
-        .agg(*side_counts(), F.expr(differs).alias(TARGET), F.min(_BANDS).alias(_BANDS))
+        pair.keyed()
+        .stacked([*pair.keys, column])
+        .groupBy(*slots(pair.keys))
+        .agg(*side_counts(), F.expr(differs).alias(TARGET))
         .where("left_rows > 0 AND right_rows > 0")
     )
 

@@ -3,7 +3,7 @@
 A rule reads "where the old row meets this condition, that column was transformed in this way". As
 in associative classification (Liu, Hsu and Ma, 1998), all rules with enough support are counted and
 ranked, every differing cell is credited to the best rule that explains it, and rules that are left
-with too few cells are dropped.
+with too few cells are dropped. Related rules are merged, and the cells that none explains are reported.
 
 Support is a share of a column's differing cells, and a cell has only a handful of explanations, so
 the lists of frequent values and of rules that are fetched are short whatever the size of the tables.
@@ -11,7 +11,7 @@ the lists of frequent values and of rules that are fetched are short whatever th
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations
@@ -24,13 +24,17 @@ from pyspark.sql import types as T
 from tieout.functions.hashing import row_hash
 from tieout.functions.values import any_of, as_text, total
 from tieout.models.transformations import Line, explanations, line_through, shown, spelled_out
+from tieout.operators.mismatches import column_mismatch_summary
 from tieout.plans.alignment import AlignedColumn, Side, TablePair, slots
-from tieout.plans.joins import broadcast_if_small, lookup
+from tieout.plans.joins import lookup, sized_for_lookup
 from tieout.plans.pairing import PAIRS, weighted_pairs
 from tieout.plans.reshaping import cell, melt, shuffle_width
 from tieout.sources.scratch import checkpointed, literal_rows, measured
 
 ALWAYS = "always"
+UNEXPLAINED = "unexplained"
+NO_RULE = "no rule applies"
+CONFLICTING = "the key has different rows on both sides"
 
 _RULE = ["COL_NM", "condition", "transformation"]
 _RULE_SCHEMA = "COL_NM string, condition string, transformation string"
@@ -43,13 +47,22 @@ _BITS_PER_CELL = 16
 
 @dataclass(frozen=True)
 class Rule:
-    """A rule, the differing ``cells`` that it explains, and its share of the pairs that meet its condition."""
+    """A rule, the differing ``cells`` that it explains, and the ``pairs`` that meet its condition."""
 
     column: str
     condition: str
     transformation: str
     cells: int
-    hit_rate: float
+    pairs: int
+
+    @property
+    def hit_rate(self) -> float:
+        return self.cells / self.pairs
+
+    @property
+    def is_recoding(self) -> bool:
+        """Whether it applies to one old value of the column itself, like an entry of a translation list."""
+        return self.condition.upper().startswith(f"{self.column} ") and " and " not in self.condition
 
     @property
     def wording(self) -> tuple[str, str, str]:
@@ -63,9 +76,9 @@ class Rule:
 
 
 def discover_conversion_rules(
-    pair: TablePair, attributes: Sequence[str], *, max_rules: int = 30, min_share: float = 0.02, min_cells: int = 5
+    pair: TablePair, attributes: Sequence[str], *, min_share: float = 0.02, min_cells: int = 5
 ) -> DataFrame:
-    """The ``max_rules`` most telling rules that turn right (old) values into left (new) ones.
+    """The rules that turn right (old) values into left (new) ones, largest first, and what they leave over.
 
     A condition tests one or two old values: those of the ``attributes`` and the column's own. A rule
     must explain at least ``min_cells`` cells and ``min_share`` of its column's differing cells.
@@ -73,11 +86,19 @@ def discover_conversion_rules(
     for a conversion, small for a sporadic fault. ``cumulative_share`` is the share of all differing
     cells that the rules up to this one explain.
 
-    A key with different rows on both sides is no evidence, since nothing tells which old row became
-    which new one; ``duplicate_key_report`` lists such keys.
+    The last rows have the transformation ``unexplained`` and no ``rule_no``; with them, a column's
+    ``cells`` add up to all its differing cells. They count those that no rule explains, and those of keys
+    with different rows on both sides, where nothing tells which old row became which new one.
     """
-    segmenting = [pair.column(name) for name in attributes]
-    pairs = weighted_pairs(_without_conflicts(pair, segmenting), segmenting)
+    segmenting, key_slots = [pair.column(name) for name in attributes], slots(pair.require_keys())
+    conflicts, has_conflicts = sized_for_lookup(_conflicting_keys(pair, segmenting))
+
+    def part(how: str) -> TablePair:
+        return pair.with_rows(*(lookup(side.rows, conflicts, key_slots, how) for side in pair.sides))
+
+    summary = column_mismatch_summary(part("left_semi")).collect() if has_conflicts else []
+    conflicting = Counter({row.COL_NM: row.diff_pairs for row in summary})
+    pairs = weighted_pairs(part("left_anti"), segmenting)
     pairs, differing = measured(
         pairs.withColumns({attribute.slot: as_text(attribute.right_trimmed) for attribute in segmenting}),
         checkpointed,
@@ -92,16 +113,40 @@ def discover_conversion_rules(
     claims = _claims(changes, segmenting, frequent)
     candidates = _supported_rules(claims, _pair_counts(pairs, pair.columns, segmenting, frequent), supported)
 
-    listed, explained = [], 0
-    for number, rule in enumerate(_credit_best_rules(claims, candidates, supported)[:max_rules], start=1):
-        explained += rule.cells
-        share = explained / sum(differing.values())
+    listed, explained, all_cells = [], Counter(), sum(differing.values()) + conflicting.total()
+    for number, rule in enumerate(_merged(_credit_best_rules(claims, candidates, supported)), start=1):
+        explained[rule.column] += rule.cells
+        share = explained.total() / all_cells
         listed.append((number, *map(spelled_out, rule.wording), rule.cells, rule.hit_rate, share))
-    schema = f"rule_no int, {_RULE_SCHEMA}, explained_cells bigint, hit_rate double, cumulative_share double"
+    for reason, left_over in ((NO_RULE, Counter(differing) - explained), (CONFLICTING, +conflicting)):
+        listed += [(None, label, reason, UNEXPLAINED, cells, None, None) for label, cells in sorted(left_over.items())]
+    schema = f"rule_no int, {_RULE_SCHEMA}, cells bigint, hit_rate double, cumulative_share double"
     return literal_rows(pair.spark, listed, schema)
 
 
-def _without_conflicts(pair: TablePair, segmenting: Sequence[AlignedColumn]) -> TablePair:
+def _merged(rules: Sequence[Rule]) -> list[Rule]:
+    """Join the alternatives under one condition, and then a column's recodings. Takes and gives the largest first."""
+    alternatives, recodings = defaultdict(list), defaultdict(list)
+    for rule in rules:
+        alternatives[rule.column, rule.condition].append(rule)
+    for first, *others in alternatives.values():
+        transformation = ", or ".join(rule.transformation for rule in (first, *others))
+        joined = replace(first, transformation=transformation, cells=sum(rule.cells for rule in (first, *others)))
+        recodings[joined.column, None if joined.is_recoding else joined.condition].append(joined)
+    merged = (
+        Rule(
+            column,
+            " / ".join(rule.condition for rule in cases),
+            " / ".join(rule.transformation for rule in cases),
+            sum(rule.cells for rule in cases),
+            sum(rule.pairs for rule in cases),
+        )
+        for (column, _), cases in recodings.items()
+    )
+    return sorted(merged, key=lambda rule: (-rule.cells, rule.wording))
+
+
+def _conflicting_keys(pair: TablePair, segmenting: Sequence[AlignedColumn]) -> DataFrame:
     key_slots = slots(pair.require_keys())
 
     def conflicting(side: Side) -> DataFrame:
@@ -109,8 +154,7 @@ def _without_conflicts(pair: TablePair, segmenting: Sequence[AlignedColumn]) ->
         hashes = rows.select(*key_slots, row_hash(rows.schema).alias("hash"))
         return hashes.groupBy(*key_slots).agg(F.expr("min(hash) < max(hash) AS varied")).where("varied")
 
-    on_both_sides = broadcast_if_small(conflicting(pair.left).join(conflicting(pair.right), key_slots, "left_semi"))
-    return pair.with_rows(*(lookup(side.rows, on_both_sides, key_slots, "left_anti") for side in pair.sides))
+    return conflicting(pair.left).join(conflicting(pair.right), key_slots, "left_semi").drop("varied")
 
 
 def _fact(column: AlignedColumn, value: Column) -> Column:
@@ -211,7 +255,7 @@ def _supported_rules(claims: DataFrame, pair_counts: DataFrame, supported: Colum
     counted = claims.groupBy(*_RULE).agg(F.sum("cells").alias("cells")).where(supported)
     # A condition on attributes alone also turns up under each own fact, but only with part of its pairs.
     matching = pair_counts.groupBy("condition", "own_fact").agg(F.sum("pairs").alias("pairs"))
-    rules = matching.join(F.broadcast(counted), "condition").groupBy(*_RULE, "cells").agg(F.expr("cells / max(pairs)"))
+    rules = matching.join(F.broadcast(counted), "condition").groupBy(*_RULE, "cells").agg(F.max("pairs"))
     return [Rule(*row) for row in rules.collect()]
 
 

@@ -8,17 +8,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.changes import change_kind, value_band
-from tieout.functions.values import any_of
 from tieout.jobs.waivers import DEFECT, standing_reviews
 from tieout.models.classifier import TARGET, TRAITS, Classifier, TrainedModel, area_under_roc, trait_encoder, weighted
-from tieout.plans.alignment import AlignedColumn, TablePair, distinct_columns, named, slots
+from tieout.plans.alignment import AlignedColumn, Side, TablePair, align, named, slots
 from tieout.plans.joins import lookup
-from tieout.plans.pairing import witness_pairs
+from tieout.plans.pairing import by_crowding, plain_pairs, tiled_pairs
+from tieout.plans.reshaping import cell, isolated, melt
 from tieout.sources.scratch import checkpointed
 from tieout.sources.workspace import Workspace
 
@@ -27,6 +29,8 @@ logger = logging.getLogger(__name__)
 SCORE = "defect_score"
 # Unstandardized, the penalty keeps a trait that few reviews show from gaining a large weight.
 _LEARNING = {"regParam": 1e-3, "standardization": False, "maxIter": 20}
+# Traits are numbered by a hash, which bounds the list of even the most varied key.
+_TRAIT_NUMBERS = 1 << 20
 
 
 def train_triage_model(
@@ -56,23 +60,41 @@ def score_differences(pair: TablePair, classifier: Classifier, context: Sequence
 
 
 def _describe(pair: TablePair, context: Sequence[str]) -> DataFrame:
-    """Each differing key, under slot names, with its ``TRAITS``."""
-    setting = pair.all_shared(context)
-    types = {field.name: field.dataType for field in pair.common_schema(pair.columns)}
-
-    def change(column: AlignedColumn) -> Column:
-        data_type = types[column.slot]
-        kind = change_kind(column.left_trimmed.cast(data_type), column.right_trimmed.cast(data_type), data_type)
-        return F.when(column.differs, F.array(F.lit(column.label), kind))
-
-    bands = (value_band(column.right, column.right_field.dataType) for column in setting)
-    traits = F.array(F.col("change")[0], F.concat_ws(":", "change"), *(F.concat_ws(":", "change", b) for b in bands))
-    return (
-        witness_pairs(pair.comparing(distinct_columns(*pair.columns, *setting)))
-        .where(any_of(column.differs for column in pair.columns))
-        .withColumn("change", F.explode(F.array(*map(change, pair.columns))))
-        .where("change IS NOT NULL")
-        .select(*(key.left.alias(key.slot) for key in pair.keys), F.explode(traits).alias("trait"))
-        .groupBy(*slots(pair.keys))
-        .agg(F.sort_array(F.collect_set("trait")).alias(TRAITS))
-    )
+    """Each differing key, under slot names, with the ``TRAITS`` of all its pairs."""
+    setting, key_slots, value_slots = pair.all_shared(context), slots(pair.keys), slots(pair.columns)
+    types = [field.dataType for field in pair.common_schema(pair.columns)]
+
+    def traits(pairs: DataFrame, paired: TablePair, bands: Sequence[Column]) -> DataFrame:
+        def change(position: int, column: AlignedColumn) -> Column:
+            new, old = (value.cast(types[position]) for value in (column.left_trimmed, column.right_trimmed))
+            label = F.lit(pair.columns[position].label)
+            return F.when(column.differs, F.array(label, change_kind(new, old, types[position])))
+
+        texts = F.array(F.col("change")[0], F.concat_ws(":", "change"), *(F.concat_ws(":", "change", b) for b in bands))
+        return (
+            pairs.withColumn("change", F.explode(F.array(*starmap(change, enumerate(paired.columns)))))
+            .where("change IS NOT NULL")
+            .select(*(key.left for key in paired.keys), F.explode(texts))
+            .toDF(*key_slots, "trait")
+        )
+
+    def calm(part: TablePair) -> DataFrame:
+        bands = [value_band(column.right, column.right_field.dataType) for column in setting]
+        return traits(plain_pairs(part, setting), part, bands)
+
+    def crowded(part: TablePair) -> DataFrame:
+        """A trait depends on one column, so it is enough to pair each column's distinct values."""
+        bands = F.array(*(value_band(column.value, column.right_field.dataType) for column in setting))
+
+        def values(side: Side, *kept: Column) -> DataFrame:
+            cells = (cell(column=F.lit(slot), row=isolated(value_slots, slot)) for slot in value_slots)
+            return melt(side.rows, cells, keep=[*key_slots, *kept]).select("*", "row.*").drop("row")
+
+        left, right = values(part.left), values(part.right, bands.cast("array<string>").alias("bands"))
+        melted = align(left, right, keys=[*key_slots, "column"], columns=value_slots)
+        carried = melted.column("bands")
+        pairs = tiled_pairs(melted, [carried])
+        return traits(pairs, replace(melted, keys=melted.keys[:-1]), [carried.right[n] for n in range(len(setting))])
+
+    numbers = F.collect_set(F.pmod(F.xxhash64("trait"), _TRAIT_NUMBERS))
+    return by_crowding(pair, calm=calm, crowded=crowded).groupBy(*key_slots).agg(F.sort_array(numbers).alias(TRAITS))

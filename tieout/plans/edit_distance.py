@@ -37,12 +37,13 @@ def edit_distance_join(left: DataFrame, right: DataFrame, max_edits: int) -> Dat
     segments = max_edits + _UNTOUCHED_SEGMENTS
 
     def signed(rows: DataFrame, max_growth: int) -> DataFrame:
-        texts = rows.select("block", "text").distinct().repartition(shuffle_width(rows.sparkSession))
+        texts = rows.select("block", "text").distinct().repartition(shuffle_width(rows.sparkSession), "text", "block")
         # A text just over the limit may be the partner of a short one, so it gets both kinds.
         short = texts.where(F.length("text") <= LONGEST_SHORT_TEXT + max_edits)
         long = texts.where(F.length("text") > LONGEST_SHORT_TEXT)
         readings = list(_readings(segments, max_edits, max_growth))
-        return _by_deletions(short, max_edits).union(_by_segments(long, readings, segments))
+        # Doubled letters give a text the same signature several times, which would multiply in the join.
+        return _by_deletions(short, max_edits).distinct().union(_by_segments(long, readings, segments).distinct())
 
     return (
         signed(left, max_growth=max_edits)
