@@ -3,12 +3,16 @@
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, edit_distance, open_tables
+from tests.support import assert_same_rows, edit_distance, open_tables, task_loads
 from tieout import ComparisonError, align
+from tieout.operators import contents, identity
 from tieout.operators.causes import text_mismatch_causes
 from tieout.operators.codes import translated_code_diff
 from tieout.operators.contents import json_attribute_diff, nested_path_diff
+from tieout.plans.pairing import weighted_pairs
+from tieout.plans.reshaping import shuffle_width
 from tieout.queries import cell_causes, identities
 from tieout.queries import sql_parts as sql
 
@@ -33,6 +37,22 @@ JSON_CASES = [
     ("null", "{}", INVALID),
     ('{"a":NaN}', "{}", INVALID),
     ("{'a':1}", "{}", INVALID),
+    *((text, text, INVALID) for text in ("{} x", "{}]", "{},{}", '{"a":01}', '{"a":1,}', '{"a":"\t"}', "{a:1}")),
+    ('{"a":1e99999999999999999999}', '{"a":10e99999999999999999998}', []),
+    ('{"a":1e400}', '{"a":2e400}', [("a", "changed")]),
+    ('{"a":"\\ud800"}', '{"a":"\\ud801"}', [("a", "changed")]),
+]
+
+
+def buried(text: str) -> str:
+    """An object whose attribute ``deep`` holds the text below more levels than any stack has room for."""
+    return '{"deep":' + '[ {"a":' * 20_000 + text + "} ]" * 20_000 + ', "empty": [{}, []]}'
+
+
+JSON_CASES += [
+    (buried('{"x":0.50,"y":null}'), buried('{"y":null,"x":5e-1}'), []),
+    (buried("[1]"), buried("[true]"), [("deep", "changed")]),
+    *((text, "{}", INVALID) for text in (buried("1,"), buried("[1}"), buried("1") + "x", buried("1")[:-1])),
 ]
 
 
@@ -42,6 +62,13 @@ def test_json_is_compared_by_meaning(frame):
     assert_same_rows(json_attribute_diff(align(left, right, keys=["k"]), "j"), expected)
 
 
+def test_clearly_equal_objects_do_not_reach_python(frame, monkeypatch):
+    monkeypatch.setattr(contents, "attribute_findings", lambda *texts: F.array(F.struct(*texts)))
+    left = frame("k int, j string", (1, '{"a":1e2}'), (2, '{"a":0.50,"b":"é"}'), (3, None), (4, '{"a":1}'))
+    right = frame("k int, j string", (1, '{"a":1e2}'), (2, '{"b":"\\u00e9", "a":0.5}'), (3, "{ }"), (4, '{"a":2}'))
+    assert_same_rows(json_attribute_diff(align(left, right, keys=["k"]), "j").select("k"), [(4,)])
+
+
 def test_respelling_alone_is_no_difference_in_the_sample_claims(spark, small_tables):
     def leaves(value):
         content = "coalesce(if(type = 'VARCHAR', NULL, TRY_CAST(atom::VARCHAR AS DOUBLE))::VARCHAR, atom ->> '$', type)"
@@ -114,3 +141,17 @@ def test_fuzzy_matches_are_those_of_comparing_everyone_with_everyone(spark, requ
     expected = [(*ids, distance) for ids, distance in closest.items() if distance <= 2]
     assert expected
     assert_same_rows(identities.fuzzy_holder_match(spark, data_dir), expected)
+
+
+def test_the_ids_of_namesakes_are_paired_by_all_tasks(spark, monkeypatch):
+    loads = []
+    monkeypatch.setattr(identity, "weighted_pairs", lambda pair: noted(weighted_pairs(pair)))
+
+    def noted(pairs):
+        loads.extend(task_loads(pairs))
+        return pairs
+
+    people = spark.range(4000).selectExpr("id", "'Anna' AS name", "'Altdorf' AS city")
+    pair = align(people.where("id < 2000"), people.where("id >= 2000"))
+    identity.fuzzy_name_match(pair, id_column="id", name_parts=["name"], block="city")
+    assert sum(loads) == 2000**2 and len(loads) == shuffle_width(spark)

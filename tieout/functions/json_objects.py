@@ -1,13 +1,17 @@
 """Compares JSON objects by meaning.
 
-Spark's JSON readers accept text after the closing brace and tell ``1e2`` from ``100``, so this
-comparison runs in Python, on Arrow batches.
+Spark's JSON readers accept text after the closing brace, tell ``1e2`` from ``100`` and round long
+numbers. They can therefore prove most equal pairs equal, but the rest are compared in Python.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
+import re
+from collections.abc import Callable
 from decimal import Decimal
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -19,6 +23,17 @@ ship_with_tasks(__name__)
 
 _FINDINGS_SQL_TYPE = "array<struct<attribute:string,kind:string>>"
 _FINDINGS_ARROW_TYPE = pa.list_(pa.struct([("attribute", pa.string()), ("kind", pa.string())]))
+# Exponents, long numbers and surrogate escapes, which Spark may not read exactly.
+_INEXACT = r"(?<![0-9A-Za-z])[0-9]++[eE]|[0-9.]{30}|\\u[dD][89a-fA-F]"
+_SPACE = re.compile(r"[ \t\n\r]*")
+_CLOSERS = {dict: "}", list: "]"}
+
+
+def clearly_equal(left: Column, right: Column) -> Column:
+    """True only for two valid objects with the same meaning, though not for all such pairs. Needs no Python."""
+    left, right = (F.coalesce(text, F.lit("{}")) for text in (left, right))
+    read_alike = ~left.rlike(_INEXACT) & ~right.rlike(_INEXACT) & (_canonical(left) == _canonical(right))
+    return F.coalesce(F.when(left == right, _canonical(left).isNotNull()).otherwise(read_alike), F.lit(False))
 
 
 def attribute_findings(left: Column, right: Column) -> Column:
@@ -30,13 +45,25 @@ def attribute_findings(left: Column, right: Column) -> Column:
     return F.arrow_udf(_compare_batch, _FINDINGS_SQL_TYPE)(left, right)
 
 
+def _canonical(text: Column) -> Column:
+    """The object with sorted members and uniform spelling; null unless the text is exactly one object."""
+    # No text holds its own digest, so finding that next in the list proves that nothing else follows the object.
+    digest = F.sha2(text, 256)
+    listed = F.to_json(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))))
+    is_alone = listed.startswith("[{") & (F.get_json_object(listed, "$[1]") == digest)
+    return F.when(is_alone, F.replace(listed, digest))
+
+
 def _compare_batch(left: pa.Array, right: pa.Array) -> pa.Array:
     decoder = json.JSONDecoder(parse_int=_number, parse_float=_number, parse_constant=_reject)
-    findings = [
-        _differences(_read_object(decoder, left_text), _read_object(decoder, right_text))
-        for left_text, right_text in zip(left.to_pylist(), right.to_pylist(), strict=True)
-    ]
-    return pa.array(findings, _FINDINGS_ARROW_TYPE)
+
+    def compare(*texts: str | None) -> list[tuple[str | None, str]]:
+        try:
+            return _differences(*(_read_object(decoder.decode, text) for text in texts))
+        except RecursionError:
+            return _differences(*(_read_object(partial(_decode_deep, decoder), text) for text in texts))
+
+    return pa.array(map(compare, left.to_pylist(), right.to_pylist()), _FINDINGS_ARROW_TYPE)
 
 
 def _differences(left: dict | None, right: dict | None) -> list[tuple[str | None, str]]:
@@ -51,17 +78,75 @@ def _differences(left: dict | None, right: dict | None) -> list[tuple[str | None
     return [(name.encode(errors="backslashreplace").decode(), kind) for name, kind in found]
 
 
-def _read_object(decoder: json.JSONDecoder, text: str | None) -> dict | None:
+def _read_object(decode: Callable[[str], object], text: str | None) -> dict | None:
     try:
-        value = {} if text is None else decoder.decode(text)
-    except (ValueError, ArithmeticError, RecursionError):
+        value = {} if text is None else decode(text)
+    except ValueError:
         return None
     return value if isinstance(value, dict) else None
 
 
-def _number(spelling: str) -> tuple[Decimal]:
-    # The tuple keeps 1 from being equal to true, as it would be in Python.
-    return (Decimal(spelling),)
+def _decode_deep(decoder: json.JSONDecoder, text: str) -> object:
+    """Decode without recursion. Inner lists and objects shrink to digests, so comparing them needs none either."""
+    position, unclosed = 0, []
+
+    def skips(mark: str) -> bool:
+        nonlocal position
+        position = _SPACE.match(text, position).end()
+        is_there = text.startswith(mark, position)
+        position += len(mark) * is_there
+        return is_there
+
+    def require(condition: bool) -> None:
+        if not condition:
+            raise ValueError(f"Not JSON at position {position}")
+
+    def next_name(container: dict | list) -> str | None:
+        nonlocal position
+        if isinstance(container, list):
+            return None
+        require(skips('"'))
+        name, position = decoder.raw_decode(text, position - 1)
+        require(skips(":"))
+        return name
+
+    while True:
+        value = {} if skips("{") else [] if skips("[") else None
+        if value is None:
+            value, position = decoder.raw_decode(text, position)
+        elif not skips(_CLOSERS[type(value)]):
+            unclosed.append((value, next_name(value)))
+            continue
+        while unclosed:
+            (container, name), member = unclosed.pop(), _digested(value)
+            if name is None:
+                container.append(member)
+            else:
+                container[name] = member
+            if skips(","):
+                unclosed.append((container, next_name(container)))
+                break
+            require(skips(_CLOSERS[type(container)]))
+            value = container
+        else:
+            require(skips("") and position == len(text))
+            return value
+
+
+def _digested(value: object) -> object:
+    if not isinstance(value, (dict, list)):
+        return value
+    return hashlib.sha256(ascii(dict(sorted(value.items())) if isinstance(value, dict) else value).encode()).digest()
+
+
+def _number(spelling: str) -> tuple[str, str]:
+    """The signed significant digits and the power of ten, which are exact however large the number is."""
+    mantissa, _, exponent = spelling.lower().partition("e")
+    whole, _, fraction = mantissa.partition(".")
+    digits = (whole + fraction).rstrip("0")
+    significant = digits.lstrip("-0")
+    power = int(Decimal(exponent or 0)) + len(whole) - len(digits)
+    return ("-" * whole.startswith("-") + significant, hex(power)) if significant else ("", "")
 
 
 def _reject(spelling: str) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.json_objects import attribute_findings
+from tieout.functions.json_objects import attribute_findings, clearly_equal
 from tieout.functions.nested import TypedValue, path_findings
 from tieout.functions.text import common_start_length
 from tieout.plans.alignment import TablePair
@@ -39,7 +39,8 @@ def json_attribute_diff(pair: TablePair, column_name: str) -> DataFrame:
     column = pair.shared(column_name)
 
     def describe(pairs: DataFrame) -> DataFrame:
-        return pairs.select(*pair.paired_keys, F.inline(attribute_findings(column.left, column.right)), PAIRS)
+        doubtful = pairs.where(~clearly_equal(column.left, column.right))
+        return doubtful.select(*pair.paired_keys, F.inline(attribute_findings(column.left, column.right)), PAIRS)
 
     return each_pair(pair.comparing([column]), describe)
 

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.values import all_of, as_text
-from tieout.plans.alignment import IS_LEFT, Side, TablePair, is_left, side_counts
+from tieout.plans.alignment import IS_LEFT, Side, TablePair, align, is_left, side_counts
 from tieout.plans.concurrency import run_together
 from tieout.plans.edit_distance import edit_distance_join
 from tieout.plans.graphs import connected_components, follow_pointers
 from tieout.plans.joins import lookup
-from tieout.plans.pairing import PAIRS, each_pair
+from tieout.plans.pairing import PAIRS, each_pair, weighted_pairs
 from tieout.sources.scratch import checkpointed
 
 
@@ -41,13 +41,16 @@ def fuzzy_name_match(
         .distinct()
     )
     left, right = people.where(is_left()).drop(IS_LEFT), people.where(~is_left()).drop(IS_LEFT)
-    return (
-        edit_distance_join(left, right, max_edits)
-        .join(left.toDF("left_id", "block", "left_text"), ["block", "left_text"])
-        .join(right.toDF("right_id", "block", "right_text"), ["block", "right_text"])
-        .groupBy("left_id", "right_id")
-        .agg(F.min("distance").alias("distance"))
-    )
+    near_names = checkpointed(edit_distance_join(left, right, max_edits))
+
+    def bearers(side: DataFrame, text: str) -> DataFrame:
+        return near_names.join(side.withColumnRenamed("text", text), ["block", text])
+
+    # Each pair of names acts as a key, so that the ids of a very common name are paired in tiles.
+    namesakes = align(bearers(left, "left_text"), bearers(right, "right_text"), keys=near_names.columns)
+    ids, distance = namesakes.shared("id"), namesakes.shared("distance")
+    partners = weighted_pairs(namesakes).groupBy(ids.left.alias("left_id"), ids.right.alias("right_id"))
+    return partners.agg(F.min(distance.left).alias("distance"))
 
 
 def identity_clusters(pair: TablePair, *, id_column: str, identifiers: Sequence[str], max_holders: int) -> DataFrame:
