@@ -6,7 +6,7 @@ from math import sqrt
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, bag, open_tables
+from tests.support import assert_same_rows, bag, open_tables, plan_of
 from tieout import align
 from tieout.jobs import exchange
 from tieout.operators import mismatches, summaries
@@ -83,10 +83,28 @@ def test_reported_keys_are_truly_missing_and_hardly_any_is_overlooked(spark, dat
 
 
 def test_a_key_filter_takes_under_four_bytes_per_row(spark):
-    key_filter = summaries.summarize_keys(spark.range(50_000))
+    key_filter = summaries.summarize_keys(spark.range(50_000), 50_000)
     assert key_filter.count() * len(key_filter.columns) * 8 < 4 * 50_000
 
 
+@pytest.mark.parametrize("is_small", [True, False])
+def test_a_small_key_filter_is_probed_before_any_shuffle_and_a_large_one_after_folding(
+    spark, workspace, configure, monkeypatch, is_small
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(summaries, "BROADCAST_LIMIT_BYTES", 1 << 20 if is_small else 0)
+    key_filter = workspace.write("filter", summaries.summarize_keys(spark.range(1000), 1000))
+    missing = summaries.keys_missing_from(spark.range(3003).selectExpr("id % 1001 AS id"), key_filter)
+    assert_same_rows(missing, [(1000, 3)])
+    plan = plan_of(missing)
+    assert ("BroadcastHashJoin" in plan) == (plan.index("HashAggregate") < plan.index("Join")) == is_small
+
+
+def test_changed_days_reach_both_second_scans(spark, tiny_tables, configure):
+    configure({"spark.sql.maxMetadataStringLength": "200"})
+    assert plan_of(statistics.changed_days_diff(spark, tiny_tables)).count("In(booked_on") == 2
+
+
 def test_fingerprints_agree_exactly_where_the_rows_do(spark, data_dir):
     days = f"""WITH {sql.POSTING_SIDES}, {sql.STACKED}
         SELECT booked_on, sum(left_rows), sum(right_rows), bool_and(left_rows = right_rows)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, plan_of
 from tieout import ComparisonError, align, left_only, multiset_diff, reconcile_report, right_only, table_diff
 from tieout.functions.values import trim_strings
-from tieout.operators.summaries import without_equal_buckets
+from tieout.operators.summaries import without_equal_rows
 from tieout.queries import insurer
 from tieout.sources.scratch import literal_rows
 
@@ -56,11 +56,11 @@ def test_negative_zero_shows_as_zero(frame):
     assert str(differences.first().x) == "0.0"
 
 
-def test_only_the_buckets_of_changed_rows_are_left_to_compare(spark):
-    left, right = spark.range(20_000).selectExpr("int(id) AS id"), spark.range(1, 20_001)
-    narrowed = without_equal_buckets(align(left, right), buckets=1000)
-    assert narrowed.left.rows.count() < 100
-    assert_same_rows(table_diff(narrowed), [("left", 0), ("right", 20_000)])
+def test_only_changed_rows_are_left_to_compare_even_if_there_are_many(spark):
+    right = spark.range(3_000_000).selectExpr("id", "0L AS v")
+    narrowed = without_equal_rows(align(right.selectExpr("int(id) AS id", "int(id % 20 = 0) AS v"), right))
+    assert narrowed.left.rows.count() == 150_000
+    assert table_diff(narrowed).count() == 300_000
 
 
 def test_fixed_width_text_is_trimmed_too(spark, frame, schema):

@@ -10,10 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType
 
 from tieout.functions.names import quoted
+from tieout.functions.values import all_of
 from tieout.operators import summaries
 from tieout.operators.rows import SRC, multiset_diff
 from tieout.plans.alignment import AlignedColumn, Side, TablePair, distinct_columns, slots
@@ -21,6 +23,8 @@ from tieout.plans.concurrency import run_together
 from tieout.plans.joins import broadcast_if_small, lookup
 from tieout.sources.workspace import Workspace
 
+_MAX_LISTED_VALUES = 4000
+
 
 def partition_fingerprint_diff(pair: TablePair, by: Sequence[str], workspace: Workspace) -> DataFrame:
     """Tell for each group whether both sides hold the same rows, so that only the others need comparing."""
@@ -32,12 +36,14 @@ def partition_fingerprint_diff(pair: TablePair, by: Sequence[str], workspace: Wo
 def changed_partitions_diff(pair: TablePair, by: Sequence[str], workspace: Workspace) -> DataFrame:
     """The result of ``multiset_diff``, shuffling only the rows of groups whose fingerprints differ.
 
-    This reads the tables twice, and pays when most groups agree, as closed books do.
+    This pays when most groups agree, as closed books do. Changed days and numbers become predicates on
+    the bare columns, so that the second scan skips the partitions and row groups of the others.
     """
     group = pair.all_shared(by)
     changed = partition_fingerprint_diff(pair, by, workspace).where("NOT agrees")
     changed = broadcast_if_small(changed.select(*(F.col(quoted(column.name)).alias(column.slot) for column in group)))
     pair = pair.comparing(distinct_columns(*pair.columns, *group))
+    pair = pair.where(all_of(_among(changed, column) for column in group))
     narrowed = (lookup(pair.normalized(side), changed, slots(group), "left_semi") for side in pair.sides)
     return multiset_diff(pair.with_rows(*narrowed))
 
@@ -54,17 +60,34 @@ def approx_missing_keys(pair: TablePair, workspace: Workspace) -> DataFrame:
 
     Every key reported is truly one-sided; about one in three thousand is overlooked.
     """
-    pair = pair.keyed()
-    left_filter, right_filter = _store_both(pair, pair.keys, summaries.summarize_keys, workspace, "key_filter")
+    keys_of = {side.name: summaries.comparable_rows(pair, side, pair.keys) for side in pair.keyed().sides}
+
+    def store_filter(side: Side) -> DataFrame:
+        # Counting all rows, with or without a key, reads no column.
+        key_filter = summaries.summarize_keys(keys_of[side.name], side.rows.count())
+        return workspace.write(f"{side.name}_key_filter", key_filter)
+
+    left_filter, right_filter = run_together(pair.spark, (partial(store_filter, side) for side in pair.sides))
 
     def missing(side: Side, other_filter: DataFrame) -> DataFrame:
-        keys = summaries.comparable_rows(pair, side, pair.keys)
+        keys = keys_of[side.name]
         found = summaries.keys_missing_from(keys, other_filter)
         return found.select(*map(quoted, keys.columns), F.lit(side.name).alias(SRC), "row_count")
 
     return missing(pair.left, right_filter).union(missing(pair.right, left_filter))
 
 
+def _among(groups: DataFrame, column: AlignedColumn) -> Column:
+    """A predicate that all rows of the groups meet, and that a file reader can use if the values are few."""
+    if not isinstance(groups.schema[column.slot].dataType, (DateType, IntegralType)):
+        return F.lit(True)
+    values = [value for (value,) in groups.select(column.slot).distinct().head(_MAX_LISTED_VALUES + 1)]
+    if len(values) > _MAX_LISTED_VALUES:
+        return F.lit(True)
+    listed = column.value.isin([value for value in values if value is not None])
+    return listed | column.value.isNull() if None in values else listed
+
+
 def _store_both(
     pair: TablePair,
     columns: Sequence[AlignedColumn],

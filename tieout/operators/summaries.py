@@ -17,11 +17,15 @@ from tieout.functions.names import quoted
 from tieout.functions.sketches import jaccard_estimate, set_sketch
 from tieout.functions.values import total
 from tieout.plans.alignment import AlignedColumn, Side, TablePair, named
-from tieout.plans.joins import broadcast_if_small, lookup
+from tieout.plans.joins import BROADCAST_LIMIT_BYTES
+from tieout.sources.scratch import checkpointed, counted
 
 # A block of eight 64-bit words for every 24 rows: about 3 bytes per row, and 0.03% false matches.
 _WORDS_PER_BLOCK = 8
 _ROWS_PER_BLOCK = 24
+# What a block and a digest take in a broadcast hash table.
+_BYTES_PER_BLOCK = 96
+_BYTES_PER_DIGEST = 16
 
 
 def comparable_rows(pair: TablePair, side: Side, columns: Sequence[AlignedColumn] | None = None) -> DataFrame:
@@ -47,17 +51,23 @@ def compare_partitions(left: DataFrame, right: DataFrame) -> DataFrame:
     return both.withColumn("agrees", F.expr("left_print <=> right_print"))
 
 
-def without_equal_buckets(pair: TablePair, buckets: int = 1 << 16) -> TablePair:
-    """Set aside rows that both sides share, so that a row comparison has little left to shuffle.
+def without_equal_rows(pair: TablePair) -> TablePair:
+    """Set aside rows that both sides have equally often, so that a row comparison has little left to shuffle.
 
-    Rows are dealt into ``buckets`` by a hash of their values, and only buckets whose fingerprints
-    differ are kept. This costs a second scan, and pays if there are far fewer differences than buckets.
+    Only 16-byte digests are shuffled to find the others, which a second scan then fetches. This pays
+    for wide rows. If too many differ for their digests to be broadcast, the pair comes back as it is.
     """
     schema = pair.common_schema()
-    left, right = (pair.hashable(side).withColumn("bucket", F.pmod(row_hash(schema), buckets)) for side in pair.sides)
-    verdicts = compare_partitions(summarize_partitions(left, ["bucket"]), summarize_partitions(right, ["bucket"]))
-    changed = broadcast_if_small(verdicts.where("NOT agrees").select("bucket"))
-    return pair.with_rows(*(lookup(rows, changed, ["bucket"], "left_semi").drop("bucket") for rows in (left, right)))
+    left, right = (pair.hashable(side).withColumn("digest", row_hash(schema, 1)) for side in pair.sides)
+
+    def counted_as(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select("digest", row_hash(schema, 2).alias("check"), F.lit(sign).alias("sign"))
+
+    tally = counted_as(left, 1).union(counted_as(right, -1)).groupBy("digest", "check").agg(F.sum("sign").alias("gap"))
+    uneven, uneven_count = counted(tally.where("gap <> 0").select("digest"), checkpointed)
+    if uneven_count * _BYTES_PER_DIGEST > BROADCAST_LIMIT_BYTES:
+        return pair
+    return pair.with_rows(*(rows.join(F.broadcast(uneven), "digest", "semi").drop("digest") for rows in (left, right)))
 
 
 def summarize_row_sets(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -75,23 +85,36 @@ def compare_row_sets(left: DataFrame, right: DataFrame) -> DataFrame:
     return _side_by_side(left, right).withColumn("overlap", overlap).drop("left_summary", "right_summary")
 
 
-def summarize_keys(keys: DataFrame) -> DataFrame:
-    """A blocked Bloom filter of the rows of ``keys``, as a table with one row per block.
+def summarize_keys(keys: DataFrame, row_count: int) -> DataFrame:
+    """A blocked Bloom filter for up to ``row_count`` rows of ``keys``, as a table with one row per block.
 
     Being a table, it is built, stored and probed in parallel and may be of any size.
     """
-    blocks = max(1, ceil(keys.count() / _ROWS_PER_BLOCK))
+    blocks = max(1, ceil(row_count / _ROWS_PER_BLOCK))
     words = (F.expr(f"bit_or({_bit(word)}) AS word_{word}") for word in range(_WORDS_PER_BLOCK))
     return _located(keys, blocks).groupBy("block").agg(*words).withColumn("blocks", F.lit(blocks))
 
 
 def keys_missing_from(keys: DataFrame, summary: DataFrame) -> DataFrame:
-    """The distinct rows of ``keys`` that are certainly not in the summary, with their ``row_count``."""
-    any_block = summary.select("blocks").first()
-    probed = lookup(_located(keys, any_block["blocks"] if any_block else 1), summary, ["block"])
+    """The distinct rows of ``keys`` that are certainly not in the summary, with their ``row_count``.
+
+    A small summary is broadcast, so that only the missing keys are shuffled. For a large one, repeated
+    keys are folded before they travel to their blocks.
+    """
+    any_block, names = summary.select("blocks").first(), list(map(quoted, keys.columns))
+    blocks = any_block["blocks"] if any_block else 1
     present = " AND ".join(f"(word_{word} & {_bit(word)}) <> 0" for word in range(_WORDS_PER_BLOCK))
-    absent = probed.where(f"({present}) IS NOT TRUE")
-    return absent.groupBy(*map(quoted, keys.columns)).agg(F.count("*").alias("row_count"))
+
+    def absent(rows: DataFrame, words: DataFrame) -> DataFrame:
+        return rows.join(words, "block", "left").where(f"({present}) IS NOT TRUE")
+
+    def folded(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*names, "block", "bits").agg(F.count("*").alias("row_count"))
+
+    located = _located(keys, blocks)
+    is_small = blocks * _BYTES_PER_BLOCK <= BROADCAST_LIMIT_BYTES
+    missing = folded(absent(located, F.broadcast(summary))) if is_small else absent(folded(located), summary)
+    return missing.select(*names, "row_count")
 
 
 def _located(keys: DataFrame, blocks: int) -> DataFrame:

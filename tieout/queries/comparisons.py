@@ -71,7 +71,7 @@ SELECT * FROM lone
 def sparse_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-sided claim narratives, found without shuffling the long texts that both copies share."""
     pair = insurer.copies(spark, data_dir, "claim", columns=["claim_id", "narrative"])
-    return rows.table_diff(summaries.without_equal_buckets(pair))
+    return rows.table_diff(summaries.without_equal_rows(pair))
 
 
 _NARRATIVE = "claim_id, trim(narrative, ' ') AS narrative"
