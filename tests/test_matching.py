@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 from datetime import date, timedelta
+from itertools import combinations, pairwise
+from random import Random
 
 import pytest
 
@@ -33,19 +35,40 @@ GROUP_CASES = {
         dict.fromkeys([2, 3, 5], "referenced"),
     ),
     "three against two": (
-        [(0, "fee", 10, None), (1, "fee", 20, None), (3, "fee", 40, None), (1, "tax", 7, None), (2, "tax", 8, None)],
+        [(0, "fee", 10, None), (1, "fee", 20, None), (3, "fee", 40, None), (1, "tax", 700, None), (2, "tax", 8, None)],
         [(0, "fee", 33, "A"), (2, "fee", 37, "B")],
-        {**dict.fromkeys([10, 20, 40, 33, 37], "same_kind"), 7: "open", 8: "open"},
+        {**dict.fromkeys([10, 20, 40, 33, 37], "few_pieces"), 700: "open", 8: "open"},
     ),
     "a stray in between": (
         [(0, "fee", 10, None), (1, "fee", 99, None), (2, "fee", 20, None)],
         [(0, "fee", 30, "A")],
-        {**dict.fromkeys([10, 20, 30], "same_kind"), 99: "open"},
+        {**dict.fromkeys([10, 20, 30], "few_pieces"), 99: "open"},
     ),
     "netted": (
         [(1, "net", 90, None)],
         [(0, "fee", 100, "A"), (0, "tax", -10, "B")],
-        dict.fromkeys([90, 100, -10], "same_account"),
+        dict.fromkeys([90, 100, -10], "few_pieces"),
+    ),
+    "two ways": (
+        [(0, "fee", amount, None) for amount in (1, 9, 4, 6, 50)],
+        [(0, "fee", 10, None)],
+        {**dict.fromkeys([1, 9, 4, 6, 10], "ambiguous"), 50: "open"},
+    ),
+    "equal instalments": ([(0, "fee", 4, None)] * 3, [(1, "fee", 12, None)], {4: "few_pieces", 12: "few_pieces"}),
+    "many instalments": (
+        [(day, "fee", 2**day, None) for day in range(5)] + [(2, "fee", 99, None), (2, "tax", 98, None)],
+        [(0, "fee", 31, None)],
+        {**dict.fromkeys([1, 2, 4, 8, 16, 31], "same_kind"), 99: "open", 98: "open"},
+    ),
+    "one stretch inside another": (
+        [(day, "fee", 1, None) for day in (0, 1, 5, 6)] + [(3, "fee", 100, None)] * 4,
+        [(0, "net", 4, None), (3, "net", 400, None)],
+        dict.fromkeys([1, 4, 100, 400], "same_account"),
+    ),
+    "a crowd": (
+        [(0, "fee", amount, None) for amount in range(1, 30)],
+        [(0, "fee", 57, None)],
+        dict.fromkeys([*range(1, 30), 57], "crowded"),
     ),
     "one side only": (
         [(0, "fee", 5, None), (0, "fee", -5, None)],
@@ -55,14 +78,50 @@ GROUP_CASES = {
 }
 
 
-def test_groups_are_found_by_the_strictest_rule_that_fits(frame):
-    def ledger(side):
-        entries = [(name, *entry) for name, case in GROUP_CASES.items() for entry in case[side]]
+def matched(frame, left, right, **options):
+    def ledger(entries):
         dated = [(name, date(2024, 1, 28) + timedelta(day), *rest) for name, day, *rest in entries]
-        return frame("account string, day date, kind string, amount int, ref string", *dated)
+        return frame("account string, day date, kind string, amount long, ref string", *dated)
+
+    roles = {"account": ["account"], "day": "day", "amount": "amount", "document": "ref", "kind": "kind"}
+    return balanced_group_match(align(ledger(left), ledger(right)), **roles, **options)
+
+
+def test_planted_groups_clear_among_many_strays_and_brute_force_finds_none_left_open(frame):
+    random, sides, planted = Random(0), ([], []), []
 
-    pair = align(ledger(0), ledger(1))
-    found = balanced_group_match(pair, account=["account"], day="day", amount="amount", document="ref", kind="kind")
+    def pieces(total, count):
+        return [high - low for low, high in pairwise([0, *sorted(random.sample(range(total), count - 1)), total])]
+
+    def book(side, account, first_day, amounts):
+        sides[side].extend((account, first_day + random.randrange(4), "fee", amount, None) for amount in amounts)
+
+    for number, shape in enumerate([(2, 1), (2, 2), (3, 2), (1, 3), (3, 3)] * 4):
+        total = random.randrange(10**14)
+        group = [pieces(total, count) for count in shape]
+        planted.append(sorted(group[0] + group[1]))
+        for side in (0, 1):
+            book(side, "fleet", number, [*group[side], *random.sample(range(10**14), 3)])
+            book(side, f"small {number}", 0, random.choices(range(1, 90), k=4))
+
+    groups, still_open = defaultdict(list), defaultdict(list)
+    for entry in matched(frame, *sides, max_days=3).collect():
+        if entry.account == "fleet" and entry.group_id:
+            groups[entry.group_id].append(entry.amount)
+        elif entry.account != "fleet" and entry.outcome == "open":
+            still_open[entry.account, entry.src].append(entry.amount)
+    assert sorted(map(sorted, groups.values())) == sorted(planted)
+    for account in {account for account, _ in still_open}:
+        left, right = (
+            {sum(part) for size in (1, 2, 3) for part in combinations(still_open[account, side], size)}
+            for side in ("left", "right")
+        )
+        assert not left & right
+
+
+def test_groups_are_found_by_the_strictest_rule_that_fits(frame):
+    sides = ([(name, *entry) for name, case in GROUP_CASES.items() for entry in case[side]] for side in (0, 1))
+    found = matched(frame, *sides, max_neighbours=20)
     expected = [(name, amount, verdict) for name, case in GROUP_CASES.items() for amount, verdict in case[2].items()]
     assert_same_rows(found.selectExpr("account", "amount", "coalesce(cleared_by, outcome)").distinct(), expected)
 
@@ -86,3 +145,8 @@ def test_every_leftover_is_listed_once_and_every_group_balances(spark, request,
         assert sum(entry.amount if entry.src == "left" else -entry.amount for entry in group) == 0
         assert len({(entry.contract_id, entry.currency) for entry in group}) == 1
         assert max(days) - min(days) <= timedelta(7)
+
+
+def test_most_entries_without_a_document_clear(spark, small_tables):
+    outcomes = dict(ledgers.clearing_group_match(spark, small_tables).groupBy("outcome").count().collect())
+    assert outcomes["cleared"] > 0.5 * sum(outcomes.values())

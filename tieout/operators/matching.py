@@ -19,7 +19,8 @@ from tieout.plans.alignment import IS_LEFT, AlignedColumn, TablePair, distinct_c
 from tieout.plans.joins import lookup
 from tieout.plans.ordered import in_order
 from tieout.plans.reshaping import numbered_copies, repeated, united
-from tieout.sources.scratch import checkpointed, measured
+from tieout.plans.subset_sums import balanced_choices
+from tieout.sources.scratch import checkpointed, measured, staged
 
 logger = logging.getLogger(__name__)
 
@@ -71,7 +72,16 @@ def multi_pass_match(pair: TablePair, *, looser_passes: Sequence[Sequence[str]],
 
 
 def balanced_group_match(
-    pair: TablePair, *, account: Sequence[str], day: str, amount: str, document: str, kind: str, max_days: int = 7
+    pair: TablePair,
+    *,
+    account: Sequence[str],
+    day: str,
+    amount: str,
+    document: str,
+    kind: str,
+    max_days: int = 7,
+    max_pieces: int = 3,
+    max_neighbours: int | None = 400,
 ) -> DataFrame:
     """Clear leftover entries in groups of one account and a few days whose two sides balance.
 
@@ -81,12 +91,15 @@ def balanced_group_match(
     and days at most ``max_days`` apart. Groups come from these rules (``cleared_by``), in order:
 
     * ``same_day``: equal amounts on one day, as many as both sides have;
-    * ``same_amount``, ``same_kind``, ``same_account``: all open entries of a stretch of days that
-      share the amount, the ``kind`` or just the account, except for at most one stray entry.
-
-    Groups may be of any size. Arbitrary subsets are deliberately not tried: among a few dozen
-    entries some subset nearly always balances by chance, which would hide real losses. An entry
-    without a day, an amount or a value in the first ``account`` column stays open.
+    * ``same_amount``: all open entries of a stretch of days that share the amount, but for one stray;
+    * ``few_pieces``: any choice of up to ``max_pieces`` entries a side, among any unrelated ones, smallest
+      groups first. Where equally small groups compete for an entry, their entries are ``ambiguous``;
+    * ``same_kind``, ``same_account``: stretches again, of any size, repeated until nothing more clears.
+
+    Among hundreds of entries nearly every choice is balanced by chance. An entry with more than
+    ``max_neighbours`` open ones within ``max_days`` is therefore reported as ``crowded`` instead of
+    ``open``, and no choices are tried for it; ``None`` tries them all. An entry without a day, an amount
+    or a value in the first ``account`` column stays open.
     """
     columns, holder = pair.row_columns, pair.all_shared(account)
     booked, money = pair.shared_day(day), pair.shared(amount)
@@ -94,26 +107,40 @@ def balanced_group_match(
     usable = all_of(column.value.isNotNull() for column in (holder[0], booked, money))
     parts = [entries.where(~usable).withColumn("outcome", F.lit("open"))]
 
-    def settle(marked: DataFrame, **verdict: Column) -> DataFrame:
-        marked = checkpointed(marked)
+    def settle(marked: DataFrame, **verdict: Column) -> tuple[DataFrame, int]:
+        marked, figures = measured(marked, staged, taken=total("taken"))
         taken = marked.withColumns({"copies": F.col("taken"), **verdict})
         parts.append(taken.select(IS_LEFT, *slots(columns), "copies", *verdict))
-        return _not_taken(marked, columns)
+        return _not_taken(marked, columns), figures["taken"]
 
     def cleared(rule: str, group: Sequence[AlignedColumn], first_day: str) -> dict[str, Column]:
-        identity = F.to_json(F.struct(F.lit(rule), *slots(group), first_day))
+        identity = F.to_json(F.struct(F.lit(len(parts)), *slots(group), first_day))
         return {"outcome": F.lit("cleared"), "cleared_by": F.lit(rule), "group_id": F.md5(identity)}
 
+    def clear_stretches(entries: DataFrame, rule: str, *group: AlignedColumn) -> tuple[DataFrame, int]:
+        stretches = _take_balanced_stretches(entries, columns, group, booked, money, max_days)
+        return settle(stretches, **cleared(rule, group, "first_day"))
+
     documents = _take_balanced_documents(entries.where(usable), holder, pair.shared(document), money)
-    entries = settle(documents, outcome=F.lit("referenced"))
+    entries, _ = settle(documents, outcome=F.lit("referenced"))
     same_day = _rank_and_take(entries, [*holder, money, booked], columns)
-    entries = settle(same_day, **cleared("same_day", [*holder, money], booked.slot))
-    stretch_rules = {"same_amount": [*holder, money], "same_kind": [*holder, pair.shared(kind)], "same_account": holder}
-    for rule, group in stretch_rules.items():
-        stretches = _take_balanced_stretches(entries, columns, group, booked, money, max_days)
-        entries = settle(stretches, **cleared(rule, group, "first_day"))
-    parts.append(entries.withColumn("outcome", F.lit("open")))
-    single_entries = repeated(united(parts), "copies")
+    entries, _ = settle(same_day, **cleared("same_day", [*holder, money], booked.slot))
+    entries, _ = clear_stretches(entries, "same_amount", *holder, money)
+
+    crowded_days = checkpointed(_crowded_days(entries, slots(holder), booked.slot, max_days, max_neighbours))
+    searched = lookup(entries, crowded_days, slots([*holder, booked]), "left_anti")
+    choices = _take_balanced_choices(entries, searched, holder, booked, money, max_days, max_pieces)
+    is_grouped = F.isnotnull("group_id")
+    outcome, rule = F.when(is_grouped, "cleared").otherwise("ambiguous"), F.when(is_grouped, "few_pieces")
+    entries, _ = settle(choices, outcome=outcome, cleared_by=rule, group_id=F.col("group_id"))
+
+    while True:
+        entries, by_kind = clear_stretches(entries, "same_kind", *holder, pair.shared(kind))
+        entries, by_account = clear_stretches(entries, "same_account", *holder)
+        if not by_kind and not by_account:
+            break
+    remaining = lookup(entries, crowded_days.withColumn("outcome", F.lit("crowded")), slots([*holder, booked]))
+    single_entries = repeated(united([*parts, remaining.fillna({"outcome": "open"})]), "copies")
     return single_entries.select(side_label(is_left()), *named(columns), "outcome", "cleared_by", "group_id")
 
 
@@ -178,6 +205,34 @@ def _take_balanced_documents(
     return lookup(entries, balanced, key).selectExpr(*entries.columns, "IF(balanced, copies, 0) AS taken")
 
 
+def _crowded_days(entries: DataFrame, key: Sequence[str], day: str, max_days: int, limit: int | None) -> DataFrame:
+    around = Window.partitionBy(*key).orderBy(F.unix_date(day)).rangeBetween(-max_days, max_days)
+    days = entries.groupBy(*key, day).count().withColumn("count", F.sum("count").over(around))
+    return days.where(F.col("count") - 1 > F.lit(limit)).drop("count")
+
+
+def _take_balanced_choices(
+    entries: DataFrame,
+    searched: DataFrame,
+    holder: Sequence[AlignedColumn],
+    booked: AlignedColumn,
+    money: AlignedColumn,
+    max_days: int,
+    max_pieces: int,
+) -> DataFrame:
+    """One row per group that takes copies of an entry, and one with the copies that stay open."""
+    identity = F.md5(F.to_json(F.struct(*entries.drop("copies").columns))).alias("entry")
+    account = F.struct(*slots(holder)).alias("account")
+    described = searched.select(
+        identity, account, is_left().alias("on_left"), booked.value.alias("day"), money.value.alias("amount"), "copies"
+    )
+    shares = balanced_choices(described, max_days, max_pieces)
+    identified = entries.select("*", identity)
+    grouped = identified.drop("copies").join(shares, "entry").withColumn("copies", F.col("taken"))
+    rest = identified.join(shares.groupBy("entry").agg(F.sum("taken").alias("gone")), "entry", "left")
+    return united([grouped, rest.withColumns({"copies": F.expr("copies - coalesce(gone, 0)"), "taken": F.lit(0)})])
+
+
 def _take_balanced_stretches(
     entries: DataFrame,
     columns: Sequence[AlignedColumn],

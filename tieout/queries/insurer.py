@@ -83,6 +83,8 @@ SCHEMAS = {
     ),
     "posting_new": _POSTING_SCHEMA,
     "posting_old": _POSTING_SCHEMA,
+    "clearing_new": _POSTING_SCHEMA,
+    "clearing_old": _POSTING_SCHEMA,
     "posting_export": "file_name string, line_no int, raw_line string",
     "holder_new": (
         "holder_id bigint, given_name string, family_name string, birth_date date, tax_no string, email string, "

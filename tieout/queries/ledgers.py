@@ -127,14 +127,20 @@ FROM settled GROUP BY outcome, contract_id, amount, currency, alike, k
 """
 
 
+_ENTRY_ROLES = {
+    "account": ["contract_id", "currency"],
+    "day": "booked_on",
+    "amount": "amount",
+    "document": "doc_ref",
+    "kind": "entry_type",
+}
+
+
 def many_to_many_posting_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leftover ledger entry, cleared where a group within its contract and one week balances."""
-    return matching.balanced_group_match(
-        insurer.postings(spark, data_dir),
-        account=["contract_id", "currency"],
-        day="booked_on",
-        amount="amount",
-        document="doc_ref",
-        kind="entry_type",
-        max_days=7,
-    )
+    return matching.balanced_group_match(insurer.postings(spark, data_dir), **_ENTRY_ROLES, max_days=7)
+
+
+def clearing_group_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries without a document, cleared where each system cut the same sum into pieces within three days."""
+    return matching.balanced_group_match(insurer.copies(spark, data_dir, "clearing"), **_ENTRY_ROLES, max_days=3)
