@@ -17,6 +17,8 @@ from tieout import (
     store_keyed_diff_long,
     store_keyed_diff_wide,
 )
+from tieout.jobs.cutover import check_cutover, one_sided_per_owner, surplus_per_owner
+from tieout.sources import scratch
 
 
 @pytest.fixture
@@ -41,6 +43,29 @@ def test_a_table_comparison_reports_counts_and_unmatched_columns(spark, tables,
     assert "FileScan" not in plan_of(found.differences)
 
 
+def test_every_column_that_is_not_compared_is_named_in_a_warning(spark, tables, caplog):
+    compare_tables(spark, *tables, ignore=["name"])
+    warned = [record.getMessage().rpartition(": ")[2] for record in caplog.records if record.levelno == logging.WARNING]
+    assert warned == ["EDITOR_LOGIN", "EDITORLOGIN", "NAME"]
+
+
+def test_given_a_target_a_comparison_needs_no_checkpoint_folder(spark, tables, schema, monkeypatch):
+    target = CatalogTable(schema, "result")
+    monkeypatch.setattr(scratch, "shared_folder", None)
+    found = compare_tables(spark, *tables, into=target, order_by=["name desc"])
+    assert [row.src for row in found.differences.collect()] == ["right", "left"] and found.diff_rows == 2
+    assert_same_rows(target.read(spark), found.differences)
+    with pytest.raises(ComparisonError, match="being compared"):
+        compare_tables(spark, *tables, into=tables[1])
+
+
+def test_a_cutover_check_stores_its_verdicts_and_reports_differences_without_an_owner(frame, spark, schema):
+    pair = align(frame("k int, v int", (1, 1), (1, 1), (2, 1), (None, 1)), frame("k int, v int", (1, 1), (2, 1)))
+    checks = {"distinct": one_sided_per_owner(pair, "k"), "surplus": surplus_per_owner(pair, "k")}
+    assert check_cutover(checks, "k", CatalogTable(schema, "cutover")).unowned == {"distinct": 1, "surplus": 1}
+    assert_same_rows(spark.table(f"{schema}.cutover"), [(1, 0, 1, False), (2, 0, 0, True)])
+
+
 def test_an_unreadable_table_is_an_error(spark, tables, schema):
     with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
         compare_tables(spark, tables[0], CatalogTable(schema, "missing"))

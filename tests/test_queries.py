@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, statement_of
+from tests.support import assert_matches_sql, open_tables, statement_of
 from tieout.queries import all_queries, building_blocks, insurer
 
 QUERIES = all_queries()
@@ -42,6 +42,8 @@ SENSITIVE_TO_EMPTINESS = [
     "record_diff_wide",
     "reconcile_report",
     "reconcile_all_tables",
+    "comparison_coverage",
+    "contract_cutover_check",
     "export_file_diff",
     "repair_merge",
     "monthly_signoff",
@@ -87,6 +89,20 @@ def test_on_empty_tables(spark, empty_tables, name):
     check(spark, name, empty_tables)
 
 
+@pytest.mark.parametrize(
+    ("name", "sort_columns"),
+    [
+        ("table_diff", ["contract_id", "version_id", "src"]),
+        ("table_diff_mapped", ["holder_id", "src"]),
+        ("order_diff", ["booked_on", "contract_id", "src"]),
+    ],
+)
+def test_sorted_results_come_in_the_order_of_their_sql(spark, odd_tables, name, sort_columns):
+    expected = open_tables(odd_tables).sql(statement_of(QUERIES[name])).to_arrow_table()
+    found = QUERIES[name](spark, odd_tables).toArrow()
+    assert found.select(sort_columns).to_pylist() == expected.select(sort_columns).to_pylist()
+
+
 def test_declared_schemas_are_those_of_the_files(spark, tiny_tables):
     for name in insurer.SCHEMAS:
         found = insurer.table(tiny_tables, name).read(spark)

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tieout.jobs import drilldown, exports, register, repair, signoff, suite, typed_load, waivers
+from tieout.jobs import coverage, cutover, drilldown, exports, register, repair, signoff, suite, typed_load, waivers
+from tieout.plans.concurrency import run_together
+from tieout.plans.reshaping import united
 from tieout.queries import insurer
 from tieout.queries import sql_parts as sql
+from tieout.sources.catalog import CatalogTable
 from tieout.sources.workspace import Workspace
 
 _MIGRATED_TABLES = {
@@ -52,6 +57,88 @@ RECONCILE_ALL_TABLES_SQL = " UNION ALL ".join(
 )
 
 
+_IGNORED_COLUMNS = {"policy": ["CHANNEL_NAME"], "holder": [], "claim": ["EXTRAS", "LOSS_DATE", "PAID"]}
+
+
+def comparison_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare policies, holders and claims, and tell for every column whether it was checked or changed type."""
+
+    def covered(subject: str) -> DataFrame:
+        left, right = insurer.catalogued(spark, data_dir, subject)
+        target = CatalogTable(left.schema, f"{subject}_diff")
+        columns = coverage.compare_with_coverage(spark, left, right, target, ignore=_IGNORED_COLUMNS[subject])
+        return columns.select(F.lit(subject).alias("pair_name"), "*")
+
+    return united(run_together(spark, (partial(covered, subject) for subject in _IGNORED_COLUMNS)))
+
+
+def _columns_sql(table: str) -> str:
+    """Each column's name, its type as Spark spells it, and its number of values."""
+    spelled = "lower(column_type)"
+    respellings = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz", ", ": ",", " ": ":"}
+    for theirs, ours in respellings.items():
+        spelled = f"replace({spelled}, '{theirs}', '{ours}')"
+    spelled = rf"regexp_replace(regexp_replace({spelled}, 'struct\((.*)\)', 'struct<\1>'), '(.*)\[\]', 'array<\1>')"
+    return f"""(SELECT upper(column_name) AS COL_NM, {spelled} AS spelled, filled FROM (DESCRIBE {table}) JOIN (
+        UNPIVOT (SELECT count(COLUMNS(*)) FROM {table}) ON COLUMNS(*) INTO NAME column_name VALUE filled
+    ) USING (column_name))"""
+
+
+COMPARISON_COVERAGE_SQL = " UNION ALL ".join(
+    f"""SELECT '{subject}' AS pair_name, COL_NM, l.spelled AS left_type, r.spelled AS right_type,
+        CASE WHEN r.spelled IS NULL THEN 'left_only' WHEN l.spelled IS NULL THEN 'right_only'
+            WHEN list_contains({ignored}, COL_NM) THEN 'ignored' WHEN l.spelled <> r.spelled THEN 'converted'
+            ELSE 'compared' END AS outcome,
+        if(outcome IN ('converted', 'compared'), 0, coalesce(l.filled, 0)) AS left_unchecked,
+        if(outcome IN ('converted', 'compared'), 0, coalesce(r.filled, 0)) AS right_unchecked
+    FROM {_columns_sql(f"{subject}_new")} l FULL JOIN {_columns_sql(f"{subject}_old")} r USING (COL_NM)"""
+    for subject, ignored in _IGNORED_COLUMNS.items()
+)
+
+_CUTOVER_CLAIM_VALUES = ["claim_id", "contract_id", "injured", "perils", "site", "payouts"]
+_CUTOVER_HOLDER_VALUES = ["given_name", "family_name", "street", "city"]
+
+
+def contract_cutover_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each contract can leave the old system: its versions, entries, claims and holders must all agree."""
+    owner, policies = "contract_id", insurer.policies(spark, data_dir)
+    claims = insurer.copies(spark, data_dir, "claim", columns=_CUTOVER_CLAIM_VALUES)
+    holders = insurer.holders(spark, data_dir, keys=["holder_id"], columns=_CUTOVER_HOLDER_VALUES)
+    checks = {
+        "policy_diffs": cutover.one_sided_per_owner(policies, owner),
+        "posting_diffs": cutover.surplus_per_owner(insurer.postings(spark, data_dir), owner),
+        "claim_diffs": cutover.one_sided_per_owner(claims, owner),
+        "holder_diffs": cutover.broken_references_per_owner(policies, owner, "holder_id", holders),
+    }
+    return cutover.check_cutover(checks, owner, CatalogTable(insurer.new_schema(spark), "contract_cutover")).verdicts
+
+
+def _lone_rows_sql(row: str, left: str, right: str, minus: str = "EXCEPT") -> str:
+    one, other = f"SELECT {row} FROM {left}", f"SELECT {row} FROM {right}"
+    return f"(({one} {minus} {other}) UNION ALL ({other} {minus} {one}))"
+
+
+_HOLDER_ROW = ", ".join(["holder_id", *map(sql.text, _CUTOVER_HOLDER_VALUES)])
+_CONTRACT_TABLES = [f"{subject}_{copy}" for subject in ("policy", "posting", "claim") for copy in ("new", "old")]
+CONTRACT_CUTOVER_CHECK_SQL = f"""
+WITH {sql.POLICY_SIDES}, {sql.LONE},
+findings AS (
+    SELECT contract_id, 'policy' AS kind FROM lone
+    UNION ALL SELECT contract_id, 'posting'
+    FROM {_lone_rows_sql(sql.POSTING_ROW, "posting_new", "posting_old", "EXCEPT ALL")}
+    UNION ALL SELECT contract_id, 'claim'
+    FROM {_lone_rows_sql(", ".join(_CUTOVER_CLAIM_VALUES), "claim_new", "claim_old")}
+    UNION ALL SELECT contract_id, 'holder'
+    FROM (SELECT contract_id, holder_id FROM l UNION SELECT contract_id, holder_id FROM r)
+    SEMI JOIN {_lone_rows_sql(_HOLDER_ROW, "holder_new", sql.OLD_HOLDERS)} USING (holder_id)
+    {" ".join(f"UNION ALL SELECT contract_id, NULL FROM {table}" for table in _CONTRACT_TABLES)})
+SELECT contract_id, count(*) FILTER (kind = 'policy') AS policy_diffs,
+    count(*) FILTER (kind = 'posting') AS posting_diffs, count(*) FILTER (kind = 'claim') AS claim_diffs,
+    count(*) FILTER (kind = 'holder') AS holder_diffs, count(kind) = 0 AS ready
+FROM findings WHERE contract_id IS NOT NULL GROUP BY contract_id
+"""
+
+
 def diff_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the one-sided policy rows, then show for each changed version the cells that differ."""
     workspace = Workspace.fresh(spark, "diff_drilldown")
