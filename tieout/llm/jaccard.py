@@ -5,7 +5,7 @@
    leader is its *home*. Documents that share a signature thus share a leader.
 3. The documents of a home are compared in blocks of bounded size, each block with the home itself.
    However large a group of near copies is, this joins it in one linear pass.
-4. Blocks that share a leader, and are not yet known to be joined, are compared in tiles.
+4. Documents that share a leader, and are not yet known to be joined, are compared in tiles.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.llm.arrays import run_bounds, sums, unpacked
@@ -110,16 +110,15 @@ def _with_leaders(distinct: DataFrame) -> DataFrame:
     postings = distinct.select("doc_id", F.explode("signatures").alias("signature"))
     leaders = postings.groupBy("signature").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
     led = lookup(postings, leaders.where("leader < last").drop("last"), ["signature"], "inner")
-    followers = led.select("doc_id", "leader").distinct().groupBy("doc_id").agg(F.collect_list("leader").alias("leaders"))
-    members = distinct.select("doc_id", "n_shingles", "shingles").join(followers, "doc_id")
+    followers = led.drop("signature").distinct().groupBy("doc_id").agg(F.collect_list("leader").alias("leaders"))
+    members = distinct.select("doc_id", "shingles").join(followers, "doc_id")
     return settled(members.withColumn("home", F.array_min("leaders")))
 
 
 def _linked_at_home(members: DataFrame, scheme: PartEnum) -> DataFrame:
     """Give each set a ``block`` of its home, and as ``label`` the first document that it reaches there."""
-    weight = F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT)
-    homes = members.groupBy("home").agg(F.ceil(weight / BLOCK_SHINGLES).alias("blocks"))
-    residents = lookup(members.drop("n_shingles"), homes, ["home"])
+    homes = members.groupBy("home").agg(F.ceil(_weight() / BLOCK_SHINGLES).alias("blocks"))
+    residents = lookup(members, homes, ["home"])
     residents = residents.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
     hosts = members.selectExpr("doc_id", "shingles", "doc_id AS home").join(homes, "home")
     hosts = hosts.withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
@@ -131,31 +130,37 @@ def _linked_at_home(members: DataFrame, scheme: PartEnum) -> DataFrame:
 
     blocks = residents.unionByName(hosts, allowMissingColumns=True)
     schema = blocks.withColumn("label", F.col("doc_id")).schema
-    return blocks.groupBy("home", "block").applyInArrow(link_block, schema).withColumn("joined", F.expr("label = home"))
+    return blocks.groupBy("home", "block").applyInArrow(link_block, schema)
 
 
 def _bridges(placed: DataFrame, scheme: PartEnum) -> DataFrame:
     """Links between the labels of different blocks.
 
-    A home's documents form two *families*: those ``joined`` to it, and the rest. Two families that
-    share a leader are compared block by block, as is a rest that spans several blocks.
+    A home's documents form two *families*: those ``joined`` to it, and the rest. Of two families that
+    share a leader, the lighter visits the heavier; a rest that spans several blocks also visits itself.
+    All visitors of a family are bundled, and each bundle meets each of its blocks in one tile.
     """
-    families = placed.selectExpr("explode(leaders) AS leader", "struct(home, joined, blocks) AS family").distinct()
-    meetings = families.toDF("leader", "one").join(families.toDF("leader", "other"), "leader")
-    meetings = meetings.where("one.home < other.home OR one.home = other.home AND NOT one.joined AND one.blocks > 1")
-    tiles = (
-        meetings.select("one", "other")
+    members = placed.withColumn("family", F.expr("struct(home, label = home AS joined, blocks)"))
+    weights = members.groupBy("family").agg(_weight().alias("weight"))
+    led = lookup(members.select("family", F.explode("leaders").alias("leader")).distinct(), weights, ["family"])
+    visits = settled(
+        led.join(led.toDF("host", "leader", "host_weight"), "leader")
+        .where("weight < host_weight OR weight = host_weight AND family <= host")
+        .where("family.home <> host.home OR host.blocks > 1 AND NOT (family.joined AND host.joined)")
+        .select("family", "weight", "host")
         .distinct()
-        .withColumn("one_block", F.expr("explode(sequence(0, one.blocks - 1))"))
-        .withColumn("other_block", F.expr("explode(sequence(0, other.blocks - 1))"))
-        .where("one.home < other.home OR one_block < other_block OR other.joined AND one_block > other_block")
     )
-    sides = tiles.selectExpr(
-        "struct(*) AS tile",
-        "stack(2, 0, one.home, one.joined, one_block, 1, other.home, other.joined, other_block)"
-        " AS (side, home, joined, block)",
+    bundles = visits.groupBy("host").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("bundles"))
+    visitors = (
+        members.join(lookup(visits, bundles, ["host"]), "family")
+        .withColumn("host_block", F.expr("explode(sequence(0, host.blocks - 1))"))
+        .where("family.home <> host.home OR block < host_block OR block > host_block AND family <> host")
+        .withColumn("bundle", F.expr("pmod(xxhash64(doc_id, 1), bundles)"))
+        .selectExpr("host", "host_block", "bundle", "0 AS side", "label", "shingles")
+    )
+    hosts = members.join(bundles.withColumnRenamed("host", "family"), "family").selectExpr(
+        "family", "block", "explode(sequence(0, bundles - 1))", "1", "label", "shingles"
     )
-    rows = sides.join(placed, ["home", "joined", "block"]).select("tile", "side", "label", "shingles")
 
     def link_tile(rows: pa.Table) -> pa.Table:
         rows = rows.select(["side", "label", "shingles"]).sort_by("side")
@@ -163,7 +168,12 @@ def _bridges(placed: DataFrame, scheme: PartEnum) -> DataFrame:
         merged = _merged_labels(rows, labels, first_side, scheme) if 0 < first_side < len(rows) else labels
         return pa.table({"label": labels, "merged": merged}).filter(labels != merged)
 
-    return rows.groupBy("tile").applyInArrow(link_tile, "label long, merged long")
+    tiles = visitors.union(hosts).groupBy("host", "host_block", "bundle")
+    return tiles.applyInArrow(link_tile, "label long, merged long")
+
+
+def _weight() -> Column:
+    return F.sum(F.octet_length("shingles") / 8 + _DOCUMENT_WEIGHT)
 
 
 def _merged_labels(rows: pa.Table, labels: np.ndarray, probes: int, scheme: PartEnum) -> np.ndarray:
