@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, prose, words_of
 from tests.support import assert_same_rows, plan_of
+from tieout.llm import shards
 from tieout.llm.substrings import remove_repeats, surviving_candidates
 
 
@@ -35,8 +36,9 @@ def corpus():
     return [*rows, rows[0], rows[20], (None, texts[0]), (2**62, texts[3])]
 
 
-@pytest.mark.parametrize(("window", "first_length"), [(13, 4), (26, 3), (8, 4)])
-def test_removes_what_an_earlier_document_has(documents, small_shards, window, first_length):
+@pytest.mark.parametrize(("window", "first_length", "direct"), [(13, 4, 100), (26, 3, 100), (8, 4, 1)])
+def test_removes_what_an_earlier_document_has(documents, small_shards, monkeypatch, window, first_length, direct):
+    monkeypatch.setattr(shards, "MAX_DIRECT_BUCKETS", direct)
     rows = corpus()
     trimmed = remove_repeats(documents(rows), window, first_length, single_spaces=True)
     assert_same_rows(trimmed, brute_force(rows, window))

@@ -140,7 +140,7 @@ def train_context_mixer(documents: DataFrame, table_bits: int = 22) -> ContextMi
     """
     if not 8 <= table_bits <= 26:
         raise ValueError("table_bits must be between 8 and 26")
-    census = Census(shard_count(documents))
+    census = Census(shard_count(documents), may_relay=False)
     learners = min(math.ceil(census.buckets / _BUCKETS_PER_LEARNER), _MOST_LEARNERS)
     events = settled(_event_counts(documents, census).repartition(learners).sortWithinPartitions("bucket"))
 

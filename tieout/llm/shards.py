@@ -4,23 +4,27 @@ A *shard* is a few megabytes of documents, chosen by a hash of their ids, so no
 of copies can crowd one. In a *census* each shard folds its fingerprints, sends them in packed
 parcels to the buckets that own them, and hears back where the rest of the corpus changes its own
 figure. A fingerprint thus costs one record per shard, however often it occurs.
+
+From about half a terabyte on there are so many buckets that a parcel would hold only a few keys.
+Parcels then go by way of *relays*, each of which folds one range of keys for one group of shards.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tieout.llm.arrays import bounds_of, packed, ranges, run_bounds, scaled, unpacked
+from tieout.llm.arrays import bounds_of, packed, ranges, run_bounds, scaled, scrambled, unpacked
 from tieout.llm.tasks import identified
 
 SHARD_BYTES = 4 << 20
+MAX_DIRECT_BUCKETS = 1 << 16
 PARCELS = "bucket int, shard int, keys binary, figures binary, note binary"
 
 _BYTES_PER_ROW = 64
@@ -73,10 +77,12 @@ class Census:
     figure_type: type = np.int64
     ceiling: int = np.iinfo(np.int64).max
     rough: bool = False
+    may_relay: bool = True
 
     @property
     def buckets(self) -> int:
-        return math.ceil(self.shards / 2)
+        """The number of parcels that a shard sends. Each recipient gets about two shards' worth of keys."""
+        return math.ceil(math.sqrt(self.shards / 2) if self._is_relayed else self.shards / 2)
 
     def ask(
         self, shard: int, fingerprints: np.ndarray, figures: np.ndarray | None = None, note: bytes = b""
@@ -100,7 +106,14 @@ class Census:
 
     def replies(self, parcels: DataFrame) -> DataFrame:
         """Return each parcel with one bit per key, and with the corpus-wide figures that differ from its own."""
-        return parcels.groupBy("bucket").applyInArrow(lambda bucket: self._answer(bucket), PARCELS)
+        if self._is_relayed:
+            return self._relayed_replies(parcels)
+
+        def answer(bucket: pa.Table) -> pa.Table:
+            _, folded, key_numbers = self._fold(*self._opened(bucket))
+            return self._answered(bucket, folded[key_numbers])
+
+        return parcels.groupBy("bucket").applyInArrow(answer, PARCELS)
 
     def totals(self, replies: pa.Table, fingerprints: np.ndarray, figures: np.ndarray | None = None) -> np.ndarray:
         """The corpus-wide figure for each fingerprint, given exactly what the shard asked about."""
@@ -113,20 +126,27 @@ class Census:
 
     def merged(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The distinct keys in the parcels, ascending, and their combined figures."""
-        keys, figures = unpacked(parcels["keys"], self._key_type)[0], unpacked(parcels["figures"], self.figure_type)[0]
-        return self._fold(keys, figures)[:2]
+        return self._fold(*self._opened(parcels))[:2]
+
+    @property
+    def _is_relayed(self) -> bool:
+        return self.may_relay and self.shards > 2 * MAX_DIRECT_BUCKETS
+
+    @property
+    def _is_shortened(self) -> bool:
+        return self.rough and not self._is_relayed
 
     @property
     def _key_type(self) -> type:
-        return np.uint32 if self.rough else np.uint64
+        return np.uint32 if self._is_shortened else np.uint64
 
     def _keys(self, fingerprints: np.ndarray) -> np.ndarray:
-        if not self.rough:
+        if not self._is_shortened:
             return fingerprints
         return (scaled(fingerprints, self.buckets).view(np.uint64) << np.uint64(32)) | fingerprints.astype(np.uint32)
 
     def _buckets_of(self, keys: np.ndarray) -> np.ndarray:
-        return keys >> np.uint64(32) if self.rough else scaled(keys, self.buckets)
+        return keys >> np.uint64(32) if self._is_shortened else scaled(keys, self.buckets)
 
     def _fold(self, keys: np.ndarray, figures: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct keys, their combined figures, and where each given key stands among them."""
@@ -142,11 +162,33 @@ class Census:
     def _narrowed(self, figures: np.ndarray) -> np.ndarray:
         return np.minimum(figures, self.ceiling).astype(self.figure_type, copy=False)
 
-    def _answer(self, parcels: pa.Table) -> pa.Table:
-        keys, bounds = unpacked(parcels["keys"], self._key_type)
-        figures, _ = unpacked(parcels["figures"], self.figure_type)
-        _, folded, key_numbers = self._fold(keys, figures)
-        totals = folded[key_numbers]
+    def _relayed_replies(self, parcels: DataFrame) -> DataFrame:
+        """Each relay asks about its parcels' keys like a shard, in a census of its own range."""
+        key_ranges, group_size = self.buckets, 2 * self.buckets
+        onward = replace(self, shards=2 * math.ceil(self.shards / group_size), rough=False, may_relay=False)
+
+        def relays() -> GroupedData:
+            relay = f"int(shard DIV {group_size} * {key_ranges} + bucket) AS relay"
+            return parcels.toDF(*parcels.columns).selectExpr("*", relay).groupBy("relay")
+
+        def forward(relay: pa.Table) -> pa.Table:
+            keys, figures = self._opened(relay)
+            asked = onward.ask(relay["relay"][0].as_py(), scrambled(keys), figures)
+            buckets = asked["bucket"].to_numpy() * key_ranges + relay["bucket"][0].as_py()
+            return asked.set_column(0, "bucket", pa.array(buckets))
+
+        def answer(relay: pa.Table, replies: pa.Table) -> pa.Table:
+            keys, figures = self._opened(relay)
+            return self._answered(relay, onward.totals(replies, scrambled(keys), figures))
+
+        answers = onward.replies(relays().applyInArrow(forward, PARCELS))
+        return relays().cogroup(answers.groupBy("shard")).applyInArrow(answer, PARCELS)
+
+    def _opened(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return unpacked(parcels["keys"], self._key_type)[0], unpacked(parcels["figures"], self.figure_type)[0]
+
+    def _answered(self, parcels: pa.Table, totals: np.ndarray) -> pa.Table:
+        figures, bounds = unpacked(parcels["figures"], self.figure_type)
         is_news = totals != figures
         bits, byte_bounds = _bit_places(bounds)
         marks = np.zeros(8 * byte_bounds[-1], bool)
