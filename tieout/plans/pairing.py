@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tieout.plans.alignment import AlignedColumn, Side, TablePair, distinct_columns, side_counts, slots
 from tieout.plans.concurrency import run_together
-from tieout.plans.joins import broadcast_if_small, lookup, sized_for_lookup
+from tieout.plans.joins import broadcast_if_small, lookup
 from tieout.plans.reshaping import cell, melt, repeated, shuffle_width
 from tieout.sources.scratch import checkpointed, counted
 
@@ -33,6 +33,7 @@ SAMPLE_SHARE = 0.02
 CROWDED_ROWS = 400
 ROWS_PER_STRIPE = 512
 
+_MAX_FETCHED_KEYS = 10_000
 _MAX_STRIPES = 1024
 _STRIPES = ("__left_stripe", "__right_stripe")
 
@@ -49,9 +50,11 @@ def split_keys(pair: TablePair) -> tuple[TablePair, TablePair | None]:
     key_slots = slots(pair.keys)
     sample = pair.stacked(pair.keys).sample(SAMPLE_SHARE, seed=0)
     hot_keys = sample.groupBy(*key_slots).count().where(F.col("count") >= CROWDED_ROWS * SAMPLE_SHARE).drop("count")
-    hot_keys, size = sized_for_lookup(hot_keys)
-    if not size:
+    fetched = hot_keys.limit(_MAX_FETCHED_KEYS + 1).toArrow()
+    if not len(fetched):
         return pair, None
+    is_whole = len(fetched) <= _MAX_FETCHED_KEYS
+    hot_keys = broadcast_if_small(pair.spark.createDataFrame(fetched, hot_keys.schema) if is_whole else hot_keys)
 
     def part(how: str) -> TablePair:
         return pair.with_rows(*(lookup(side.rows, hot_keys, key_slots, how) for side in pair.sides))
