@@ -38,9 +38,15 @@ def test_links_and_groups_are_those_of_all_pairs(vectors, block_values):
     assert_same_rows(near_duplicate_vectors(vectors(with_odd_rows(points)), block_values=block_values), expected)
 
 
+def test_the_sign_of_a_zero_and_the_length_of_a_vector_do_not_matter(vectors):
+    rows = vectors([(1, [1.0, -0.0]), (2, [1.0, 0.0]), (3, [3e38, 1e30]), (4, [1e-44, 0.0]), (5, [-1.0, 0.0])])
+    expected = [(1, 3, 1, True), *((vec_id, 3, 1, False) for vec_id in (2, 3, 4)), (5, 0, 5, True)]
+    assert_same_rows(near_duplicate_vectors(rows), expected)
+
+
 @pytest.mark.parametrize("dimensions", [2, 64, 1500])
 def test_the_bound_keeps_every_link_and_rules_out_most_other_pairs(dimensions):
-    points = np.unique(cloud(300, dimensions, noise=0.23), axis=0) * np.logspace(-30, 30, 1)[0]
+    points = np.unique(cloud(300, dimensions, noise=0.23), axis=0)
     points[::7, 0] *= 30
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
     cosines = np.triu(units @ units.T, 1)
