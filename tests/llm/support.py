@@ -1,4 +1,4 @@
-"""Made-up texts and plain reference versions of what the operators compute."""
+"""Made-up texts and plain versions of what the operators compute."""
 
 import os
 import random
@@ -13,7 +13,7 @@ CLASHING_NAMES = (
 ).split()
 
 # Texts made up for the tests: nothing at all, odd white space, letters beyond ASCII, and one endless word.
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r ", "one", "no break here \x00 nul", "É é 字 😀 İ", "x" * 5000]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r ", "one", "no\u00a0break\u2003here \x00 nul", "É é 字 😀 İ", "x" * 5000]
 
 
 def words_of(text: str | None) -> list[str]:

@@ -14,9 +14,9 @@ from tieout.llm.tokens import Encoder
 from tieout.llm.words import Words
 
 FRAGMENTS = [
-    *(" ", "  ", "\n", "\t", "\r\n", "\x0b", "\x1c", "\x85", " ", " ", "　", " ", "\x00", "\x7f"),
-    *("a", "B", "word", "eightchr", "é", "é", "́", "Σ", "İ", "字", "😀", "7", "2024"),
-    *(".", ",", "!", "'", "'s", "'ll", "-", "<", "̸", "<|endoftext|>"),
+    *(" ", "  ", "\n", "\t", "\r\n", "\x0b", "\x1c", "\x85", "\u00a0", "\u2003", "\u3000", "\u1680", "\x00", "\x7f"),
+    *("a", "B", "word", "eightchr", "é", "e\u0301", "\u0301", "Σ", "İ", "字", "😀", "7", "2024"),
+    *(".", ",", "!", "'", "'s", "'ll", "-", "<", "\u0338", "<|endoftext|>"),
 ]
 texts = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=6)
 

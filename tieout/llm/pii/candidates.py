@@ -65,7 +65,7 @@ _ADDRESSES = (
     regex.compile(rf"(?<![0-9])[0-9]{{1,3}}(?:{_DOT}[0-9]{{1,3}}){{3}}(?![0-9])", regex.IGNORECASE),
     regex.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
 )
-_SEPARATOR = regex.compile(r"[  ().\-/]{1,3}")
+_SEPARATOR = regex.compile(r"[ \u00a0().\-/]{1,3}")
 _DIGIT_COUNTS = {"card": range(13, 20), "phone": range(7, 16)}
 _MOST_GROUPS = 7
 
