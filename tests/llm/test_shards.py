@@ -37,3 +37,9 @@ def test_counts_are_exact_and_a_hot_word_travels_once_per_shard(documents, monke
     assert {(row.word, row.n) for row in found} == {(word, min(count, 2000)) for word, count in expected.items()}
     assert parcels.selectExpr("sum(octet_length(figures)) / 2").first()[0] == len(found)
     assert (census.buckets < sharded.count / 4) == (max_direct_buckets == 2)
+
+
+def test_notes_are_spread_over_the_buckets():
+    census, fingerprints = Census(shards=20), np.random.default_rng(0).integers(0, 1 << 64, 1000, np.uint64)
+    parcels = pa.concat_tables(census.ask(shard, fingerprints, note=b"note") for shard in range(20)).to_pylist()
+    assert Counter(parcel["bucket"] for parcel in parcels if parcel["note"]) == dict.fromkeys(range(10), 2)

@@ -94,13 +94,15 @@ class Census:
             keys, folded, _ = self._fold(self._keys(fingerprints), figures)
         buckets = self._buckets_of(keys)
         bounds = run_bounds(buckets)
+        # Shards put their notes in different parcels, lest one bucket get them all.
+        follows_note = np.arange(len(bounds)) > shard % max(len(bounds) - 1, 1)
         return pa.table(
             {
                 "bucket": buckets[bounds[:-1]].astype(np.int32),
                 "shard": np.full(len(bounds) - 1, shard, np.int32),
                 "keys": packed(keys.astype(self._key_type, copy=False), bounds),
                 "figures": packed(self._narrowed(folded), bounds),
-                "note": packed(np.frombuffer(note, np.uint8), len(note) * (bounds > 0)),
+                "note": packed(np.frombuffer(note, np.uint8), len(note) * follows_note),
             }
         )
 
