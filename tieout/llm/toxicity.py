@@ -48,8 +48,8 @@ class Training:
     batch_size: int = 32
     embedding_rate: float = 2000.0
     softmax_rate: float = 0.05
-    significance: float = 1.6
-    leak: float = 0.002
+    significance: float = 1.3
+    leak: float = 0.0001
     seed: int = 0
 
 
