@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from tieout import Workspace
+from tieout.sources.files import NewFolder
 from tieout.sources.scratch import LoopState, shared_folder, staged
 
 
@@ -49,3 +50,8 @@ def test_a_loop_keeps_only_its_latest_state(spark):
         rows = stage(rows.selectExpr("id + 1 AS id"))
     assert before < stages() and len(stages() - before) == 1
     assert sorted(row.id for row in rows.collect()) == [3, 4, 5]
+
+
+def test_a_folder_that_existed_before_is_never_discarded(spark, tmp_path):
+    NewFolder(spark, str(tmp_path)).discard()
+    assert tmp_path.is_dir()

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.errors import ComparisonError
+from tieout.functions.names import quoted
 from tieout.operators.rows import ONE_SIDED, row_tally
-from tieout.plans.alignment import Side, TablePair, named, slots
+from tieout.plans.alignment import Side, TablePair, slots
 from tieout.plans.joins import broadcast_if_small, lookup
 from tieout.plans.reshaping import united
 from tieout.sources.batch_tables import REMOVED, MergeTable
@@ -39,12 +40,14 @@ def update_register(pair: TablePair, feed: ChangeFeed, workspace: Workspace) ->
         .agg(latest(event, feed.from_left), latest(event, feed.from_right))
         .toDF(*key_slots, "left", "right")
     )
+    own_names = {key.slot: key.name for key in pair.keys}
     first_run = _broken_keys(pair).selectExpr("*", "true AS was_broken", "true AS is_broken")
-    first_run = united([first_run, arrived.limit(0)])
-    register = MergeTable(workspace, "register", first_run.schema, key_slots)
+    first_run = united([first_run, arrived.limit(0)]).withColumnsRenamed(own_names)
+    register = MergeTable(workspace, "register", first_run.schema, list(own_names.values()))
     register.load_once(first_run)
 
-    with_stored = lookup(arrived.toDF(*key_slots, "new_left", "new_right"), register.read(), key_slots)
+    stored = register.read().withColumnsRenamed({name: slot for slot, name in own_names.items()})
+    with_stored = lookup(arrived.toDF(*key_slots, "new_left", "new_right"), stored, key_slots)
     is_news = F.expr("NOT (left <=> greatest(left, new_left) AND right <=> greatest(right, new_right))")
     decisions = broadcast_if_small(
         with_stored.where(is_news).selectExpr(
@@ -61,9 +64,9 @@ def update_register(pair: TablePair, feed: ChangeFeed, workspace: Workspace) ->
         return untouched.select(*slots(pair.row_columns)).union(upserted)
 
     broken = _broken_keys(pair.with_rows(*map(changed_rows, pair.sides))).withColumn("is_broken", F.lit(True))
-    changes = lookup(decisions, broken, key_slots).fillna({"is_broken": False})
+    changes = lookup(decisions, broken, key_slots).fillna({"is_broken": False}).withColumnsRenamed(own_names)
     register.merge(changes.withColumn(REMOVED, F.lit(False)), register.next_batch())
-    return register.read().where("was_broken OR is_broken").select(*named(pair.keys), *_status())
+    return register.read().where("was_broken OR is_broken").select(*map(quoted, own_names.values()), *_status())
 
 
 def _status() -> list[Column]:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tieout.functions.names import quoted
 from tieout.plans.joins import lookup
-from tieout.sources.files import discard, matching
+from tieout.sources.files import NewFolder, matching
 from tieout.sources.workspace import Workspace
 
 REMOVED = "__removed"
@@ -52,13 +52,12 @@ class PeriodTable:
     period: Column
     _periods_by_batch: dict[int, set[int]] = field(default_factory=dict)
 
-    def append(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, set[int]]:
-        """Store a batch's rows, and return them as stored, with the periods that they fall in."""
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's rows and return them as stored."""
         divided = rows.select(*map(quoted, self.table.schema.names), self.period.alias(_PERIOD))
         self.table.workspace.write_partitioned(f"{self.table.name}/batch={batch_id}", divided, _PERIOD)
         self._periods_by_batch.pop(batch_id, None)
-        periods = self._periods_of(batch_id)
-        return self._read([batch_id], periods), periods
+        return self._read([batch_id], self._periods_of(batch_id))
 
     def read(self, periods: Collection[int], before: int) -> DataFrame:
         """The rows of those periods from the batches ``before`` the given one."""
@@ -96,7 +95,7 @@ class MergeTable:
         self._snapshots = AppendTable(workspace, f"{name}/snapshots", schema)
         change_schema = StructType(list(schema)).add(REMOVED, "boolean").add(_BATCH, "long")
         self._changes = AppendTable(workspace, f"{name}/changes", change_schema)
-        self._own_parts: set[tuple[int, str]] = set()
+        self._own_parts: list[tuple[int, NewFolder]] = []
 
     def load_once(self, rows: DataFrame) -> None:
         """Store the rows that the table starts with, which may repeat keys, unless it has some already."""
@@ -133,14 +132,13 @@ class MergeTable:
         return lookup(self._snapshots.read(snapshot), changes, self.keys, "left_anti").unionByName(current)
 
     def _store(self, table: AppendTable, rows: DataFrame, batch_id: int) -> None:
+        workspace = table.workspace
+        self._own_parts.append((batch_id, NewFolder(workspace.spark, workspace.path(f"{table.name}/batch={batch_id}"))))
         table.append(rows, batch_id)
-        self._own_parts.add((batch_id, table.workspace.path(f"{table.name}/batch={batch_id}")))
 
     def _discard_own_parts(self, before: int) -> None:
-        for batch_id, folder in sorted(self._own_parts):
-            if batch_id < before:
-                discard(self._changes.workspace.spark, folder)
-                self._own_parts.remove((batch_id, folder))
+        while self._own_parts[0][0] < before:
+            self._own_parts.pop(0)[1].discard()
 
     def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
         """The last snapshot, if there is one, and the batches that came after it."""

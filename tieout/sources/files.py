@@ -41,10 +41,17 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def discard(spark: SparkSession, own_folder: str) -> None:
-    """Delete a folder that the caller itself created earlier in this run."""
-    file_system, location = _locate(spark, own_folder)
-    file_system.delete(location, True)
+class NewFolder:
+    """A folder that is about to be written. It can be discarded later only if it did not exist before."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._file_system, self._location = _locate(spark, path)
+        self._is_own = not self._file_system.exists(self._location)
+
+    def discard(self) -> None:
+        if self._is_own:
+            self._file_system.delete(self._location, True)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple:

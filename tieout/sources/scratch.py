@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tieout.sources.files import discard
+from tieout.sources.files import NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -58,16 +58,16 @@ class LoopState:
     """Stages each pass's state like ``staged``, and then deletes the table that it wrote for the pass before."""
 
     def __init__(self) -> None:
-        self._folder: str | None = None
+        self._latest: NewFolder | None = None
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        spark, superseded = rows.sparkSession, self._folder
-        folder = fresh_folder(spark, "stage")
-        rows.write.parquet(folder)
-        self._folder = folder
-        if superseded:
-            discard(spark, superseded)
-        return spark.read.schema(rows.schema).parquet(folder)
+        spark = rows.sparkSession
+        folder = NewFolder(spark, fresh_folder(spark, "stage"))
+        rows.write.parquet(folder.path)
+        if self._latest:
+            self._latest.discard()
+        self._latest = folder
+        return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def measured(

@@ -44,7 +44,7 @@ def stream_break_alerts(
     too_long = F.isnull("closed_at") | (seconds_between(F.col("opened_at"), F.col("closed_at")) > tolerated_seconds)
 
     def handle_batch(rows: DataFrame, batch_id: int) -> None:
-        new, _ = history.append(rows, batch_id)
+        new = history.append(rows, batch_id)
         touched = checkpointed(_touched(new, closings.read(before=batch_id), feed, period))
         reopened = [number for (number,) in touched.select(F.explode("reopened")).distinct().collect()]
         stored = lookup(history.read(reopened, before=batch_id), touched.drop("kept", "reopened"), feed.key, "inner")

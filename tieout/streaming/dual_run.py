@@ -42,7 +42,7 @@ def stream_dual_run_match(
     def handle_batch(rows: DataFrame, batch_id: int) -> None:
         own_periods = [number for (number,) in rows.select(period).distinct().collect()]
         nearby = history.read({own + step for own in own_periods for step in range(-reach, reach + 1)}, before=batch_id)
-        new, _ = history.append(lookup(rows.distinct(), nearby.select("event_id"), ["event_id"], "left_anti"), batch_id)
+        new = history.append(lookup(rows.distinct(), nearby.select("event_id"), ["event_id"], "left_anti"), batch_id)
         found = _as_lone(new, feed).unionByName(_pairs(new, nearby, feed, max_seconds))
         matches.merge(_with_withdrawals(found, feed), batch_id)
 

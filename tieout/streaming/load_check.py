@@ -13,7 +13,7 @@ from pyspark.sql.types import DateType, IntegralType, StringType
 
 from tieout.functions.names import quoted
 from tieout.functions.values import any_of, total
-from tieout.plans.alignment import TablePair, slots
+from tieout.plans.alignment import TablePair, named, slots
 from tieout.plans.joins import broadcast_if_small, lookup
 from tieout.sources.batch_tables import AppendTable
 from tieout.sources.scratch import checkpointed
@@ -38,7 +38,7 @@ def stream_load_check(pair: TablePair, load_column: str, workspace: Workspace) -
     shape = pair.left.original().withColumn("row_class", F.lit(""))
     exceptions = AppendTable(workspace, "exceptions", shape.schema)
     scores = AppendTable(workspace, "scores", class_counts(shape, shape).schema)
-    standing = workspace.write_once("standing", lambda: _in_key_order(pair))
+    standing = workspace.write_once("standing", lambda: _in_key_order(pair)).toDF(*slots(pair.keys), "content")
 
     def handle_batch(rows: DataFrame, batch_id: int) -> None:
         batch = pair.with_rows(rows, pair.right.rows)
@@ -51,7 +51,8 @@ def stream_load_check(pair: TablePair, load_column: str, workspace: Workspace) -
 def _in_key_order(pair: TablePair) -> DataFrame:
     key_slots = slots(pair.require_keys())
     distinct = pair.keyed().right.rows.select(*key_slots, pair.content(pair.right).alias("content")).distinct()
-    return distinct.repartitionByRange(*key_slots, F.xxhash64("content")).sortWithinPartitions(*key_slots)
+    ordered = distinct.repartitionByRange(*key_slots, F.xxhash64("content")).sortWithinPartitions(*key_slots)
+    return ordered.select(*named(pair.keys), "content")
 
 
 def _key_ranges(keys: DataFrame) -> Column:
