@@ -6,6 +6,8 @@ the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tieout.llm.pii.detector import default_detector
 from tieout.llm.pii.redaction import redact_personal_data
 from tieout.llm.queries import SOURCE_WEIGHTS, read_table, toxicity_model, training_pieces
 from tieout.llm.toxicity import drop_toxic
+from tieout.session import build_session
 from tieout.sources.workspace import Workspace
 
 
@@ -64,3 +67,17 @@ def run(spark: SparkSession, sf_dir: str, workspace: Workspace | None = None) ->
     for name, stage in STAGES:
         docs = workspace.read(name) if workspace.has(name) else workspace.write(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("workspace", help="a shared folder for the stages; give it again to resume")
+    options = parser.parse_args()
+    spark = build_session("corpus_pipeline")
+    workspace = Workspace(spark, options.workspace)
+    print(f"{run(spark, options.data_dir, workspace).count()} pieces are in {workspace.path(STAGES[-1][0])}")
+
+
+if __name__ == "__main__":
+    main()
