@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import os
 from functools import cached_property
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -24,9 +24,9 @@ from tieout.llm.words import is_ascii_letter
 ID_TYPE = np.dtype("<u4")
 MEMO_BYTES = 48 << 20
 
-# Few enough for a call's results to stay in the processor's cache.
-_PIECES_PER_CALL = 48
-_BYTES_PER_STEP = 4 << 10
+# Little enough for a call's results to stay in the processor's cache.
+_BYTES_PER_CALL = 1 << 10
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 # Normalizers and pre-tokenizers that cut wherever ``_cuts`` does: byte-level BPE, and lower-cased BPE with word ends.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
@@ -101,19 +101,26 @@ class Encoder:
         places = np.full(len(pieces), -1)
         places[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid()).to_numpy()
         unseen = np.flatnonzero(places < 0)
-        places[unseen] = len(self._known_pieces) + np.arange(len(unseen))
-        new_pieces = pieces.take(unseen)
-        new_ids = [self._tokenize(new_pieces[rows]) for rows in portions(new_pieces, _BYTES_PER_STEP)]
-        self._known_pieces = pa.concat_arrays([self._known_pieces, new_pieces])
-        self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
+        is_plain = np.asarray(pc.match_substring_regex(pieces.take(unseen).view(pa.string()), _PLAIN_WORD))
+        is_plain = is_plain & self._may_cut
+        words, others = pieces.take(unseen[is_plain]), pieces.take(unseen[~is_plain])
+        places[np.append(unseen[is_plain], unseen[~is_plain])] = len(self._known_pieces) + np.arange(len(unseen))
+        new_ids = [self._tokenize_words(words[rows]) for rows in portions(words, _BYTES_PER_CALL)]
+        new_ids += [self._tokenize(others[rows]) for rows in portions(others, _BYTES_PER_CALL)]
+        self._known_pieces, self._known_ids = (
+            pa.concat_arrays([self._known_pieces, words, others]),
+            pa.concat_arrays([self._known_ids, *new_ids]),
+        )
         return self._known_ids.take(places)
 
+    def _tokenize_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """Pieces that are one pre-token each can go through the tokenizer as one text, in half the time."""
+        encoding = self._tokenizer.encode(unpacked(words)[0].tobytes().decode(), add_special_tokens=False)
+        return packed(np.array(encoding.ids, ID_TYPE), np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)))
+
     def _tokenize(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
-        ids = [
-            encoding.ids
-            for texts in batched(pieces.view(pa.string()).to_pylist(), _PIECES_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ]
+        encodings = self._tokenizer.encode_batch_fast(pieces.view(pa.string()).to_pylist(), add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
         return packed(np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of(np.fromiter(map(len, ids), np.int64)))
 
 
