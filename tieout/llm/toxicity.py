@@ -15,13 +15,13 @@ from itertools import cycle, islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.arrays import bounds_of, contiguous, scrambled, sums, unpacked
 from tieout.llm.tasks import Shared, identified, per_text
 from tieout.llm.words import Words, fingerprints_of
-from tieout.sources.scratch import checkpointed, measured
+from tieout.sources.scratch import checkpointed, literal_rows, measured
 
 NGRAM_LENGTHS = range(3, 7)
 FEATURE_BITS = 20
@@ -72,15 +72,19 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, training: Trai
     sizes = texts.groupBy("doc_id").agg(F.sum(F.octet_length("text") + 1).alias("bytes")).join(verdicts, "doc_id")
     is_toxic = F.col("toxic") == 1
     sizes, totals = measured(sizes, checkpointed, clean=F.count_if(~is_toxic), toxic=F.count_if(is_toxic))
+    class_sizes, limit = np.array([totals["clean"], totals["toxic"]]), training.examples_per_class
 
-    # Spark applies the limit on the rank in each task before it gathers a class.
-    drawn = Window.partitionBy("toxic").orderBy(F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id")
-    ranked = sizes.where(F.col("bytes") <= training.bytes_per_class).withColumn("rank", F.row_number().over(drawn))
-    chosen = ranked.where(F.col("rank") <= training.examples_per_class).withColumn("sum", F.sum("bytes").over(drawn))
-    chosen = chosen.where(F.col("sum") <= training.bytes_per_class).select("doc_id", "toxic")
+    def drawn(toxic: int) -> list[tuple[int, int]]:
+        lot = F.xxhash64(F.lit(training.seed), "doc_id") / 2.0**64 + 0.5
+        # Twice the lots that are needed go into the draw, so that each task has little to hand in.
+        entered = sizes.where((F.col("toxic") == toxic) & (lot * int(class_sizes[toxic]) <= 2 * limit + 100))
+        first = entered.where(F.col("bytes") <= training.bytes_per_class).orderBy(lot, "doc_id").head(limit)
+        fitting = np.searchsorted(np.cumsum([row.bytes for row in first]), training.bytes_per_class, "right")
+        return [(row.doc_id, toxic) for row in first[:fitting]]
+
+    chosen = literal_rows(documents.sparkSession, drawn(0) + drawn(1), "doc_id long, toxic int")
     sample = texts.join(F.broadcast(chosen), "doc_id").toArrow()
     sample = sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    class_sizes = np.array([totals["clean"], totals["toxic"]])
     return fit(contiguous(sample["text"]), sample["toxic"].to_numpy(), class_sizes, training)
 
 
