@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import cycle, islice
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ _BASE = np.uint64(0x100000001B3)
 # Each mean includes this many zero vectors, some 150 words' worth, so that one odd word cannot condemn a short text.
 _PADDING = 3000
 _CLASS_SIGNS = np.array([-1, 1])
+_KEPT_BATCHES = 16
 _TINY = 1e-20
 
 
@@ -156,9 +157,13 @@ def fit(texts: pa.Array, toxic: np.ndarray, class_sizes: np.ndarray, training: T
         return ToxicityModel(pulls, weights, bias)
 
     groups = np.array_split(random.permutation(len(toxic)), math.ceil(len(toxic) / training.batch_size))
-    batches = ((rows, *Bags.of(texts.take(rows)).compacted()) for rows in groups)
     pull_squares, weight_squares, bias_squares = np.full(len(pulls), _TINY, np.float32), _TINY, _TINY
 
+    # Features take ten times the room of their texts, so only those of a small sample are kept between epochs.
+    @lru_cache(maxsize=_KEPT_BATCHES)
+    def batch(number: int) -> tuple[np.ndarray, np.ndarray, Bags]:
+        return groups[number], *Bags.of(texts.take(groups[number])).compacted()
+
     def embedded(pulled: np.ndarray, squares: np.ndarray, step: int) -> np.ndarray:
         direction, spread = weights[:, 1] - weights[:, 0], np.sqrt(squares)
         consistency = pulled @ (direction / np.linalg.norm(direction)) / spread
@@ -166,7 +171,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, class_sizes: np.ndarray, training: T
         length = training.leak + 1 - by_chance / np.maximum(consistency, by_chance)
         return pulled * (training.embedding_rate * length / spread)[:, None]
 
-    for step, (rows, used, bags) in enumerate(islice(cycle(batches), training.steps)):
+    for step in range(training.steps):
+        rows, used, bags = batch(step % len(groups))
         pulled, squares, direction = pulls.take(used, axis=0), pull_squares.take(used), weights[:, 1] - weights[:, 0]
         vectors = embedded(pulled, squares, step)
         # With two classes the softmax sees the mean only along one direction, and every gradient
