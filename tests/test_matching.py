@@ -1,15 +1,17 @@
 """Matching ledger entries one to one and in groups."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import combinations, pairwise
+from itertools import combinations, combinations_with_replacement, pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, open_tables
 from tieout import align
 from tieout.operators.matching import balanced_group_match, multi_pass_match
+from tieout.plans import subset_sums
 from tieout.queries import ledgers
 from tieout.queries import sql_parts as sql
 
@@ -119,6 +121,57 @@ def test_planted_groups_clear_among_many_strays_and_brute_force_finds_none_left_
         assert not left & right
 
 
+def test_planted_groups_clear_in_a_crowd_of_a_thousand_entries(frame):
+    random = Random(1)
+    planted = [([10, 21], [31]), ([1000, 2100], [1400, 1700]), ([100_000, 210_000, 430_000], [350_000, 390_000])]
+    planted = [[[10**9 * amount for amount in side] for side in group] for group in planted]
+
+    def booked(side):
+        amounts = random.sample(range(1 + side, 3000, 2), 500) + [amount for group in planted for amount in group[side]]
+        return [("fleet", random.randrange(3), "fee", amount, None) for amount in amounts]
+
+    groups = defaultdict(list)
+    for entry in matched(frame, booked(0), booked(1)).where("amount > 3000").collect():
+        groups[entry.group_id].append(entry.amount)
+    assert sorted(map(sorted, groups.values())) == [sorted(left + right) for left, right in planted]
+
+
+def shares_by_brute_force(entries, max_days):
+    """The copies that go to groups (True) and to competing groups (False), trying every choice in order of size."""
+    spare, taken = {entry: entry[-1] for entry in entries}, Counter()
+    for size in range(2, 7):
+        claims = []
+        for group in combinations_with_replacement([entry for entry in spare if spare[entry]], size):
+            _, _, on_left, days, amounts, _ = zip(*group)
+            gap = sum(amount if left else -amount for left, amount in zip(on_left, amounts))
+            if gap == 0 and {sum(on_left), size - sum(on_left)} <= {1, 2, 3} and max(days) - min(days) <= max_days:
+                times = min(spare[entry] // group.count(entry) for entry in group)
+                claims.append(Counter(group * times))
+        wanted, shares = sum(claims, Counter()), Counter()
+        for claim in claims:
+            is_formed = all(wanted[entry] <= spare[entry] for entry in claim)
+            shares.update({(entry, is_formed): copies for entry, copies in claim.items()})
+        taken.update({(entry[0], formed): min(copies, spare[entry]) for (entry, formed), copies in shares.items()})
+        spare = {entry: max(copies - wanted[entry], 0) for entry, copies in spare.items()}
+    return taken
+
+
+def test_the_search_in_stripes_shares_out_entries_as_brute_force_does(frame, monkeypatch):
+    monkeypatch.setattr(subset_sums, "NEIGHBOURS_PER_STRIPE", 2)
+    random, entries, expected = Random(2), [], Counter()
+    for account in range(60):
+        own = [
+            (f"{account}-{number}", account, number % 2 == 0, random.randrange(6), amount, random.choice([1, 1, 2, 3]))
+            for number, amount in enumerate(random.sample([*range(-20, 0), *range(1, 20 + 4 * account)], 9))
+        ]
+        entries += own
+        expected += shares_by_brute_force(own, max_days=3)
+    rows = frame("entry string, account int, on_left boolean, day int, amount long, copies long", *entries)
+    shares = subset_sums.balanced_choices(rows.withColumn("day", F.date_from_unix_date("day")), 3, 3)
+    found = shares.groupBy("entry", F.isnotnull("group_id")).sum("taken")
+    assert_same_rows(found, [(*share, copies) for share, copies in expected.items()])
+
+
 def test_groups_are_found_by_the_strictest_rule_that_fits(frame):
     sides = ([(name, *entry) for name, case in GROUP_CASES.items() for entry in case[side]] for side in (0, 1))
     found = matched(frame, *sides, max_neighbours=20)

@@ -81,7 +81,7 @@ def balanced_group_match(
     kind: str,
     max_days: int = 7,
     max_pieces: int = 3,
-    max_neighbours: int | None = 400,
+    max_neighbours: int | None = None,
 ) -> DataFrame:
     """Clear leftover entries in groups of one account and a few days whose two sides balance.
 
@@ -96,10 +96,10 @@ def balanced_group_match(
       groups first. Where equally small groups compete for an entry, their entries are ``ambiguous``;
     * ``same_kind``, ``same_account``: stretches again, of any size, repeated until nothing more clears.
 
-    Among hundreds of entries nearly every choice is balanced by chance. An entry with more than
-    ``max_neighbours`` open ones within ``max_days`` is therefore reported as ``crowded`` instead of
-    ``open``, and no choices are tried for it; ``None`` tries them all. An entry without a day, an amount
-    or a value in the first ``account`` column stays open.
+    Every entry is searched, at a cost that is at least quadratic in an account's open entries within
+    ``max_days``. A caller who would rather bound that cost can set ``max_neighbours``: no choices are
+    then tried for an entry with more, and it is reported as ``crowded`` instead of ``open``. An entry
+    without a day, an amount or a value in the first ``account`` column stays open.
     """
     columns, holder = pair.row_columns, pair.all_shared(account)
     booked, money = pair.shared_day(day), pair.shared(amount)
@@ -127,7 +127,7 @@ def balanced_group_match(
     entries, _ = settle(same_day, **cleared("same_day", [*holder, money], booked.slot))
     entries, _ = clear_stretches(entries, "same_amount", *holder, money)
 
-    crowded_days = checkpointed(_crowded_days(entries, slots(holder), booked.slot, max_days, max_neighbours))
+    crowded_days = _crowded_days(entries, slots(holder), booked.slot, max_days, max_neighbours)
     searched = lookup(entries, crowded_days, slots([*holder, booked]), "left_anti")
     choices = _take_balanced_choices(entries, searched, holder, booked, money, max_days, max_pieces)
     is_grouped = F.isnotnull("group_id")
@@ -206,9 +206,11 @@ def _take_balanced_documents(
 
 
 def _crowded_days(entries: DataFrame, key: Sequence[str], day: str, max_days: int, limit: int | None) -> DataFrame:
+    if limit is None:
+        return entries.select(*key, day).limit(0)
     around = Window.partitionBy(*key).orderBy(F.unix_date(day)).rangeBetween(-max_days, max_days)
     days = entries.groupBy(*key, day).count().withColumn("count", F.sum("count").over(around))
-    return days.where(F.col("count") - 1 > F.lit(limit)).drop("count")
+    return checkpointed(days.where(F.col("count") - 1 > limit).drop("count"))
 
 
 def _take_balanced_choices(

@@ -1,20 +1,25 @@
 """Finds small groups of entries that balance across two sides, among any number of unrelated ones.
 
-Each side lists its *parts*: choices of a few entries of one account that lie close in time. An
-equi-join of the two sides' parts on their sums then meets in the middle, so whole groups are never
-enumerated. Smaller groups are less likely to balance by chance, and get their entries first.
+A group is cut into two *halves*, each with about half of either side's entries. An equi-join of
+halves whose gaps cancel then meets in the middle, so choices that do not balance are never listed.
+
+Smaller groups are less likely to balance by chance, so sizes are searched in ascending order, each
+among the entries that the smaller ones left. That also thins a crowd: groups of up to four need only
+halves of two entries, and a crowd forms so many of them that few entries reach the longer halves.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.plans.joins import lookup
 from tieout.plans.reshaping import shuffle_width, united
-from tieout.sources.scratch import checkpointed, literal_rows, measured, staged
+from tieout.sources.scratch import LoopState, counted, literal_rows, staged
+
+NEIGHBOURS_PER_STRIPE = 64
 
-_TIMES_CHOSEN = "size(members) - size(array_remove(members, entry))"
+_ENTRY = ("entry", "account", "on_left", "day", "amount", "copies")
 
 
 def balanced_choices(entries: DataFrame, max_days: int, max_pieces: int) -> DataFrame:
@@ -25,68 +30,133 @@ def balanced_choices(entries: DataFrame, max_days: int, max_pieces: int) -> Data
     compete for an entry, none is formed, and their entries are taken with a null ``group_id``. Amounts of
     zero would fit any group, and join none.
     """
-    entries = checkpointed(entries.where("amount <> 0").withColumn("day", F.unix_date("day")))
-    groups = _groups(_parts(entries, max_days, max_pieces), max_days)
-    claims, figures = measured(_claims(groups, entries), staged, sizes=F.collect_set("size"))
-    shares = literal_rows(entries.sparkSession, [], "entry string, group_id string, taken long")
-    for size in sorted(figures["sizes"]):
-        shares = shares.union(staged(_shares(claims.where(F.col("size") == size), shares)))
-    return shares
+    entries = staged(entries.where("amount <> 0").withColumn("day", F.unix_date("day")))
+    shares = [literal_rows(entries.sparkSession, [], "entry string, group_id string, taken long")]
+    stage_entries, stage_claims = LoopState(), LoopState()
+    for size in range(2, 2 * max_pieces + 1):
+        entries, entry_count = counted(_with_enough_neighbours(entries, size, max_days), stage_entries)
+        if not entry_count:
+            break
+        claims, claim_count = counted(_claims(_groups(entries, size, max_days, max_pieces), entries), stage_claims)
+        if claim_count:
+            shares.append(staged(_shares(claims)))
+            entries = _left_over(entries, shares[-1])
+    return united(shares)
+
+
+def _with_enough_neighbours(entries: DataFrame, size: int, max_days: int) -> DataFrame:
+    """The entries near which both sides could fill a group, and the ``stripes`` that share their account's work."""
+    around = Window.partitionBy("account").orderBy("day").rangeBetween(-max_days, max_days)
+    busiest = F.max("neighbours").over(Window.partitionBy("account"))
+    stripes = F.least(F.ceil(busiest / NEIGHBOURS_PER_STRIPE), F.lit(shuffle_width(entries.sparkSession)))
+    counts = {"lefts": "sum(IF(on_left, copies, 0))", "rights": "sum(IF(on_left, 0, copies))", "neighbours": "count(*)"}
+    days = (
+        entries.groupBy("account", "day")
+        .agg(*(F.expr(count).alias(name) for name, count in counts.items()))
+        .withColumns({name: F.sum(name).over(around) for name in counts})
+        .where(f"lefts > 0 AND rights > 0 AND lefts + rights >= {size}")
+        .select("account", "day", stripes.alias("stripes"))
+    )
+    return lookup(entries.select(*_ENTRY), days, ["account", "day"], "inner")
+
 
+def _halves(entries: DataFrame, length: int, per_side: int, max_days: int) -> DataFrame:
+    """Each choice of up to ``length`` close entries once: its ``lefts``, its ``rights`` and the ``gap`` between them.
 
-def _parts(entries: DataFrame, max_days: int, max_pieces: int) -> DataFrame:
-    """Each part once, with its ``members`` in order of day and entry."""
+    A busy account's halves are dealt into stripes, each of which gets its own copy of the entries to add.
+    """
     singles = entries.selectExpr(
-        "account", "on_left", "day AS first_day", "day AS last_day", "amount AS total", "array(entry) AS members"
+        "account",
+        "stripes",
+        "day AS first_day",
+        "day AS last_day",
+        "entry AS last_entry",
+        "IF(on_left, amount, -amount) AS gap",
+        "IF(on_left, array(entry), array()) AS lefts",
+        "IF(on_left, array(), array(entry)) AS rights",
     )
-    is_later = "day > last_day OR entry >= element_at(members, -1)"
-    has_spare_copy = f"{_TIMES_CHOSEN} < copies"
-    parts = [singles]
-    for _ in range(max_pieces - 1):
-        reaching = parts[-1].withColumn("day", F.expr(f"explode(sequence(last_day, first_day + {max_days}))"))
-        longer = reaching.join(entries, ["account", "on_left", "day"]).where(is_later).where(has_spare_copy)
-        grown = {"last_day": "day", "total": "total + amount", "members": "array_append(members, entry)"}
-        parts.append(longer.selectExpr(*(f"{grown.get(name, name)} AS {name}" for name in singles.columns)))
-    return united(parts)
-
-
-def _groups(parts: DataFrame, max_days: int) -> DataFrame:
-    """The ``members`` of each left part and right part that have equal totals and span few enough days."""
+    grown = {
+        "last_day": "day",
+        "last_entry": "entry",
+        "gap": "gap + IF(on_left, amount, -amount)",
+        "lefts": "IF(on_left, array_append(lefts, entry), lefts)",
+        "rights": "IF(on_left, rights, array_append(rights, entry))",
+    }
+    meeting, own_side = ["account", "on_left", "day", "stripe"], "IF(on_left, lefts, rights)"
+    offered = entries.selectExpr(*_ENTRY, "explode(sequence(0, stripes - 1)) AS stripe")
+    halves = [singles]
+    for _ in range(length - 1):
+        longer = (
+            halves[-1]
+            .withColumn("on_left", F.explode(F.lit([True, False])))
+            .where(f"size({own_side}) < {per_side}")
+            .withColumn("stripe", F.expr("pmod(xxhash64(lefts, rights), stripes)"))
+            .withColumn("day", F.expr(f"explode(sequence(last_day, first_day + {max_days}))"))
+            .repartition(shuffle_width(entries.sparkSession), *meeting)
+            .join(offered, meeting)
+            .where(f"(day > last_day OR entry >= last_entry) AND {_times_chosen(own_side)} < copies")
+        )
+        halves.append(longer.selectExpr(*(f"{grown.get(name, name)} AS {name}" for name in singles.columns)))
+    return united(halves)
+
+
+def _groups(entries: DataFrame, size: int, max_days: int, max_pieces: int) -> DataFrame:
+    """The ``members`` of each balanced group of ``size`` entries, once.
+
+    The first half has the lower entries of both sides. An odd left entry goes to it, an odd right one to the second.
+    """
+    most = min(max_pieces, size - 1)
+    halves = _halves(entries, (size + 1) // 2, (most + 1) // 2, max_days)
+    halves = halves.withColumn("left_count", F.expr(f"explode(sequence({size - most}, {most}))"))
 
     def slot(day: str) -> str:
         return f"floor(({day}) / {max_days + 1})"
 
+    def shaped(odd_lefts: int, odd_rights: int) -> DataFrame:
+        lefts, rights = f"(left_count + {odd_lefts}) DIV 2", f"({size} - left_count + {odd_rights}) DIV 2"
+        return halves.where(f"size(lefts) = {lefts} AND size(rights) = {rights}")
+
     reachable = f"explode(sequence({slot(f'last_day - {max_days}')}, {slot(f'first_day + {max_days}')}))"
-    meeting, part = ["account", "total", "slot"], "struct(first_day, last_day, members)"
-    left = parts.where("on_left").selectExpr("account", "total", f"{slot('first_day')} AS slot", f"{part} AS one")
-    right = parts.where("NOT on_left").selectExpr("account", "total", f"{reachable} AS slot", f"{part} AS other")
+    meeting, half = ["account", "left_count", "gap", "slot"], "struct(first_day, last_day, lefts, rights)"
+    first = shaped(1, 0).selectExpr("account", "left_count", "gap", f"{slot('first_day')} AS slot", f"{half} AS one")
+    second = shaped(0, 1).selectExpr("account", "left_count", "-gap AS gap", f"{reachable} AS slot", f"{half} AS other")
+    in_order = (f"(array_max(one.{side}) > array_min(other.{side})) IS NOT TRUE" for side in ("lefts", "rights"))
     return (
-        left.repartition(shuffle_width(parts.sparkSession), *meeting)
-        .join(right, meeting)
+        first.repartition(shuffle_width(entries.sparkSession), *meeting)
+        .join(second.hint("merge"), meeting)
         .where(f"greatest(one.last_day, other.last_day) - least(one.first_day, other.first_day) <= {max_days}")
-        .selectExpr("concat(one.members, other.members) AS members")
+        .where(" AND ".join(in_order))
+        .selectExpr("sort_array(concat(one.lefts, one.rights, other.lefts, other.rights)) AS members")
     )
 
 
 def _claims(groups: DataFrame, entries: DataFrame) -> DataFrame:
     """How many copies of each of its entries a group has ``needed``, and how many there are."""
     claims = groups.withColumn("entry", F.explode(F.array_distinct("members"))).selectExpr(
-        "md5(array_join(members, '')) AS group_id", "size(members) AS size", "entry", f"{_TIMES_CHOSEN} AS needed"
+        "md5(array_join(members, '')) AS group_id", "entry", f"{_times_chosen('members')} AS needed"
     )
     return lookup(claims, entries.select("entry", "copies"), ["entry"])
 
 
-def _shares(claims: DataFrame, earlier: DataFrame) -> DataFrame:
-    """What the groups of one size take of the copies that smaller ones have left."""
-    gone = earlier.groupBy("entry").agg(F.sum("taken").alias("gone"))
-    claims = lookup(claims, gone, ["entry"]).withColumn("spare", F.expr("copies - coalesce(gone, 0)"))
-    times = F.expr("min(spare DIV needed) OVER (PARTITION BY group_id)")
+def _shares(claims: DataFrame) -> DataFrame:
+    """What the groups of one size take of each entry."""
+    times = F.expr("min(copies DIV needed) OVER (PARTITION BY group_id)")
     possible = claims.withColumn("times", times).where("times > 0")
-    rivalry = possible.groupBy("entry").agg(F.expr("sum(times * needed) > min(spare) AS contested"))
+    rivalry = possible.groupBy("entry").agg(F.expr("sum(times * needed) > min(copies) AS contested"))
     is_contested = F.expr("bool_or(contested) OVER (PARTITION BY group_id)")
     return (
         lookup(possible, rivalry, ["entry"])
         .withColumn("group_id", F.when(~is_contested, F.col("group_id")))
         .groupBy("entry", "group_id")
-        .agg(F.expr("least(sum(times * needed), min(spare)) AS taken"))
+        .agg(F.expr("least(sum(times * needed), min(copies)) AS taken"))
     )
+
+
+def _left_over(entries: DataFrame, shares: DataFrame) -> DataFrame:
+    gone = shares.groupBy("entry").agg(F.sum("taken").alias("gone"))
+    remaining = lookup(entries, gone, ["entry"]).withColumn("copies", F.expr("copies - coalesce(gone, 0)"))
+    return remaining.where("copies > 0").select(*_ENTRY)
+
+
+def _times_chosen(members: str) -> str:
+    return f"size({members}) - size(array_remove({members}, entry))"
