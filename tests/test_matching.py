@@ -203,3 +203,7 @@ def test_every_leftover_is_listed_once_and_every_group_balances(spark, request,
 def test_most_entries_without_a_document_clear(spark, small_tables):
     outcomes = dict(ledgers.clearing_group_match(spark, small_tables).groupBy("outcome").count().collect())
     assert outcomes["cleared"] > 0.5 * sum(outcomes.values())
+
+
+def test_empty_ledgers_leave_no_entries(frame):
+    assert matched(frame, [], []).collect() == []
