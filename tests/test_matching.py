@@ -60,12 +60,37 @@ GROUP_CASES = {
     "many instalments": (
         [(day, "fee", 2**day, None) for day in range(5)] + [(2, "fee", 99, None), (2, "tax", 98, None)],
         [(0, "fee", 31, None)],
-        {**dict.fromkeys([1, 2, 4, 8, 16, 31], "same_kind"), 99: "open", 98: "open"},
+        {**dict.fromkeys([1, 2, 4, 8, 16, 31], "few_pieces"), 99: "open", 98: "open"},
     ),
-    "one stretch inside another": (
+    "one split inside another": (
         [(day, "fee", 1, None) for day in (0, 1, 5, 6)] + [(3, "fee", 100, None)] * 4,
         [(0, "net", 4, None), (3, "net", 400, None)],
-        dict.fromkeys([1, 4, 100, 400], "same_account"),
+        dict.fromkeys([1, 4, 100, 400], "few_pieces"),
+    ),
+    "a stretch of instalments": (
+        [(day, "fee", 2**day, None) for day in range(6)] + [(2, "fee", 99, None), (2, "tax", 98, None)],
+        [(0, "fee", 63, None)],
+        {**dict.fromkeys([1, 2, 4, 8, 16, 32, 63], "same_kind"), 99: "open", 98: "open"},
+    ),
+    "one stretch inside another": (
+        [(day, "fee", 1, None) for day in (0, 0, 1, 5, 6, 6)] + [(3, "fee", 100, None)] * 6,
+        [(0, "net", 6, None), (3, "net", 600, None)],
+        dict.fromkeys([1, 6, 100, 600], "same_account"),
+    ),
+    "one against four between two strays": (
+        [(0, "fee", 46774, None), (1, "fee", 5644, None), (2, "fee", 8821, None)],
+        [(day, "fee", amount, None) for day, amount in enumerate([24638, 15228, 909, 5999])],
+        {**dict.fromkeys([46774, 24638, 15228, 909, 5999], "few_pieces"), 5644: "open", 8821: "open"},
+    ),
+    "twelve against one between two strays": (
+        [(power % 4, "fee", 2**power, None) for power in range(12)] + [(1, "fee", 5000, None), (2, "fee", 6000, None)],
+        [(0, "fee", 4095, None)],
+        {**{2**power: "many_pieces" for power in range(12)}, 4095: "many_pieces", 5000: "open", 6000: "open"},
+    ),
+    "any nine of eighteen": (
+        [(0, "fee", 10, f"D{number}") for number in range(18)],
+        [(0, "fee", 90, None)],
+        dict.fromkeys([10, 90], "ambiguous"),
     ),
     "a crowd": (
         [(0, "fee", amount, None) for amount in range(1, 30)],
@@ -115,7 +140,7 @@ def test_planted_groups_clear_among_many_strays_and_brute_force_finds_none_left_
     assert sorted(map(sorted, groups.values())) == sorted(planted)
     for account in {account for account, _ in still_open}:
         left, right = (
-            {sum(part) for size in (1, 2, 3) for part in combinations(still_open[account, side], size)}
+            {sum(part) for size in (1, 2, 3, 4) for part in combinations(still_open[account, side], size)}
             for side in ("left", "right")
         )
         assert not left & right
@@ -136,15 +161,15 @@ def test_planted_groups_clear_in_a_crowd_of_a_thousand_entries(frame):
     assert sorted(map(sorted, groups.values())) == [sorted(left + right) for left, right in planted]
 
 
-def shares_by_brute_force(entries, max_days):
+def shares_by_brute_force(entries, max_days, max_size=6):
     """The copies that go to groups (True) and to competing groups (False), trying every choice in order of size."""
     spare, taken = {entry: entry[-1] for entry in entries}, Counter()
-    for size in range(2, 7):
+    for size in range(2, max_size + 1):
         claims = []
         for group in combinations_with_replacement([entry for entry in spare if spare[entry]], size):
             _, _, on_left, days, amounts, _ = zip(*group)
             gap = sum(amount if left else -amount for left, amount in zip(on_left, amounts))
-            if gap == 0 and {sum(on_left), size - sum(on_left)} <= {1, 2, 3} and max(days) - min(days) <= max_days:
+            if gap == 0 and 0 < sum(on_left) < size and max(days) - min(days) <= max_days:
                 times = min(spare[entry] // group.count(entry) for entry in group)
                 claims.append(Counter(group * times))
         wanted, shares = sum(claims, Counter()), Counter()
@@ -167,7 +192,23 @@ def test_the_search_in_stripes_shares_out_entries_as_brute_force_does(frame, mon
         entries += own
         expected += shares_by_brute_force(own, max_days=3)
     rows = frame("entry string, account int, on_left boolean, day int, amount long, copies long", *entries)
-    shares = subset_sums.balanced_choices(rows.withColumn("day", F.date_from_unix_date("day")), 3, 3)
+    shares = subset_sums.balanced_choices(rows.withColumn("day", F.date_from_unix_date("day")), 3, 6)
+    found = shares.groupBy("entry", F.isnotnull("group_id")).sum("taken")
+    assert_same_rows(found, [(*share, copies) for share, copies in expected.items()])
+
+
+@pytest.mark.parametrize("unit", [1, 10**16])
+def test_the_search_of_all_sizes_shares_out_entries_as_brute_force_does(frame, unit):
+    random, entries, expected = Random(3), [], Counter()
+    for account in range(80):
+        own = [
+            (f"{account}-{number}", account, number < 2, random.randrange(5), unit * amount, random.choice([1, 2, 3]))
+            for number, amount in enumerate(random.sample([*range(-9, 0), *range(1, 20 + account)], 6))
+        ]
+        entries += own
+        expected += shares_by_brute_force(own, max_days=3, max_size=sum(entry[-1] for entry in own))
+    rows = frame("entry string, account int, on_left boolean, day int, amount long, copies long", *entries)
+    shares = subset_sums.larger_balanced_choices(rows.withColumn("day", F.date_from_unix_date("day")), 3, 2)
     found = shares.groupBy("entry", F.isnotnull("group_id")).sum("taken")
     assert_same_rows(found, [(*share, copies) for share, copies in expected.items()])
 

@@ -7,7 +7,7 @@ Identical entries cancel first. What stays open is kept as distinct rows with th
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,11 +19,14 @@ from tieout.plans.alignment import IS_LEFT, AlignedColumn, TablePair, distinct_c
 from tieout.plans.joins import lookup
 from tieout.plans.ordered import in_order
 from tieout.plans.reshaping import numbered_copies, repeated, united
-from tieout.plans.subset_sums import balanced_choices
+from tieout.plans.subset_sums import balanced_choices, larger_balanced_choices
 from tieout.sources.scratch import checkpointed, measured, staged
 
 logger = logging.getLogger(__name__)
 
+# A choice of more entries balances by chance so easily that whole stretches go before it.
+_FEW_PIECES = 6
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -80,7 +83,6 @@ def balanced_group_match(
     document: str,
     kind: str,
     max_days: int = 7,
-    max_pieces: int = 3,
     max_neighbours: int | None = None,
 ) -> DataFrame:
     """Clear leftover entries in groups of one account and a few days whose two sides balance.
@@ -92,12 +94,14 @@ def balanced_group_match(
 
     * ``same_day``: equal amounts on one day, as many as both sides have;
     * ``same_amount``: all open entries of a stretch of days that share the amount, but for one stray;
-    * ``few_pieces``: any choice of up to ``max_pieces`` entries a side, among any unrelated ones, smallest
+    * ``few_pieces``: any choice of up to six entries in all, among any unrelated ones, smallest
       groups first. Where equally small groups compete for an entry, their entries are ``ambiguous``;
-    * ``same_kind``, ``same_account``: stretches again, of any size, repeated until nothing more clears.
+    * ``same_kind``, ``same_account``: stretches again, of any size, repeated until nothing more clears;
+    * ``many_pieces``: like ``few_pieces``, for all larger choices. Among many strays these can balance by chance.
 
-    Every entry is searched, at a cost that is at least quadratic in an account's open entries within
-    ``max_days``. A caller who would rather bound that cost can set ``max_neighbours``: no choices are
+    No group of non-zero amounts remains among the ``open`` entries. That costs at least the square of an
+    account's entries within ``max_days``, and at worst is exponential in those that reach the last rule.
+    A caller who would rather bound that cost can set ``max_neighbours``: no choices are
     then tried for an entry with more, and it is reported as ``crowded`` instead of ``open``. An entry
     without a day, an amount or a value in the first ``account`` column stays open.
     """
@@ -128,17 +132,23 @@ def balanced_group_match(
     entries, _ = clear_stretches(entries, "same_amount", *holder, money)
 
     crowded_days = _crowded_days(entries, slots(holder), booked.slot, max_days, max_neighbours)
-    searched = lookup(entries, crowded_days, slots([*holder, booked]), "left_anti")
-    choices = _take_balanced_choices(entries, searched, holder, booked, money, max_days, max_pieces)
-    is_grouped = F.isnotnull("group_id")
-    outcome, rule = F.when(is_grouped, "cleared").otherwise("ambiguous"), F.when(is_grouped, "few_pieces")
-    entries, _ = settle(choices, outcome=outcome, cleared_by=rule, group_id=F.col("group_id"))
 
+    def clear_choices(entries: DataFrame, rule: str, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        searched = lookup(entries, crowded_days, slots([*holder, booked]), "left_anti")
+        choices = _take_balanced_choices(entries, searched, holder, booked, money, search)
+        is_grouped = F.isnotnull("group_id")
+        outcome = F.when(is_grouped, "cleared").otherwise("ambiguous")
+        return settle(choices, outcome=outcome, cleared_by=F.when(is_grouped, rule), group_id=F.col("group_id"))[0]
+
+    entries = clear_choices(entries, "few_pieces", lambda rows: balanced_choices(rows, max_days, _FEW_PIECES))
     while True:
         entries, by_kind = clear_stretches(entries, "same_kind", *holder, pair.shared(kind))
         entries, by_account = clear_stretches(entries, "same_account", *holder)
         if not by_kind and not by_account:
             break
+    entries = clear_choices(
+        entries, "many_pieces", lambda rows: larger_balanced_choices(rows, max_days, _FEW_PIECES + 1)
+    )
     remaining = lookup(entries, crowded_days.withColumn("outcome", F.lit("crowded")), slots([*holder, booked]))
     single_entries = repeated(united([*parts, remaining.fillna({"outcome": "open"})]), "copies")
     return single_entries.select(side_label(is_left()), *named(columns), "outcome", "cleared_by", "group_id")
@@ -219,8 +229,7 @@ def _take_balanced_choices(
     holder: Sequence[AlignedColumn],
     booked: AlignedColumn,
     money: AlignedColumn,
-    max_days: int,
-    max_pieces: int,
+    search: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """One row per group that takes copies of an entry, and one with the copies that stay open."""
     identity = F.md5(F.to_json(F.struct(*entries.drop("copies").columns))).alias("entry")
@@ -228,7 +237,7 @@ def _take_balanced_choices(
     described = searched.select(
         identity, account, is_left().alias("on_left"), booked.value.alias("day"), money.value.alias("amount"), "copies"
     )
-    shares = balanced_choices(described, max_days, max_pieces)
+    shares = search(described)
     identified = entries.select("*", identity)
     grouped = identified.drop("copies").join(shares, "entry").withColumn("copies", F.col("taken"))
     rest = identified.join(shares.groupBy("entry").agg(F.sum("taken").alias("gone")), "entry", "left")

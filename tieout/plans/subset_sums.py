@@ -1,4 +1,4 @@
-"""Finds small groups of entries that balance across two sides, among any number of unrelated ones.
+"""Finds groups of entries that balance across two sides, among any number of unrelated ones.
 
 A group is cut into two *halves*, each with about half of either side's entries. An equi-join of
 halves whose gaps cancel then meets in the middle, so choices that do not balance are never listed.
@@ -6,6 +6,7 @@ halves whose gaps cancel then meets in the middle, so choices that do not balanc
 Smaller groups are less likely to balance by chance, so sizes are searched in ascending order, each
 among the entries that the smaller ones left. That also thins a crowd: groups of up to four need only
 halves of two entries, and a crowd forms so many of them that few entries reach the longer halves.
+Groups too large for joins are sought in memory, one *spell* of an account's adjoining days at a time.
 """
 
 from __future__ import annotations
@@ -14,16 +15,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.plans.joins import lookup
+from tieout.plans.large_groups import shares_of_spell
 from tieout.plans.reshaping import shuffle_width, united
 from tieout.sources.scratch import LoopState, counted, literal_rows, staged
 
 NEIGHBOURS_PER_STRIPE = 64
 
 _ENTRY = ("entry", "account", "on_left", "day", "amount", "copies")
+_SHARES = "entry string, group_id string, taken long"
 
 
-def balanced_choices(entries: DataFrame, max_days: int, max_pieces: int) -> DataFrame:
-    """Share out distinct entries to the groups of up to ``max_pieces`` a side that balance within ``max_days``.
+def balanced_choices(entries: DataFrame, max_days: int, max_size: int) -> DataFrame:
+    """Share out distinct entries to the groups of up to ``max_size`` in all that balance within ``max_days``.
 
     ``entries`` has a unique ``entry``, its ``account``, ``on_left``, ``day``, ``amount`` and ``copies``. Each
     result row says that a ``group_id`` has ``taken`` some copies of an ``entry``. Where groups of one size
@@ -31,19 +34,39 @@ def balanced_choices(entries: DataFrame, max_days: int, max_pieces: int) -> Data
     zero would fit any group, and join none.
     """
     entries = staged(entries.where("amount <> 0").withColumn("day", F.unix_date("day")))
-    shares = [literal_rows(entries.sparkSession, [], "entry string, group_id string, taken long")]
+    shares = [literal_rows(entries.sparkSession, [], _SHARES)]
     stage_entries, stage_claims = LoopState(), LoopState()
-    for size in range(2, 2 * max_pieces + 1):
+    for size in range(2, max_size + 1):
         entries, entry_count = counted(_with_enough_neighbours(entries, size, max_days), stage_entries)
         if not entry_count:
             break
-        claims, claim_count = counted(_claims(_groups(entries, size, max_days, max_pieces), entries), stage_claims)
+        claims, claim_count = counted(_claims(_groups(entries, size, max_days), entries), stage_claims)
         if claim_count:
             shares.append(staged(_shares(claims)))
             entries = _left_over(entries, shares[-1])
     return united(shares)
 
 
+def larger_balanced_choices(entries: DataFrame, max_days: int, min_size: int) -> DataFrame:
+    """Like ``balanced_choices`` with no limit on size, for entries that hold no group smaller than ``min_size``."""
+    entries = entries.where("amount <> 0").withColumn("day", F.unix_date("day"))
+    entries = staged(_with_enough_neighbours(entries, min_size, max_days))
+    by_day = Window.partitionBy("account").orderBy("day")
+    spells = (
+        entries.select("account", "day")
+        .distinct()
+        .withColumn("follows_pause", F.col("day") - F.lag("day").over(by_day) > max_days)
+        .select("account", "day", F.count_if("follows_pause").over(by_day).alias("spell"))
+    )
+    return staged(
+        lookup(entries, spells, ["account", "day"])
+        .withColumn("earliest_start", F.col("day") - max_days)
+        .repartition(shuffle_width(entries.sparkSession), "account", "spell")
+        .groupBy("account", "spell")
+        .applyInArrow(shares_of_spell, _SHARES)
+    )
+
+
 def _with_enough_neighbours(entries: DataFrame, size: int, max_days: int) -> DataFrame:
     """The entries near which both sides could fill a group, and the ``stripes`` that share their account's work."""
     around = Window.partitionBy("account").orderBy("day").rangeBetween(-max_days, max_days)
@@ -100,14 +123,13 @@ def _halves(entries: DataFrame, length: int, per_side: int, max_days: int) -> Da
     return united(halves)
 
 
-def _groups(entries: DataFrame, size: int, max_days: int, max_pieces: int) -> DataFrame:
+def _groups(entries: DataFrame, size: int, max_days: int) -> DataFrame:
     """The ``members`` of each balanced group of ``size`` entries, once.
 
     The first half has the lower entries of both sides. An odd left entry goes to it, an odd right one to the second.
     """
-    most = min(max_pieces, size - 1)
-    halves = _halves(entries, (size + 1) // 2, (most + 1) // 2, max_days)
-    halves = halves.withColumn("left_count", F.expr(f"explode(sequence({size - most}, {most}))"))
+    halves = _halves(entries, (size + 1) // 2, size // 2, max_days)
+    halves = halves.withColumn("left_count", F.expr(f"explode(sequence(1, {size - 1}))"))
 
     def slot(day: str) -> str:
         return f"floor(({day}) / {max_days + 1})"
