@@ -2,7 +2,9 @@
 
 import math
 import random
+import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,7 @@ from tests.llm.support import ODD_TEXTS, lowered, prose, words_of
 from tieout.llm.context_mixing import (
     CONTEXT_LENGTHS,
     ContextMixingModel,
+    Evidence,
     Mixer,
     events_of,
     score_texts,
@@ -30,7 +33,7 @@ def corpus():
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_context_mixer(literal_rows(spark, corpus(), "doc_id long, text string"), table_bits=20)
+    return train_context_mixer(literal_rows(spark, corpus(), "doc_id long, text string"))
 
 
 def bits_of(model, text):
@@ -50,7 +53,34 @@ def test_word_counts_are_exact(documents, small_shards, training_below):
 
 def test_every_bit_of_every_text_is_counted(model):
     text_bytes = sum(len(" ".join(words_of(text)).encode()) + 1 for _, text in corpus())
-    assert model.counts.sum(dtype=np.float64) == 8 * text_bytes * len(CONTEXT_LENGTHS)
+    assert model.counts.before[-1] == text_bytes * len(CONTEXT_LENGTHS)
+
+
+def test_no_two_contexts_share_a_count_among_millions(documents):
+    chance = random.Random(3)
+    text = "".join(chance.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=400_000))
+    counts = train_context_mixer(documents([(1, text)])).counts
+    places = chance.sample(range(5, len(text)), 20)
+    opinions = Evidence.of(events_of(pa.array([text]))[0][places], counts).opinions
+    for (number, place), (predictor, length) in product(enumerate(places), enumerate(CONTEXT_LENGTHS)):
+        followers = re.findall(f"(?<={text[place - length : place]}).", text + "\n", re.DOTALL)
+        for bit in range(8):
+            starts = Counter(ord(follower) >> 7 - bit for follower in followers)
+            zeros, ones = (starts[2 * (ord(text[place]) >> 8 - bit) + value] for value in (0, 1))
+            assert opinions[predictor, bit, number] == pytest.approx(math.log((ones + 0.3) / (zeros + 0.3)), abs=1e-4)
+
+
+@pytest.mark.parametrize("training_rows", [slice(None), slice(5, 9)])
+def test_counts_that_stay_in_buckets_give_the_same_scores(documents, small_shards, training_rows):
+    training = documents(corpus()[training_rows])
+    sent, spread = train_context_mixer(training), train_context_mixer(training, broadcast_bytes=0)
+    assert spread.buckets and not sent.buckets
+    scored = score_texts(documents(corpus()), spread)
+    assert scored.columns == score_texts(documents(corpus()), sent).columns
+    rows = scored.collect()
+    assert Counter(row[:2] for row in rows) == Counter(corpus())
+    for row in rows:
+        assert row.score == pytest.approx(-bits_of(sent, row.text) * math.log10(2), rel=1e-5)
 
 
 @pytest.mark.parametrize("context", [b"ka lo", b"\n\n\n\n\n", b"never"])
@@ -77,6 +107,6 @@ def test_every_row_is_scored_as_if_alone(documents, model):
 
 
 def test_without_training_every_byte_costs_eight_bits(documents):
-    untrained = train_context_mixer(documents([]), table_bits=8)
+    untrained = train_context_mixer(documents([]))
     assert score_texts(documents([(1, "any text")]), untrained).first().bits_per_byte == pytest.approx(8)
     assert unigram_scores(score_texts(documents([]), untrained), F.lit(True), keep=["score"]).collect() == []

@@ -1,20 +1,22 @@
 """A language model that predicts a text bit by bit, in the manner of Mahoney's context mixing (2005).
 
 The text is its lower-cased words, joined by spaces, and an end mark. For each bit, one *predictor*
-per context length looks up how often a 0 and a 1 followed that context, in a hashed table. A
+per context length looks up how often a 0 and a 1 followed that very context. A
 *mixer* adds up their log odds with weights that a gate picks by bit position and confidence, and a
 *refiner* corrects the sum for the bits of the byte so far. Both learn online, a small step at a time.
 
 All that the model needs to know of a corpus is how often each *event*, a byte with the five before
 it, occurs. Spark counts the events of all training texts, and training goes through each distinct
-one once, with its count as weight. The model's size is fixed, so it can be sent to every task.
+one once, with its count as weight. The counts are exact, so they grow with the corpus. While they fit
+a broadcast they are sent to every task. Beyond that, those of the long contexts stay in buckets, by a
+hash of the last three bytes, and each shard of texts has its distinct events priced in their buckets.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -23,15 +25,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.arrays import logistic, octets, packed, portions, scrambled, sums, unpacked
-from tieout.llm.shards import PARCELS, Census, shard_count
+from tieout.functions.names import quoted
+from tieout.llm.arrays import bounds_of, logistic, octets, packed, portions, run_bounds, scrambled, sums, unpacked
+from tieout.llm.shards import PARCELS, Census, in_shards, shard_count, shard_of
 from tieout.llm.tasks import PORTION_BYTES, Shared, per_text, settled, whole_text
 from tieout.llm.words import Words
+from tieout.plans.joins import BROADCAST_LIMIT_BYTES, lookup
+from tieout.sources.scratch import measured
 
 CONTEXT_LENGTHS = (1, 2, 3, 4, 5)
 
 _HISTORY = max(CONTEXT_LENGTHS)
 _EVENT_MASK = np.uint64((1 << 8 * (_HISTORY + 1)) - 1)
+# Contexts of at least this length lie in one bucket each; the shorter ones are few enough for every task.
+_HOME_LENGTH = 3
+_SHORT_LENGTHS = tuple(length for length in CONTEXT_LENGTHS if length < _HOME_LENGTH)
+_LONG_LENGTHS = CONTEXT_LENGTHS[len(_SHORT_LENGTHS) :]
+_BYTES_PER_KEY = 16
+_MOST_SHARDS_PER_LANE = 4096
 # No word holds a line break, so one can mark both the time before a text and its end.
 _MARK = "\n"
 _PRIOR_COUNT = 0.3
@@ -48,6 +59,47 @@ _MEMO_BITS = 22
 Events = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
+@dataclass(frozen=True)
+class Counts:
+    """The ascending ``keys`` of each context with a byte that followed it, and the occurrences ``before`` each.
+
+    Bytes that begin with the same bits are neighbours, so a bit's count is the difference of two running totals.
+    """
+
+    keys: np.ndarray
+    before: np.ndarray
+
+    @classmethod
+    def of(cls, events: np.ndarray, weights: np.ndarray, lengths: Sequence[int]) -> Counts:
+        return cls.folded(_context_keys(events, lengths).ravel(), np.tile(weights, len(lengths)))
+
+    @classmethod
+    def folded(cls, keys: np.ndarray, weights: np.ndarray) -> Counts:
+        order = np.argsort(keys)
+        bounds = run_bounds(keys[order])
+        return cls(keys[order[bounds[:-1]]], bounds_of(weights[order])[bounds])
+
+    def with_bucket(self, events: np.ndarray, weights: np.ndarray) -> Counts:
+        """These counts of short contexts, and those of the long contexts of a bucket's events."""
+        more = Counts.of(events, weights, _LONG_LENGTHS)
+        return Counts(np.append(self.keys, more.keys), np.append(self.before[:-1], self.before[-1] + more.before))
+
+    def seen(self, events: np.ndarray) -> np.ndarray:
+        """The zeros and the ones seen in place of the events' bits, each by predictor, then bit, then event."""
+        keys, numbers = np.unique(_context_keys(events, CONTEXT_LENGTHS).ravel(), return_inverse=True)
+
+        def below(limits: np.ndarray) -> np.ndarray:
+            return self.before[np.searchsorted(self.keys, limits)]
+
+        low, high = below(keys >> 8 << 8), below((keys | 0xFF) + 1)
+        seen = np.empty((2, 8, len(keys)), np.float32)
+        for bit, shift in enumerate(range(7, -1, -1)):
+            middle, is_one = below((keys >> shift | 1) << shift), (keys >> shift & 1).astype(bool)
+            seen[0, bit], seen[1, bit] = middle - low, high - middle
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        return np.ascontiguousarray(seen.take(numbers.reshape(len(CONTEXT_LENGTHS), -1), axis=2).swapaxes(1, 2))
+
+
 class Mixer:
     """The gated weights and the refiner's curves, as views of one vector of ``parameters``."""
 
@@ -99,30 +151,38 @@ class Evidence:
     gates: np.ndarray
 
     @classmethod
-    def of(cls, events: np.ndarray, counts: np.ndarray, leave_out: bool = False) -> Evidence:
+    def of(cls, events: np.ndarray, counts: Counts, leave_out: bool = False) -> Evidence:
         """With ``leave_out`` an event's own occurrence is not counted, so that it looks like new text."""
-        bits, nodes, slots = _addresses(events, len(counts))
-        zeros, ones = np.ascontiguousarray(np.moveaxis(counts.take(slots, axis=0), -1, 0))
+        bits, nodes = _bits(events)
+        zeros, ones = counts.seen(events)
         if leave_out:
             zeros, ones = zeros - (bits == 0), ones - (bits == 1)
         seen = zeros + ones
-        # A context cannot be more common than its own ending; such a count belongs to another one in that slot.
-        is_sound = np.ones(seen.shape, bool)
-        is_sound[1:] = seen[1:] <= seen[:-1] * np.float32(1.5) + 8
-        opinions = np.log((ones + np.float32(_PRIOR_COUNT)) / (zeros + np.float32(_PRIOR_COUNT))) * is_sound
-        levels = np.minimum(np.log2(7 * seen[-2:] * is_sound[-2:] + 1.5) / 3, _CONFIDENCE_LEVELS - 1).astype(np.intp)
+        opinions = np.log((ones + np.float32(_PRIOR_COUNT)) / (zeros + np.float32(_PRIOR_COUNT)))
+        levels = np.minimum(np.log2(7 * seen[-2:] + 1.5) / 3, _CONFIDENCE_LEVELS - 1).astype(np.intp)
         return cls(bits, nodes, opinions, (levels[0] * _CONFIDENCE_LEVELS + levels[1]) * 8 + np.arange(8)[:, None])
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """One row of distinct ``events`` and their ``counts`` for each ``bucket`` of the ``census``."""
+
+    rows: DataFrame
+    census: Census
+
+
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """``counts`` has the zeros and ones seen in each slot of the predictors' table."""
+    """``counts`` covers all contexts, or only the short ones if the long ones lie in ``buckets``."""
 
-    counts: np.ndarray
+    counts: Counts
     mixer: Mixer
+    buckets: Buckets | None = None
 
     def event_bits(self, events: np.ndarray) -> np.ndarray:
         """How many bits each event's byte costs."""
+        if self.buckets:
+            raise ValueError("This model's counts are spread over the cluster; use score_texts")
         costs = np.empty(len(events), np.float32)
         for start in range(0, len(events), _EVENTS_PER_STEP):
             evidence = Evidence.of(events[start : start + _EVENTS_PER_STEP], self.counts)
@@ -132,36 +192,35 @@ class ContextMixingModel:
         return costs
 
 
-def train_context_mixer(documents: DataFrame, table_bits: int = 22) -> ContextMixingModel:
-    """Learn from the whole text of every row. The predictors' table takes 8 × 2^``table_bits`` bytes.
+def train_context_mixer(documents: DataFrame, broadcast_bytes: int = BROADCAST_LIMIT_BYTES) -> ContextMixingModel:
+    """Learn from the whole text of every row. ``broadcast_bytes`` decides where the counts lie, and changes no score.
 
     Null or empty text is just the end mark, and repeated rows count each time. Without rows, every
     byte costs eight bits.
     """
-    if not 8 <= table_bits <= 26:
-        raise ValueError("table_bits must be between 8 and 26")
     census = Census(shard_count(documents), may_relay=False)
     learners = min(math.ceil(census.buckets / _BUCKETS_PER_LEARNER), _MOST_LEARNERS)
-    events = settled(_event_counts(documents, census).repartition(learners).sortWithinPartitions("bucket"))
-
-    def count_bits(steps: Events) -> np.ndarray:
-        counts = np.zeros(2 << table_bits)
-        for some, weights in steps:
-            bits, _, slots = _addresses(some, 1 << table_bits)
-            np.add.at(counts, (2 * slots + bits).ravel(), np.broadcast_to(weights, slots.shape).ravel())
-        return counts
-
-    counts = _summed(events, count_bits, 2 << table_bits).reshape(-1, 2)
+    events, figures = measured(
+        _event_counts(documents, census).repartition(learners).sortWithinPartitions("bucket"),
+        settled,
+        long_keys=F.expr("coalesce(sum(long_keys), 0)"),
+    )
+    is_spread = figures["long_keys"] * _BYTES_PER_KEY > broadcast_bytes
+    counts = _collected_counts(events, _SHORT_LENGTHS if is_spread else CONTEXT_LENGTHS)
     shared = Shared(documents.sparkSession, counts)
 
-    def learn_weights(steps: Events) -> np.ndarray:
+    def learn_weights(buckets: Events) -> np.ndarray:
         mixer = Mixer()
-        for some, weights in steps:
-            mixer.learn(Evidence.of(some, shared.value, leave_out=True), weights)
+        for some, weights in buckets:
+            known = shared.value.with_bucket(some, weights) if is_spread else shared.value
+            for start in range(0, len(some), _EVENTS_PER_STEP):
+                step = slice(start, start + _EVENTS_PER_STEP)
+                mixer.learn(Evidence.of(some[step], known, leave_out=True), weights[step].astype(np.float64))
         return np.append(mixer.parameters, 1)
 
     parameters, (finished,) = np.split(_summed(events, learn_weights, len(Mixer().parameters) + 1), [-1])
-    return ContextMixingModel(counts, Mixer(parameters / finished) if finished else Mixer())
+    mixer = Mixer(parameters / finished) if finished else Mixer()
+    return ContextMixingModel(counts, mixer, Buckets(events, census) if is_spread else None)
 
 
 def score_texts(documents: DataFrame, model: ContextMixingModel) -> DataFrame:
@@ -170,8 +229,12 @@ def score_texts(documents: DataFrame, model: ContextMixingModel) -> DataFrame:
     Columns of those names are replaced. Every row is kept and scored by itself, so equal texts tie.
     Null or empty text is just the end mark.
     """
-    shared = Shared(documents.sparkSession, _Scorer(model))
-    scored = documents.withColumn("score", per_text(lambda texts: shared.value.costs(texts), "bits double, bytes long"))
+    if model.buckets:
+        scored = _priced_in_buckets(documents, model)
+    else:
+        shared = Shared(documents.sparkSession, _Scorer(model))
+        costs = per_text(lambda texts: shared.value.costs(texts), "bits double, bytes long")
+        scored = documents.withColumn("score", costs)
     bits = F.col("score.bits")
     return scored.withColumns({"score": bits * -math.log10(2), "bits_per_byte": bits / F.col("score.bytes")})
 
@@ -206,21 +269,97 @@ class _Scorer:
         return pa.StructArray.from_arrays([sums(costs, bounds), np.diff(bounds)], ["bits", "bytes"])
 
 
+def _priced_in_buckets(documents: DataFrame, model: ContextMixingModel) -> DataFrame:
+    """Add the ``bits`` and ``bytes`` of each text as ``score``, from the costs that the buckets return.
+
+    Shards ask in *lanes*, each with its own copy of the buckets, so that no task hears from too many.
+    """
+    digest = F.unhex(F.sha2(whole_text(), 256))
+    shards = in_shards(documents.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text"), digest=digest)
+    census = replace(model.buckets.census, figure_type=np.uint8, ceiling=0)
+    lanes = math.ceil(shards.count / min(2 * census.shards, _MOST_SHARDS_PER_LANE))
+    shared = Shared(documents.sparkSession, (model.counts, model.mixer))
+
+    def ask(rows: pa.Table) -> pa.Table:
+        events = np.sort(events_of(rows["text"].combine_chunks())[0])
+        return census.ask(shard_of(rows), _census_keys(events[run_bounds(events)[:-1]]))
+
+    def price(parcels: pa.Table, bucket: pa.Table) -> pa.Table:
+        (counts, mixer), (keys, bounds) = shared.value, unpacked(parcels["keys"], np.uint64)
+        keys, numbers = np.unique(keys, return_inverse=True)
+        costs = ContextMixingModel(counts.with_bucket(*_opened(bucket)), mixer).event_bits(_census_events(keys))
+        return pa.table({"shard": parcels["shard"], "home": parcels["bucket"], "costs": packed(costs[numbers], bounds)})
+
+    def add_up(rows: pa.Table, replies: pa.Table) -> pa.Table:
+        events, bounds = events_of(rows["text"].combine_chunks())
+        events, numbers = np.unique(events, return_inverse=True)
+        costs = np.empty(len(events), np.float32)
+        costs[np.argsort(_census_keys(events))] = unpacked(replies.sort_by("home")["costs"], np.float32)[0]
+        return pa.table({"digest": rows["digest"], "bits": sums(costs[numbers], bounds), "bytes": np.diff(bounds)})
+
+    asked = shards.apply(ask, PARCELS).withColumn("lane", F.col("shard") % lanes).groupBy("bucket", "lane")
+    known = model.buckets.rows.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane").groupBy("bucket", "lane")
+    replies = asked.cogroup(known).applyInArrow(price, "shard int, home int, costs binary")
+    costs = settled(shards.apply_with(replies, add_up, "digest binary, bits double, bytes long"))
+    by_text = costs.groupBy(F.col("digest").alias("bits_per_byte")).agg(
+        F.expr("struct(min(bits) AS bits, min(bytes) AS bytes) AS score")
+    )
+    # The join borrows the names of the two result columns, so that it clashes with none of the caller's.
+    return lookup(documents.drop("score").withColumn("bits_per_byte", digest), by_text, ["bits_per_byte"]).select(
+        *map(quoted, dict.fromkeys([*documents.columns, "score", "bits_per_byte"]))
+    )
+
+
 def _hashed(values: np.ndarray, bits: int) -> np.ndarray:
     products = values * np.uint64(0x9E3779B97F4A7C15)
     products >>= np.uint64(64 - bits)
     return products.view(np.int64)
 
 
-def _addresses(events: np.ndarray, table_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each event's bits; before each bit, the byte so far behind a leading 1; and each predictor's slot for it."""
+def _bits(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each event's bits and, before each bit, the byte so far behind a leading 1."""
     marked_bytes = (events >> np.uint64(8 * _HISTORY)).astype(np.intp) | 0x100
     shifts = np.arange(7, -1, -1)[:, None]
     bits, nodes = (marked_bytes >> shifts) & 1, marked_bytes >> (shifts + 1)
-    lengths = np.array(CONTEXT_LENGTHS, np.uint64)[:, None]
-    contexts = (events & (_EVENT_MASK >> np.uint64(8))) >> (8 * (_HISTORY - lengths)) | lengths << np.uint64(56)
-    homes = (scrambled(contexts) & np.uint64(table_size - 1)).view(np.int64)
-    return bits.astype(np.int8), nodes, homes[:, None, :] ^ nodes
+    return bits.astype(np.int8), nodes
+
+
+def _context_keys(events: np.ndarray, lengths: Sequence[int]) -> np.ndarray:
+    """For each length and event, from the highest bits down: the length, that much context, and the byte."""
+    lengths = np.array(lengths, np.uint64)[:, None]
+    contexts = (events & (_EVENT_MASK >> 8)) >> (8 * (_HISTORY - lengths))
+    return lengths << 56 | contexts << 8 | events >> 8 * _HISTORY
+
+
+def _census_keys(events: np.ndarray) -> np.ndarray:
+    """The events rearranged, so that the upper half, which picks the bucket, depends only on the context's end."""
+    contexts = events & (_EVENT_MASK >> 8)
+    homes = scrambled(contexts >> 8 * (_HISTORY - _HOME_LENGTH)) & ~_EVENT_MASK
+    return homes | contexts << 8 | events >> 8 * _HISTORY
+
+
+def _census_events(keys: np.ndarray) -> np.ndarray:
+    return (keys & _EVENT_MASK) >> 8 | (keys & 0xFF) << 8 * _HISTORY
+
+
+def _opened(buckets: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return unpacked(buckets["events"], np.uint64)[0], unpacked(buckets["counts"], np.int64)[0]
+
+
+def _each_bucket(batches: Iterator[pa.RecordBatch]) -> Events:
+    return (_opened(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
+
+
+def _collected_counts(events: DataFrame, lengths: Sequence[int]) -> Counts:
+    """The counts of the contexts of these lengths, over all buckets."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some, weights in _each_bucket(batches):
+            counts = Counts.of(some, weights, lengths)
+            yield pa.record_batch({"key": counts.keys.view(np.int64), "seen": np.diff(counts.before)})
+
+    found = events.mapInArrow(count, "key long, seen long").groupBy("key").agg(F.sum("seen").alias("seen")).toArrow()
+    return Counts.folded(found["key"].to_numpy().view(np.uint64), found["seen"].to_numpy())
 
 
 def _event_counts(documents: DataFrame, census: Census) -> DataFrame:
@@ -228,8 +367,7 @@ def _event_counts(documents: DataFrame, census: Census) -> DataFrame:
 
     def parcels(found: list[tuple[np.ndarray, np.ndarray]]) -> list[pa.RecordBatch]:
         events, counts = map(np.concatenate, zip(*found, strict=True))
-        # A hash above the event's own bits spreads the buckets, and shuffles each for the online learning.
-        return census.ask(0, (scrambled(events) & ~_EVENT_MASK) | events, counts).to_batches()
+        return census.ask(0, _census_keys(events), counts).to_batches()
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
@@ -244,11 +382,15 @@ def _event_counts(documents: DataFrame, census: Census) -> DataFrame:
 
     def merge(bucket: pa.Table) -> pa.Table:
         keys, counts = census.merged(bucket)
-        events, counts = (packed(values, [0, len(keys)]) for values in (keys & _EVENT_MASK, counts))
-        return pa.table({"bucket": bucket["bucket"][:1], "events": events, "counts": counts})
+        # Online learning needs the events in no particular order.
+        order = np.argsort(scrambled(keys))
+        events, counts = _census_events(keys[order]), counts[order]
+        long_keys = len(Counts.of(events, counts, _LONG_LENGTHS).keys)
+        events, counts = (packed(values, [0, len(keys)]) for values in (events, counts))
+        return pa.table({"bucket": bucket["bucket"][:1], "events": events, "counts": counts, "long_keys": [long_keys]})
 
     reported = documents.select(whole_text().alias("text")).mapInArrow(report, PARCELS)
-    return reported.groupBy("bucket").applyInArrow(merge, "bucket int, events binary, counts binary")
+    return reported.groupBy("bucket").applyInArrow(merge, "bucket int, events binary, counts binary, long_keys long")
 
 
 def _summed(events: DataFrame, learn: Callable[[Events], np.ndarray], size: int) -> np.ndarray:
@@ -258,15 +400,13 @@ def _summed(events: DataFrame, learn: Callable[[Events], np.ndarray], size: int)
     def learn_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         has_events = False
 
-        def steps() -> Events:
+        def buckets() -> Events:
             nonlocal has_events
-            for batch in batches:
-                some, counts = unpacked(batch["events"], np.uint64)[0], unpacked(batch["counts"], np.int64)[0]
-                for start in range(0, len(some), _EVENTS_PER_STEP):
-                    has_events, step = True, slice(start, start + _EVENTS_PER_STEP)
-                    yield some[step], counts[step].astype(np.float64)
+            for bucket in _each_bucket(batches):
+                has_events = True
+                yield bucket
 
-        vector = learn(steps()).astype(np.float32)
+        vector = learn(buckets()).astype(np.float32)
         if has_events:
             yield pa.record_batch({"slice": np.arange(_SUM_SLICES), "values": packed(vector, bounds)})
 
