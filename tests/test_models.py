@@ -146,6 +146,22 @@ def test_a_stored_linkage_model_finds_renumbered_and_misspelt_people(spark, fram
     assert all(link.match_score > 0.9 for link in likeliest[:2])
 
 
+def test_linkage_tells_namesakes_apart_by_a_street_that_was_cut(spark, frame, small_tables, workspace, monkeypatch):
+    fields = ["given_name", "family_name", "street", "city"]
+    pair = insurer.holders(spark, small_tables, keys=["holder_id"], columns=fields)
+    trained = linkage.train_linkage_model(pair, workspace, held_out=lambda identifier: identifier % 5 == 0)
+    monkeypatch.setattr(linkage, "_TILE_SIDE", 2, raising=False)
+
+    # The namesakes and their cut streets are made up for the test.
+    streets = ["Lindenallee 104", "Kirchgasse 27", "Am Mühlbach 311", "Bahnhofstrasse 58", "Uferpromenade 9"]
+    schema = f"holder_id long, {' string, '.join(fields)} string"
+    left = frame(schema, *((n, "Anna", "Nowak", street, "Altdorf") for n, street in enumerate(streets)))
+    right = frame(schema, *((10 + n, "Anna", "Nowak", street[:-5], "Altdorf") for n, street in enumerate(streets)))
+    namesakes = align(left, right, keys=["holder_id"], columns=fields)
+    links = linkage.link_records(namesakes, trained.classifier, min_score=0).collect()
+    assert sorted(link[:2] for link in links) == [(10 + n, n) for n in range(len(streets))]
+
+
 def least_error(points):
     """Some best line passes through two of the points, so trying all of those finds it."""
     x, y = np.array(points, dtype=float).T

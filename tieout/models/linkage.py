@@ -2,9 +2,8 @@
 
 Comparing all records within a block is quadratic in common names and placeholder dates. Instead,
 every combination of a record's fields is looked up on the left, and the longest ones that occur
-there nominate their holders. Where several left records share one, it is lengthened by each of
-their other fields that is spelt nearly like the record's own, until it singles one out or nothing
-tells the rest apart. A logistic regression on the fields' similarities picks among the candidates.
+there nominate all their holders, in tiles where they are many. A logistic regression on the fields'
+similarities picks among the candidates.
 """
 
 from __future__ import annotations
@@ -22,16 +21,15 @@ from tieout.functions.text import folded, similarity
 from tieout.functions.values import as_text
 from tieout.models.classifier import FEATURES, TARGET, Classifier, TrainedModel, weighted
 from tieout.plans.alignment import IS_LEFT, TablePair, is_left
-from tieout.plans.edit_distance import edit_distance_join
 from tieout.plans.joins import lookup
-from tieout.plans.reshaping import united
-from tieout.sources.scratch import checkpointed, measured
+from tieout.plans.reshaping import shuffle_width
+from tieout.sources.scratch import checkpointed
 from tieout.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
 _MAX_FIELDS = 8
-_MAX_EDITS = 2
+_TILE_SIDE = 256
 _CLOSENESS_STEPS = 20
 
 
@@ -53,7 +51,7 @@ def train_linkage_model(
     candidates = checkpointed(_candidates(records, len(pair.columns)))
     evidence = _evidence_names(candidates)
     # A right id that the left lacks may have been renumbered, so its candidates prove nothing.
-    labelled = lookup(candidates, right_ids.where("on_left AND NOT held_out"), ["right_id"], "left_semi")
+    labelled = lookup(_closest(candidates), right_ids.where("on_left AND NOT held_out"), ["right_id"], "left_semi")
     examples = labelled.where(~held_out(F.col("left_id"))).selectExpr(*evidence, f"left_id = right_id AS {TARGET}")
     encoder = VectorAssembler(inputCols=evidence, outputCol=FEATURES)
     classifier = Classifier.train(weighted(examples), encoder, workspace, regParam=1e-3, maxIter=15)
@@ -81,25 +79,40 @@ def _candidates(records: DataFrame, field_count: int) -> DataFrame:
     """Each ``right_id`` with every ``left_id`` that a combination of its fields nominates, and the evidence."""
     left, right = records.where(is_left()), records.where(~is_left())
     profiles = left.groupBy("fields").agg(F.min("id").alias("left_id"))
-    profiles = profiles.withColumn("profile", F.xxhash64(F.to_json("fields")))
-    holders = _by_combination(profiles, field_count)
-    blocks = checkpointed(
-        holders.groupBy("combination").agg(
-            F.min("profile").alias("profile"), F.expr("min(profile) < max(profile) AS shared")
+    holders = _by_combination(profiles, field_count).selectExpr("combination", "left_id", "fields AS left")
+    blocks = holders.groupBy("combination").agg(_tile_count().alias("left_tiles"))
+    found = checkpointed(_longest_found(_by_combination(right, field_count), blocks))
+    tiles = checkpointed(found.groupBy("combination", "left_tiles").agg(_tile_count().alias("right_tiles")))
+    seekers = found.selectExpr("combination", "id AS right_id", "fields AS right")
+    tile = ["combination", "left_tile", "right_tile"]
+
+    def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
+        return (
+            lookup(rows, tiles, ["combination"], "inner")
+            .withColumn(f"{side}_tile", F.expr(f"pmod(xxhash64({side}_id, `{side}`), {side}_tiles)"))
+            .withColumn(f"{other}_tile", F.expr(f"explode(sequence(0L, {other}_tiles - 1))"))
+            .select(*tile, f"{side}_id", side)
+            .repartition(shuffle_width(records.sparkSession), *tile)
         )
-    )
-
-    sought, nominations = _by_combination(right, field_count), []
-    while True:
-        found, figures = measured(_longest_found(sought, blocks), checkpointed, shared=F.count_if("shared"))
-        nominations.append(found.selectExpr("id AS right_id", "fields AS right", "profile"))
-        if not figures["shared"]:
-            break
-        sought = _lengthened(found.where("shared"), holders)
 
-    paired = lookup(united(nominations).distinct(), profiles.withColumnRenamed("fields", "left"), ["profile"], "inner")
+    paired = tiled(seekers, "right", "left").join(tiled(holders, "left", "right"), tile)
     evidence = _evidence(field_count)
-    return paired.withColumns(evidence).select("right_id", "left_id", *evidence)
+    return paired.withColumns(evidence).select("combination", "right_id", "left_id", *evidence)
+
+
+def _tile_count() -> Column:
+    return F.ceil(F.count("*") / _TILE_SIDE)
+
+
+def _closest(candidates: DataFrame) -> DataFrame:
+    """Each right id's most similar holder of each combination: the examples that a choice is made between.
+
+    Training on the other holders too would let a city of plain strangers outweigh the few namesakes.
+    """
+    evidence = _evidence_names(candidates)
+    ranked = F.struct(sum(map(F.col, evidence)), F.xxhash64("left_id"), "left_id", *evidence)
+    best = candidates.groupBy("right_id", "combination").agg(F.max(ranked).alias("best"))
+    return best.select("right_id", *(f"best.{name}" for name in ("left_id", *evidence))).distinct()
 
 
 def _by_combination(records: DataFrame, field_count: int) -> DataFrame:
@@ -131,30 +144,11 @@ def _longest_found(sought: DataFrame, blocks: DataFrame) -> DataFrame:
     return (
         lookup(sought, blocks, ["combination"], "inner")
         .groupBy("id", "fields")
-        .agg(F.expr("collect_set(struct(combination, used, profile, shared)) AS found"))
+        .agg(F.expr("collect_set(struct(combination, used, left_tiles)) AS found"))
         .selectExpr("id", "fields", f"inline(filter(found, one -> NOT {is_contained}))")
     )
 
 
-def _lengthened(shared: DataFrame, holders: DataFrame) -> DataFrame:
-    """Each shared combination plus one more field, in each nearly equal spelling that its holders have."""
-
-    def other_fields(rows: DataFrame) -> DataFrame:
-        fields = rows.selectExpr("*", "posexplode(fields) AS (field, text)")
-        unused = fields.where("text IS NOT NULL AND bit_get(used, field) = 0")
-        return unused.withColumn("block", F.xxhash64("combination", "field"))
-
-    own = other_fields(shared)
-    theirs = other_fields(lookup(holders, shared.select("combination").distinct(), ["combination"], "left_semi"))
-    spellings = edit_distance_join(theirs, own, _MAX_EDITS).withColumnRenamed("right_text", "text")
-    return own.join(spellings, ["block", "text"]).select(
-        "id",
-        "fields",
-        (F.col("combination") + _value_hash(F.col("left_text"))).alias("combination"),
-        F.expr("used | shiftleft(1, field) AS used"),
-    )
-
-
 def _evidence(field_count: int) -> dict[str, Column]:
     """For each right field: whether it is missing, found intact in some left field, and how close it comes."""
     evidence = {}
@@ -170,7 +164,7 @@ def _evidence(field_count: int) -> dict[str, Column]:
 
 
 def _evidence_names(candidates: DataFrame) -> list[str]:
-    return candidates.drop("right_id", "left_id").columns
+    return candidates.drop("combination", "right_id", "left_id").columns
 
 
 def _best_links(candidates: DataFrame, classifier: Classifier, min_score: float) -> DataFrame:
