@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, lowered, prose, words_of
+from tieout.llm import context_mixing
 from tieout.llm.context_mixing import (
     CONTEXT_LENGTHS,
     ContextMixingModel,
@@ -83,6 +84,27 @@ def test_counts_that_stay_in_buckets_give_the_same_scores(documents, small_shard
         assert row.score == pytest.approx(-bits_of(sent, row.text) * math.log10(2), rel=1e-5)
 
 
+def test_only_rare_events_travel_to_the_buckets(documents, small_shards, spark, monkeypatch):
+    training, room = documents(corpus()), 16 * 3000
+    sent, spread = train_context_mixer(training), train_context_mixer(training, broadcast_bytes=room)
+    events, counts = np.unique(events_of(pa.array([text or "" for _, text in corpus()]))[0], return_counts=True)
+    commonest, census_keys = events[np.argsort(counts)[-20:]], context_mixing._census_keys
+    asked, asked_in_vain = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def watched(some):
+        asked.add(len(some))
+        asked_in_vain.add(int(np.isin(commonest, some).sum()))
+        return census_keys(some)
+
+    monkeypatch.setattr(context_mixing, "_census_keys", watched)
+    rows = score_texts(training, spread).collect()
+    assert asked.value > 0 == asked_in_vain.value
+    assert spread.buckets.common.events.nbytes + spread.buckets.common.costs.nbytes <= room
+    assert Counter(row[:2] for row in rows) == Counter(corpus())
+    for row in rows:
+        assert row.score == pytest.approx(-bits_of(sent, row.text) * math.log10(2), rel=1e-5)
+
+
 @pytest.mark.parametrize("context", [b"ka lo", b"\n\n\n\n\n", b"never"])
 def test_the_probabilities_of_all_bytes_add_up_to_one(model, context):
     events = np.array([int.from_bytes(context + bytes([byte]), "little") for byte in range(256)], np.uint64)
