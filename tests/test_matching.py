@@ -2,18 +2,21 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from decimal import Decimal
 from itertools import combinations, combinations_with_replacement, pairwise
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, open_tables
 from tieout import align
 from tieout.operators.matching import balanced_group_match, multi_pass_match
-from tieout.plans import subset_sums
+from tieout.plans import small_groups, subset_sums
 from tieout.queries import ledgers
 from tieout.queries import sql_parts as sql
+from tieout.sources.scratch import counted
 
 
 def test_each_pass_reports_its_matches_and_copies_are_matched_singly(frame):
@@ -197,6 +200,41 @@ def test_the_search_in_stripes_shares_out_entries_as_brute_force_does(frame, mon
     assert_same_rows(found, [(*share, copies) for share, copies in expected.items()])
 
 
+def test_a_crowd_stores_rows_by_its_entries_and_not_by_its_choices(frame, monkeypatch):
+    row_counts = []
+
+    def watched(rows, store):
+        stored, row_count = counted(rows, store)
+        row_counts.append(row_count)
+        return stored, row_count
+
+    monkeypatch.setattr(subset_sums, "counted", watched)
+    entries = [(str(amount), 0, amount % 2 == 0, date(2024, 1, 1), amount, 1) for amount in [1, *range(3, 201)]]
+    rows = frame("entry string, account int, on_left boolean, day date, amount long, copies long", *entries)
+    assert_same_rows(subset_sums.balanced_choices(rows, 3, 6), [(entry[0], None, 1) for entry in entries])
+    assert max(row_counts) == len(entries)
+
+
+@pytest.mark.parametrize("unit", [1, 10**17, Decimal("0.01"), Decimal(2**64)])
+@pytest.mark.parametrize("size", range(2, 7))
+def test_choices_made_in_small_blocks_want_what_brute_force_does(monkeypatch, size, unit):
+    monkeypatch.setattr(small_groups, "CHOICES_PER_BLOCK", 7)
+    random, expected, found = Random(size), Counter(), Counter()
+    entries = [
+        {"day": number // 3, "entry": str(number), "on_left": number % 2 == 0, "leads": True}
+        | {"amount": unit * random.choice([-10, 10, 20, 30, 40, 70]), "copies": random.choice([1, 2, 3])}
+        for number in range(12)
+    ]
+    for group in combinations_with_replacement(entries, size):
+        gap = sum(entry["amount"] * (1 if entry["on_left"] else -1) for entry in group)
+        if gap == 0 and len({entry["on_left"] for entry in group}) == 2 and group[-1]["day"] - group[0]["day"] <= 2:
+            times = min(entry["copies"] // group.count(entry) for entry in group)
+            expected.update(entry["entry"] for entry in group * times)
+    for claim in small_groups.claims_of_periods(pa.array([entries]), size, 2).to_pylist():
+        found[claim["entry"]] += claim["wanted"]
+    assert found == expected != Counter()
+
+
 @pytest.mark.parametrize("unit", [1, 10**16])
 def test_the_search_of_all_sizes_shares_out_entries_as_brute_force_does(frame, unit):
     random, entries, expected = Random(3), [], Counter()

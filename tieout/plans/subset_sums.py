@@ -1,7 +1,7 @@
 """Finds groups of entries that balance across two sides, among any number of unrelated ones.
 
-A group is cut into two *halves*, each with about half of either side's entries. An equi-join of
-halves whose gaps cancel then meets in the middle, so choices that do not balance are never listed.
+Spark regroups the entries into *periods*, the days of one account that a group beginning in them can reach.
+Choices of entries far outnumber the entries, so they are made inside the tasks and never shuffled.
 
 Smaller groups are less likely to balance by chance, so sizes are searched in ascending order, each
 among the entries that the smaller ones left. That also thins a crowd: groups of up to four need only
@@ -11,17 +11,22 @@ Groups too large for joins are sought in memory, one *spell* of an account's adj
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.plans.joins import lookup
 from tieout.plans.large_groups import shares_of_spell
 from tieout.plans.reshaping import shuffle_width, united
+from tieout.plans.small_groups import CLAIMS, claims_of_periods
 from tieout.sources.scratch import LoopState, counted, literal_rows, staged
 
-NEIGHBOURS_PER_STRIPE = 64
+NEIGHBOURS_PER_STRIPE = 2048
 
 _ENTRY = ("entry", "account", "on_left", "day", "amount", "copies")
+_HAS_AMOUNT = "amount <> 0 AND abs(double(amount)) < double('inf')"
 _SHARES = "entry string, group_id string, taken long"
 
 
@@ -33,14 +38,14 @@ def balanced_choices(entries: DataFrame, max_days: int, max_size: int) -> DataFr
     compete for an entry, none is formed, and their entries are taken with a null ``group_id``. Amounts of
     zero would fit any group, and join none.
     """
-    entries = staged(entries.where("amount <> 0").withColumn("day", F.unix_date("day")))
+    entries = staged(entries.where(_HAS_AMOUNT).withColumn("day", F.unix_date("day")))
     shares = [literal_rows(entries.sparkSession, [], _SHARES)]
     stage_entries, stage_claims = LoopState(), LoopState()
     for size in range(2, max_size + 1):
         entries, entry_count = counted(_with_enough_neighbours(entries, size, max_days), stage_entries)
         if not entry_count:
             break
-        claims, claim_count = counted(_claims(_groups(entries, size, max_days), entries), stage_claims)
+        claims, claim_count = counted(_claims(entries, size, max_days), stage_claims)
         if claim_count:
             shares.append(staged(_shares(claims)))
             entries = _left_over(entries, shares[-1])
@@ -83,94 +88,43 @@ def _with_enough_neighbours(entries: DataFrame, size: int, max_days: int) -> Dat
     return lookup(entries.select(*_ENTRY), days, ["account", "day"], "inner")
 
 
-def _halves(entries: DataFrame, length: int, per_side: int, max_days: int) -> DataFrame:
-    """Each choice of up to ``length`` close entries once: its ``lefts``, its ``rights`` and the ``gap`` between them.
+def _claims(entries: DataFrame, size: int, max_days: int) -> DataFrame:
+    """What the balanced groups of ``size`` entries have ``wanted`` of each entry's ``copies``.
 
-    A busy account's halves are dealt into stripes, each of which gets its own copy of the entries to add.
-    """
-    singles = entries.selectExpr(
-        "account",
-        "stripes",
-        "day AS first_day",
-        "day AS last_day",
-        "entry AS last_entry",
-        "IF(on_left, amount, -amount) AS gap",
-        "IF(on_left, array(entry), array()) AS lefts",
-        "IF(on_left, array(), array(entry)) AS rights",
-    )
-    grown = {
-        "last_day": "day",
-        "last_entry": "entry",
-        "gap": "gap + IF(on_left, amount, -amount)",
-        "lefts": "IF(on_left, array_append(lefts, entry), lefts)",
-        "rights": "IF(on_left, rights, array_append(rights, entry))",
-    }
-    meeting, own_side = ["account", "on_left", "day", "stripe"], "IF(on_left, lefts, rights)"
-    offered = entries.selectExpr(*_ENTRY, "explode(sequence(0, stripes - 1)) AS stripe")
-    halves = [singles]
-    for _ in range(length - 1):
-        longer = (
-            halves[-1]
-            .withColumn("on_left", F.explode(F.lit([True, False])))
-            .where(f"size({own_side}) < {per_side}")
-            .withColumn("stripe", F.expr("pmod(xxhash64(lefts, rights), stripes)"))
-            .withColumn("day", F.expr(f"explode(sequence(last_day, first_day + {max_days}))"))
-            .repartition(shuffle_width(entries.sparkSession), *meeting)
-            .join(offered, meeting)
-            .where(f"(day > last_day OR entry >= last_entry) AND {_times_chosen(own_side)} < copies")
-        )
-        halves.append(longer.selectExpr(*(f"{grown.get(name, name)} AS {name}" for name in singles.columns)))
-    return united(halves)
-
-
-def _groups(entries: DataFrame, size: int, max_days: int) -> DataFrame:
-    """The ``members`` of each balanced group of ``size`` entries, once.
-
-    The first half has the lower entries of both sides. An odd left entry goes to it, an odd right one to the second.
+    An entry goes to its own period, where it may begin a group, and to the one before. A busy account's
+    periods are copied into stripes, each of which begins groups with its own share of the entries.
     """
-    halves = _halves(entries, (size + 1) // 2, size // 2, max_days)
-    halves = halves.withColumn("left_count", F.expr(f"explode(sequence(1, {size - 1}))"))
 
-    def slot(day: str) -> str:
+    def period(day: str) -> str:
         return f"floor(({day}) / {max_days + 1})"
 
-    def shaped(odd_lefts: int, odd_rights: int) -> DataFrame:
-        lefts, rights = f"(left_count + {odd_lefts}) DIV 2", f"({size} - left_count + {odd_rights}) DIV 2"
-        return halves.where(f"size(lefts) = {lefts} AND size(rights) = {rights}")
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (claims_of_periods(batch["entries"], size, max_days) for batch in batches)
 
-    reachable = f"explode(sequence({slot(f'last_day - {max_days}')}, {slot(f'first_day + {max_days}')}))"
-    meeting, half = ["account", "left_count", "gap", "slot"], "struct(first_day, last_day, lefts, rights)"
-    first = shaped(1, 0).selectExpr("account", "left_count", "gap", f"{slot('first_day')} AS slot", f"{half} AS one")
-    second = shaped(0, 1).selectExpr("account", "left_count", "-gap AS gap", f"{reachable} AS slot", f"{half} AS other")
-    in_order = (f"(array_max(one.{side}) > array_min(other.{side})) IS NOT TRUE" for side in ("lefts", "rights"))
+    meeting = ["account", "period", "stripe"]
+    leads = f"period = {period('day')} AND stripe = pmod(xxhash64(entry), stripes) AS leads"
     return (
-        first.repartition(shuffle_width(entries.sparkSession), *meeting)
-        .join(second.hint("merge"), meeting)
-        .where(f"greatest(one.last_day, other.last_day) - least(one.first_day, other.first_day) <= {max_days}")
-        .where(" AND ".join(in_order))
-        .selectExpr("sort_array(concat(one.lefts, one.rights, other.lefts, other.rights)) AS members")
-    )
-
-
-def _claims(groups: DataFrame, entries: DataFrame) -> DataFrame:
-    """How many copies of each of its entries a group has ``needed``, and how many there are."""
-    claims = groups.withColumn("entry", F.explode(F.array_distinct("members"))).selectExpr(
-        "md5(array_join(members, '')) AS group_id", "entry", f"{_times_chosen('members')} AS needed"
+        entries.withColumn("period", F.expr(f"explode(sequence({period(f'day - {max_days}')}, {period('day')}))"))
+        .withColumn("stripe", F.expr("explode(sequence(0, stripes - 1))"))
+        .selectExpr(*meeting, f"struct(day, entry, on_left, amount, copies, {leads}) AS one")
+        .repartition(shuffle_width(entries.sparkSession), *meeting)
+        .groupBy(*meeting)
+        .agg(F.sort_array(F.collect_list("one")).alias("entries"), F.sum("one.copies").alias("copies"))
+        .where(f"copies >= {size} AND array_contains(entries.leads, true)")
+        .select("entries")
+        .mapInArrow(search, CLAIMS)
     )
-    return lookup(claims, entries.select("entry", "copies"), ["entry"])
 
 
 def _shares(claims: DataFrame) -> DataFrame:
     """What the groups of one size take of each entry."""
-    times = F.expr("min(copies DIV needed) OVER (PARTITION BY group_id)")
-    possible = claims.withColumn("times", times).where("times > 0")
-    rivalry = possible.groupBy("entry").agg(F.expr("sum(times * needed) > min(copies) AS contested"))
-    is_contested = F.expr("bool_or(contested) OVER (PARTITION BY group_id)")
+    rivalry = claims.groupBy("entry").agg(F.expr("sum(wanted) > min(copies) AS contested"))
+    is_contested = F.expr("bool_or(contested) OVER (PARTITION BY coalesce(group_id, entry))")
     return (
-        lookup(possible, rivalry, ["entry"])
+        lookup(claims, rivalry, ["entry"])
         .withColumn("group_id", F.when(~is_contested, F.col("group_id")))
         .groupBy("entry", "group_id")
-        .agg(F.expr("least(sum(times * needed), min(copies)) AS taken"))
+        .agg(F.expr("least(sum(wanted), min(copies)) AS taken"))
     )
 
 
@@ -178,7 +132,3 @@ def _left_over(entries: DataFrame, shares: DataFrame) -> DataFrame:
     gone = shares.groupBy("entry").agg(F.sum("taken").alias("gone"))
     remaining = lookup(entries, gone, ["entry"]).withColumn("copies", F.expr("copies - coalesce(gone, 0)"))
     return remaining.where("copies > 0").select(*_ENTRY)
-
-
-def _times_chosen(members: str) -> str:
-    return f"size({members}) - size(array_remove({members}, entry))"
