@@ -17,6 +17,7 @@ from tieout.models.conversion_fit import fit_conversion
 from tieout.models.rules import CONFLICTING, UNEXPLAINED, discover_conversion_rules
 from tieout.queries import insurer, learned
 from tieout.queries import sql_parts as sql
+from tieout.sources.scratch import checkpointed
 
 LABELLED_KEYS = f"""
     WITH {sql.policy_cells(sql.POLICY_VALUES)}
@@ -162,6 +163,34 @@ def test_linkage_tells_namesakes_apart_by_a_street_that_was_cut(spark, frame, sm
     assert sorted(link[:2] for link in links) == [(10 + n, n) for n in range(len(streets))]
 
 
+def test_linkage_broadcasts_no_records_and_stores_no_pairs(spark, workspace, monkeypatch):
+    plans, row_counts = [], []
+
+    def watched(rows):
+        stored = checkpointed(rows)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        row_counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(linkage, "checkpointed", watched)
+    # The people are made up for the test. Half of the right ones share only their city with all 200 left ones.
+    left = spark.range(200).selectExpr("id", "md5(string(id)) AS name", "'Altdorf' AS city")
+    right = left.withColumn("name", F.expr("IF(id % 2 = 0, name, left(name, 30))"))
+    pair = align(left, right, keys=["id"], columns=["name", "city"])
+    trained = linkage.train_linkage_model(pair, workspace, held_out=lambda identifier: identifier % 5 == 0)
+    assert trained.scores.count() == 200
+    assert not any("BroadcastExchange" in plan for plan in plans)
+    assert max(row_counts) == 400
+
+
+def test_linkage_rules_out_only_candidates_that_would_score_too_low(spark, small_tables, workspace):
+    fields = ["given_name", "family_name", "street", "city"]
+    pair = insurer.holders(spark, small_tables, keys=["holder_id"], columns=fields)
+    trained = linkage.train_linkage_model(pair, workspace, held_out=lambda identifier: identifier % 5 == 0)
+    expected = linkage.link_records(pair, trained.classifier, min_score=0).where("match_score >= 0.5").collect()
+    assert_same_rows(trained.scores.where("left_id IS NOT NULL").drop("held_out"), expected)
+
+
 def least_error(points):
     """Some best line passes through two of the points, so trying all of those finds it."""
     x, y = np.array(points, dtype=float).T

@@ -4,12 +4,17 @@ Comparing all records within a block is quadratic in common names and placeholde
 every combination of a record's fields is looked up on the left, and the longest ones that occur
 there nominate all their holders, in tiles where they are many. A logistic regression on the fields'
 similarities picks among the candidates.
+
+The joins name their strategy. Spark takes an exploded table for as small as the files that it came from,
+and would gather every combination of every record on the driver in order to broadcast it.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 from pyspark.ml.feature import VectorAssembler
@@ -31,6 +36,7 @@ logger = logging.getLogger(__name__)
 _MAX_FIELDS = 8
 _TILE_SIDE = 256
 _CLOSENESS_STEPS = 20
+_ROUNDING_SLACK = 1e-5
 
 
 def train_linkage_model(
@@ -48,14 +54,16 @@ def train_linkage_model(
         .where("on_right")
         .select("right_id", held_out(F.col("right_id")).alias("held_out"), "on_left")
     )
-    candidates = checkpointed(_candidates(records, len(pair.columns)))
+    blocks = _Blocks.of(records, len(pair.columns))
+    candidates = blocks.candidates()
     evidence = _evidence_names(candidates)
     # A right id that the left lacks may have been renumbered, so its candidates prove nothing.
-    labelled = lookup(_closest(candidates), right_ids.where("on_left AND NOT held_out"), ["right_id"], "left_semi")
+    labelled = _closest(blocks.sought_by(right_ids.where("on_left AND NOT held_out")).candidates())
     examples = labelled.where(~held_out(F.col("left_id"))).selectExpr(*evidence, f"left_id = right_id AS {TARGET}")
     encoder = VectorAssembler(inputCols=evidence, outputCol=FEATURES)
     classifier = Classifier.train(weighted(examples), encoder, workspace, regParam=1e-3, maxIter=15)
-    links = checkpointed(lookup(right_ids, _best_links(candidates, classifier, min_score), ["right_id"]))
+    best = _best_links(candidates, classifier, min_score)
+    links = checkpointed(lookup(right_ids, best.hint("merge"), ["right_id"]))
     quality = _quality(links)
     logger.info("Of the held-out ids, %(found)s were found and %(mistaken)s mistaken", quality)
     return TrainedModel(links.drop("on_left"), classifier, quality)
@@ -63,41 +71,66 @@ def train_linkage_model(
 
 def link_records(pair: TablePair, classifier: Classifier, min_score: float = 0.5) -> DataFrame:
     """Link later tables, which have the same fields, with a stored model. Unlinked ids get no row."""
-    return _best_links(_candidates(_records(pair), len(pair.columns)), classifier, min_score)
+    return _best_links(_Blocks.of(_records(pair), len(pair.columns)).candidates(), classifier, min_score)
 
 
 def _records(pair: TablePair) -> DataFrame:
-    """The distinct records of both sides: their ``id`` and an array of folded ``fields``."""
+    """The distinct records of both sides: their ``id``, an array of folded ``fields`` and a unique ``number``."""
     if len(pair.keys) != 1 or len(pair.columns) > _MAX_FIELDS:
         raise ComparisonError(f"Linkage needs exactly one key column and at most {_MAX_FIELDS} compared columns")
     fields = F.array(*(folded(as_text(column.value)) for column in pair.columns))
     records = pair.keyed().stacked().select(IS_LEFT, pair.keys[0].value.alias("id"), fields.alias("fields"))
-    return checkpointed(records.distinct())
-
-
-def _candidates(records: DataFrame, field_count: int) -> DataFrame:
-    """Each ``right_id`` with every ``left_id`` that a combination of its fields nominates, and the evidence."""
-    left, right = records.where(is_left()), records.where(~is_left())
-    profiles = left.groupBy("fields").agg(F.min("id").alias("left_id"))
-    holders = _by_combination(profiles, field_count).selectExpr("combination", "left_id", "fields AS left")
-    blocks = holders.groupBy("combination").agg(_tile_count().alias("left_tiles"))
-    found = checkpointed(_longest_found(_by_combination(right, field_count), blocks))
-    tiles = checkpointed(found.groupBy("combination", "left_tiles").agg(_tile_count().alias("right_tiles")))
-    seekers = found.selectExpr("combination", "id AS right_id", "fields AS right")
-    tile = ["combination", "left_tile", "right_tile"]
-
-    def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
-        return (
-            lookup(rows, tiles, ["combination"], "inner")
-            .withColumn(f"{side}_tile", F.expr(f"pmod(xxhash64({side}_id, `{side}`), {side}_tiles)"))
-            .withColumn(f"{other}_tile", F.expr(f"explode(sequence(0L, {other}_tiles - 1))"))
-            .select(*tile, f"{side}_id", side)
-            .repartition(shuffle_width(records.sparkSession), *tile)
-        )
-
-    paired = tiled(seekers, "right", "left").join(tiled(holders, "left", "right"), tile)
-    evidence = _evidence(field_count)
-    return paired.withColumns(evidence).select("combination", "right_id", "left_id", *evidence)
+    return checkpointed(records.distinct().withColumn("number", F.monotonically_increasing_id()))
+
+
+@dataclass(frozen=True)
+class _Blocks:
+    """The right ``seekers`` and left ``holders`` of each nominating combination, with its numbers of tiles.
+
+    These are stored and their pairs are not, since the pairs grow with the square of a block.
+    """
+
+    seekers: DataFrame
+    holders: DataFrame
+    field_count: int
+
+    @classmethod
+    def of(cls, records: DataFrame, field_count: int) -> _Blocks:
+        """Combinations travel with a record's number alone; only those that nominate get its fields back."""
+        left, right = records.where(is_left()), records.where(~is_left())
+        profiles = left.groupBy("fields").agg(F.min("id").alias("id"), F.min("number").alias("number"))
+        held = _by_combination(profiles, field_count)
+        sizes = held.groupBy("combination").agg(_tile_count().alias("left_tiles"))
+        found = checkpointed(_longest_found(_by_combination(right, field_count), sizes))
+        tiles = found.groupBy("combination", "left_tiles").agg(_tile_count().alias("right_tiles"))
+
+        def members(numbers: DataFrame, rows: DataFrame, side: str) -> DataFrame:
+            return checkpointed(
+                lookup(numbers.select("number", "combination"), tiles.hint("merge"), ["combination"], "inner")
+                .join(rows.hint("merge"), "number")
+                .selectExpr(*tiles.columns, f"id AS {side}_id", f"fields AS {side}")
+            )
+
+        return cls(members(found, right, "right"), members(held, profiles, "left"), field_count)
+
+    def sought_by(self, right_ids: DataFrame) -> _Blocks:
+        return replace(self, seekers=lookup(self.seekers, right_ids.hint("merge"), ["right_id"], "left_semi"))
+
+    def candidates(self) -> DataFrame:
+        """Each ``right_id`` with every ``left_id`` that a combination of its fields nominates, and the evidence."""
+        tile = ["combination", "left_tile", "right_tile"]
+
+        def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
+            return (
+                rows.withColumn(f"{side}_tile", F.expr(f"pmod(xxhash64({side}_id, `{side}`), {side}_tiles)"))
+                .withColumn(f"{other}_tile", F.expr(f"explode(sequence(0L, {other}_tiles - 1))"))
+                .select(*tile, f"{side}_id", side)
+                .repartition(shuffle_width(rows.sparkSession), *tile)
+            )
+
+        paired = tiled(self.holders, "left", "right").join(tiled(self.seekers, "right", "left").hint("merge"), tile)
+        evidence = _evidence(self.field_count)
+        return paired.withColumns(evidence).select("combination", "right_id", "left_id", *evidence)
 
 
 def _tile_count() -> Column:
@@ -116,7 +149,7 @@ def _closest(candidates: DataFrame) -> DataFrame:
 
 
 def _by_combination(records: DataFrame, field_count: int) -> DataFrame:
-    """Each record once per ``combination`` of its filled fields, with a bit in ``used`` for each of those.
+    """Each record's ``number`` once per ``combination`` of its filled fields, with a bit in ``used`` for each.
 
     The hash of a combination ignores which field holds which value, so swapped fields still meet.
     """
@@ -127,7 +160,7 @@ def _by_combination(records: DataFrame, field_count: int) -> DataFrame:
 
     chosen = (fields for size in range(1, field_count + 1) for fields in combinations(range(field_count), size))
     return (
-        records.withColumn("hashes", F.transform("fields", _value_hash))
+        records.select("number", F.transform("fields", _value_hash).alias("hashes"))
         .selectExpr("*", f"inline(array({', '.join(map(described, chosen))}))")
         .where("combination IS NOT NULL")
         .drop("hashes")
@@ -138,14 +171,15 @@ def _value_hash(text: Column) -> Column:
     return F.when(text.isNotNull(), F.shiftright(F.xxhash64(text), 3))
 
 
-def _longest_found(sought: DataFrame, blocks: DataFrame) -> DataFrame:
+def _longest_found(sought: DataFrame, sizes: DataFrame) -> DataFrame:
     """The sought combinations that the left has, without those that a record's longer one contains."""
     is_contained = "exists(found, other -> other.used > one.used AND (other.used & one.used) = one.used)"
     return (
-        lookup(sought, blocks, ["combination"], "inner")
-        .groupBy("id", "fields")
-        .agg(F.expr("collect_set(struct(combination, used, left_tiles)) AS found"))
-        .selectExpr("id", "fields", f"inline(filter(found, one -> NOT {is_contained}))")
+        lookup(sought, sizes.hint("merge"), ["combination"], "inner")
+        .repartition("number")
+        .groupBy("number")
+        .agg(F.expr("collect_list(struct(combination, used, left_tiles)) AS found"))
+        .selectExpr("number", f"inline(filter(found, one -> NOT {is_contained}))")
     )
 
 
@@ -171,13 +205,32 @@ def _best_links(candidates: DataFrame, classifier: Classifier, min_score: float)
     """Equal scores go to the candidate with more evidence, and then by a hash, so that ids play no role."""
     rank = F.struct("match_score", sum(map(F.col, _evidence_names(candidates))), F.xxhash64("left_id"))
     return (
-        classifier.score(candidates, "match_score")
+        classifier.score(_within_reach(candidates, classifier, min_score), "match_score")
         .where(F.col("match_score") >= min_score)
         .groupBy("right_id")
         .agg(F.max_by("left_id", rank).alias("left_id"), F.max("match_score").alias("match_score"))
     )
 
 
+def _within_reach(candidates: DataFrame, classifier: Classifier, min_score: float) -> DataFrame:
+    """Drop the candidates whose log odds rule out ``min_score``, which is much cheaper than scoring them.
+
+    Edit distances cost the most. Strangers fail by the weightiest one, even with all the others at their best.
+    """
+    lowest = min_score - _ROUNDING_SLACK
+    if classifier.pipeline is None or not 0 < lowest < 1:
+        return candidates
+    encoder, model = classifier.pipeline.stages
+    weights = dict(zip(encoder.getInputCols(), model.coefficients.toArray().tolist(), strict=True))
+
+    def may_reach(at_best: Sequence[str]) -> Column:
+        terms = (max(weight, 0) if name in at_best else F.col(name) * weight for name, weight in weights.items())
+        return sum(terms) + model.intercept >= math.log(lowest / (1 - lowest))
+
+    distances = sorted((name for name in weights if name.startswith("closeness")), key=weights.get)
+    return candidates.where(may_reach(distances[:-1]) & may_reach([]))
+
+
 def _quality(links: DataFrame) -> dict[str, float | None]:
     shares = "avg(int(left_id <=> right_id)) AS found", "avg(int((left_id <> right_id) IS TRUE)) AS mistaken"
     return links.where("held_out AND on_left").selectExpr(*shares).first().asDict()
