ignore_column_impact: shuffle only rows that can merge

Symptom: Finding what each ignored column would save shuffles over six times its input.
Evidence: Of 428 MB shuffled on 0.07 GB, 163 MB sent every distinct row through a join twice, and 111 MB sent the rows that passed it six more times.
Fix: One-sided rows and their possible neighbours meet in one shuffle, and are repeated only there, for the columns in which they differ. Crowded groups are still spread over tasks. The two broadcast tables have a fixed upper size.
Effect: at 1 GB of input CPU 562 -> 502 s, shuffle 4.74 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 405 -> 201 MB; at 6 GB of input CPU 2086 -> 1919 s, shuffle 28.93 -> 15.64 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.68 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 849 -> 686 s, shuffle 9.20 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 558 -> 338 MB.

@@ -4,16 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.values import as_text, choose, total
 from tieout.operators.rows import ONE_SIDED, row_tally
 from tieout.plans.alignment import TablePair, labels, named, slots, summed_counts
 from tieout.plans.joins import broadcast_if_small, lookup
-from tieout.plans.reshaping import united
+from tieout.plans.reshaping import shuffle_width, united
 from tieout.sources.scratch import checkpointed, measured
 
+# A group is crowded if it exceeds both this number and this share of the rows, so there are few at any size.
+CROWDED_ROWS = 1000
+CROWDED_SHARE = 1e-5
+# The filter on rows that both sides have never grows beyond this; as it fills, it lets more of them pass.
+FILTER_BUCKETS = 1 << 19
+
 _OMITTED = "omitted"
 _REST = "rest"
 
@@ -50,33 +56,64 @@ def ignore_column_impact(pair: TablePair) -> DataFrame:
 
     Repeating every row once per column would multiply the tables. But two rows that differ in just
     one column are equal in the whole other half of the columns. So rows are first grouped by each
-    half: a one-sided row that is alone in its group stays one-sided whichever column outside that
-    half is ignored, a group without one-sided rows is of no interest, and only the remaining rows
-    are repeated. Halves are matched by hash; a false match adds work, not error.
+    half, and a group without one-sided rows is of no interest. Any other meets in one task, and only
+    there are its rows repeated, for the columns in which they differ. A crowded group is repeated
+    before the shuffle instead, which spreads it. Halves are matched by hash; a false match adds work,
+    not error.
     """
     names = slots(pair.row_columns)
     is_lone = F.expr(ONE_SIDED)
-    tally, figures = measured(row_tally(pair), checkpointed, diff_rows=F.count_if(is_lone))
+    tally, figures = measured(row_tally(pair), checkpointed, row_count=F.count("*"), diff_rows=F.count_if(is_lone))
     half_hashes = (f"xxhash64({', '.join([str(half), *names[half::2]])})" for half in (0, 1))
     halves = tally.selectExpr("*", f"posexplode(array({', '.join(half_hashes)})) AS (half, half_hash)")
-    groups = broadcast_if_small(
-        halves.groupBy("half", "half_hash")
-        .agg(F.count("*").alias("members"), F.bool_or(is_lone).alias("has_lone"))
-        .where("has_lone")
-        .drop("has_lone")
-    )
+    calm, crowded = _groups_of_interest(halves, max(CROWDED_ROWS, CROWDED_SHARE * figures["row_count"]))
     outside_half = F.get(F.array(*(F.lit(list(range(1 - half, len(names), 2))) for half in (0, 1))), F.col("half"))
-    neighbours = lookup(halves, groups.where("members > 1"), ["half", "half_hash"], "left_semi")
-    still_lone = [
-        groups.where("members = 1").select(F.explode(outside_half).alias(_OMITTED)),
-        _omitting(neighbours, names, outside_half).groupBy(_OMITTED, _REST).agg(*summed_counts()).where(is_lone),
+    variants = [
+        _omitting(_neighbours(calm, names), names, F.array_intersect(outside_half, "differing")),
+        _omitting(crowded, names, outside_half),
     ]
+    were_lone = F.count_if(is_lone).alias("were_lone")
+    merged = (rows.groupBy("half_hash", _OMITTED, _REST).agg(were_lone, *summed_counts()) for rows in variants)
     every_column = pair.spark.range(len(names), numPartitions=1).selectExpr("id", "0")
     return (
-        united(rows.selectExpr(_OMITTED, "1 AS lone") for rows in still_lone)
+        united(rows.selectExpr(_OMITTED, f"were_lone - int({ONE_SIDED}) AS saved") for rows in merged)
         .union(every_column)
         .groupBy(choose(_OMITTED, labels(pair.row_columns)).alias("COL_NM"))
-        .agg(total("lone").alias("diff_rows"), (figures["diff_rows"] - total("lone")).alias("rows_saved"))
+        .agg((figures["diff_rows"] - total("saved")).alias("diff_rows"), total("saved").alias("rows_saved"))
+    )
+
+
+def _groups_of_interest(halves: DataFrame, max_members: float) -> tuple[DataFrame, DataFrame]:
+    """The rows of the calm and of the crowded groups that have a one-sided row; the former with some surplus.
+
+    Only hashes are shuffled to find them. A row that both sides have stays behind, unless its group falls
+    into the same bucket as one that mixes such rows with one-sided ones.
+    """
+    is_crowded, is_mixed = F.col("members") > max_members, F.expr("lone > 0 AND lone < members")
+    sizes = halves.groupBy("half_hash").agg(F.count("*").alias("members"), F.expr(f"count_if({ONE_SIDED}) AS lone"))
+    groups = checkpointed(sizes.where(is_crowded | is_mixed))
+    bucket = F.pmod("half_hash", FILTER_BUCKETS).alias("bucket")
+    crowded = broadcast_if_small(groups.where(is_crowded))
+    mixed = broadcast_if_small(groups.where(is_mixed).select(bucket, F.lit(True).alias("mixed")).distinct())
+    calm = lookup(halves, crowded, ["half_hash"], "left_anti").select("*", bucket)
+    return (
+        lookup(calm, mixed, ["bucket"]).where(f"mixed OR {ONE_SIDED}"),
+        lookup(halves, crowded.where("lone > 0"), ["half_hash"], "left_semi"),
+    )
+
+
+def _neighbours(halves: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The rows that are not alone in their group, with the positions of the group's ``differing`` columns."""
+    group = Window.partitionBy("half_hash")
+    firsts = (F.first(name).over(group).alias(f"{name}_first") for name in names)
+    differs = (F.bool_or(F.expr(f"NOT {name} <=> {name}_first")).over(group) for name in names)
+    differing = F.array(*(F.when(condition, position) for position, condition in enumerate(differs)))
+    # Each row may come twice, once for each half, and is about to multiply.
+    return (
+        halves.repartition(2 * shuffle_width(halves.sparkSession), "half_hash")
+        .select("*", F.count("*").over(group).alias("members"), *firsts)
+        .where("members > 1")
+        .withColumn("differing", differing)
     )
 
 
