@@ -107,6 +107,22 @@ def test_running_figures_carry_across_the_chunks_of_a_hot_group(frame, configure
     assert_same_rows(scanned.select("g", "position", "v_before", "v_total", "w_before"), expected)
 
 
+@pytest.mark.parametrize("short_groups", [False, True])
+def test_whole_and_chunked_groups_give_the_same_figures(frame, configure, short_groups):
+    configure({"spark.sql.shuffle.partitions": "7"})
+    groups = {name: [position // 4 for position in range(size)] for name, size in {None: 90, "a": 1, "z": 9}.items()}
+    rows = [(name, position, value, value) for name, values in groups.items() for position, value in enumerate(values)]
+    table = frame("g string, position int, v bigint, w bigint", *rows)
+    ordered = in_order(table, ["g"], ["position"], short_groups=short_groups)
+    scanned = ordered.with_next("v").with_sums("v").with_earlier_max("w").rows
+    expected = [
+        (name, position, following, sum(values[:position]), sum(values), max(values[:position], default=None))
+        for name, values in groups.items()
+        for position, following in enumerate([*values[1:], None])
+    ]
+    assert_same_rows(scanned.select("g", "position", "v_next", "v_before", "v_total", "w_before"), expected)
+
+
 def walk(parents, node):
     seen = set()
     while parents.get(node) is not None:

@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,10 +12,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
-from tests.support import assert_matches_sql, assert_same_rows, plan_of, task_loads
+from tests.support import assert_matches_sql, assert_same_rows, open_tables, plan_of, task_loads
 from tieout import Workspace, align
 from tieout.queries import insurer, streams
 from tieout.sources.batch_tables import REMOVED, MergeTable
+from tieout.streaming import break_alerts as break_alerts_module
 from tieout.streaming import dual_run as dual_run_module
 from tieout.streaming import load_check as load_check_module
 from tieout.streaming.break_alerts import stream_break_alerts
@@ -67,6 +69,21 @@ def inbox(spark, tmp_path, odd_tables):
     return Inbox(spark, tmp_path / "inbox", odd_tables)
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plans of all results that are checkpointed, or written to a workspace undivided."""
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint, write = frame_type.checkpoint, Workspace.write
+
+    def noted(rows):
+        plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    monkeypatch.setattr(Workspace, "write", lambda self, table, rows: write(self, table, noted(rows)))
+    return plans
+
+
 def table_diff(inbox, workspace):
     return stream_table_diff(align(inbox.stream("posting_new"), inbox.stream("posting_old")), workspace)
 
@@ -200,6 +217,46 @@ def test_a_late_event_first_corrects_and_then_withdraws_an_alert(inbox, workspac
     assert job.catch_up().isEmpty()
 
 
+def test_calm_records_are_followed_after_one_shuffle_of_their_events(spark, inbox, workspace, stored_plans):
+    break_alerts(inbox, workspace).handle_batch(events(spark, range(200), seconds_apart=9), 0)
+    (following,) = (plan for plan in stored_plans if "Window" in plan)
+    assert following.count("Exchange hashpartitioning") == 1
+    assert not any("rangepartitioning" in plan for plan in stored_plans)
+
+
+def test_a_record_is_split_if_its_new_or_its_reopened_events_are_many(spark, inbox, workspace, stored_plans):
+    job, many = break_alerts(inbox, workspace), break_alerts_module.CROWDED_EVENTS + 1
+    for batch_id, ids in enumerate([range(1, many + 1), range(1)]):
+        stored_plans.clear()
+        job.handle_batch(events(spark, ids, seconds_apart=1), batch_id)
+        assert any("rangepartitioning" in plan for plan in stored_plans)
+
+
+@pytest.mark.parametrize("crowded_events", [0, 8, 1000])
+def test_alerts_are_exact_despite_nulls_repeats_and_late_or_empty_batches(
+    frame, inbox, workspace, odd_tables, monkeypatch, crowded_events
+):
+    monkeypatch.setattr(break_alerts_module, "CROWDED_EVENTS", crowded_events)
+    random = Random(0)
+    choices = {
+        "origin string": ["new", "old"],
+        "op string": ["upsert"] * 9 + ["delete"],
+        "event_time timestamp_ntz": [NOON + timedelta(minutes=5 * step) for step in range(40)],
+        "version_id bigint": [None] * 5 + [1] * 5 + list(range(2, 12)),
+        "status string": [None, None, "", "a", " a "],
+        "premium decimal(12,2)": [None] * 9 + [Decimal(5)],
+    }
+    schema = f"event_id bigint, {', '.join(choices)}"
+    rows = [(event_id, *map(random.choice, choices.values())) for event_id in range(200)]
+    on_time, late = sorted(rows[:180], key=lambda row: row[3]), rows[180:]
+    job = break_alerts(inbox, workspace)
+    for batch_id, batch in enumerate([on_time[:90] * 2, [], on_time[80:], late]):
+        job.handle_batch(frame(schema, *batch), batch_id)
+    tables = open_tables(odd_tables)
+    tables.register("policy_feed", frame(schema, *rows).toArrow())
+    assert_same_rows(job.result(), tables.sql(streams.STREAM_BREAK_ALERTS_SQL).to_arrow_table())
+
+
 def test_late_events_are_set_aside_once_even_with_bounded_state(inbox, workspace):
     job = stream_window_totals(inbox.feed(), "premium", workspace, forget_after="7 days")
     for _ in range(2):

@@ -26,13 +26,14 @@ class OrderedRows:
     rows: DataFrame
     group: tuple[str, ...]
     order: tuple[str, ...]
+    is_chunked: bool = True
 
     def with_columns(self, **columns: Column) -> OrderedRows:
         return replace(self, rows=self.rows.withColumns(columns))
 
     def with_sums(self, *names: str) -> OrderedRows:
         """Add ``<name>_before``, the sum over the group's earlier rows, and ``<name>_total``, over all."""
-        whole_chunk = Window.partitionBy(*self.group, _CHUNK)
+        whole_chunk = self._chunk()
         figures = {}
         for name in names:
             earlier = F.zeroifnull(F.sum(name).over(self._earlier_in_chunk()))
@@ -48,11 +49,29 @@ class OrderedRows:
         scanned = self._with_other_chunks(F.max, names).withColumns(figures)
         return replace(self, rows=scanned.drop(*(f"{name}_total" for name in names)))
 
+    def with_next(self, name: str) -> OrderedRows:
+        """Add ``<name>_next``, the value in the group's next row, for a column that never falls and has no nulls."""
+        figure, in_chunk = f"{name}_next", F.lead(name).over(self._chunk().orderBy(*self.order))
+        if not self.is_chunked:
+            return replace(self, rows=self.rows.withColumn(figure, in_chunk))
+        starts = self.rows.groupBy(*self.group, _CHUNK).agg(F.min(name).alias(name))
+        next_start = F.lead(name).over(Window.partitionBy(*self.group).orderBy(_CHUNK)).alias(figure)
+        # Only a chunk's last group can go on in another: at most one row per chunk.
+        continued = F.broadcast(starts.select(*self.group, _CHUNK, next_start).where(F.isnotnull(figure)))
+        rows = lookup(self.rows, continued, [*self.group, _CHUNK])
+        return replace(self, rows=rows.withColumn(figure, F.coalesce(in_chunk, figure)))
+
+    def _chunk(self) -> WindowSpec:
+        return Window.partitionBy(*self.group, _CHUNK) if self.is_chunked else Window.partitionBy(*self.group)
+
     def _earlier_in_chunk(self) -> WindowSpec:
-        return Window.partitionBy(*self.group, _CHUNK).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, -1)
+        return self._chunk().orderBy(*self.order).rowsBetween(Window.unboundedPreceding, -1)
 
     def _with_other_chunks(self, aggregate: Callable[[str], Column], names: Sequence[str]) -> DataFrame:
         """Give rows of groups that span chunks the aggregate over the earlier chunks and over all."""
+        if not self.is_chunked:
+            figures = (f"{name}_{figure}" for name in names for figure in ("before", "total"))
+            return self.rows.withColumns(dict.fromkeys(figures, F.lit(None)))
         per_chunk = self.rows.groupBy(*self.group, _CHUNK).agg(*(aggregate(name).alias(name) for name in names))
         # These windows see one row per chunk, so they are short even for a group that is the whole table.
         all_chunks = Window.partitionBy(*self.group)
@@ -69,8 +88,14 @@ class OrderedRows:
         return lookup(self.rows, spanning, [*self.group, _CHUNK])
 
 
-def in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedRows:
-    """Prepare ``rows``, which must be distinct in ``group`` and ``order``. Nulls come first."""
+def in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str], *, short_groups: bool = False) -> OrderedRows:
+    """Prepare ``rows``, which must be distinct in ``group`` and ``order``. Nulls come first.
+
+    With ``short_groups`` the caller vouches that every group fits into a task. Groups then stay whole,
+    and rows that are already partitioned by group need no shuffle at all.
+    """
+    if short_groups:
+        return OrderedRows(rows, tuple(group), tuple(order), is_chunked=False)
     chunks = rows.repartitionByRange(*group, *order).withColumn(_CHUNK, F.spark_partition_id())
     # Range borders come from a sample; the checkpoint fixes them for every later reader.
     return OrderedRows(checkpointed(chunks), tuple(group), tuple(order))

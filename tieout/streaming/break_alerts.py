@@ -4,7 +4,8 @@ A late event can rewrite any part of a record's past, and one record may have mo
 state entry or a task can hold. So the workspace keeps three tables: ``alerts``; ``events``, by period;
 and ``closings``, one row per record with its state at the end of each period in which it had events.
 A batch resumes each record that it touches from the closing before its earliest event, and so reads
-only the periods from there on. The scans split a long history over many tasks.
+only the periods from there on. A record is followed by one task, after one shuffle of its events; only
+those with very many events are split over many tasks.
 """
 
 from __future__ import annotations
@@ -13,16 +14,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.timestamps import seconds_between
-from tieout.plans.joins import lookup
+from tieout.plans.joins import lookup, sized_for_lookup
 from tieout.plans.ordered import in_order
+from tieout.plans.reshaping import united
 from tieout.sources.batch_tables import REMOVED, AppendTable, MergeTable, PeriodTable
 from tieout.sources.feed import ChangeFeed, event_period, latest
 from tieout.sources.scratch import checkpointed
 from tieout.sources.workspace import Workspace
 from tieout.streaming.job import StreamJob
 
+# A record is split over tasks if it has more events than this in a batch, or in the periods that the batch reopens.
+CROWDED_EVENTS = 10_000
+
 # A touched record is followed twice, with and without the batch. The difference is what the batch changes.
 _WITH_BATCH = "with_batch"
+_IS_NEW = "__is_new"
+_RESUMED = "__resumed"
+_EVENTS = "__events"
 
 
 def stream_break_alerts(
@@ -47,13 +55,13 @@ def stream_break_alerts(
         new = history.append(rows, batch_id)
         touched = checkpointed(_touched(new, closings.read(before=batch_id), feed, period))
         reopened = [number for (number,) in touched.select(F.explode("reopened")).distinct().collect()]
-        stored = lookup(history.read(reopened, before=batch_id), touched.drop("kept", "reopened"), feed.key, "inner")
-        moments = checkpointed(_moments(new, stored.where(period >= F.col("since")).drop("since"), touched, feed))
-        spells = moments.groupBy(*feed.key_columns, _WITH_BATCH, "agreed_at_before").agg(
-            F.expr("min(IF(agreed_at IS NULL, event_time, NULL)) AS opened_at"), F.min("agreed_at").alias("closed_at")
-        )
-        alerts.merge(_corrections(spells.where(F.isnotnull("opened_at") & too_long), feed), batch_id)
-        closings.merge(_closings(moments, spells, touched, feed, period), batch_id)
+        earlier = history.read(reopened, before=batch_id)
+        stored = lookup(earlier, touched.select(*feed.key_columns, "since"), feed.key, "inner")
+        steps = _steps(new, stored.where(period >= F.col("since")).drop("since"), touched, feed)
+        routes = _routes(steps, _crowded_keys(touched, earlier, feed), feed)
+        moments = checkpointed(united(_moments(part, is_calm, feed, period) for part, is_calm in routes))
+        alerts.merge(_corrections(_spells(moments, feed).where(too_long), feed), batch_id)
+        closings.merge(_closings(moments, touched, feed), batch_id)
 
     return StreamJob(workspace, events, "append", handle_batch, alerts.read)
 
@@ -69,34 +77,71 @@ def _closing(period: Column, left: Column, right: Column, holds_since: Column) -
 
 def _touched(new: DataFrame, closings: DataFrame, feed: ChangeFeed, period: Column) -> DataFrame:
     """Each key's earliest period in the batch, its closings that are ``kept``, and the periods that are not."""
-    earliest = new.groupBy(*feed.key_columns).agg(F.min(period).alias("since"))
+    earliest = new.groupBy(*feed.key_columns).agg(F.min(period).alias("since"), F.count("*").alias(_EVENTS))
     return lookup(earliest, closings, feed.key).selectExpr(
         *feed.key_columns,
         "since",
+        _EVENTS,
         "filter(closings, closing -> closing.period < since) AS kept",
         "filter(closings.period, period -> period >= since) AS reopened",
     )
 
 
-def _moments(new: DataFrame, stored: DataFrame, touched: DataFrame, feed: ChangeFeed) -> DataFrame:
-    """Both sides' states at each moment. The moments of one break follow the same moment of agreement."""
-    events = new.withColumn(_WITH_BATCH, F.lit(True)).union(_both_ways(stored))
-    changes = events.groupBy(*feed.key_columns, _WITH_BATCH, "event_time").agg(
-        latest(_state(feed), feed.from_left).alias("left"), latest(_state(feed), feed.from_right).alias("right")
+def _steps(new: DataFrame, stored: DataFrame, touched: DataFrame, feed: ChangeFeed) -> DataFrame:
+    """What the touched keys are followed through: their last kept closing and the events after it."""
+    resumed = touched.where("array_size(kept) > 0").select(*feed.key_columns, F.element_at("kept", -1).alias(_RESUMED))
+    past = united([stored, resumed.select("*", f"{_RESUMED}.event_time")])
+    return united([new.withColumn(_IS_NEW, F.lit(True)), past.withColumn(_IS_NEW, F.lit(False))])
+
+
+def _crowded_keys(touched: DataFrame, earlier: DataFrame, feed: ChangeFeed) -> DataFrame:
+    """The keys with too many new or earlier events for one task; a key with both is listed twice."""
+    earlier_counts = earlier.groupBy(*feed.key_columns).agg(F.count("*").alias(_EVENTS))
+    counts = touched.select(*feed.key_columns, _EVENTS).union(earlier_counts)
+    return counts.where(F.col(_EVENTS) > CROWDED_EVENTS).drop(_EVENTS)
+
+
+def _routes(steps: DataFrame, crowded_keys: DataFrame, feed: ChangeFeed) -> list[tuple[DataFrame, bool]]:
+    """The steps of the calm keys, and those of the crowded keys if there are any, each with whether it is calm."""
+    keys, size = sized_for_lookup(crowded_keys)
+    if not size:
+        return [(steps, True)]
+    return [(lookup(steps, keys, feed.key, "left_anti"), True), (lookup(steps, keys, feed.key, "left_semi"), False)]
+
+
+def _moments(steps: DataFrame, is_calm: bool, feed: ChangeFeed, period: Column) -> DataFrame:
+    """Both sides' states at each moment, and when the break opened that the moment is in or closes."""
+    # One shuffle by key serves the grouping and all scans; a crowded key is folded first and then cut into chunks.
+    followed = _both_ways(steps.repartition(*feed.key_columns) if is_calm else steps)
+    changes = followed.groupBy(*feed.key_columns, _WITH_BATCH, "event_time").agg(
+        F.coalesce(latest(_state(feed), feed.from_left), F.max(f"{_RESUMED}.left")).alias("left"),
+        F.coalesce(latest(_state(feed), feed.from_right), F.max(f"{_RESUMED}.right")).alias("right"),
+        F.bool_or(F.isnull(_RESUMED)).alias("has_events"),
     )
-    resumed = touched.where("array_size(kept) > 0").selectExpr(*feed.key_columns, "inline(slice(kept, -1, 1))")
+    differed = F.expr("NOT left_before.content <=> right_before.content")
     return (
-        in_order(changes.unionByName(_both_ways(resumed.drop("period"))), [*feed.key, _WITH_BATCH], ["event_time"])
+        in_order(changes, [*feed.key, _WITH_BATCH], ["event_time"], short_groups=is_calm)
+        .with_columns(period=period)
+        .with_next("period")
         .with_earlier_max("left", "right")
         .with_columns(left=F.coalesce("left", "left_before"), right=F.coalesce("right", "right_before"))
         .with_columns(agreed_at=F.expr("IF(left.content = right.content, event_time, NULL)"))
-        .with_earlier_max("agreed_at")
-        .rows.select(*feed.key_columns, _WITH_BATCH, "event_time", "left", "right", "agreed_at", "agreed_at_before")
+        .with_columns(opened_at=F.when(F.isnull("agreed_at") & ~differed, F.col("event_time")))
+        .with_earlier_max("opened_at")
+        .with_columns(opened_at=F.when(differed, F.col("opened_at_before")).otherwise(F.col("opened_at")))
+        .rows.drop("event_time", "left_before", "right_before", "opened_at_before")
     )
 
 
-def _both_ways(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(_WITH_BATCH, F.explode(F.lit([False, True])))
+def _both_ways(steps: DataFrame) -> DataFrame:
+    ways = F.when(F.col(_IS_NEW), F.lit([True])).otherwise(F.lit([False, True]))
+    return steps.withColumn(_WITH_BATCH, F.explode(ways))
+
+
+def _spells(moments: DataFrame, feed: ChangeFeed) -> DataFrame:
+    """Each break, as seen from the moment that closes it or else from its key's last moment."""
+    ends = moments.where("opened_at IS NOT NULL AND (agreed_at IS NOT NULL OR period_next IS NULL)")
+    return ends.selectExpr(*feed.key_columns, _WITH_BATCH, "opened_at", "agreed_at AS closed_at")
 
 
 def _corrections(alerts: DataFrame, feed: ChangeFeed) -> DataFrame:
@@ -113,15 +158,13 @@ def _corrections(alerts: DataFrame, feed: ChangeFeed) -> DataFrame:
     )
 
 
-def _closings(moments: DataFrame, spells: DataFrame, touched: DataFrame, feed: ChangeFeed, period: Column) -> DataFrame:
+def _closings(moments: DataFrame, touched: DataFrame, feed: ChangeFeed) -> DataFrame:
     """The touched keys' kept closings, followed by those of the periods that were followed again."""
-    placed = lookup(moments.where(_WITH_BATCH), spells, [*feed.key, _WITH_BATCH, "agreed_at_before"])
-    closing = _closing(period, F.col("left"), F.col("right"), F.coalesce("agreed_at", "opened_at"))
-    renewed = (
-        placed.groupBy(*feed.key_columns, period)
-        .agg(F.max_by(closing, "event_time").alias("closing"))
+    period_ends = moments.where(f"{_WITH_BATCH} AND has_events AND NOT period <=> period_next")
+    closing = _closing(F.col("period"), F.col("left"), F.col("right"), F.coalesce("agreed_at", "opened_at"))
+    return (
+        touched.select(*feed.key_columns, F.explode("kept").alias("closing"))
+        .union(period_ends.select(*feed.key_columns, closing))
         .groupBy(*feed.key_columns)
-        .agg(F.sort_array(F.collect_list("closing")).alias("renewed"))
+        .agg(F.sort_array(F.collect_list("closing")).alias("closings"), F.lit(False).alias(REMOVED))
     )
-    both = "concat(coalesce(kept, array()), filter(renewed, closing -> closing.period >= since)) AS closings"
-    return lookup(touched, renewed, feed.key).selectExpr(*feed.key_columns, both, f"false AS {REMOVED}")
