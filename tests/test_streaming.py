@@ -257,6 +257,47 @@ def test_alerts_are_exact_despite_nulls_repeats_and_late_or_empty_batches(
     assert_same_rows(job.result(), tables.sql(streams.STREAM_BREAK_ALERTS_SQL).to_arrow_table())
 
 
+def test_alerts_and_closings_are_written_without_a_further_shuffle(spark, inbox, workspace, stored_plans):
+    job = break_alerts(inbox, workspace)
+    for batch_id, ids in enumerate([range(300), range(300, 600)]):
+        job.handle_batch(events(spark, ids, seconds_apart=9), batch_id)
+        *_, following, alerts, closings = stored_plans
+        assert "Window" in following and "Exchange" not in alerts + closings
+
+
+@pytest.mark.parametrize("crowded_events", [2, 1000])
+def test_closings_do_not_depend_on_batches_despite_nulls_and_repeats(
+    spark, frame, inbox, tmp_path, monkeypatch, crowded_events
+):
+    monkeypatch.setattr(break_alerts_module, "CROWDED_EVENTS", crowded_events)
+    monkeypatch.setattr(break_alerts_module, "EVENTS_PER_TASK", 1)
+    schema = "event_id long, origin string, op string, event_time timestamp_ntz, version_id long, status string"
+    origins, keys, states = ["new", "old"], [None, None, 1, 2, 3], [None, "", " "]
+    rows = [
+        (n, origins[n % 2], "upsert", NOON + timedelta(minutes=6 * n), keys[n % 5], states[n % 3], None)
+        for n in range(25)
+    ]
+
+    def stored_after(*batches):
+        workspace = Workspace(spark, str(tmp_path / f"batches-{len(batches)}"))
+        job = break_alerts(inbox, workspace)
+        for batch_id, batch in enumerate(batches):
+            job.handle_batch(frame(f"{schema}, premium decimal(12,2)", *batch), batch_id)
+        layout = workspace.read("closings/changes").select("version_id", "closings").schema
+        return job.result(), MergeTable(workspace, "closings", layout, ["version_id"]).read()
+
+    alerts, closings = stored_after(rows[:10] * 2, [], rows[13:], rows[10:15])
+    alerts_at_once, closings_at_once = stored_after(rows)
+    assert_same_rows(closings.selectExpr("version_id", "array_size(closings)"), [(key, 5) for key in set(keys)])
+    assert_same_rows(closings, closings_at_once)
+    assert_same_rows(alerts, alerts_at_once)
+
+
+def test_a_batch_gets_more_tasks_as_it_grows(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "200"})
+    assert [break_alerts_module._task_count(spark, events) for events in (0, 1000, 10**6, 10**9)] == [2, 2, 40, 800]
+
+
 def test_late_events_are_set_aside_once_even_with_bounded_state(inbox, workspace):
     job = stream_window_totals(inbox.feed(), "premium", workspace, forget_after="7 days")
     for _ in range(2):

stream_break_alerts: gather alerts and closings in place

Symptom: Keeping break alerts current shuffles nearly four times the size of the feed.
Evidence: Followed records were checkpointed, which loses their partitioning, and then shuffled by record twice more: 4.5 of 14.4 MB on 0.004 GB of events.
Fix: Gather alerts and period closings before the checkpoint, while the rows still lie by record. Kept closings travel with the events, and the number of tasks grows with the batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 436 -> 326 s, shuffle 0.57 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 111 -> 38 MB; at 6 GB of input CPU 875 -> 676 s, shuffle 3.38 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 453 -> 134 MB; with hot keys, at 1 GB of input CPU 476 -> 409 s, shuffle 0.55 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.11 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 139 -> 103 MB.

@@ -10,26 +10,32 @@ those with very many events are split over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.timestamps import seconds_between
+from tieout.functions.values import total
 from tieout.plans.joins import lookup, sized_for_lookup
 from tieout.plans.ordered import in_order
-from tieout.plans.reshaping import united
+from tieout.plans.reshaping import shuffle_width, united
 from tieout.sources.batch_tables import REMOVED, AppendTable, MergeTable, PeriodTable
 from tieout.sources.feed import ChangeFeed, event_period, latest
-from tieout.sources.scratch import checkpointed
+from tieout.sources.scratch import checkpointed, measured
 from tieout.sources.workspace import Workspace
 from tieout.streaming.job import StreamJob
 
 # A record is split over tasks if it has more events than this in a batch, or in the periods that the batch reopens.
 CROWDED_EVENTS = 10_000
+# A small batch gets one task for this many events, so that it leaves few files.
+EVENTS_PER_TASK = 25_000
 
 # A touched record is followed twice, with and without the batch. The difference is what the batch changes.
 _WITH_BATCH = "with_batch"
 _IS_NEW = "__is_new"
-_RESUMED = "__resumed"
+_KEPT = "__kept"
+_IS_ALERT = "__is_alert"
 _EVENTS = "__events"
 
 
@@ -49,19 +55,23 @@ def stream_break_alerts(
     closing = _closing(period, _state(feed), _state(feed), F.col("event_time"))
     closing_schema = events.select(*feed.key_columns, F.array(closing).alias("closings")).schema
     closings = MergeTable(workspace, "closings", closing_schema, feed.key)
-    too_long = F.isnull("closed_at") | (seconds_between(F.col("opened_at"), F.col("closed_at")) > tolerated_seconds)
+    too_long = F.isnull("agreed_at") | (seconds_between(F.col("opened_at"), F.col("agreed_at")) > tolerated_seconds)
 
     def handle_batch(rows: DataFrame, batch_id: int) -> None:
         new = history.append(rows, batch_id)
-        touched = checkpointed(_touched(new, closings.read(before=batch_id), feed, period))
+        touched, figures = measured(
+            _touched(new, closings.read(before=batch_id), feed, period), checkpointed, events=total(_EVENTS)
+        )
         reopened = [number for (number,) in touched.select(F.explode("reopened")).distinct().collect()]
         earlier = history.read(reopened, before=batch_id)
         stored = lookup(earlier, touched.select(*feed.key_columns, "since"), feed.key, "inner")
         steps = _steps(new, stored.where(period >= F.col("since")).drop("since"), touched, feed)
         routes = _routes(steps, _crowded_keys(touched, earlier, feed), feed)
-        moments = checkpointed(united(_moments(part, is_calm, feed, period) for part, is_calm in routes))
-        alerts.merge(_corrections(_spells(moments, feed).where(too_long), feed), batch_id)
-        closings.merge(_closings(moments, touched, feed), batch_id)
+        tasks = _task_count(workspace.spark, figures["events"] + earlier.count())
+        moments = (_moments(part, is_calm, tasks, feed, period) for part, is_calm in routes)
+        outcomes = checkpointed(united(_outcomes(part, too_long, feed) for part in moments))
+        alerts.merge(_corrections(outcomes, feed), batch_id)
+        closings.merge(_closings(outcomes, feed), batch_id)
 
     return StreamJob(workspace, events, "append", handle_batch, alerts.read)
 
@@ -88,9 +98,9 @@ def _touched(new: DataFrame, closings: DataFrame, feed: ChangeFeed, period: Colu
 
 
 def _steps(new: DataFrame, stored: DataFrame, touched: DataFrame, feed: ChangeFeed) -> DataFrame:
-    """What the touched keys are followed through: their last kept closing and the events after it."""
-    resumed = touched.where("array_size(kept) > 0").select(*feed.key_columns, F.element_at("kept", -1).alias(_RESUMED))
-    past = united([stored, resumed.select("*", f"{_RESUMED}.event_time")])
+    """What the touched keys are followed through: one step for their kept closings, and the events after those."""
+    resumed = touched.where("array_size(kept) > 0").select(*feed.key_columns, F.col("kept").alias(_KEPT))
+    past = united([stored, resumed.withColumn("event_time", F.element_at(_KEPT, -1)["event_time"])])
     return united([new.withColumn(_IS_NEW, F.lit(True)), past.withColumn(_IS_NEW, F.lit(False))])
 
 
@@ -109,14 +119,21 @@ def _routes(steps: DataFrame, crowded_keys: DataFrame, feed: ChangeFeed) -> list
     return [(lookup(steps, keys, feed.key, "left_anti"), True), (lookup(steps, keys, feed.key, "left_semi"), False)]
 
 
-def _moments(steps: DataFrame, is_calm: bool, feed: ChangeFeed, period: Column) -> DataFrame:
+def _task_count(spark: SparkSession, events: int) -> int:
+    """A task keeps three sorts at once, one of steps and two of outcomes, so it gets a quarter of the usual share."""
+    return min(max(2, ceil(events / EVENTS_PER_TASK)), 4 * shuffle_width(spark))
+
+
+def _moments(steps: DataFrame, is_calm: bool, tasks: int, feed: ChangeFeed, period: Column) -> DataFrame:
     """Both sides' states at each moment, and when the break opened that the moment is in or closes."""
     # One shuffle by key serves the grouping and all scans; a crowded key is folded first and then cut into chunks.
-    followed = _both_ways(steps.repartition(*feed.key_columns) if is_calm else steps)
+    followed = _both_ways(steps.repartition(tasks, *feed.key_columns) if is_calm else steps)
+    kept = F.first(_KEPT, ignorenulls=True)
+    resumed = F.element_at(kept, -1)
     changes = followed.groupBy(*feed.key_columns, _WITH_BATCH, "event_time").agg(
-        F.coalesce(latest(_state(feed), feed.from_left), F.max(f"{_RESUMED}.left")).alias("left"),
-        F.coalesce(latest(_state(feed), feed.from_right), F.max(f"{_RESUMED}.right")).alias("right"),
-        F.bool_or(F.isnull(_RESUMED)).alias("has_events"),
+        F.coalesce(latest(_state(feed), feed.from_left), resumed["left"]).alias("left"),
+        F.coalesce(latest(_state(feed), feed.from_right), resumed["right"]).alias("right"),
+        kept.alias(_KEPT),
     )
     differed = F.expr("NOT left_before.content <=> right_before.content")
     return (
@@ -134,37 +151,56 @@ def _moments(steps: DataFrame, is_calm: bool, feed: ChangeFeed, period: Column)
 
 
 def _both_ways(steps: DataFrame) -> DataFrame:
+    """Repeat the earlier steps for the way without the batch, which needs only the last kept closing."""
     ways = F.when(F.col(_IS_NEW), F.lit([True])).otherwise(F.lit([False, True]))
-    return steps.withColumn(_WITH_BATCH, F.explode(ways))
+    kept = F.when(F.col(_WITH_BATCH), F.col(_KEPT)).otherwise(F.slice(_KEPT, -1, 1))
+    return steps.withColumn(_WITH_BATCH, F.explode(ways)).withColumn(_KEPT, kept)
 
 
-def _spells(moments: DataFrame, feed: ChangeFeed) -> DataFrame:
-    """Each break, as seen from the moment that closes it or else from its key's last moment."""
-    ends = moments.where("opened_at IS NOT NULL AND (agreed_at IS NOT NULL OR period_next IS NULL)")
-    return ends.selectExpr(*feed.key_columns, _WITH_BATCH, "opened_at", "agreed_at AS closed_at")
+def _spells(moments: DataFrame, too_long: Column, feed: ChangeFeed) -> DataFrame:
+    """Each break that lasts too long and each period, as seen from the moment that ends it or else its key's last.
 
+    A break has ``opened_at`` and an ``ending``. A period has ``closings``, and the kept ones count as one period.
+    """
+    is_alert = F.col(_IS_ALERT)
+    ends_break = F.expr("opened_at IS NOT NULL AND (agreed_at IS NOT NULL OR period_next IS NULL)")
+    ends_period = F.expr(f"{_WITH_BATCH} AND NOT period <=> period_next")
+    closing = _closing(F.col("period"), F.col("left"), F.col("right"), F.coalesce("agreed_at", "opened_at"))
+    return (
+        moments.withColumn(_IS_ALERT, F.explode(F.lit([True, False])))
+        .where(F.when(is_alert, ends_break & too_long).otherwise(ends_period))
+        .select(
+            *feed.key_columns,
+            _WITH_BATCH,
+            F.when(is_alert, F.col("opened_at")).alias("opened_at"),
+            F.when(is_alert, F.struct(F.col("agreed_at").alias("closed_at"))).alias("ending"),
+            F.when(~is_alert, F.coalesce(_KEPT, F.array(closing))).alias("closings"),
+        )
+    )
 
-def _corrections(alerts: DataFrame, feed: ChangeFeed) -> DataFrame:
-    """The changes that turn the alerts without the batch into those with it; unchanged alerts need none."""
-    ending = F.struct("closed_at")
+
+def _outcomes(moments: DataFrame, too_long: Column, feed: ChangeFeed) -> DataFrame:
+    """Each alert's ending with and without the batch, and each key's closings in a row without ``opened_at``.
+
+    Both are gathered at once, while calm moments still lie by key. After a checkpoint each would need a shuffle.
+    """
     return (
-        alerts.groupBy(*feed.key_columns, "opened_at")
+        _spells(moments, too_long, feed)
+        .groupBy(*feed.key_columns, "opened_at")
         .agg(
-            F.max(F.when(F.col(_WITH_BATCH), ending)).alias("current"),
-            F.max(F.when(~F.col(_WITH_BATCH), ending)).alias("earlier"),
+            F.max(F.when(F.col(_WITH_BATCH), F.col("ending"))).alias("current"),
+            F.max(F.when(~F.col(_WITH_BATCH), F.col("ending"))).alias("earlier"),
+            F.sort_array(F.flatten(F.collect_list("closings"))).alias("closings"),
         )
-        .where("NOT current <=> earlier")
-        .select(*feed.key_columns, "opened_at", "current.closed_at", F.isnull("current").alias(REMOVED))
     )
 
 
-def _closings(moments: DataFrame, touched: DataFrame, feed: ChangeFeed) -> DataFrame:
+def _corrections(outcomes: DataFrame, feed: ChangeFeed) -> DataFrame:
+    """The changes that turn the alerts without the batch into those with it; unchanged alerts need none."""
+    changed = outcomes.where("NOT current <=> earlier")
+    return changed.select(*feed.key_columns, "opened_at", "current.closed_at", F.isnull("current").alias(REMOVED))
+
+
+def _closings(outcomes: DataFrame, feed: ChangeFeed) -> DataFrame:
     """The touched keys' kept closings, followed by those of the periods that were followed again."""
-    period_ends = moments.where(f"{_WITH_BATCH} AND has_events AND NOT period <=> period_next")
-    closing = _closing(F.col("period"), F.col("left"), F.col("right"), F.coalesce("agreed_at", "opened_at"))
-    return (
-        touched.select(*feed.key_columns, F.explode("kept").alias("closing"))
-        .union(period_ends.select(*feed.key_columns, closing))
-        .groupBy(*feed.key_columns)
-        .agg(F.sort_array(F.collect_list("closing")).alias("closings"), F.lit(False).alias(REMOVED))
-    )
+    return outcomes.where("opened_at IS NULL").select(*feed.key_columns, "closings", F.lit(False).alias(REMOVED))
